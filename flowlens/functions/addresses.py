@@ -63,7 +63,7 @@ def parse_address(column: str) -> Column:
     ipv4_digits = f"lpad(lower(hex({_ipv4_integer(text)})), 32, '0')"
     return F.expr(
         f"""CASE WHEN {valid_address_sql(text)} THEN named_struct(
-            'version', if(contains({text}, ':'), 6, 4),
+            'version', CASE contains({text}, ':') WHEN true THEN 6 WHEN false THEN 4 END,
             'hex', if(contains({text}, ':'), {_ipv6_digits(text)}, {ipv4_digits}),
             'number', {address_number_sql(text)}) END"""
     )

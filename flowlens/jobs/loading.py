@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.features import as_numbers, is_usable, with_drop_reason, with_labels
-from flowlens.operators.ordering import with_positions
+from flowlens.operators.ordering import with_line_positions
 from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES
 from flowlens.settings import Task
@@ -51,7 +51,7 @@ def load_flow_table(spark: SparkSession, root: str, output: str, task: Task) ->
     def write_flows() -> DataFrame:
         kept = parsed.flows().where(is_kept).select("source_file", "row_no", *task.features)
         numeric = as_numbers(kept, [name for name in task.features if name in ADDRESSES])
-        numbered = with_labels(with_positions(numeric, ["source_file", "row_no"]))
+        numbered = with_labels(with_line_positions(numeric))
         return write_table(numbered.select("row_id", *kept.columns, task.label), f"{output}/flows")
 
     unusable = with_drop_reason(parsed.flows().where(~is_kept), task.features, is_first)

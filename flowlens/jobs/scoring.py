@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flowlens.jobs.loading import write_table
-from flowlens.operators.features import as_numbers_or_null, feature_table
+from flowlens.operators.features import as_numbers_or_null, stored_feature_table
 from flowlens.operators.splits import TRAIN, holdout_split, part
 from flowlens.operators.trees.growth import fit_tree
 from flowlens.operators.trees.model import TreeModel
 from flowlens.operators.trees.pruning import Alpha, prune
-from flowlens.runtime import concurrently, snapshot
+from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES
 from flowlens.settings import APP_TASK, MALWARE_TASK, Task
 
@@ -19,8 +19,8 @@ def train_and_save(flows: DataFrame, models: str, alpha: Alpha = 0) -> None:
     """Grow both trees on their train flows, and save them as `malware` and `app` below `models`."""
 
     def train(task: Task) -> None:
-        rows = feature_table(flows, task.feature_set).select("flow_id", *task.features, task.label)
-        train_rows = part(holdout_split(snapshot(rows), "flow_id"), TRAIN)
+        rows = stored_feature_table(flows, task.feature_set, "flow_id", *task.features, task.label)
+        train_rows = part(holdout_split(rows, "flow_id"), TRAIN)
         prune(fit_tree(train_rows, task.features, task.label), alpha).save(f"{models}/{task.name}")
 
     concurrently(flows.sparkSession, partial(train, MALWARE_TASK), partial(train, APP_TASK))

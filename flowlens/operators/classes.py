@@ -1,6 +1,6 @@
 """The classes of a labelled table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.ordering import with_positions
@@ -10,19 +10,24 @@ from flowlens.runtime import checkpoint, collect_if_small
 MAX_CLASSES = 10_000
 
 
-def class_labels(rows: DataFrame, label: str) -> list:
-    """The distinct labels in rising order; text sorts by code point."""
-    found = collect_if_small(rows.select(label).distinct(), MAX_CLASSES)
-    return checked_labels(None if found is None else found.column(0).to_pylist(), label)
-
-
-def checked_labels(values: list | None, label: str) -> list:
-    """Sort the labels from a size-checked collect, and refuse what cannot be a set of classes."""
-    if values is None or len(set(values)) > MAX_CLASSES:
+def per_class(rows: DataFrame, label: str, aggregate: Column) -> dict:
+    """One aggregate for each class, by rising label; text sorts by code point."""
+    found = collect_if_small(rows.groupBy(label).agg(aggregate.alias("_value")), MAX_CLASSES)
+    if found is None:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for a class label")
-    if None in values:
+    if found.column(0).null_count:
         raise ValueError(f"the label {label} is null in some rows")
-    return sorted(set(values))
+    return dict(sorted(zip(*found.to_pydict().values(), strict=True)))
+
+
+def class_sizes(rows: DataFrame, label: str) -> dict:
+    """The number of rows of each class."""
+    return per_class(rows, label, F.count("*"))
+
+
+def class_labels(rows: DataFrame, label: str) -> list:
+    """The distinct labels in rising order."""
+    return list(class_sizes(rows, label))
 
 
 def class_catalog(rows: DataFrame, label: str) -> DataFrame:

@@ -1,14 +1,25 @@
 """Pearson correlations between columns, and the removal of redundant features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
+from flowlens.operators.axis_splits import feature_matrix
 
 COLLINEAR_THRESHOLD = 0.9
 
+_MOMENTS_SCHEMA = (
+    "i bigint, j bigint, n bigint, mean_x double, mean_y double, low_x double, low_y double, "
+    "high_x double, high_y double, xx double, yy double, xy double"
+)
+
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`r` for every ordered pair of columns, over the `n_rows` rows in which neither is null.
@@ -50,22 +61,80 @@ def redundant_features(
 
 
 def _upper_triangle(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_rows` and `r` for column numbers `i <= j`; tasks shuffle one row for each pair."""
-    cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    observed = (
-        rows.selectExpr(f"array({cells}) AS cells")
-        .selectExpr("cells", "posexplode(cells) AS (i, x)")
-        .selectExpr("i", "x", "posexplode(cells) AS (j, y)")
-        .where("i <= j AND x IS NOT NULL AND y IS NOT NULL")
-    )
+    """`n_rows` and `r` for column numbers `i <= j`, merged from one row for each task and pair.
+
+    A hundred corr() aggregates would each cost several divisions for every row, and raise on a
+    constant column in ANSI mode.
+    """
+    numbers = rows.selectExpr(*(f"double({quoted(c)}) AS x{i}" for i, c in enumerate(columns)))
+    moments = numbers.mapInArrow(_task_moments, _MOMENTS_SCHEMA)
     every_pair = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr(
-        "int(id) AS i", f"explode(sequence(int(id), {len(columns) - 1})) AS j"
+        "id AS i", f"explode(sequence(id, {len(columns) - 1})) AS j", "0L AS n"
     )
-    # Spark's corr() raises on a constant column in ANSI mode.
-    r = "try_divide(covar_pop(x, y), sqrt(covar_pop(x, x)) * sqrt(covar_pop(y, y)))"
+    in_pair = "OVER (PARTITION BY i, j)"
+    offsets = [f"mean_{v} - try_divide(sum(n * mean_{v}) {in_pair}, sum(n) {in_pair}) AS d{v}" for v in "xy"]
+    xx, yy, xy = (f"sum({a}{b} + n * d{a} * d{b})" for a, b in ("xx", "yy", "xy"))
+    varies = "min(low_x) < max(high_x) AND min(low_y) < max(high_y)"
     return (
-        observed.unionByName(every_pair, allowMissingColumns=True)
+        moments.unionByName(every_pair, allowMissingColumns=True)
+        .selectExpr("*", *offsets)
         .groupBy("i", "j")
-        .agg(F.count("x").alias("n_rows"), F.expr(r).alias("r"))
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr(f"if({varies}, try_divide({xy}, sqrt({xx}) * sqrt({yy})), NULL) AS r"),
+        )
         .withColumn("r", F.expr("if(i = j OR abs(r) > 1, sign(r), r)"))
     )
+
+
+class _Moments(NamedTuple):
+    """Entry `[i, j]` of each matrix describes column j on the rows where both columns are present.
+
+    `squares` and `products` are sums over deviations from the means of those rows.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray) -> "_Moments":
+        present = ~np.isnan(x)
+        moments = cls(*np.zeros((len(cls._fields), len(x), len(x))))
+        for i, j in combinations_with_replacement(range(len(x)), 2):
+            both = np.flatnonzero(present[i] & present[j])
+            pair, cells = np.array([x[j].take(both), x[i].take(both)]), ([i, j], [j, i])
+            moments.n[cells] = len(both)
+            moments.low[cells] = pair.min(axis=1, initial=np.inf)
+            moments.high[cells] = pair.max(axis=1, initial=-np.inf)
+            moments.mean[cells] = pair.sum(axis=1) / max(1, len(both))
+            pair -= moments.mean[cells][:, None]
+            moments.squares[cells] = np.square(pair).sum(axis=1)
+            moments.products[cells] = (pair[0] * pair[1]).sum()
+        return moments
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        """The update of Chan, Golub and LeVeque (1979), which subtracts no large sums."""
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        return _Moments(
+            n,
+            self.mean + gap * share,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+            self.squares + other.squares + gap * gap * self.n * share,
+            self.products + other.products + gap * gap.T * self.n * share,
+        )
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (_Moments.of(feature_matrix(batch.columns)) for batch in batches)
+    if (first := next(parts, None)) is not None:
+        n, *sided, products = reduce(_Moments.merge, parts, first)
+        i, j = np.triu_indices(len(n))
+        sides = [matrix[cells] for matrix in sided for cells in ((j, i), (i, j))]
+        columns = [i, j, n[i, j].astype(np.int64), *sides, products[i, j]]
+        yield pa.record_batch(columns, [field.split()[0] for field in _MOMENTS_SCHEMA.split(",")])

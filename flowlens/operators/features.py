@@ -15,7 +15,7 @@ from flowlens.functions.paths import (
     malware_from_path,
 )
 from flowlens.functions.sql import finite, quoted
-from flowlens.runtime import broadcast_if_small, spread
+from flowlens.runtime import broadcast_if_small, snapshot, spread
 from flowlens.schema import ADDRESSES, FLOW_COLUMNS, MEASURES
 
 FILE_ORDER = ("source_file", "row_no", "flow_id")
@@ -46,7 +46,7 @@ def skip_first_rows(flows: DataFrame) -> DataFrame:
 
 def is_usable(features: Sequence[str]) -> Column:
     """True where every measure among `features` is finite and every address is valid."""
-    return F.expr(" AND ".join(map(_usable_sql, features)))
+    return F.expr(" AND ".join(map(_usable_sql, features)) or "true")
 
 
 def as_numbers(usable_rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -78,6 +78,14 @@ def feature_table(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     return with_labels(as_numbers(usable, feature_set.features))
 
 
+def stored_feature_table(flows: DataFrame, feature_set: FeatureSet, *columns: str) -> DataFrame:
+    """Some columns of `feature_table`, computed once for a job that reads them many times."""
+    kept = [name for name in feature_set.features if name in columns]
+    others = [name for name in feature_set.features if name not in columns]
+    rows = with_labels(_candidates(flows, feature_set).where(is_usable(others))).select(*columns)
+    return snapshot(as_numbers_or_null(rows, kept)).dropna(subset=kept)
+
+
 def profile_table(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     """Like `feature_table`, but a bad value becomes null and leaves the rest of its row in."""
     return with_labels(as_numbers_or_null(_candidates(flows, feature_set), feature_set.features))
@@ -86,19 +94,19 @@ def profile_table(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
 def dropped_flows(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     """The flows of a feature set's files that `feature_table` leaves out, with the reason."""
     selected = flows.where(feature_set.files.matches())
-    firsts = _first_rows(selected).withColumn("_first", F.lit(True))
+    firsts = _first_rows(flows).withColumn("_first", F.lit(True))
     flagged = selected.join(firsts, "flow_id", "left")
     judged = with_drop_reason(flagged, feature_set.features, F.col("_first").isNotNull())
     return judged.where("reason IS NOT NULL").drop("_first")
 
 
 def _candidates(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
-    return spread(skip_first_rows(flows.where(feature_set.files.matches())), "flow_id")
+    return spread(skip_first_rows(flows).where(feature_set.files.matches()), "flow_id")
 
 
 def _first_rows(flows: DataFrame) -> DataFrame:
-    firsts = flows.groupBy("source_file").agg(F.expr("min(struct(row_no, flow_id)) AS first"))
-    return broadcast_if_small(firsts.select("first.flow_id"))
+    firsts = flows.groupBy("source_file").agg(F.expr("min_by(flow_id, row_no) AS flow_id"))
+    return broadcast_if_small(firsts.select("flow_id"))
 
 
 def _usable_sql(name: str) -> str:

@@ -46,7 +46,7 @@ def binary_scores(
     outcomes = predicted.select(
         *by,
         (F.col(label) == positive).alias("actual"),
-        (F.col("prediction") == positive).alias("flagged"),
+        F.col("prediction").eqNullSafe(positive).alias("flagged"),
     )
     if groups is not None:
         outcomes = outcomes.unionByName(groups, allowMissingColumns=True)

@@ -3,27 +3,23 @@
 The same cut serves twice: on a sample, to partition the training rows over the cluster, and inside
 a task, to skip most of a partition's rows.
 
-Neighbours compare by distance and then by id. Arrays hold such a pair as one complex number, a
-*rank*, because NumPy orders complex numbers by real part and then by imaginary part.
+Neighbours compare by distance and then by id; such a pair is called a *rank*.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from flowlens.operators.axis_splits import LEAF, AxisSplits, places_in_runs, run_starts
+from flowlens.operators.axis_splits import LEAF, AxisSplits, ordered_pairs, places_in_runs, run_starts
 from flowlens.operators.neighbors.distances import Metric
 
 
-def ranks(distance: np.ndarray, tiebreak: np.ndarray) -> np.ndarray:
-    paired = np.empty(np.shape(distance), np.complex128)
-    paired.real, paired.imag = distance, tiebreak
-    return paired
-
-
 @dataclass(frozen=True)
 class Cut:
-    """Node `i` of `splits` holds the points `order[start[i] : start[i] + size[i]]`."""
+    """Node `i` of `splits` holds the points `order[start[i] : start[i] + size[i]]`.
+
+    Within a leaf, points keep the order that they came in.
+    """
 
     splits: AxisSplits
     order: np.ndarray
@@ -50,7 +46,8 @@ def cut_space(x: np.ndarray, leaf_rows: int, metric: Metric) -> Cut:
             break
         places = np.repeat(start[full], size[full]) + places_in_runs(size[full])
         rows, owner = order[places], np.repeat(full, size[full])
-        axis[full], threshold[full] = _widest(x[:, rows], straight[:, rows], size[full], metric)
+        held = x.take(rows, axis=1), straight.take(rows, axis=1)
+        axis[full], threshold[full] = _widest(*held, size[full], metric)
         right = x[axis[owner], rows] > threshold[owner]
         order[places] = rows[np.argsort(2 * owner + right, kind="stable")]
         n_left = size - np.bincount(owner[right], minlength=len(size))
@@ -111,9 +108,10 @@ class Boxes:
         while len(point):
             nearest = np.zeros(len(point))
             for values, low, high in zip(x, self.low, self.high, strict=True):
-                value = values[point]
-                nearest += metric.term(value, np.minimum(np.maximum(value, low[node]), high[node]))
-            best = ranks(nearest * metric.safety, self.first_id[node])
+                value, closest = values.take(point), low.take(node)
+                np.minimum(np.maximum(closest, value, out=closest), high.take(node), out=closest)
+                nearest += metric.term(value, closest)
+            best = ordered_pairs(nearest * metric.safety, self.first_id[node])
             near = (best <= reach[point]) & (best.imag < np.inf)
             is_leaf = self.splits.axis[node] == LEAF
             arrived, going = near & is_leaf, near & ~is_leaf

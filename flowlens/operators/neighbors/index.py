@@ -2,42 +2,42 @@
 
 Feature space is cut into cells of about equal load, and the training rows are partitioned by cell.
 A query first searches its own cell. The k-th distance found there is its *reach*: it is then sent
-only to the other cells whose rows' bounding box lies within reach. Most queries need none.
+only to the other cells whose rows' bounding box lies within reach. The larger the cells, the fewer
+queries need such a visit.
 
-Skew cannot overload a task. Of identical training rows only the `k` with the lowest ids are kept,
-as no other could be a neighbour. Cells are hashed into shards if they would be too large, and a
-shard with many queries is searched by several tasks.
+Skew cannot overload a task. If identical training rows crowd a cell, only the `k` with the lowest
+ids are kept, as no other could be a neighbour. Cells are hashed into shards if they would still be
+too large, and a shard with many queries is searched by several tasks.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import finite, quoted
-from flowlens.operators.axis_splits import feature_matrix
-from flowlens.operators.neighbors.boxes import Boxes, cut_space, ranks
+from flowlens.operators.axis_splits import LEAF, AxisSplits, feature_matrix, sample_matrix
+from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import EUCLIDEAN, Metric
-from flowlens.operators.neighbors.shard import Shard
+from flowlens.operators.neighbors.tasks import ShardSearch
 from flowlens.operators.salting import salted_cogroup
 from flowlens.runtime import checkpoint, cores, share
 
 _SAMPLE_ROWS_PER_CELL = 16
 _MIN_SAMPLE_ROWS = 2048
-_ROUTED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class IndexLimits:
-    """Bounds on memory, which never change a result. `max_cells` bounds the sample from which
-    cells are cut and the boxes that are broadcast."""
+    """Bounds on memory, which never change an exact result. `max_cells` bounds the sample from
+    which cells are cut and the boxes that are broadcast."""
 
     shard_rows: int = 500_000
     max_cells: int = 1 << 17
@@ -55,12 +55,12 @@ def with_neighbors(
     label: str,
     k: int = 5,
     metric: Metric = EUCLIDEAN,
-    reach_share: float = 1.0,
+    recall: float = 1.0,
     limits: IndexLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Build an index, run `NeighborIndex.search` once and store the result."""
     with NeighborIndex(train, id_column, features, label, k, metric, limits) as index:
-        return checkpoint(index.search(queries, reach_share))
+        return checkpoint(index.search(queries, recall))
 
 
 def neighbor_pairs(found: DataFrame, id_column: str) -> DataFrame:
@@ -85,34 +85,24 @@ class NeighborIndex:
     ):
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        spark = train.sparkSession
         self.features, self.k, self._metric, self._limits = tuple(features), k, metric, limits
         self._axes = [f"_x{axis}" for axis in range(len(features))]
-        points = train.selectExpr(
-            f"bigint({quoted(id_column)}) AS _id", f"{quoted(label)} AS _label", *self._coordinates()
-        )
-        n_train = train.count()
-        n_shards = max(2 * cores(spark), math.ceil(n_train / limits.shard_rows))
+        spark, n_train = train.sparkSession, train.count()
+        self._partitions = max(cores(spark), math.ceil(n_train / limits.shard_rows))
+        n_shards = max(2 * cores(spark), self._partitions)
         n_cells = min(n_shards, limits.max_cells)
         self._shards_per_cell = math.ceil(n_shards / n_cells)
-
-        wanted = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells)
-        sample = points.select(*self._axes).sample(min(1.0, wanted / max(1, n_train)), seed=0)
-        distinct = np.unique(feature_matrix(sample.toArrow().columns), axis=1)
-        cells = cut_space(distinct, math.ceil(distinct.shape[1] / n_cells), metric).splits
+        cells, is_crowded = _cut_cells(train, features, n_train, n_cells, metric)
         self._cells = share(spark, cells)
-        self._partitions = max(cores(spark), math.ceil(n_train / limits.shard_rows))
 
-        copy_number = f"row_number() OVER (PARTITION BY {', '.join(self._axes)} ORDER BY _id)"
-        self._points = (
-            points.selectExpr("*", f"{copy_number} AS _copy")
-            .where(f"_copy <= {k}")
-            .select(*points.columns, self._shard(F.col("_id")))
-            .repartition(self._partitions, "_shard")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        named = f"bigint({quoted(id_column)}) AS _id", f"{quoted(label)} AS _label"
+        points = train.selectExpr(*named, *self._coordinates())
+        if is_crowded:
+            copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self._axes)} ORDER BY _id)")
+            points = points.withColumn("_copy", copy).where(f"_copy <= {k}").drop("_copy")
+        sharded = self._by_shard(points.withColumn("_shard", self._shard("_id")))
+        self._points = sharded.persist(StorageLevel.MEMORY_AND_DISK)
         self._boxes = share(spark, self._bounding_boxes(cells))
-        self._found_type = f"array<struct<distance: double, id: bigint, label: {dict(points.dtypes)['_label']}>>"
 
     def __enter__(self) -> "NeighborIndex":
         return self
@@ -123,65 +113,89 @@ class NeighborIndex:
     def close(self) -> None:
         self._points.unpersist()
 
-    def search(self, queries: DataFrame, reach_share: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
         """Replace the features of each query by `neighbors`: its `k` nearest training rows.
 
         A neighbour is a struct of `distance`, `id` and `label`; they come nearest first, ties to
         the lower id. `neighbors` is null for a query with a null, NaN or infinite feature.
 
-        A `reach_share` under 1 makes the search approximate: another cell is only visited if its
-        box is within that share of the reach, measured in the metric's sum of terms.
+        A `recall` under 1 saves visits. On any data, at least that share of all neighbours are then
+        no farther from their query than its true k-th.
         """
         carried = [name for name in queries.columns if name not in self.features]
-        usable = " AND ".join(finite(quoted(name)) for name in self.features)
+        usable = " AND ".join(map(finite, self._axes))
         located = checkpoint(
-            queries.selectExpr(*map(quoted, carried), f"{usable} AS _usable", *self._coordinates())
-            .withColumn("_query", F.monotonically_increasing_id())
-            .select("*", self._shard(F.col("_query")))
+            queries.selectExpr(*map(quoted, carried), *self._coordinates())
+            .selectExpr("*", f"{usable} AS _usable", "monotonically_increasing_id() AS _query")
+            .withColumn("_shard", self._shard("_query"))
         )
-        task = _Task(self._axes, self.k, self._metric, self._boxes, self._shards_per_cell, reach_share)
-        home = checkpoint(
-            self._run(
-                located.where("_usable"),
-                partial(task.search_home, [*carried, "_query", *self._axes]),
-                "_reach double, _reach_id bigint, _visits array<int>",
-            )
-        )
-        visits = home.selectExpr("_query", *self._axes, "_reach", "_reach_id", "explode(_visits) AS _shard")
-        farther = self._run(visits, partial(task.search_visited, ["_query"]))
-
-        # Each visited shard adds at most k entries, and only ones that beat the query's reach.
-        closer = farther.where("size(_found) > 0").groupBy("_query").agg(
-            F.expr("flatten(collect_list(_found)) AS _closer")
-        )
-        merged = f"if(_closer IS NULL, _found, slice(sort_array(_found || _closer), 1, {self.k}))"
-        answers = home.selectExpr(*map(quoted, carried), "_query", "_found", "size(_visits) AS _n")
-        travelled = answers.where("_n > 0").join(closer, "_query", "left").withColumn("_found", F.expr(merged))
         distance = self._metric.finish_sql.format("n.distance")
-        neighbors = f"transform(_found, n -> struct({distance} AS distance, n.id AS id, n.label AS label))"
+        neighbor = f"named_struct('distance', {distance}, 'id', n.id, 'label', n.label)"
         return (
-            answers.where("_n = 0")
-            .unionByName(travelled.drop("_closer"))
-            .selectExpr(*map(quoted, carried), f"{neighbors} AS neighbors")
+            self._nearest(located.where("_usable"), carried, recall)
+            .selectExpr(*map(quoted, carried), f"transform(_found, n -> {neighbor}) AS neighbors")
             .union(located.where("NOT _usable").selectExpr(*map(quoted, carried), "NULL"))
         )
 
+    def _nearest(self, located: DataFrame, carried: list[str], recall: float) -> DataFrame:
+        task = ShardSearch(
+            self._axes, self.k, self._metric, self._boxes, self._shards_per_cell, recall
+        )
+        probe = ["_query", *self._axes]
+        itinerary = "_reach double", "_reach_id bigint", "_visits array<int>"
+        home = checkpoint(self._on_shards(located, task.at_home, [*carried, *probe], *itinerary))
+        visits = home.selectExpr(*probe, "_reach", "_reach_id", "explode(_visits) AS _shard")
+
+        # Each visit adds at most k entries to a query's list, and only ones that beat its reach.
+        closer = (
+            self._on_shards(visits, task.on_visit, ["_query"])
+            .where("size(_found) > 0")
+            .groupBy("_query")
+            .agg(F.expr("flatten(collect_list(_found)) AS _closer"))
+        )
+        merged = F.expr(f"coalesce(slice(sort_array(_found || _closer), 1, {self.k}), _found)")
+        travelled = home.where("size(_visits) > 0").join(closer, "_query", "left")
+        improved = travelled.withColumn("_found", merged).drop("_closer")
+        return home.where("size(_visits) = 0").unionByName(improved)
+
+    def _on_shards(
+        self, probes: DataFrame, search: Callable[..., pa.Table], kept: list[str], *added: str
+    ) -> DataFrame:
+        """Run `search` where each probe's shard is cached; it returns `kept`, `_found`, `added`."""
+        label_type = self._points.schema["_label"].dataType.simpleString()
+        found = f"_found array<struct<distance: double, id: bigint, label: {label_type}>>"
+        fields = [probes.schema[name] for name in kept]
+        fields += StructType.fromDDL(", ".join([found, *added])).fields
+        return salted_cogroup(
+            probes,
+            self._points,
+            ["_shard"],
+            partial(search, kept),
+            StructType(fields).toNullable(),
+            self._limits.slice_rows,
+            self._by_shard,
+        )
+
     def _coordinates(self) -> list[str]:
         pairs = zip(self.features, self._axes, strict=True)
         return [f"double({quoted(name)}) AS {axis}" for name, axis in pairs]
 
-    def _shard(self, identity: Column) -> Column:
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._partitions, "_shard")
+
+    def _shard(self, identity: str) -> Column:
         cells = self._cells
 
         @F.arrow_udf("bigint")
         def cell_of(*columns: pa.Array) -> pa.Array:
-            return pa.array(cells.value.descend(feature_matrix(columns), np.zeros(len(columns[0]))))
+            leaf = cells.value.descend(feature_matrix(columns), np.zeros(len(columns[0])))
+            return pa.array(cells.value.leaf_numbers[leaf])
 
-        within = F.pmod(F.xxhash64(identity), F.lit(self._shards_per_cell))
-        return (cell_of(*self._axes) * self._shards_per_cell + within).cast("int").alias("_shard")
+        within_cell = F.expr(f"pmod(xxhash64({identity}), {self._shards_per_cell})")
+        return (cell_of(*self._axes) * self._shards_per_cell + within_cell).cast("int")
 
-    def _bounding_boxes(self, cells) -> Boxes:
-        extremes = [f"{end}({axis}) AS {end}{axis}" for end in ("min", "max") for axis in self._axes]
+    def _bounding_boxes(self, cells: AxisSplits) -> Boxes:
+        extremes = [f"{end}({axis})" for end in ("min", "max") for axis in self._axes]
         usable = f"every({' AND '.join(map(finite, self._axes))}) AS usable"
         stats = (
             self._points.groupBy(F.expr(f"_shard DIV {self._shards_per_cell} AS cell"))
@@ -191,74 +205,17 @@ class NeighborIndex:
         if not all(stats["usable"].to_pylist()):
             self.close()
             raise ValueError("a training row has a null, NaN or infinite feature")
-        low, high = np.split(feature_matrix(stats.columns[3:]), 2)
-        return Boxes.around(cells, stats["cell"].to_numpy(), low, high, stats["first_id"].to_numpy())
-
-    def _run(self, probes: DataFrame, search: partial, extra: str = "") -> DataFrame:
-        kept = probes.select(*map(quoted, search.args[0])).schema.toNullable().fields
-        added = StructType.fromDDL(", ".join(filter(None, [f"_found {self._found_type}", extra])))
-        schema = StructType(kept + added.fields)
-        return salted_cogroup(
-            probes, self._points, ["_shard"], search, schema, self._limits.slice_rows, self._partitions
-        )
-
-
-@dataclass(frozen=True)
-class _Task:
-    """The two searches that a task runs on some queries and the points of one shard."""
-
-    axes: list[str]
-    k: int
-    metric: Metric
-    boxes: Broadcast
-    shards_per_cell: int
-    reach_share: float
-
-    def search_home(self, kept: list[str], queries: pa.Table, points: pa.Table) -> pa.Table:
-        x, points = self._matrix(queries), points.sort_by("_id")
-        best = self._nearest(x, points, None)
-        last = best[:, -1]
-        ids = np.append(points["_id"].to_numpy(), np.iinfo(np.int64).max)
-        reach_id = ids[np.minimum(last.imag, len(ids) - 1).astype(np.int64)]
-        visits = self._visits(x, ranks(last.real * self.reach_share, reach_id), queries["_shard"][0].as_py())
-        added = {"_found": _found(best, points), "_reach": last.real, "_reach_id": reach_id, "_visits": visits}
-        return pa.table({name: queries[name] for name in kept} | added)
-
-    def search_visited(self, kept: list[str], queries: pa.Table, points: pa.Table) -> pa.Table:
-        points = points.sort_by("_id")
-        lower_ids = np.searchsorted(points["_id"].to_numpy(), queries["_reach_id"].to_numpy(), "right")
-        best = self._nearest(self._matrix(queries), points, ranks(queries["_reach"].to_numpy(), lower_ids - 1))
-        return queries.select(kept).append_column("_found", _found(best, points))
-
-    def _matrix(self, rows: pa.Table) -> np.ndarray:
-        return feature_matrix(rows.select(self.axes).columns)
-
-    def _nearest(self, x: np.ndarray, points: pa.Table, reach: np.ndarray | None) -> np.ndarray:
-        if not points.num_rows:
-            return np.full((x.shape[1], self.k), complex(np.inf, np.inf))
-        with np.errstate(over="ignore"):
-            return Shard(self._matrix(points), self.k, self.metric).nearest(x, reach)
-
-    def _visits(self, x: np.ndarray, reach: np.ndarray, home: int) -> pa.Array:
-        """For each query, the shards other than `home` that may hold a point within its reach."""
-        queries, shards = [], []
-        for first in range(0, len(reach), _ROUTED_AT_ONCE):
-            some = slice(first, first + _ROUTED_AT_ONCE)
-            with np.errstate(over="ignore"):
-                query, cell, _ = self.boxes.value.within(x[:, some], reach[some], self.metric)
-            shard = np.add.outer(cell * self.shards_per_cell, np.arange(self.shards_per_cell)).ravel()
-            queries.append((query + first).repeat(self.shards_per_cell)[shard != home])
-            shards.append(shard[shard != home].astype(np.int32))
-        query, shard = np.concatenate(queries), np.concatenate(shards)
-        return _lists(np.bincount(query, minlength=len(reach)), shard[np.argsort(query, kind="stable")])
-
-
-def _found(best: np.ndarray, points: pa.Table) -> pa.Array:
-    present = best.imag < np.inf
-    chosen = points.select(["_id", "_label"]).take(best.imag[present].astype(np.int64))
-    fields = [pa.array(best.real[present]), *(column.combine_chunks() for column in chosen.columns)]
-    return _lists(present.sum(axis=1), pa.StructArray.from_arrays(fields, ["distance", "id", "label"]))
-
-
-def _lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
+        low, high = np.split(feature_matrix(stats.select(extremes).columns), 2)
+        leaves = np.flatnonzero(cells.axis == LEAF)[stats["cell"].to_numpy()]
+        return Boxes.around(cells, leaves, low, high, stats["first_id"].to_numpy())
+
+
+def _cut_cells(
+    train: DataFrame, features: Sequence[str], n_train: int, n_cells: int, metric: Metric
+) -> tuple[AxisSplits, bool]:
+    """Cells from a sample, and whether copies of one point would overfill a cell."""
+    wanted = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells)
+    sample = sample_matrix(train, features, wanted, n_train)
+    cell_size = math.ceil(sample.shape[1] / n_cells)
+    cut = cut_space(sample, cell_size, metric)
+    return cut.splits, cut.size[cut.splits.axis == LEAF].max() > cell_size

@@ -2,8 +2,8 @@
 
 import numpy as np
 
-from flowlens.operators.axis_splits import LEAF, places_in_runs
-from flowlens.operators.neighbors.boxes import Boxes, cut_space, ranks
+from flowlens.operators.axis_splits import LEAF, ordered_pairs, places_in_runs
+from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import Metric
 
 NO_NEIGHBOR = complex(np.inf, np.inf)
@@ -14,20 +14,20 @@ _LEAVES_AT_ONCE = 2048
 
 
 class Shard:
-    """Points in rising order of id, with at most `k` copies of any one. Ranks break ties by a
-    point's place in this order."""
+    """Points in rising order of id. Ranks break ties by a point's place in this order."""
 
     def __init__(self, x: np.ndarray, k: int, metric: Metric):
         self.k, self.metric = k, metric
-        self.cut = cut = cut_space(x, max(_LEAF_ROWS, k), metric)
-        self.x = x[:, cut.order]
+        leaf_rows = max(_LEAF_ROWS, k)
+        self.cut = cut = cut_space(x, leaf_rows, metric)
+        self.x = x.take(cut.order, axis=1)
         leaves = np.flatnonzero(cut.splits.axis == LEAF)
-        self.block_of = np.cumsum(cut.splits.axis == LEAF) - 1
 
-        # Leaves are padded to one width by repeating a point; padding has no place.
-        slots = np.arange(cut.size[leaves].max())
+        # Leaves are padded to one width by repeating a point; padding has no place. Only a leaf of
+        # identical points can be wider, and there the first k hide the rest.
+        slots = np.arange(min(leaf_rows, cut.size[leaves].max()))
         rows = cut.order[cut.start[leaves, None] + np.minimum(slots, cut.size[leaves, None] - 1)]
-        self.blocks = np.ascontiguousarray(x[:, rows])
+        self.blocks = x.take(rows, axis=1)
         self.places = np.where(slots < cut.size[leaves, None], rows, np.inf)
         bounds = self.blocks.min(axis=2), self.blocks.max(axis=2)
         self.boxes = Boxes.around(cut.splits, leaves, *bounds, rows.min(axis=1))
@@ -50,7 +50,7 @@ class Shard:
         home = cut.splits.descend(queries, np.zeros(queries.shape[1]))
         first = np.clip(cut.start[home] + (cut.size[home] - width) // 2, 0, n_points - width)
         window = first[:, None] + np.arange(width)
-        nearby = ranks(self._distances(queries, self.x, window), cut.order[window])
+        nearby = ordered_pairs(self._distances(queries, self.x, window), cut.order[window])
         return np.partition(nearby, self.k - 1, axis=1)[:, self.k - 1]
 
     def _search(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -58,22 +58,22 @@ class Shard:
         best = np.full((len(reach), self.k), NO_NEIGHBOR)
         query, leaf, bound = self.boxes.within(queries, reach, self.metric)
         nearest_first = np.lexsort((bound.real, query))
-        query, block, bound = query[nearest_first], self.block_of[leaf[nearest_first]], bound[nearest_first]
+        query, block, bound = query[nearest_first], self.cut.splits.leaf_numbers[leaf[nearest_first]], bound[nearest_first]
         while len(query):
-            active, n_leaves = np.unique(query, return_counts=True)
-            width = min(n_leaves.max(), _LEAVES_AT_ONCE // len(active))
-            line, turn = np.repeat(np.arange(len(active)), n_leaves), places_in_runs(n_leaves)
-            now = turn < width
-
-            distances = self._distances(queries[:, query[now]], self.blocks, block[now])
-            met = ranks(distances, self.places[block[now]])
-            met[(met.imag == np.inf) | (met > reach[query[now], None])] = NO_NEIGHBOR
-            seen = np.full((len(active), width, met.shape[1]), NO_NEIGHBOR)
-            seen[line[now], turn[now]] = met
-            merged = np.hstack([best[active], seen.reshape(len(active), -1)])
-            best[active] = np.partition(merged, self.k - 1, axis=1)[:, : self.k]
-            reach[active] = np.minimum(reach[active], best[active, -1])
-
+            n_leaves = np.bincount(query)
+            now = places_in_runs(n_leaves) < _LEAVES_AT_ONCE // np.count_nonzero(n_leaves)
+            asking, visited = query[now], block[now]
+            distances = self._distances(queries.take(asking, axis=1), self.blocks, visited)
+            pair, slot = np.nonzero(distances <= reach.real[asking, None])
+            met = ordered_pairs(distances[pair, slot], self.places[visited[pair], slot])
+            better = (met.imag < np.inf) & (met <= reach[asking[pair]])
+            if better.any():
+                improved, n_new = np.unique(asking[pair[better]], return_counts=True)
+                new = np.full((len(improved), n_new.max()), NO_NEIGHBOR)
+                new[np.arange(n_new.max()) < n_new[:, None]] = met[better]
+                merged = np.hstack([best[improved], new])
+                best[improved] = np.partition(merged, self.k - 1, axis=1)[:, : self.k]
+                reach[improved] = np.minimum(reach[improved], best[improved, -1])
             later = ~now & (bound <= reach[query])
             query, block, bound = query[later], block[later], bound[later]
         return best

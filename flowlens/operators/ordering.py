@@ -9,6 +9,7 @@ from flowlens.runtime import broadcast_if_small, checkpoint, local_frame
 
 # Up to this position, a top-k scan finds a row more cheaply than a full sort.
 TOP_K_POSITIONS = 10_000
+RUN_LINES = 1_000_000
 
 
 def with_positions(rows: DataFrame, order: Sequence[str], name: str = "row_id") -> DataFrame:
@@ -21,6 +22,20 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str = "row_id")
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias(name))
 
 
+def with_line_positions(lines: DataFrame, name: str = "row_id") -> DataFrame:
+    """`with_positions` by `source_file` and `row_no`, where `row_no` counts a file's lines.
+
+    Runs of line numbers are then ranges of bounded size, so nothing needs sampling or storing. Only
+    the sizes of the runs, one for each file and million lines, are added up in one place.
+    """
+    run = ["source_file", "_run"]
+    in_runs = lines.withColumn("_run", F.expr(f"row_no DIV {RUN_LINES}"))
+    earlier = F.sum("count").over(Window.orderBy(*run)) - F.col("count")
+    starts = in_runs.groupBy(*run).count().select(*run, earlier.alias("_start"))
+    placed = in_runs.withColumn("_place", F.row_number().over(Window.partitionBy(*run).orderBy("row_no")))
+    return placed.join(starts, run).select(*lines.columns, F.expr("_start + _place - 1").alias(name))
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:

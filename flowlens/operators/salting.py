@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowlens.runtime import BROADCAST_ROWS, collect_if_small
@@ -18,38 +19,39 @@ def salted_cogroup(
     answer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     slice_rows: int,
-    partitions: int,
+    like_lookup: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Call `answer(probes, lookup)` on the rows of each key that has probes.
 
     The caller bounds the `lookup` rows of a key. A key with more than `slice_rows` probes is cut
     into slices, each with its own copy of those rows. `probes` is read more than once, so it should
-    be stored. A `lookup` that is cached in `partitions` partitions by `keys` is not shuffled again.
+    be stored. If `lookup` is cached by key, `like_lookup` partitions the probes in the same way,
+    and the lookup is not shuffled again.
     """
-    spark = probes.sparkSession
-    slices = probes.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    keys = list(keys)
+    slices = probes.groupBy(keys).agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
     counted = collect_if_small(slices, BROADCAST_ROWS)
     if counted is not None:
-        slices = F.broadcast(spark.createDataFrame(counted, slices.schema))
+        slices = F.broadcast(probes.sparkSession.createDataFrame(counted, slices.schema))
 
-    def cogrouped(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-        left, right = (side.repartition(partitions, *by).groupBy(*by) for side in (left, right))
-        return left.cogroup(right).applyInArrow(lambda a, b: answer(a, b), schema)
+    def answered(asking: pa.Table, known: pa.Table) -> pa.Table:
+        return answer(asking, known) if asking.num_rows else to_arrow_schema(schema).empty_table()
 
-    cool = slices.where("_slices = 1")
-    cool_lookup = lookup.join(cool, list(keys), "left_semi")
+    def cogrouped(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        return left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(answered, schema)
+
+    cool_lookup = lookup.join(slices.where("_slices = 1"), keys, "left_semi")
     if counted is not None and not pc.any(pc.greater(counted["_slices"], 1)).as_py():
-        return cogrouped(probes, cool_lookup, keys)
+        return cogrouped(like_lookup(probes), cool_lookup, keys)
 
     hot = slices.where("_slices > 1")
     hot_probes = (
         probes.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
-        .join(hot, list(keys))
+        .join(hot, keys)
         .withColumn("_salt", F.pmod("_salt", "_slices"))
+        .drop("_slices")
     )
-    hot_lookup = lookup.join(hot, list(keys)).withColumn(
-        "_salt", F.expr("explode(sequence(0L, _slices - 1))")
-    )
-    return cogrouped(probes.join(hot, list(keys), "left_anti"), cool_lookup, keys).unionByName(
-        cogrouped(hot_probes, hot_lookup, [*keys, "_salt"])
-    )
+    every_salt = F.expr("explode(sequence(0L, _slices - 1))")
+    hot_lookup = lookup.join(hot, keys).withColumn("_salt", every_salt).drop("_slices")
+    cool = cogrouped(like_lookup(probes.join(hot, keys, "left_anti")), cool_lookup, keys)
+    return cool.unionByName(cogrouped(hot_probes, hot_lookup, [*keys, "_salt"]))

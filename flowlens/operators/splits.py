@@ -1,29 +1,36 @@
 """Repeatable splits and samples of exact size.
 
 Rows are shuffled by a hash of the seed and their id, so a split depends neither on stored order
-nor on partitioning. No rows are sorted or moved: counting hash prefixes finds the key at which a
-part ends, and the split is then a comparison with that key.
+nor on partitioning. No rows are sorted or moved: counting finds the key at which a part ends, and the
+split is then a comparison with that key.
 """
 
 import math
 import random
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
-from flowlens.operators.classes import MAX_CLASSES, checked_labels
+from flowlens.operators.classes import class_sizes
 from flowlens.operators.ordering import TOP_K_POSITIONS, leading_rows, with_positions
-from flowlens.runtime import collect_if_small
+from flowlens.runtime import local_frame
 
 TRAIN, VALID, TEST = "train", "valid", "test"
 
+# The first look for a key covers this many standard deviations around its expected value.
+WINDOW_SIGMAS = 6
+# The most key prefixes that are counted in one window, and in all windows of one pass.
+WINDOW_PREFIXES = 8192
+PASS_PREFIXES = 1_000_000
+
 _KEY_DIGITS = 32
-_FIRST_DIGITS = 2
-_STEP_DIGITS = 3
-_AFTER_ALL_KEYS = "g"
+_BEFORE_ALL_KEYS, _AFTER_ALL_KEYS = "", "g"
 
 
 def shuffle_key(id_column: str, seed: int | str) -> Column:
@@ -48,11 +55,12 @@ def holdouts(
     rows: DataFrame, id_column: str, seeds: Sequence[int], test_size: float = 0.2
 ) -> list[Column]:
     """For each seed, a condition that is true for the train rows. All seeds share the scans."""
-    seeded = rows.select(id_column, F.explode(F.lit(sorted(set(seeds)))).alias("_seed"))
-    keys = _KeyRanks(seeded, "_seed", shuffle_key(id_column, "_seed"))
-    n_rows = max(keys.sizes.values(), default=0)
+    n_rows = rows.count()
     n_train = n_rows - _held_out(n_rows, test_size)
-    cutoffs = keys.at((seed, n_train) for seed in seeds)
+    sizes = dict.fromkeys(seeds, n_rows)
+    seeded = rows.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS _seed")
+    keys = seeded.select("_seed", shuffle_key(id_column, "_seed"))
+    cutoffs = _keys_at_ranks(keys, sizes, ((seed, n_train) for seed in seeds))
     return [shuffle_key(id_column, seed) < cutoffs[seed, n_train] for seed in seeds]
 
 
@@ -83,7 +91,7 @@ def sample_exactly(rows: DataFrame, id_column: str, n: int, seed: int | None = 0
     if n <= TOP_K_POSITIONS:
         drawn = leading_rows(keyed, ["_key"], n, "draw")
     else:
-        cutoff = _KeyRanks(rows.withColumn("_all", F.lit(0)), "_all", key).at([(0, n)])[0, n]
+        (cutoff,) = _keys_at_ranks(rows.select(F.lit(0), key), {0: rows.count()}, [(0, n)]).values()
         drawn = with_positions(keyed.where(F.col("_key") < cutoff), ["_key"], "draw")
     return drawn.withColumn("draw", (F.col("draw") + 1).cast("int")).drop("_key")
 
@@ -103,14 +111,15 @@ def _stratified(
 ) -> DataFrame:
     """Take each part of `shares` in turn off the high end of every class."""
     key = shuffle_key(id_column, seed)
-    keys = _KeyRanks(rows, label, key)
-    remaining, first_ranks = keys.sizes, {}
+    sizes = class_sizes(rows, label)
+    remaining, first_ranks = sizes, {}
     for name, share in shares.items():
         n_rows = sum(remaining.values())
         remaining = first_ranks[name] = class_quotas(remaining, n_rows - _held_out(n_rows, share))
-    if not keys.sizes:
+    if not sizes:
         return rows.withColumn("split", F.lit(TRAIN))
-    cutoffs = keys.at(pair for ranks in first_ranks.values() for pair in ranks.items())
+    targets = (pair for ranks in first_ranks.values() for pair in ranks.items())
+    cutoffs = _keys_at_ranks(rows.select(label, key), sizes, targets)
     split = F.lit(TRAIN)
     for name, ranks in reversed(first_ranks.items()):
         first_keys = [cutoffs[pair] for pair in ranks.items()]
@@ -119,58 +128,66 @@ def _stratified(
     return rows.withColumn("split", split)
 
 
-class _KeyRanks:
-    """Finds the key at any rank of each group by counting ever longer key prefixes.
+class _Window(NamedTuple):
+    """The keys from `low` up to `high`, to be counted by their first `digits` digits."""
+
+    low: str
+    high: str
+    digits: int
 
-    A pass brings back at most 4096 counts for each rank sought. Hash keys are uniform, so four
-    passes over the id column are enough for a trillion rows.
-    """
 
-    def __init__(self, rows: DataFrame, group: str, key: Column):
-        self._keys = rows.select(F.col(group).alias("group"), key.alias("key"))
-        first = collect_if_small(
-            self._prefix_counts(self._keys, _FIRST_DIGITS), MAX_CLASSES * 16**_FIRST_DIGITS
-        )
-        groups = checked_labels(None if first is None else first["group"].to_pylist(), group)
-        self._first_counts = self._by_group(first)
-        self.sizes = {g: sum(n for _, n in self._first_counts[g]) for g in groups}
-
-    def at(self, targets: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], str]:
-        """The key at each `(group, rank)`, from 0; a rank past the end is above every key."""
-        found = dict.fromkeys(targets, _AFTER_ALL_KEYS)
-        sought = {(g, rank): ("", rank) for g, rank in found if rank < self.sizes.get(g, 0)}
-        counts, digits = self._first_counts, _FIRST_DIGITS
-        while sought:
-            largest = 0
-            for target, (prefix, rank) in sought.items():
-                for longer, n in (pair for pair in counts[target[0]] if pair[0].startswith(prefix)):
-                    if rank < n:
-                        sought[target], largest = (longer, rank), max(largest, n)
-                        break
-                    rank -= n
-            if digits == _KEY_DIGITS:
-                break
-            inside = self._within({(g, prefix) for (g, _), (prefix, _) in sought.items()}, digits)
-            digits = digits + _STEP_DIGITS if largest > 16**_STEP_DIGITS else _KEY_DIGITS
-            counts = self._by_group(self._prefix_counts(inside, digits).toArrow())
-        return found | {target: key for target, (key, _) in sought.items()}
-
-    def _within(self, prefixes: set[tuple[Hashable, str]], digits: int) -> DataFrame:
-        groups = list(self.sizes)
-        place = F.array_position(F.lit(groups), F.col("group"))
-        tagged = F.concat(F.substring("key", 1, digits), place.cast("string"))
-        return self._keys.where(tagged.isin([f"{p}{groups.index(g) + 1}" for g, p in prefixes]))
-
-    @staticmethod
-    def _prefix_counts(keys: DataFrame, digits: int) -> DataFrame:
-        return keys.groupBy("group", F.substring("key", 1, digits).alias("prefix")).count()
-
-    @staticmethod
-    def _by_group(counts) -> dict[Hashable, list[tuple[str, int]]]:
-        grouped = defaultdict(list)
-        for group, prefix, n in zip(*counts.sort_by("prefix").to_pydict().values(), strict=True):
-            grouped[group].append((prefix, n))
-        return grouped
+def _keys_at_ranks(
+    keys: DataFrame, sizes: Mapping[Hashable, int], targets: Iterable[tuple[Hashable, int]]
+) -> dict[tuple[Hashable, int], str]:
+    """The key at each `(group, rank)` of a table of groups and keys; past the end, one above all.
+
+    Hash keys are uniform, so a rank tells closely where its key lies. A pass counts the keys below
+    a window around that place and the prefixes inside it, and the next pass looks into one prefix.
+    Two passes over the id column are enough for a trillion rows.
+    """
+    found = dict.fromkeys(targets, _AFTER_ALL_KEYS)
+    budget = max(16, min(WINDOW_PREFIXES, PASS_PREFIXES // max(1, len(found))))
+    step = int(math.log2(budget)) // 4
+    windows = {(g, rank): _likely_window(rank, sizes[g], budget) for g, rank in found if rank < sizes[g]}
+    while windows:
+        counts = _prefix_counts(keys, windows)
+        for target in list(windows):
+            prefixes, n_keys = zip(*sorted(counts[target]), strict=True)
+            holder = bisect_right(list(accumulate(n_keys)), target[1])
+            prefix = prefixes[holder]
+            if len(prefix) == _KEY_DIGITS:
+                found[target] = prefix
+                del windows[target]
+            elif prefix in (_BEFORE_ALL_KEYS, _AFTER_ALL_KEYS):
+                windows[target] = _Window(_BEFORE_ALL_KEYS, _AFTER_ALL_KEYS, step)
+            else:
+                digits = len(prefix) + step if n_keys[holder] > budget else _KEY_DIGITS
+                windows[target] = _Window(prefix, prefix + _AFTER_ALL_KEYS, digits)
+    return found
+
+
+def _likely_window(rank: int, n_keys: int, budget: int) -> _Window:
+    radius = WINDOW_SIGMAS * 0.5 / math.sqrt(n_keys) + 1 / n_keys
+    is_few = 2 * radius * n_keys <= budget
+    digits = _KEY_DIGITS if is_few else max(1, int(math.log(budget / (2 * radius), 16)))
+    low = math.floor(max(0, rank / n_keys - radius) * 16**digits)
+    high = math.ceil((rank / n_keys + radius) * 16**digits)
+    return _Window(f"{low:0{digits}x}", f"{high:0{digits}x}" if high < 16**digits else _AFTER_ALL_KEYS, digits)
+
+
+def _prefix_counts(
+    keys: DataFrame, windows: Mapping[tuple[Hashable, int], _Window]
+) -> dict[tuple[Hashable, int], list[tuple[str, int]]]:
+    schema = f"group {keys.dtypes[0][1]}, rank bigint, low string, high string, digits int"
+    sought = local_frame(keys.sparkSession, (target + w for target, w in windows.items()), schema)
+    prefix = f"""CASE WHEN key < low THEN '{_BEFORE_ALL_KEYS}' WHEN key >= high THEN '{_AFTER_ALL_KEYS}'
+        ELSE left(key, digits) END"""
+    joined = keys.toDF("group", "key").join(F.broadcast(sought), "group")
+    counted = joined.groupBy("group", "rank", F.expr(prefix)).count().toArrow()
+    counts = defaultdict(list)
+    for group, rank, found, n in zip(*counted.to_pydict().values(), strict=True):
+        counts[group, rank].append((found, n))
+    return counts
 
 
 def _held_out(n_rows: int, share: float) -> int:

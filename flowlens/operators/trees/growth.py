@@ -22,18 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from flowlens.functions.sql import quoted
-from flowlens.operators.axis_splits import LEAF, AxisSplits, run_starts
-from flowlens.operators.classes import MAX_CLASSES, checked_labels
+from flowlens.operators.axis_splits import LEAF, AxisSplits, run_starts, sample_matrix
+from flowlens.operators.classes import per_class
 from flowlens.operators.columns import union_all
 from flowlens.operators.trees.blocks import BLOCK_SCHEMA, pack, to_blocks, unpack
 from flowlens.operators.trees.model import TreeModel
 from flowlens.operators.trees.nodes import ROOT, STEPS, NodeFormat, Nodes
 from flowlens.operators.trees.search import Split, SplitSearch
 from flowlens.operators.trees.subtrees import grow_subtrees
-from flowlens.runtime import checkpoint, collect_if_small, cores, local_frame, scratch_table, share
+from flowlens.runtime import checkpoint, concurrently, cores, local_frame, scratch_table, share
 
-_EDGE_SAMPLE_ROWS = 20_000
+_SAMPLE_ROWS_PER_CELL = 32
 _SPAN_COUNTS = 2_000_000
 
 
@@ -147,29 +146,28 @@ def _prepare(
     bins: int | None,
     limits: GrowthLimits,
 ) -> _Start:
-    per_tree = rows.groupBy(label).agg(F.array(*map(F.count_if, trains)).alias("_counts"))
-    sizes = collect_if_small(per_tree.where("array_max(_counts) > 0"), MAX_CLASSES)
-    classes = checked_labels(None if sizes is None else sizes.column(0).to_pylist(), label)
-    counts = dict(zip(*sizes.to_pydict().values(), strict=True))
-    roots = [_Node(tree, ROOT, [counts[c][tree] for c in classes]) for tree in range(len(trains))]
-
-    node_format = NodeFormat(tuple(features), tuple(classes), to_arrow_type(rows.schema[label].dataType))
-    edges = _quantile_edges(rows, features, max(r.n_rows for r in roots), bins or limits.first_cells)
+    sizes = per_class(rows, label, F.array(*map(F.count_if, trains), F.count("*")))
+    n_rows = sum(counts.pop() for counts in sizes.values())
+    classes = tuple(c for c, counts in sizes.items() if any(counts))
+    roots = [_Node(tree, ROOT, [sizes[c][tree] for c in classes]) for tree in range(len(trains))]
+    node_format = NodeFormat(tuple(features), classes, to_arrow_type(rows.schema[label].dataType))
+    blocks, edges = concurrently(
+        rows.sparkSession,
+        lambda: checkpoint(to_blocks(rows, label, node_format, trains)),
+        lambda: _quantile_edges(rows, features, n_rows, bins or limits.first_cells),
+    )
     exact_rows = min(limits.exact_rows, _SPAN_COUNTS // max(1, len(classes)))
-    search = SplitSearch(edges, len(classes), exact_rows, refine=bins is None)
-    return _Start(node_format, search, checkpoint(to_blocks(rows, label, node_format, trains)), roots)
+    return _Start(node_format, SplitSearch(edges, len(classes), exact_rows, bins is None), blocks, roots)
 
 
 def _quantile_edges(
     rows: DataFrame, features: Sequence[str], n_rows: int, cells: int
 ) -> list[np.ndarray]:
     """Rough quantiles of a sample. They only steer the search, which counts every row."""
-    levels = ", ".join(f"{step / cells}D" for step in range(1, cells + 1))
-    sketches = [f"percentile_approx(double({quoted(c)}), array({levels}), 2000)" for c in features]
-    sample = rows.sample(min(1.0, _EDGE_SAMPLE_ROWS / max(1, n_rows)), seed=0)
+    sample = np.sort(sample_matrix(rows, features, _SAMPLE_ROWS_PER_CELL * cells, n_rows))
     edges = []
-    for quantiles in sample.selectExpr(*sketches).first():
-        values, repeats = np.unique(quantiles or [], return_counts=True)
+    for quantiles in sample[:, :: max(1, sample.shape[1] // cells)]:
+        values, repeats = np.unique(quantiles, return_counts=True)
         # A value as common as a well-known port gets a cell of its own, which needs no second look.
         edges.append(np.union1d(values, np.nextafter(values[repeats > 1], -np.inf)))
     return edges

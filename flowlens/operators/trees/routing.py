@@ -19,7 +19,7 @@ from flowlens.functions.sql import double, quoted
 from flowlens.operators.axis_splits import LEAF, AxisSplits, feature_matrix
 from flowlens.operators.columns import union_all
 from flowlens.operators.salting import salted_cogroup
-from flowlens.runtime import checkpoint, cores, share
+from flowlens.runtime import checkpoint, share
 
 ROUTING_COLUMNS = ("tree", "node", "depth", "feature", "threshold", "prediction")
 
@@ -44,7 +44,8 @@ class Router:
         """The node that each point ends in, and its prediction if that node is a leaf."""
         depth = self.nodes["depth"].to_numpy()
         roots = self.nodes["tree"].to_numpy()[: np.searchsorted(depth, depth[0], "right")]
-        reached = self.splits.descend(x, np.searchsorted(roots, trees))
+        start = np.searchsorted(roots[:-1], trees)
+        reached = pa.array(self.splits.descend(x, start), mask=roots[start] != trees)
         node, feature, label = (
             self.nodes[name].chunk(0).take(reached) for name in ("node", "feature", "prediction")
         )
@@ -97,17 +98,17 @@ def by_bands(
     A row without a `prediction` waits at the node `leaf` on the first of these depths. The part of
     a band below one node has fewer than 2 ** (levels + 1) nodes, so it can meet its rows in a task.
     """
-    partitions = max(cores(rows.sparkSession), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     step = partial(_step_through_band, tuple(features), to_arrow_schema(rows.schema.toNullable()))
+    is_waiting = F.expr("prediction IS NULL AND leaf IS NOT NULL")
     arrived = []
     for top in tops:
         rows = checkpoint(rows)
-        arrived.append(rows.where("prediction IS NOT NULL"))
+        arrived.append(rows.where(~is_waiting))
         band = nodes.where(F.col("depth").between(top, top + tops.step)).selectExpr(
             "tree AS _tree", f"left(node, {top + 1}) AS leaf", *ROUTING_COLUMNS
         )
-        waiting, schema = rows.where("prediction IS NULL"), rows.schema.toNullable()
-        rows = salted_cogroup(waiting, band, ["_tree", "leaf"], step, schema, slice_rows, partitions)
+        waiting, schema = rows.where(is_waiting), rows.schema.toNullable()
+        rows = salted_cogroup(waiting, band, ["_tree", "leaf"], step, schema, slice_rows)
     return union_all([*arrived, rows])
 
 

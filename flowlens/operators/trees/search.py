@@ -15,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flowlens.operators.axis_splits import AxisSplits
+from flowlens.operators.axis_splits import AxisSplits, ordered_pairs
 from flowlens.operators.trees.blocks import unpack
 from flowlens.operators.trees.gini import exact_impurity, impurity, impurity_floor, midpoint
 from flowlens.runtime import share
@@ -34,7 +35,9 @@ SUBSPANS = 8
 # Impurities that differ by less than this for each row are compared again without rounding.
 TOLERANCE = 1e-12
 
-_CELL_SCHEMA = "span bigint, cell bigint, class int, n bigint, low double, high double"
+_CELL_KEYS = ("span", "cell", "first_class")
+_MAX_CLASSES_PER_ROW = 32
+_BY_EDGES = -1
 _FINDINGS = pa.schema(
     {
         "span": pa.int64(),
@@ -123,10 +126,12 @@ class SplitSearch:
         shift = np.array([self._shift(span) for span in spans])
         plan = _Pass(upper, self.edges, axis, node, low, high, shift, below, above)
         shared = share(blocks.sparkSession, plan)
+        integers = ", ".join(f"{name} bigint" for name in (*_CELL_KEYS, *plan.count_columns))
+        sums = ", ".join(f"sum({name})" for name in plan.count_columns)
         findings = (
-            blocks.mapInArrow(partial(_count_cells, shared), _CELL_SCHEMA)
-            .groupBy("span", "cell", "class")
-            .agg(F.expr("sum(n) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+            blocks.mapInArrow(partial(_count_cells, shared), f"{integers}, low double, high double")
+            .groupBy(*_CELL_KEYS)
+            .agg(F.expr(f"array({sums}) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
             .groupBy("span")
             .applyInArrow(lambda cells: _judge(shared.value, cells), from_arrow_schema(_FINDINGS))
             .toArrow()
@@ -144,9 +149,6 @@ class SplitSearch:
         return max(0, (high - low).bit_length() - CELL_BITS)
 
 
-_BY_EDGES = -1
-
-
 class _Pass(NamedTuple):
     """What tasks need for one pass. Spans are parallel arrays, sorted by axis, node and value."""
 
@@ -160,22 +162,43 @@ class _Pass(NamedTuple):
     below: np.ndarray
     above: np.ndarray
 
+    @property
+    def count_columns(self) -> list[str]:
+        """A row of counts covers this many classes, from its `first_class` on."""
+        return [f"n{i}" for i in range(min(self.below.shape[1], _MAX_CLASSES_PER_ROW))]
+
     def find(self, axis: int, node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of `values` lie in a span of their node, and in which span."""
-        start, stop = np.searchsorted(self.axis, [axis, axis + 1])
-        firsts = start + np.searchsorted(self.node[start:stop], np.arange(len(self.upper.axis) + 1))
-        hit = np.flatnonzero((np.diff(firsts) > 0)[node])
-        span, last, values = firsts[node[hit]], firsts[node[hit] + 1] - 1, values[hit]
-        open_ = np.flatnonzero((span < last) & (values > self.high[span]) & (values <= self.high[last]))
-        while len(open_):
-            middle = (span[open_] + last[open_]) // 2
-            beyond = values[open_] > self.high[middle]
-            span[open_[beyond]], last[open_[~beyond]] = middle[beyond] + 1, middle[~beyond]
-            open_ = open_[span[open_] < last[open_]]
-        inside = (values >= self.low[span]) & (values <= self.high[span])
+        spans = np.flatnonzero(self.axis == axis)
+        lowest, highest = _extremes(self.node[spans], self.low[spans], self.high[spans], len(self.upper.axis))
+        hit = np.flatnonzero((values >= lowest.take(node)) & (values <= highest.take(node)))
+        if np.diff(self.node[spans]).all():
+            span_of_node = np.zeros(len(lowest), np.int64)
+            span_of_node[self.node[spans]] = spans
+            return hit, span_of_node.take(node.take(hit))
+        starts = ordered_pairs(self.node[spans], self.low[spans])
+        span = spans[np.searchsorted(starts, ordered_pairs(node[hit], values[hit]), "right") - 1]
+        inside = values[hit] <= self.high[span]
         return hit[inside], span[inside]
 
 
+def _extremes(
+    group: np.ndarray, low: np.ndarray, high: np.ndarray, n_groups: int
+) -> tuple[np.ndarray, np.ndarray]:
+    lowest, highest = np.full(n_groups, np.inf), np.full(n_groups, -np.inf)
+    np.minimum.at(lowest, group, low)
+    np.maximum.at(highest, group, high)
+    return lowest, highest
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and each key's place among them; small keys need no sort."""
+    if keys.min() < 0 or keys.max() > 8 * len(keys):
+        return np.unique(keys, return_inverse=True)
+    present = np.bincount(keys) > 0
+    return np.flatnonzero(present), (np.cumsum(present) - 1).take(keys)
+
+
 def _ordered_bits(values: np.ndarray) -> np.ndarray:
     """Integers that sort as the doubles do."""
     bits = values.view(np.int64)
@@ -189,29 +212,43 @@ def _count_cells(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         searched = np.isin(node, plan.node, kind="table")
         node, member = node[searched], chunk.row[searched]
         for axis in np.unique(plan.axis):
-            hit, span = plan.find(axis, node, chunk.x[axis][member])
-            row, shift = member[hit], plan.shift[span]
-            value = chunk.x[axis][row]
-            cell = _ordered_bits(value) >> np.maximum(shift, 0)
-            if (shift == _BY_EDGES).any():
-                by_edges = np.searchsorted(plan.edges[axis], chunk.x[axis])[row]
-                cell = np.where(shift == _BY_EDGES, by_edges, cell)
-            label = chunk.y[row].astype(np.int32)
-            table = pa.table({"span": span, "cell": cell, "class": label, "value": value})
-            grouped = table.group_by(["span", "cell", "class"], use_threads=False)
-            counts = grouped.aggregate([([], "count_all"), ("value", "min"), ("value", "max")])
-            yield from counts.to_batches()
+            values = chunk.x[axis].take(member)
+            hit, span = plan.find(axis, node, values)
+            if not len(hit):
+                continue
+            row, values, shift = member.take(hit), values.take(hit), plan.shift.take(span)
+            cell = np.zeros_like(span)
+            if shift.min() == _BY_EDGES:
+                cell = np.searchsorted(plan.edges[axis], chunk.x[axis]).take(row)
+            finer = np.flatnonzero(shift != _BY_EDGES)
+            cell[finer] = _ordered_bits(values[finer]) >> shift[finer]
+            yield _cell_rows(span, cell, chunk.y.take(row), values, plan.count_columns)
+
+
+def _cell_rows(
+    span: np.ndarray, cell: np.ndarray, y: np.ndarray, values: np.ndarray, names: list[str]
+) -> pa.RecordBatch:
+    width = len(names)
+    cells, place = _numbered(cell)
+    shape = span.max() + 1, len(cells), int(y.max()) // width + 1
+    page = y // width
+    keys, line = _numbered((span * shape[1] + place) * shape[2] + page)
+    counts = np.bincount(line * width + (y - page * width), minlength=len(keys) * width)
+    span, place, page = np.unravel_index(keys, shape)
+    columns = [span, cells[place], page * width, *counts.reshape(-1, width).T]
+    bounds = _extremes(line, values, values, len(keys))
+    return pa.record_batch([*columns, *bounds], [*_CELL_KEYS, *names, "low", "high"])
 
 
 def _judge(plan: _Pass, cells: pa.Table) -> pa.Table:
     """From the cells of one span: its best split between cells, and the spans that may beat it."""
-    span = cells["span"][0].as_py()
+    span, n_classes, width = cells["span"][0].as_py(), plan.below.shape[1], len(plan.count_columns)
     keys, cell = np.unique(cells["cell"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(keys), plan.below.shape[1]), np.int64)
-    counts[cell, cells["class"].to_numpy()] = cells["n"].to_numpy()
-    low, high = np.full(len(keys), np.inf), np.full(len(keys), -np.inf)
-    np.minimum.at(low, cell, cells["low"].to_numpy())
-    np.maximum.at(high, cell, cells["high"].to_numpy())
+    counts = np.zeros((len(keys), n_classes + width), np.int64)
+    classes = cells["first_class"].to_numpy()[:, None] + np.arange(width)
+    counts[cell[:, None], classes] = pc.list_flatten(cells["n"]).to_numpy().reshape(-1, width)
+    counts = counts[:, :n_classes]
+    low, high = _extremes(cell, cells["low"].to_numpy(), cells["high"].to_numpy(), len(keys))
     through = plan.below[span] + np.cumsum(counts, axis=0)
     before, after = through - counts, plan.above[span] + through[-1] - through
 

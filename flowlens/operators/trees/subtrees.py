@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from flowlens.operators.axis_splits import LEAF, places_in_runs, run_starts
+from flowlens.operators.axis_splits import LEAF, ordered_pairs, places_in_runs, run_starts
 from flowlens.operators.trees.gini import exact_impurity, midpoint
 from flowlens.operators.trees.nodes import STEPS, Nodes
 
@@ -50,7 +50,7 @@ def _levels(x, y, node, trees, paths, max_depth) -> Iterator[Nodes]:
             key = np.full(len(y), len(mixed), rank.dtype)
             key[rows] = rank[node[rows]]
             sizes = np.bincount(key[rows])[: len(mixed)]
-            orders = [order[np.argsort(key[order], kind="stable")[: sizes.sum()]] for order in orders]
+            orders = [o.take(key.take(o).argsort(kind="stable")[: sizes.sum()]) for o in orders]
             axis[mixed], threshold[mixed] = _best_splits(x, y, orders, sizes)
         yield Nodes(trees, paths, axis, threshold, classes_held, pairs % n_classes, class_count)
 
@@ -68,7 +68,8 @@ def _best_splits(x, y, orders, sizes) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(sizes)), sizes)
     scores = _scores(x, y, orders, sizes, owner)
     best = np.maximum.reduceat(scores.max(axis=0), starts)
-    close_axis, close_place = np.nonzero(scores > (best * _CLOSE)[owner])
+    close = np.flatnonzero(scores > (best * _CLOSE).repeat(sizes))
+    close_axis, close_place = np.divmod(close, len(owner))
     close_owner = owner[close_place]
     splittable, winner, n_close = np.unique(close_owner, return_index=True, return_counts=True)
 
@@ -82,9 +83,10 @@ def _best_splits(x, y, orders, sizes) -> tuple[np.ndarray, np.ndarray]:
         winner[i] = min(np.flatnonzero(close_owner == splittable[i]), key=exact)
 
     axis, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
-    axis[splittable] = best_axis = close_axis[winner]
-    lower, upper = np.array(orders)[best_axis, close_place[winner] + [[0], [1]]]
-    threshold[splittable] = midpoint(x[best_axis, lower], x[best_axis, upper])
+    axis[splittable] = close_axis[winner]
+    for chosen in np.unique(axis[splittable]):
+        place = close_place[winner[close_axis[winner] == chosen]]
+        threshold[axis == chosen] = midpoint(*x[chosen][orders[chosen][[place, place + 1]]])
     return axis, threshold
 
 
@@ -96,23 +98,21 @@ def _scores(x, y, orders, sizes, owner) -> np.ndarray:
     cost the same for any number of classes.
     """
     _, per_class = np.unique(y[orders[0]] * np.int64(len(sizes)) + owner, return_counts=True)
-    rises = 2.0 * places_in_runs(per_class) + 1
-    falls = 2.0 * np.repeat(per_class, per_class) - rises
-    n_left = places_in_runs(sizes) + 1.0
-    n_right = np.maximum(sizes[owner] - n_left, 1)
+    rises = 2 * places_in_runs(per_class) + 1
+    steps = ordered_pairs(rises, 2 * per_class.repeat(per_class) - rises)
+    n_left = places_in_runs(sizes) + 1
+    per_left, per_right = 1 / n_left, 1 / np.maximum(sizes.repeat(sizes) - n_left, 1)
     lasts = np.cumsum(sizes) - 1
 
-    scores = np.empty((len(orders), len(owner)))
-    left, right = np.empty((2, len(owner)))
+    scores, moved = np.empty((len(orders), len(owner))), np.empty_like(steps)
     for axis, order in enumerate(orders):
-        by_class = np.argsort(y[order], kind="stable")
-        left[by_class], right[by_class] = rises, falls
-        np.cumsum(left, out=left)
-        np.cumsum(right, out=right)
+        moved[y.take(order).argsort(kind="stable")] = steps
+        np.cumsum(moved, out=moved)
         if axis == 0:
-            at_end, at_start = left[lasts][owner], np.append(0, left[lasts[:-1]])[owner]
-        scores[axis] = (left - at_start) / n_left + (at_end - right) / n_right
-        values = x[axis][order]
+            ends = moved.real[lasts]
+            at_start, at_end = np.append(0, ends[:-1]).repeat(sizes), ends.repeat(sizes)
+        np.add((moved.real - at_start) * per_left, (at_end - moved.imag) * per_right, out=scores[axis])
+        values = x[axis].take(order)
         scores[axis, :-1] *= values[:-1] < values[1:]
     scores[:, lasts] = 0
     return scores

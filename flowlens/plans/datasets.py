@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.operators.features import TCP_FEATURES, feature_table, profile_table
+from flowlens.operators.features import TCP_FEATURES, profile_table, stored_feature_table
 from flowlens.operators.scaling import MinMax
 from flowlens.operators.splits import TRAIN, holdout_split, part, stratified_split, three_way_split
-from flowlens.runtime import snapshot
 from flowlens.schema import FLOW_COLUMNS
-from flowlens.settings import TCP_MALWARE_TASK, Task
+from flowlens.settings import Task
 from flowlens.sources.tables import archived_flows
 
 
 def task_rows(spark: SparkSession, data_dir: str, task: Task, *extra: str) -> DataFrame:
     """`flow_id`, the task's features, its label and any `extra` columns."""
-    rows = feature_table(archived_flows(spark, data_dir), task.feature_set)
-    return snapshot(rows.select("flow_id", *task.features, task.label, *extra))
+    columns = "flow_id", *task.features, task.label, *extra
+    return stored_feature_table(archived_flows(spark, data_dir), task.feature_set, *columns)
 
 
 def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +29,8 @@ def holdout_rows(spark: SparkSession, data_dir: str, task: Task, *extra: str) ->
 
 def tcp_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """`flow_id`, `malware` and the given columns of the usable TCP flows."""
-    rows = feature_table(archived_flows(spark, data_dir), TCP_MALWARE_TASK.feature_set)
-    return snapshot(rows.select("flow_id", "malware", *columns))
+    flows = archived_flows(spark, data_dir)
+    return stored_feature_table(flows, TCP_FEATURES, "flow_id", "malware", *columns)
 
 
 def stratified_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -21,9 +21,8 @@ from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES, BENIGN, FLOW_COLUMNS, MALWARE
 from flowlens.settings import NEIGHBOR_COUNTS, NEIGHBORS
 
-# The approximate search skips cells beyond a third of a query's reach (a ninth, squared), so no
-# neighbour that it returns is more than three times as far as the true one of the same rank.
-APPROXIMATE_REACH = 1 / 9
+# The least share of its neighbours that the approximate search must get right.
+APPROXIMATE_RECALL = 0.95
 
 
 def live_index(spark: SparkSession, data_dir: str) -> tuple[NeighborIndex, MinMax]:
@@ -40,21 +39,21 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearly nearest training flows of every test flow, with less traffic between cells."""
-    found = _search(_scaled_rows(spark, data_dir), reach_share=APPROXIMATE_REACH)
+    found = _search(_scaled_rows(spark, data_dir), recall=APPROXIMATE_RECALL)
     return neighbor_pairs(found, "flow_id")
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flow's label by the vote of its five nearest training flows."""
-    predicted = votes.with_prediction(_search(_scaled_rows(spark, data_dir)))
+    predicted = _judged(_search(_scaled_rows(spark, data_dir)))
     return predicted.select("flow_id", "malware", "prediction")
 
 
 def knn_predict_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flow's label by the vote of five nearly nearest training flows."""
-    found = _search(_scaled_rows(spark, data_dir), reach_share=APPROXIMATE_REACH)
+    found = _search(_scaled_rows(spark, data_dir), recall=APPROXIMATE_RECALL)
     malware_votes = votes.votes_for(MALWARE).alias("malware_votes")
-    return votes.with_prediction(found).select("flow_id", "malware", malware_votes, "prediction")
+    return _judged(found).select("flow_id", "malware", malware_votes, "prediction")
 
 
 def knn_proba(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +66,19 @@ def knn_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's right and wrong verdicts on held-out flows."""
     rows = _scaled_rows(spark, data_dir)
-    predicted = votes.with_prediction(_search(rows))
+    predicted = _judged(_search(rows))
     return confusion_matrix(predicted, "malware", class_labels(part(rows, TRAIN), "malware"))
 
 
 def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's accuracy, recall and precision on held-out flows."""
-    return binary_scores(votes.with_prediction(_search(_scaled_rows(spark, data_dir))), "malware")
+    return binary_scores(_judged(_search(_scaled_rows(spark, data_dir))), "malware")
 
 
 def knn_scores_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those scores for each application: which malware is missed, which benign traffic flagged."""
     found = _search(_scaled_rows(spark, data_dir, "app"))
-    return binary_scores(votes.with_prediction(found), "malware", ["app"])
+    return binary_scores(_judged(found), "malware", ["app"])
 
 
 def knn_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ def knn_without_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def scores(dropped: Sequence[str]) -> DataFrame:
-        predicted = votes.with_prediction(_search(rows.drop(*dropped)))
+        predicted = _judged(_search(rows.drop(*dropped)))
         n_features = F.lit(len(FLOW_COLUMNS) - len(dropped)).alias("n_features")
         return binary_scores(predicted, "malware").select(n_features, "*")
 
@@ -154,6 +153,11 @@ def tree_versus_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return contingency_table(found.withColumn("knn_prediction", votes.vote()), axes, "n_rows")
 
 
+def _judged(found: DataFrame) -> DataFrame:
+    """Add the vote; with no training flows to vote at all, nothing is flagged."""
+    return votes.with_prediction(found).fillna(BENIGN, "prediction")
+
+
 def _scaled_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return scaled(stratified_rows(spark, data_dir, *FLOW_COLUMNS, *extra))
 
@@ -163,12 +167,12 @@ def _search(
     parts: Sequence[str] = (TEST,),
     k: int = NEIGHBORS,
     metric: Metric = EUCLIDEAN,
-    reach_share: float = 1.0,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The neighbours of `parts` among the train rows, by the flow columns that `rows` has."""
     features = [name for name in rows.columns if name in FLOW_COLUMNS]
     queries, train = part(rows, *parts), part(rows, TRAIN)
-    return with_neighbors(queries, train, "flow_id", features, "malware", k, metric, reach_share)
+    return with_neighbors(queries, train, "flow_id", features, "malware", k, metric, recall)
 
 
 def _tuned(spark: SparkSession, data_dir: str, metric: Metric, weighted: bool = False) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import splits
 from flowlens.operators.classes import class_counts
-from flowlens.operators.features import ALL_MEASURES, TCP_FEATURES, feature_table
+from flowlens.operators.features import ALL_MEASURES, TCP_FEATURES, feature_table, stored_feature_table
 from flowlens.operators.scaling import MinMax
 from flowlens.operators.splits import TEST, TRAIN, VALID, part, sample_exactly
 from flowlens.plans.datasets import scaled, stratified_rows, three_way_rows
-from flowlens.runtime import local_frame, snapshot
+from flowlens.runtime import local_frame
 from flowlens.schema import FLOW_COLUMNS, MEASURES
 from flowlens.settings import SAMPLE_ROWS
 from flowlens.sources.tables import archived_flows
@@ -17,8 +17,8 @@ from flowlens.sources.tables import archived_flows
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled, repeatable split of the labelled flows into exactly 80% train and 20% test."""
-    rows = feature_table(archived_flows(spark, data_dir), ALL_MEASURES)
-    return splits.holdout_split(snapshot(rows.select("flow_id", "malware")), "flow_id")
+    rows = stored_feature_table(archived_flows(spark, data_dir), ALL_MEASURES, "flow_id", "malware")
+    return splits.holdout_split(rows, "flow_id")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

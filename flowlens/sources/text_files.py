@@ -9,11 +9,13 @@ import io
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.functions.paths import ALL_FILES, FilePattern
 from flowlens.runtime import local_frame
@@ -22,6 +24,8 @@ from flowlens.sources.filesystem import Entry, list_folder, to_uri
 LINE_SCHEMA = "source_file string, block bigint, text string"
 RANGE_BYTES = 32 << 20
 
+_RELATIVE_URI = "substring_index(_metadata.file_path, '/', -2)"
+
 
 def find_files(spark: SparkSession, root: str, pattern: FilePattern = ALL_FILES) -> list[Entry]:
     """The files below `root` that fit `pattern`, empty ones included, named by relative path."""
@@ -52,7 +56,7 @@ def listing(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
 
 def hidden_from_spark(path: str) -> bool:
     """Spark's file sources pass over names that start with "_" and cannot open ones with ":"."""
-    return path.rpartition("/")[2].startswith("_") or ":" in path
+    return path.startswith("_") or "/_" in path or ":" in path
 
 
 def is_blank(column: str = "text") -> Column:
@@ -76,11 +80,18 @@ def stream_lines(
     spark: SparkSession, root: str, pattern: FilePattern, max_files_per_batch: int
 ) -> DataFrame:
     """Like `read_lines`, as a stream of the files that arrive; a batch holds whole files."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    # Files keep the time of their capture, so one that arrives now can look years old.
-    reader = reader.option("maxFileAge", "36500d")
-    lines = _located(reader.text(f"{_literal(root)}/{pattern.glob}", lineSep="\n"))
-    return _without_carriage_return(lines.where(pattern.matches()))
+    root_depth = urlparse(to_uri(spark, root)).path.rstrip("/").count("/")
+    depth = "regexp_count(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '/')"
+    text = file_stream(spark, max_files_per_batch).text(_literal(root), lineSep="\n")
+    readable = text.where(f"{depth} = {root_depth + 2} AND NOT contains({_RELATIVE_URI}, ':')")
+    return _without_carriage_return(_located(readable).where(pattern.matches()))
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that arrive at any depth, even if they carry a time years ago."""
+    return spark.readStream.options(
+        maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+    )
 
 
 def count_lines(spark: SparkSession, root: str, patterns: Sequence[FilePattern]) -> DataFrame:
@@ -114,9 +125,8 @@ def _literal(path: str) -> str:
 
 def _located(text: DataFrame) -> DataFrame:
     # The path is a URI, in which "+" is itself and not a space.
-    relative = "replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B')"
     return text.selectExpr(
-        f"url_decode({relative}) AS source_file",
+        f"url_decode(replace({_RELATIVE_URI}, '+', '%2B')) AS source_file",
         "_metadata.file_block_start AS block",
         "value AS text",
     )

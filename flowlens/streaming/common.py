@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowlens.sources.text_files import file_stream
+
 # Reports may come again however late, so their ids are kept for good: on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,9 +34,7 @@ def parquet_stream(
     spark: SparkSession, folder: str, schema: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below `folder`, whatever their age."""
-    return spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
-    ).parquet(folder)
+    return file_stream(spark, max_files_per_batch).schema(schema).parquet(folder)
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:

@@ -3,12 +3,17 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.sources import stored
+from flowlens.sources.filesystem import rename
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -47,6 +52,23 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, its `number`-th commit to a table."""
+    commits = count(1)
+
+    def dying_rename(spark: SparkSession, source: str, target: str) -> None:
+        is_fatal = next(commits) == number
+        if after or not is_fatal:
+            rename(spark, source, target)
+        if is_fatal:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(stored, "rename", dying_rename)
+        yield
+
+
 def _order(row: tuple) -> list[tuple]:
     return [(0, 0) if value is None else (1, value) if value == value else (2, 0) for value in row]
 

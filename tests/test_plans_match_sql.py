@@ -63,5 +63,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("plan", "sql"), CASES, ids=[plan.__name__ for plan, _ in CASES])
-def test_report_equals_its_sql(spark, data_dir, plan, sql):
-    assert_same_table(plan(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+def test_report_equals_its_sql(results, data_dir, plan, sql):
+    assert_same_table(results[plan].result(), run_sql(sql, data_dir))
