@@ -55,7 +55,8 @@ def sync(spark: SparkSession, csv_root: str, output: str) -> None:
 
 def tree_study(spark: SparkSession, task: str, csv_root: str, output: str) -> DataFrame:
     """Report the accuracy, variance and pruning of a decision tree."""
-    return run_tree_study(spark, csv_root, output, _TASKS[task]).orderBy("section", "setting", "metric")
+    report = run_tree_study(spark, csv_root, output, _TASKS[task])
+    return report.orderBy("section", "setting", "metric")
 
 
 def neighbor_study(spark: SparkSession, csv_root: str, output: str) -> DataFrame:
@@ -83,9 +84,12 @@ def watch_csv(spark: SparkSession, csv_root: str, output: str, interval: str | N
     ingest.ingest_folder(spark, csv_root, output, StreamOptions(interval)).awaitTermination()
 
 
-def watch_profile(spark: SparkSession, reports: str, output: str, interval: str | None = None) -> None:
+def watch_profile(
+    spark: SparkSession, reports: str, output: str, interval: str | None = None
+) -> None:
     """Keep a daily summary of every measure of the arriving reports."""
-    monitoring.profile_daily(_arriving(spark, reports), output, StreamOptions(interval)).awaitTermination()
+    stream, options = _arriving(spark, reports), StreamOptions(interval)
+    monitoring.profile_daily(stream, output, options).awaitTermination()
 
 
 def watch_tree(
@@ -111,7 +115,8 @@ def watch_counts(
 ) -> None:
     """Keep hourly counts of benign and malware reports for each sensor."""
     stream, model = _arriving(spark, reports), TreeModel.load(spark, _malware_tree(models))
-    monitoring.count_classes_hourly(stream, model, output, StreamOptions(interval)).awaitTermination()
+    options = StreamOptions(interval)
+    monitoring.count_classes_hourly(stream, model, output, options).awaitTermination()
 
 
 def watch_confusion(

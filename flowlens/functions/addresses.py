@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowlens.functions.sql import matches, quoted
+from flowlens.functions.sql import let, matches, quoted
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -38,14 +38,16 @@ def _ipv4_integer(text: str) -> str:
 
 
 def _ipv6_digits(text: str) -> str:
-    bare = f"lower(substring_index({text}, '%', 1))"
-    groups = f"regexp_replace({bare}, '[^:]*[.][^:]*', '0:0')"
+    """Pad each group to four digits, then lay both sides of "::" and any dotted tail over zeros."""
+    groups = "regexp_replace(bare, '[^:]*[.][^:]*', '0:0')"
     overlong = f"regexp_replace({groups}, '[0-9a-f]+', '000$0')"
     padded = f"regexp_replace({overlong}, '[0-9a-f]*([0-9a-f]{{4}})', '$1')"
-    before, after = (f"replace(split_part({padded}, '::', {n}), ':', '')" for n in (1, 2))
-    dotted_tail = f"substring_index({bare}, ':', -1)"
-    tail = f"if(contains({bare}, '.'), lpad(lower(hex({_ipv4_integer(dotted_tail)})), 8, '0'), '')"
-    return f"overlay(overlay(lpad({after}, 32, '0'), {before}, 1), {tail}, 25)"
+    before, after = (f"replace(split_part(padded, '::', {n}), ':', '')" for n in (1, 2))
+    expanded = let("padded", padded, f"overlay(lpad({after}, 32, '0'), {before}, 1)")
+    dotted = _ipv4_integer("substring_index(bare, ':', -1)")
+    tail = f"if(contains(bare, '.'), lpad(lower(hex({dotted})), 8, '0'), '')"
+    without_zone = f"lower(substring_index({text}, '%', 1))"
+    return let("bare", without_zone, f"overlay({expanded}, {tail}, 25)")
 
 
 def address_number_sql(text: str) -> str:

@@ -20,6 +20,15 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, computed once.
+
+    Spark does not inline a lambda into generated code. Long, rarely taken branches are wrapped in
+    one, because the JVM only interprets a method of over 8000 bytes, at half the speed or less.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def finite(number: str) -> str:
     """True unless `number` is null, NaN or infinite. Spark sorts NaN above infinity."""
     return f"coalesce(abs(double({number})) < double('inf'), false)"

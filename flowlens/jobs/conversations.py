@@ -1,4 +1,10 @@
-"""A stored table with the latest sensor report of every conversation."""
+"""A stored table with the latest sensor report of every conversation.
+
+Conversations that are open at the same time have nearby ids. Buckets are therefore runs of ids, and
+a batch rewrites only a few of them. Runs wrap around, which bounds the buckets for any ids.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +12,27 @@ from pyspark.sql import functions as F
 from flowlens.functions.utc import on_utc_day, utc_day
 from flowlens.operators.reports import latest_reports
 from flowlens.schema import REPORT_SCHEMA
-from flowlens.sources.stored import MergeTable
+from flowlens.sources.stored import MergeTable, pinned_number
 
-# Conversations that are open at the same time have nearby ids, so with runs of ids as buckets a
-# batch rewrites few of them. Wrapping around bounds the number of buckets for any ids.
-BUCKET_ID_BITS = 24
 BUCKETS = 1 << 14
+DEFAULT_IDS_PER_BUCKET = 1 << 24
+# A new table's buckets are sized to hold a day's reports, within these limits.
+BUCKET_ROWS = (5_000, 5_000_000)
+
 
+def conversation_bucket(ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET) -> Column:
+    """The bucket in which a stored table keeps a `conversation_id`."""
+    return F.expr(f"pmod(conversation_id DIV {ids_per_bucket}L, {BUCKETS})")
 
-def conversation_bucket() -> Column:
-    """The bucket in which stored tables keep a `conversation_id`."""
-    return F.expr(f"pmod(shiftright(conversation_id, {BUCKET_ID_BITS}), {BUCKETS})")
 
+def conversation_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> MergeTable:
+    """Open the table at `path`; if it is new, size its buckets for reports `like` these."""
 
-def conversation_table(spark: SparkSession, path: str) -> MergeTable:
-    return MergeTable(spark, path, REPORT_SCHEMA, conversation_bucket())
+    def ids_per_bucket() -> int:
+        return DEFAULT_IDS_PER_BUCKET if like is None else _ids_per_day(like)
+
+    width = pinned_number(spark, path, "ids-per-bucket", ids_per_bucket)
+    return MergeTable(spark, path, REPORT_SCHEMA, conversation_bucket(width))
 
 
 def merge_daily_reports(reports: DataFrame, path: str) -> DataFrame:
@@ -30,10 +42,23 @@ def merge_daily_reports(reports: DataFrame, path: str) -> DataFrame:
     that are done, but merges a day again if it has gained reports. A late report never replaces a
     later one, so neither repeats nor the order of the batches change the result.
     """
-    table = conversation_table(reports.sparkSession, path)
+    table = conversation_table(reports.sparkSession, path, like=reports)
     checksum = F.expr("abs(sum(cast(xxhash64(report_id) AS decimal(38, 0))))")
-    for day, content in sorted(reports.groupBy(utc_day("received_at")).agg(checksum).collect()):
+    days = reports.groupBy(utc_day("received_at")).agg(checksum, F.collect_set(table.bucket))
+    for day, content, buckets in sorted(days.collect()):
         batch = reports.where(on_utc_day("received_at", day))
-        table.merge(batch, f"{day}-{int(content):x}", latest_reports)
+        table.merge(batch, f"{day}-{int(content):x}", latest_reports, buckets)
     current = table.read()
     return current.select("conversation_id", *current.drop("conversation_id").columns)
+
+
+def _ids_per_day(reports: DataFrame) -> int:
+    """The length of a run of ids that holds about one day of these reports."""
+    day, ids = utc_day("received_at"), "conversation_id"
+    n_reports, n_days, low, high = reports.agg(
+        F.count("*"), F.datediff(F.max(day), F.min(day)) + 1, F.min(ids), F.max(ids)
+    ).first()
+    if n_reports < BUCKET_ROWS[0]:
+        return DEFAULT_IDS_PER_BUCKET
+    bucket_rows = min(max(n_reports / n_days, BUCKET_ROWS[0]), BUCKET_ROWS[1])
+    return min(2**62, math.ceil(bucket_rows * max(1, (high - low) / n_reports)))

@@ -17,7 +17,9 @@ from flowlens.sources.text_files import find_files, listing
 
 _SCHEMAS = {
     "flows": f"source_file string, row_no bigint, {FLOW_SCHEMA}, malware int, app string",
-    "quarantine": "source_file string, row_no bigint, reason string, bad_column string, line_text string",
+    "quarantine": (
+        "source_file string, row_no bigint, reason string, bad_column string, line_text string"
+    ),
     "files": "source_file string, size bigint, modified_ms bigint",
 }
 _LOADED, _IDLE = "loaded", "idle"

@@ -75,4 +75,5 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> None:
     """Write several tables side by side, each to the folder of its name below `output`."""
-    concurrently(spark, *(partial(rows.write.parquet, f"{output}/{name}") for name, rows in tables.items()))
+    writes = (partial(rows.write.parquet, f"{output}/{name}") for name, rows in tables.items())
+    concurrently(spark, *writes)

@@ -66,7 +66,8 @@ def _test(rows: DataFrame, output: str) -> DataFrame:
         found = with_neighbors(
             scaler.scale(test), scaler.scale(train), "row_id", _FEATURES, _LABEL, NEIGHBORS
         )
-        shares = class_probabilities(found.select("row_id", "neighbors"), class_labels(train, _LABEL))
+        classes = class_labels(train, _LABEL)
+        shares = class_probabilities(found.select("row_id", "neighbors"), classes)
         shares.write.parquet(f"{output}/probabilities")
         predicted = with_prediction(found).select("row_id", _LABEL, "prediction")
         return write_table(predicted, f"{output}/predictions")
@@ -76,7 +77,8 @@ def _test(rows: DataFrame, output: str) -> DataFrame:
         effect.write.parquet(f"{output}/scaling_effect")
 
     def map_boundary() -> None:
-        grid = decision_grid(scaler.scale(train), _FEATURES, _LABEL, neighbor_classifier("row_id", k=1))
+        nearest = neighbor_classifier("row_id", k=1)
+        grid = decision_grid(scaler.scale(train), _FEATURES, _LABEL, nearest)
         grid.write.parquet(f"{output}/decision_grid")
 
     predicted, *_ = concurrently(rows.sparkSession, predict, compare_scaling, map_boundary)

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame
 
 from flowlens.jobs.loading import write_table
 from flowlens.operators.features import as_numbers_or_null, stored_feature_table
-from flowlens.operators.splits import TRAIN, holdout_split, part
+from flowlens.operators.splits import HOLDOUT_SEED, TRAIN, holdout_split, part, stored_key
 from flowlens.operators.trees.growth import fit_tree
 from flowlens.operators.trees.model import TreeModel
 from flowlens.operators.trees.pruning import Alpha, prune
 from flowlens.runtime import concurrently
-from flowlens.schema import ADDRESSES
+from flowlens.schema import ADDRESSES, FLOW_COLUMNS
 from flowlens.settings import APP_TASK, MALWARE_TASK, Task
 
 
+def training_holdout(flows: DataFrame, task: Task, *extra: str) -> DataFrame:
+    """`flow_id`, features, label and any `extra` columns of a task's flows, split 80/20."""
+    columns = ["flow_id", *task.features, task.label, *extra]
+    key = stored_key("flow_id", HOLDOUT_SEED)
+    return holdout_split(stored_feature_table(flows, task.feature_set, columns, key), "flow_id")
+
+
 def train_and_save(flows: DataFrame, models: str, alpha: Alpha = 0) -> None:
     """Grow both trees on their train flows, and save them as `malware` and `app` below `models`."""
 
     def train(task: Task) -> None:
-        rows = stored_feature_table(flows, task.feature_set, "flow_id", *task.features, task.label)
-        train_rows = part(holdout_split(rows, "flow_id"), TRAIN)
-        prune(fit_tree(train_rows, task.features, task.label), alpha).save(f"{models}/{task.name}")
+        tree = fit_tree(part(training_holdout(flows, task), TRAIN), task.features, task.label)
+        prune(tree, alpha).save(f"{models}/{task.name}")
 
     concurrently(flows.sparkSession, partial(train, MALWARE_TASK), partial(train, APP_TASK))
 
@@ -32,7 +38,9 @@ def score_reports(reports: DataFrame, models: str, output: str) -> DataFrame:
     A prediction is null if the report lacks a feature of that tree. The application tree only
     knows TCP traffic, so it gives no prediction for other reports.
     """
-    scored = as_numbers_or_null(reports.dropDuplicates(["report_id"]), ADDRESSES)
+    needed = "report_id", "conversation_id", "protocol = 'TCP' AS is_tcp", *FLOW_COLUMNS
+    numeric = as_numbers_or_null(reports, ADDRESSES)
+    scored = numeric.selectExpr(*needed).dropDuplicates(["report_id"])
     for task in (MALWARE_TASK, APP_TASK):
         model = TreeModel.load(reports.sparkSession, f"{models}/{task.name}")
         scored = model.predict(scored).withColumnRenamed("prediction", task.name).drop("leaf")
@@ -40,6 +48,6 @@ def score_reports(reports: DataFrame, models: str, output: str) -> DataFrame:
         "report_id",
         "conversation_id",
         "malware AS malware_prediction",
-        "if(protocol = 'TCP', app, NULL) AS app_prediction",
+        "if(is_tcp, app, NULL) AS app_prediction",
     )
     return write_table(verdicts, output)

@@ -1,14 +1,9 @@
 """Binary partitions of feature space, in the array form that tasks route whole batches through."""
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from flowlens.functions.sql import quoted
 
 LEAF = -1
 
@@ -34,7 +29,9 @@ class AxisSplits:
         """For each node that is a leaf, its place among the leaves."""
         return np.cumsum(self.axis == LEAF) - 1
 
-    def descend(self, x: np.ndarray, start: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    def descend(
+        self, x: np.ndarray, start: np.ndarray, row: np.ndarray | None = None
+    ) -> np.ndarray:
         """The leaf that point `row[i]` reaches from node `start[i]`; `x` is features by points."""
         row = np.arange(len(start)) if row is None else row
         node = start.astype(np.int64)
@@ -44,32 +41,3 @@ class AxisSplits:
             node[moving] = at = self.left[at] + (x[self.axis[at], row[moving]] > self.threshold[at])
             moving = moving[self.axis[at] != LEAF]
         return node
-
-
-def feature_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns as features by points. Null becomes NaN and negative zero becomes zero."""
-    return np.array([c.to_numpy(zero_copy_only=False) for c in columns], dtype=np.float64) + 0.0
-
-
-def sample_matrix(rows: DataFrame, features: Sequence[str], wanted: int, n_rows: int) -> np.ndarray:
-    """About `wanted` of the `n_rows` rows, for choosing where to partition them all."""
-    sample = rows.sample(wanted / (wanted + n_rows), seed=0)
-    numbers = (f"double({quoted(name)}) AS x{axis}" for axis, name in enumerate(features))
-    return feature_matrix(sample.selectExpr(*numbers).toArrow().columns)
-
-
-def ordered_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Pairs as complex numbers, which NumPy orders by real part and then by imaginary part."""
-    pairs = np.empty(np.shape(first), np.complex128)
-    pairs.real, pairs.imag = first, second
-    return pairs
-
-
-def run_starts(sizes: np.ndarray) -> np.ndarray:
-    """Where each of several consecutive runs begins."""
-    return np.cumsum(sizes) - sizes
-
-
-def places_in_runs(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each of several consecutive runs."""
-    return np.arange(sizes.sum()) - np.repeat(run_starts(sizes), sizes)

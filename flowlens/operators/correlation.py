@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
-from flowlens.operators.axis_splits import feature_matrix
+from flowlens.operators.arrays import feature_matrix
 
 COLLINEAR_THRESHOLD = 0.9
 
@@ -28,11 +28,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     both_orders = "inline(array_distinct(array(struct(i AS x, j AS y), struct(j AS x, i AS y))))"
     names = F.lit(list(columns))
-    return (
-        _upper_triangle(rows, columns)
-        .selectExpr(both_orders, "n_rows", "r")
-        .select(names[F.col("x")].alias("column_x"), names[F.col("y")].alias("column_y"), "n_rows", "r")
-    )
+    named = (names[F.col(side)].alias(f"column_{side}") for side in "xy")
+    return _upper_triangle(rows, columns).selectExpr(both_orders, "*").select(*named, "n_rows", "r")
 
 
 def collinear_pairs(
@@ -40,7 +37,8 @@ def collinear_pairs(
 ) -> DataFrame:
     """The pairs of features whose absolute correlation `abs_r` is at least `threshold`."""
     names = F.lit(list(features))
-    strong = _upper_triangle(rows, features).where((F.col("i") < F.col("j")) & (F.abs("r") >= threshold))
+    is_strong = (F.col("i") < F.col("j")) & (F.abs("r") >= threshold)
+    strong = _upper_triangle(rows, features).where(is_strong)
     return strong.select(
         names[F.col("j")].alias("later_feature"),
         names[F.col("i")].alias("earlier_feature"),
@@ -72,7 +70,10 @@ def _upper_triangle(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "id AS i", f"explode(sequence(id, {len(columns) - 1})) AS j", "0L AS n"
     )
     in_pair = "OVER (PARTITION BY i, j)"
-    offsets = [f"mean_{v} - try_divide(sum(n * mean_{v}) {in_pair}, sum(n) {in_pair}) AS d{v}" for v in "xy"]
+    offsets = [
+        f"mean_{v} - try_divide(sum(n * mean_{v}) {in_pair}, sum(n) {in_pair}) AS d{v}"
+        for v in "xy"
+    ]
     xx, yy, xy = (f"sum({a}{b} + n * d{a} * d{b})" for a, b in ("xx", "yy", "xy"))
     varies = "min(low_x) < max(high_x) AND min(low_y) < max(high_y)"
     return (

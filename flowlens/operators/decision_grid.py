@@ -16,8 +16,8 @@ from flowlens.operators.neighbors.votes import with_prediction
 from flowlens.operators.scaling import MinMax
 from flowlens.operators.trees.growth import fit_tree
 
-# Takes train rows, feature names, the label's name and points; adds `prediction` to the points.
-Classifier = Callable[[DataFrame, Sequence[str], str, DataFrame], DataFrame]
+# Takes train rows, the two features, the label's name and points; adds `prediction` to the points.
+Classifier = Callable[[DataFrame, list[str], str, DataFrame], DataFrame]
 
 MAX_POINTS = 100_000_000
 
@@ -35,36 +35,34 @@ def decision_grid(
     The mesh reaches `padding` beyond the train rows on each side, so features should be scaled.
     `classifier` is a `Classifier` or any Spark ML classifier.
     """
-    if isinstance(classifier, Estimator):
-        classifier = spark_ml_classifier(classifier)
+
+    def start_and_size(low: float | None, high: float | None) -> tuple[float, int]:
+        if low is None:
+            return 0, 0
+        return low - padding, math.ceil(((high + padding) - (low - padding)) / step)
+
     axes = list(features[:2])
-    (x_low, nx), (y_low, ny) = (
-        (0, 0) if low is None else (low - padding, math.ceil((high + padding - (low - padding)) / step))
-        for low, high in MinMax.fit(train, axes).bounds.values()
-    )
+    bounds = MinMax.fit(train, axes).bounds
+    (x0, nx), (y0, ny) = (start_and_size(*bounds[name]) for name in axes)
     if nx * ny > MAX_POINTS:
         raise ValueError(f"a mesh of {nx} by {ny} points is too large; scale the features first")
-    mesh = (
-        train.sparkSession.range(nx * ny)
-        .selectExpr(f"int(id DIV {max(ny, 1)}) AS i", f"int(pmod(id, {max(ny, 1)})) AS j")
-        .selectExpr(
-            "*",
-            f"struct({double(x_low)} + i * {double(step)} AS x, {double(y_low)} + j * {double(step)} AS y) AS _at",
-        )
-    )
-    if nx * ny:
-        points = mesh.selectExpr("*", f"_at.x AS {quoted(axes[0])}", f"_at.y AS {quoted(axes[1])}")
-        mesh = classifier(train, axes, label, points)
+    mesh = train.sparkSession.range(nx * ny).selectExpr(f"id DIV {ny} AS i", f"id % {ny} AS j")
+    x, y = f"{double(x0)} + i * {double(step)}", f"{double(y0)} + j * {double(step)}"
+    if nx * ny == 0:
+        predicted = mesh.withColumn("prediction", F.lit(None).cast(train.schema[label].dataType))
     else:
-        mesh = mesh.withColumn("prediction", F.lit(None).cast(train.schema[label].dataType))
-    return mesh.select("i", "j", "_at.x", "_at.y", "prediction")
+        if isinstance(classifier, Estimator):
+            classifier = spark_ml_classifier(classifier)
+        points = mesh.selectExpr("*", f"{x} AS {quoted(axes[0])}", f"{y} AS {quoted(axes[1])}")
+        predicted = classifier(train, axes, label, points)
+    return predicted.selectExpr("int(i)", "int(j)", f"{x} AS x", f"{y} AS y", "prediction")
 
 
 def tree_classifier(max_depth: int | None = None) -> Classifier:
     """An exact Gini tree."""
 
-    def classify(train: DataFrame, features: Sequence[str], label: str, points: DataFrame) -> DataFrame:
-        return fit_tree(train, features, label, max_depth).predict(points)
+    def classify(train: DataFrame, axes: list[str], label: str, points: DataFrame) -> DataFrame:
+        return fit_tree(train, axes, label, max_depth).predict(points)
 
     return classify
 
@@ -74,8 +72,8 @@ def neighbor_classifier(
 ) -> Classifier:
     """The vote of the `k` nearest train rows, ties in distance to the lower `id_column`."""
 
-    def classify(train: DataFrame, features: Sequence[str], label: str, points: DataFrame) -> DataFrame:
-        found = with_neighbors(points, train, id_column, features, label, k, metric)
+    def classify(train: DataFrame, axes: list[str], label: str, points: DataFrame) -> DataFrame:
+        found = with_neighbors(points, train, id_column, axes, label, k, metric)
         return with_prediction(found, weighted=weighted)
 
     return classify
@@ -84,9 +82,9 @@ def neighbor_classifier(
 def spark_ml_classifier(estimator: Estimator) -> Classifier:
     """A Spark ML classifier, given the vectors and class numbers that it expects."""
 
-    def classify(train: DataFrame, features: Sequence[str], label: str, points: DataFrame) -> DataFrame:
+    def classify(train: DataFrame, axes: list[str], label: str, points: DataFrame) -> DataFrame:
         classes = F.lit(class_labels(train, label))
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
+        assembler = VectorAssembler(inputCols=axes, outputCol="_vector")
         columns = {"featuresCol": "_vector", "labelCol": "_class", "predictionCol": "_predicted"}
         numbered = train.withColumn("_class", F.array_position(classes, F.col(label)) - 1.0)
         settings = {estimator.getParam(name): column for name, column in columns.items()}

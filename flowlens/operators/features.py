@@ -78,12 +78,19 @@ def feature_table(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     return with_labels(as_numbers(usable, feature_set.features))
 
 
-def stored_feature_table(flows: DataFrame, feature_set: FeatureSet, *columns: str) -> DataFrame:
-    """Some columns of `feature_table`, computed once for a job that reads them many times."""
+def stored_feature_table(
+    flows: DataFrame, feature_set: FeatureSet, columns: Sequence[str], *added: Column
+) -> DataFrame:
+    """Some `columns` of `feature_table` and any `added` to them, computed once for many scans.
+
+    Rows are flagged here and dropped on reading. Spark would push a filter down to the scan, where
+    it parses each address a second time, and on as few cores as the file has row groups.
+    """
     kept = [name for name in feature_set.features if name in columns]
-    others = [name for name in feature_set.features if name not in columns]
-    rows = with_labels(_candidates(flows, feature_set).where(is_usable(others))).select(*columns)
-    return snapshot(as_numbers_or_null(rows, kept)).dropna(subset=kept)
+    rows = as_numbers_or_null(with_labels(_candidates(flows, feature_set)), kept)
+    tests = (f"{c} IS NOT NULL" if c in kept else _usable_sql(c) for c in feature_set.features)
+    flagged = rows.select(*columns, *added, F.expr(f"{' AND '.join(tests)} AS _usable"))
+    return snapshot(flagged).where("_usable").drop("_usable")
 
 
 def profile_table(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
@@ -96,8 +103,8 @@ def dropped_flows(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
     selected = flows.where(feature_set.files.matches())
     firsts = _first_rows(flows).withColumn("_first", F.lit(True))
     flagged = selected.join(firsts, "flow_id", "left")
-    judged = with_drop_reason(flagged, feature_set.features, F.col("_first").isNotNull())
-    return judged.where("reason IS NOT NULL").drop("_first")
+    explained = with_drop_reason(flagged, feature_set.features, F.col("_first").isNotNull())
+    return explained.where("reason IS NOT NULL").drop("_first")
 
 
 def _candidates(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from flowlens.operators.axis_splits import LEAF, AxisSplits, ordered_pairs, places_in_runs, run_starts
+from flowlens.operators.arrays import ordered_pairs, places_in_runs, run_starts
+from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.neighbors.distances import Metric
 
 
@@ -85,7 +86,12 @@ class Boxes:
 
     @classmethod
     def around(
-        cls, splits: AxisSplits, leaves: np.ndarray, low: np.ndarray, high: np.ndarray, first_id: np.ndarray
+        cls,
+        splits: AxisSplits,
+        leaves: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        first_id: np.ndarray,
     ) -> "Boxes":
         """Extend the bounds of `leaves` to all nodes above them."""
         least = np.full((2 * len(low) + 1, len(splits.axis)), np.inf)

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import finite, quoted
-from flowlens.operators.axis_splits import LEAF, AxisSplits, feature_matrix, sample_matrix
+from flowlens.operators.arrays import feature_matrix, sample_matrix
+from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import EUCLIDEAN, Metric
 from flowlens.operators.neighbors.tasks import ShardSearch
 from flowlens.operators.salting import salted_cogroup
-from flowlens.runtime import checkpoint, cores, share
+from flowlens.runtime import by_number, checkpoint, cores, share
 
 _SAMPLE_ROWS_PER_CELL = 16
 _MIN_SAMPLE_ROWS = 2048
@@ -181,7 +182,7 @@ class NeighborIndex:
         return [f"double({quoted(name)}) AS {axis}" for name, axis in pairs]
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._partitions, "_shard")
+        return by_number(rows, "_shard", self._partitions)
 
     def _shard(self, identity: str) -> Column:
         cells = self._cells

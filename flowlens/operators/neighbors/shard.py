@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from flowlens.operators.axis_splits import LEAF, ordered_pairs, places_in_runs
+from flowlens.operators.arrays import ordered_pairs, places_in_runs
+from flowlens.operators.axis_splits import LEAF
 from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import Metric
 
@@ -58,7 +59,8 @@ class Shard:
         best = np.full((len(reach), self.k), NO_NEIGHBOR)
         query, leaf, bound = self.boxes.within(queries, reach, self.metric)
         nearest_first = np.lexsort((bound.real, query))
-        query, block, bound = query[nearest_first], self.cut.splits.leaf_numbers[leaf[nearest_first]], bound[nearest_first]
+        query, leaf, bound = query[nearest_first], leaf[nearest_first], bound[nearest_first]
+        block = self.cut.splits.leaf_numbers[leaf]
         while len(query):
             n_leaves = np.bincount(query)
             now = places_in_runs(n_leaves) < _LEAVES_AT_ONCE // np.count_nonzero(n_leaves)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from flowlens.operators.axis_splits import feature_matrix, ordered_pairs
+from flowlens.operators.arrays import feature_matrix, ordered_pairs
 from flowlens.operators.neighbors.distances import Metric
 from flowlens.operators.neighbors.shard import NO_NEIGHBOR, Shard
 
@@ -45,7 +45,8 @@ class ShardSearch:
     def on_visit(self, kept: list[str], queries: pa.Table, points: pa.Table) -> pa.Table:
         """Search another shard for points that beat what the queries found at home."""
         points = points.sort_by("_id")
-        n_lower = np.searchsorted(points["_id"].to_numpy(), queries["_reach_id"].to_numpy(), "right")
+        ids = points["_id"].to_numpy()
+        n_lower = np.searchsorted(ids, queries["_reach_id"].to_numpy(), "right")
         reach = ordered_pairs(queries["_reach"].to_numpy(), n_lower - 1)
         best = self._nearest(self._matrix(queries), points, reach)
         return queries.select(kept).append_column("_found", _found(best, points))

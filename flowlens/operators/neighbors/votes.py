@@ -24,7 +24,8 @@ def vote(k: int | str | None = None, weighted: bool = False) -> Column:
     voters = "neighbors" if k is None else f"slice(neighbors, 1, {k})"
     weight = _INVERSE_DISTANCE if weighted else "1D"
     deficit = f"aggregate({voters}, 0D, (total, n) -> if(n.label = c, total - {weight}, total))"
-    tally = f"transform(array_distinct({voters}.label), c -> struct({deficit} AS deficit, c AS label))"
+    entry = f"named_struct('deficit', {deficit}, 'label', c)"
+    tally = f"transform(array_distinct({voters}.label), c -> {entry})"
     return F.expr(f"array_min({tally}).label")
 
 
@@ -60,13 +61,14 @@ def best_k(sweep: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """For each `metric`, every `k` of a sweep that reaches its highest `score`."""
     scores = sweep.unpivot("k", list(metrics), "metric", "score")
     highest = F.max("score").over(Window.partitionBy("metric"))
-    return scores.withColumn("highest", highest).where("score = highest").select("metric", "k", "score")
+    best = scores.withColumn("highest", highest).where("score = highest")
+    return best.select("metric", "k", "score")
 
 
 def tuned_test_scores(
     found: DataFrame, label: str, ks: Sequence[int], weighted: bool = False
 ) -> DataFrame:
-    """Choose the smallest k with the best recall on the valid rows, and score it on the test rows."""
+    """Choose the smallest k with the best recall on the valid rows; score it on the test rows."""
     sweep = k_sweep(part(found, VALID), label, ks, weighted)
     k, recall = sweep.orderBy(F.desc("recall"), "k").select("k", "recall").first()
     scores = binary_scores(with_prediction(part(found, TEST), k, weighted), label)

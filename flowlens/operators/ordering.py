@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.runtime import broadcast_if_small, checkpoint, local_frame
+from flowlens.runtime import checkpoint, local_frame
 
 # Up to this position, a top-k scan finds a row more cheaply than a full sort.
 TOP_K_POSITIONS = 10_000
@@ -32,8 +32,9 @@ def with_line_positions(lines: DataFrame, name: str = "row_id") -> DataFrame:
     in_runs = lines.withColumn("_run", F.expr(f"row_no DIV {RUN_LINES}"))
     earlier = F.sum("count").over(Window.orderBy(*run)) - F.col("count")
     starts = in_runs.groupBy(*run).count().select(*run, earlier.alias("_start"))
-    placed = in_runs.withColumn("_place", F.row_number().over(Window.partitionBy(*run).orderBy("row_no")))
-    return placed.join(starts, run).select(*lines.columns, F.expr("_start + _place - 1").alias(name))
+    in_run = Window.partitionBy(*run).orderBy("row_no")
+    placed = in_runs.withColumn("_place", F.row_number().over(in_run)).join(starts, run)
+    return placed.select(*lines.columns, F.expr("_start + _place - 1").alias(name))
 
 
 def with_running_totals(
@@ -45,7 +46,7 @@ def with_running_totals(
     carried = sums.withColumns(
         {name: F.coalesce(F.sum(name).over(_earlier_slices()), F.lit(0)) for name in totals}
     )
-    in_slice = Window.partitionBy("_slice").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("_slice").orderBy("_seq")
     return (
         sliced.join(F.broadcast(carried), "_slice")
         .withColumns({name: F.col(name) + F.sum(c).over(in_slice) for name, c in totals.items()})
@@ -97,7 +98,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut `rows` into sorted ranges; stored, because Spark samples the range bounds anew each run."""
+    """Cut `rows` into sorted ranges; stored, as Spark samples the range bounds anew each run."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"_slice": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
     return checkpoint(ranged.withColumns(places))

@@ -39,7 +39,9 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         .collect()
     )
     quartiles = _exact_quartiles(values, summaries)
-    described = {s["index"]: (s.n, s.mean, s.std, s.low, *quartiles[s["index"]], s.high) for s in summaries}
+    described = {
+        s["index"]: (s.n, s.mean, s.std, s.low, *quartiles[s["index"]], s.high) for s in summaries
+    }
     figures = ("mean", "std", "min_value", *QUARTILES, "max_value")
     nothing = (0, *[None] * len(figures))
     return local_frame(
@@ -94,7 +96,8 @@ def histograms(rows: DataFrame, features: Sequence[str], bins: int = 15) -> Data
 def _values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row for each value that is present: its feature's `index` and the `value`."""
     cells = ", ".join(f"double({quoted(name)})" for name in features)
-    return rows.selectExpr(f"posexplode(array({cells})) AS (index, value)").where("value IS NOT NULL")
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (index, value)")
+    return values.where("value IS NOT NULL")
 
 
 def _bin_sql(first: int, stop: int) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowlens.runtime import BROADCAST_ROWS, collect_if_small
+from flowlens.runtime import BROADCAST_ROWS, broadcast_if_small, collect_if_small
 
 
 def salted_cogroup(
@@ -44,7 +44,7 @@ def salted_cogroup(
     if counted is not None and not pc.any(pc.greater(counted["_slices"], 1)).as_py():
         return cogrouped(like_lookup(probes), cool_lookup, keys)
 
-    hot = slices.where("_slices > 1")
+    hot = broadcast_if_small(slices.where("_slices > 1"))
     hot_probes = (
         probes.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
         .join(hot, keys)

@@ -1,8 +1,8 @@
 """Repeatable splits and samples of exact size.
 
 Rows are shuffled by a hash of the seed and their id, so a split depends neither on stored order
-nor on partitioning. No rows are sorted or moved: counting finds the key at which a part ends, and the
-split is then a comparison with that key.
+nor on partitioning. No rows are sorted or moved: counting finds the key at which a part ends, and
+the split is then a comparison with that key.
 """
 
 import math
@@ -23,6 +23,9 @@ from flowlens.runtime import local_frame
 
 TRAIN, VALID, TEST = "train", "valid", "test"
 
+# The seeds of plain and of stratified splits, unless the caller gives another.
+HOLDOUT_SEED, STRATIFIED_SEED = 0, 42
+
 # The first look for a key covers this many standard deviations around its expected value.
 WINDOW_SIGMAS = 6
 # The most key prefixes that are counted in one window, and in all windows of one pass.
@@ -33,9 +36,17 @@ _KEY_DIGITS = 32
 _BEFORE_ALL_KEYS, _AFTER_ALL_KEYS = "", "g"
 
 
-def shuffle_key(id_column: str, seed: int | str) -> Column:
-    """A row's place in the shuffled order: the MD5 of '<seed>:<id>'. `seed` may name a column."""
-    return F.expr(f"md5(concat(string({seed}), ':', string({quoted(id_column)})))")
+def shuffle_key(id_column: str, seed: int) -> Column:
+    """A row's place in the shuffled order: the MD5 of '<seed>:<id>'."""
+    return F.expr(f"md5(concat('{seed}:', string({quoted(id_column)})))")
+
+
+def stored_key(id_column: str, seed: int) -> Column:
+    """The shuffle key as a column for a table that is about to be stored.
+
+    A split with that seed uses the column up, so later scans compare keys instead of hashing ids.
+    """
+    return shuffle_key(id_column, seed).alias(_key_name(id_column, seed))
 
 
 def part(rows: DataFrame, *names: str) -> DataFrame:
@@ -44,11 +55,13 @@ def part(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def holdout_split(
-    rows: DataFrame, id_column: str, test_size: float = 0.2, seed: int | None = 0
+    rows: DataFrame, id_column: str, test_size: float = 0.2, seed: int | None = HOLDOUT_SEED
 ) -> DataFrame:
     """Add `split`: 'test' for the share `test_size` of the rows, rounded up, else 'train'."""
-    (is_train,) = holdouts(rows, id_column, [_drawn(seed)], test_size)
-    return rows.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
+    seed = _drawn(seed)
+    (is_train,) = holdouts(rows, id_column, [seed], test_size)
+    split = F.when(is_train, TRAIN).otherwise(TEST)
+    return rows.withColumn("split", split).drop(_key_name(id_column, seed))
 
 
 def holdouts(
@@ -57,15 +70,19 @@ def holdouts(
     """For each seed, a condition that is true for the train rows. All seeds share the scans."""
     n_rows = rows.count()
     n_train = n_rows - _held_out(n_rows, test_size)
-    sizes = dict.fromkeys(seeds, n_rows)
-    seeded = rows.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS _seed")
-    keys = seeded.select("_seed", shuffle_key(id_column, "_seed"))
-    cutoffs = _keys_at_ranks(keys, sizes, ((seed, n_train) for seed in seeds))
-    return [shuffle_key(id_column, seed) < cutoffs[seed, n_train] for seed in seeds]
+    keys = [_key(rows, id_column, seed) for seed in seeds]
+    sizes = dict.fromkeys(range(len(seeds)), n_rows)
+    targets = [(number, n_train) for number in sizes]
+    cutoffs = _keys_at_ranks(rows.select(F.posexplode(F.array(*keys))), sizes, targets)
+    return [key < cutoffs[target] for key, target in zip(keys, targets, strict=True)]
 
 
 def stratified_split(
-    rows: DataFrame, id_column: str, label: str, test_size: float = 0.2, seed: int | None = 42
+    rows: DataFrame,
+    id_column: str,
+    label: str,
+    test_size: float = 0.2,
+    seed: int | None = STRATIFIED_SEED,
 ) -> DataFrame:
     """Like `holdout_split`, with every class as strong on both sides as whole rows allow."""
     return _stratified(rows, id_column, label, {TEST: test_size}, _drawn(seed))
@@ -77,7 +94,7 @@ def three_way_split(
     label: str,
     valid_size: float = 0.15,
     test_size: float = 0.15,
-    seed: int | None = 42,
+    seed: int | None = STRATIFIED_SEED,
 ) -> DataFrame:
     """Hold out a stratified 'test' part, then a stratified 'valid' part of what is left."""
     shares = {TEST: test_size, VALID: valid_size / (1 - test_size)}
@@ -110,22 +127,29 @@ def _stratified(
     rows: DataFrame, id_column: str, label: str, shares: Mapping[str, float], seed: int
 ) -> DataFrame:
     """Take each part of `shares` in turn off the high end of every class."""
-    key = shuffle_key(id_column, seed)
+    key = _key(rows, id_column, seed)
     sizes = class_sizes(rows, label)
     remaining, first_ranks = sizes, {}
     for name, share in shares.items():
         n_rows = sum(remaining.values())
         remaining = first_ranks[name] = class_quotas(remaining, n_rows - _held_out(n_rows, share))
-    if not sizes:
-        return rows.withColumn("split", F.lit(TRAIN))
     targets = (pair for ranks in first_ranks.values() for pair in ranks.items())
     cutoffs = _keys_at_ranks(rows.select(label, key), sizes, targets)
     split = F.lit(TRAIN)
-    for name, ranks in reversed(first_ranks.items()):
+    for name, ranks in reversed(first_ranks.items() if sizes else []):
         first_keys = [cutoffs[pair] for pair in ranks.items()]
         first_key = F.map_from_arrays(F.lit(list(ranks)), F.lit(first_keys))[F.col(label)]
         split = F.when(key >= first_key, name).otherwise(split)
-    return rows.withColumn("split", split)
+    return rows.withColumn("split", split).drop(_key_name(id_column, seed))
+
+
+def _key(rows: DataFrame, id_column: str, seed: int) -> Column:
+    name = _key_name(id_column, seed)
+    return F.col(quoted(name)) if name in rows.columns else shuffle_key(id_column, seed)
+
+
+def _key_name(id_column: str, seed: int) -> str:
+    return f"_key_{seed}_{id_column}"
 
 
 class _Window(NamedTuple):
@@ -148,7 +172,8 @@ def _keys_at_ranks(
     found = dict.fromkeys(targets, _AFTER_ALL_KEYS)
     budget = max(16, min(WINDOW_PREFIXES, PASS_PREFIXES // max(1, len(found))))
     step = int(math.log2(budget)) // 4
-    windows = {(g, rank): _likely_window(rank, sizes[g], budget) for g, rank in found if rank < sizes[g]}
+    present = [(group, rank) for group, rank in found if rank < sizes[group]]
+    windows = {(group, rank): _likely_window(rank, sizes[group], budget) for group, rank in present}
     while windows:
         counts = _prefix_counts(keys, windows)
         for target in list(windows):
@@ -172,7 +197,8 @@ def _likely_window(rank: int, n_keys: int, budget: int) -> _Window:
     digits = _KEY_DIGITS if is_few else max(1, int(math.log(budget / (2 * radius), 16)))
     low = math.floor(max(0, rank / n_keys - radius) * 16**digits)
     high = math.ceil((rank / n_keys + radius) * 16**digits)
-    return _Window(f"{low:0{digits}x}", f"{high:0{digits}x}" if high < 16**digits else _AFTER_ALL_KEYS, digits)
+    end = f"{high:0{digits}x}" if high < 16**digits else _AFTER_ALL_KEYS
+    return _Window(f"{low:0{digits}x}", end, digits)
 
 
 def _prefix_counts(
@@ -180,8 +206,8 @@ def _prefix_counts(
 ) -> dict[tuple[Hashable, int], list[tuple[str, int]]]:
     schema = f"group {keys.dtypes[0][1]}, rank bigint, low string, high string, digits int"
     sought = local_frame(keys.sparkSession, (target + w for target, w in windows.items()), schema)
-    prefix = f"""CASE WHEN key < low THEN '{_BEFORE_ALL_KEYS}' WHEN key >= high THEN '{_AFTER_ALL_KEYS}'
-        ELSE left(key, digits) END"""
+    prefix = f"""CASE WHEN key < low THEN '{_BEFORE_ALL_KEYS}'
+        WHEN key >= high THEN '{_AFTER_ALL_KEYS}' ELSE left(key, digits) END"""
     joined = keys.toDF("group", "key").join(F.broadcast(sought), "group")
     counted = joined.groupBy("group", "rank", F.expr(prefix)).count().toArrow()
     counts = defaultdict(list)

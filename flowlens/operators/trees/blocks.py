@@ -1,8 +1,9 @@
 """Training rows in columnar blocks.
 
 Growing a tree scans its rows many times. A block holds a few thousand rows in one Spark row, so a
-scan copies bytes instead of converting fields. It also records which of its `roots` each row
-trains, so trees that share rows share the storage and the scans.
+scan copies bytes instead of converting fields. It also gives each row a weight under each of its
+`roots`: 0 where the row is held out, and more than 1 where it stands for identical rows. So trees
+share their storage and scans, and a large group of copies shrinks before it is ever shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,23 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
-from flowlens.operators.axis_splits import feature_matrix
+from flowlens.operators.arrays import feature_matrix
 from flowlens.operators.trees.nodes import NodeFormat
 
-BLOCK_SCHEMA = "roots array<bigint>, members binary, x binary, y binary"
-BLOCK_ROWS = 8192
-CHUNK_MEMBERSHIPS = 500_000
+BLOCK_SCHEMA = "roots array<bigint>, weights binary, x binary, y binary"
+BLOCK_ROWS = 10_000
+CHUNK_MEMBERS = 500_000
+# Weights slow the growth of subtrees, so copies are only merged where that saves this share.
+MERGE_SAVING = 0.1
 
 _CLASS = np.uint16
 
 
 class Chunk(NamedTuple):
-    """Features by rows `x` and classes `y`, where `row[i]` trains the node `root[i]`."""
+    """Features by rows `x` and classes `y`; `row[i]` counts `weight[i]` times under `root[i]`."""
 
     x: np.ndarray
     y: np.ndarray
     row: np.ndarray
     root: np.ndarray
+    weight: np.ndarray
 
 
 def to_blocks(
@@ -59,36 +63,53 @@ def to_blocks(
 
 
 def pack(
-    roots: Iterable[int], members: np.ndarray, x: np.ndarray, y: np.ndarray
+    roots: Sequence[int], weights: np.ndarray, x: np.ndarray, y: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """One-block batches for rows whose membership is a boolean matrix of roots by rows."""
+    """One-block batches for rows whose `weights` are a matrix of roots by rows."""
+    weights, x, y = _with_copies_merged(weights, x, y)
+    weights = weights.astype(np.min_scalar_type(int(weights.max(initial=0))))
     for start in range(0, len(y), BLOCK_ROWS):
         rows = slice(start, start + BLOCK_ROWS)
         yield pa.record_batch(
             {
                 "roots": [list(roots)],
-                "members": [members[:, rows].tobytes()],
+                "weights": [weights[:, rows].tobytes()],
                 "x": [x[:, rows].tobytes()],
                 "y": [y[rows].astype(_CLASS).tobytes()],
             }
         )
 
 
-def unpack(batches: Iterable[pa.RecordBatch], limit: float = CHUNK_MEMBERSHIPS) -> Iterator[Chunk]:
-    """Join blocks into chunks of about `limit` memberships."""
-    parts, n_rows, n_memberships = [], 0, 0
+def unpack(batches: Iterable[pa.RecordBatch], limit: float = CHUNK_MEMBERS) -> Iterator[Chunk]:
+    """Join blocks into chunks of about `limit` pairs of row and root."""
+    parts, n_rows, n_members = [], 0, 0
     for block in (block for batch in batches for block in batch.to_pylist()):
-        y = np.frombuffer(block["y"], _CLASS)
+        roots, y = np.array(block["roots"]), np.frombuffer(block["y"], _CLASS)
         x = np.frombuffer(block["x"], np.float64).reshape(-1, len(y))
-        place, row = np.nonzero(np.frombuffer(block["members"], bool).reshape(-1, len(y)))
-        parts.append(Chunk(x, y, row + n_rows, np.array(block["roots"])[place]))
-        n_rows, n_memberships = n_rows + len(y), n_memberships + len(row)
-        if n_memberships >= limit:
+        width = len(block["weights"]) // (len(roots) * len(y))
+        weights = np.frombuffer(block["weights"], f"u{width}").reshape(-1, len(y))
+        place, row = np.nonzero(weights)
+        parts.append(Chunk(x, y, row + n_rows, roots[place], weights[place, row].astype(float)))
+        n_rows, n_members = n_rows + len(y), n_members + len(row)
+        if n_members >= limit:
             yield _joined(parts)
-            parts, n_rows, n_memberships = [], 0, 0
+            parts, n_rows, n_members = [], 0, 0
     if parts:
         yield _joined(parts)
 
 
 def _joined(parts: Sequence[Chunk]) -> Chunk:
     return Chunk(*(np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True)))
+
+
+def _with_copies_merged(
+    weights: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    buffers = [None, pa.py_buffer(np.vstack([x, y]).T.tobytes())]
+    records = pa.Array.from_buffers(pa.binary(x.itemsize * (len(x) + 1)), len(y), buffers)
+    encoded = records.dictionary_encode()
+    if len(encoded.dictionary) >= (1 - MERGE_SAVING) * len(y):
+        return weights, x, y
+    group = encoded.indices.to_numpy()
+    _, firsts = np.unique(group, return_index=True)
+    return np.array([np.bincount(group, of_root) for of_root in weights]), x[:, firsts], y[firsts]

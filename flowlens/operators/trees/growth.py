@@ -1,37 +1,33 @@
 """Growing exact Gini trees, any number of them over the same scans.
 
-Large nodes are split level by level with the cluster-wide search; a root always is. Once a node is
-known to be small enough, its rows are shuffled to a task that finishes its subtree (the scheme of
-PLANET, Panda et al., 2009).
+Large nodes are split level by level by the whole cluster; a root always is. Once a node is counted
+to be small enough, its rows are shuffled to a task that finishes its subtree (the scheme of PLANET,
+Panda et al., 2009).
 
-Large nodes are handled in *waves* of a few levels. After a wave, the rows of the nodes that are
-still large are regrouped by node, so that later passes skip finished rows and each task counts for
-few nodes. Only one wave's nodes are ever held in memory or broadcast.
+Spark ML's tree cannot serve here: it only tries binned thresholds, stops at depth 30 and at splits
+without gain, merges sibling leaves, and keeps all nodes in one process.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from flowlens.operators.axis_splits import LEAF, AxisSplits, run_starts, sample_matrix
+from flowlens.operators.arrays import sample_matrix
 from flowlens.operators.classes import per_class
-from flowlens.operators.columns import union_all
-from flowlens.operators.trees.blocks import BLOCK_SCHEMA, pack, to_blocks, unpack
+from flowlens.operators.trees.blocks import to_blocks
 from flowlens.operators.trees.model import TreeModel
-from flowlens.operators.trees.nodes import ROOT, STEPS, NodeFormat, Nodes
-from flowlens.operators.trees.search import Split, SplitSearch
-from flowlens.operators.trees.subtrees import grow_subtrees
-from flowlens.runtime import checkpoint, concurrently, cores, local_frame, scratch_table, share
+from flowlens.operators.trees.nodes import ROOT, NodeFormat
+from flowlens.operators.trees.search import SplitSearch
+from flowlens.operators.trees.waves import Grower, Node, Wave
+from flowlens.runtime import checkpoint, concurrently, cores, local_frame
 
+_MIN_TASK_ROWS = 64_000
 _SAMPLE_ROWS_PER_CELL = 32
 _SPAN_COUNTS = 2_000_000
 
@@ -77,12 +73,15 @@ def fit_trees(
     limits: GrowthLimits = DEFAULT_LIMITS,
 ) -> TreeModel:
     """Like `fit_tree`, for several trees: tree `i` learns from the rows where `trains[i]` holds."""
-    start = _prepare(rows, features, label, trains, bins, limits)
+    node_format, search, blocks, roots = _prepare(rows, features, label, trains, bins, limits)
     depth = math.inf if max_depth is None else max_depth
-    grower = _Grower(start.node_format, start.search, depth, limits)
-    nodes = union_all(list(grower.grow(start.blocks, start.roots)))
-    max_nodes = sum(max(0, 2 * min(root.n_rows, 2**depth) - 1) for root in start.roots)
-    return TreeModel(nodes, tuple(features), start.node_format.classes, max_nodes)
+    # Tasks get less than they could hold if that keeps more cores busy.
+    per_core = sum(root.n_rows for root in roots) // cores(rows.sparkSession)
+    task_rows = min(limits.task_rows, max(_MIN_TASK_ROWS, 2 * per_core))
+    wave_limits = task_rows, limits.wave_levels, limits.wave_roots
+    nodes = Grower(node_format, search, depth, *wave_limits).grow(blocks, roots)
+    max_nodes = sum(max(0, 2 * min(root.n_rows, 2**depth) - 1) for root in roots)
+    return TreeModel(nodes, tuple(features), node_format.classes, max_nodes)
 
 
 def root_splits(
@@ -98,15 +97,14 @@ def root_splits(
     `impurity` is the mean Gini index of the two sides. With `per_feature`, every feature that
     varies is listed with its own best split, and `place` ranks them from 1.
     """
-    start = _prepare(rows, features, label, trains, None, limits)
-    searched = [i for i, root in enumerate(start.roots) if root.is_mixed or per_feature and root.n_rows]
-    found = start.search.best_splits(start.blocks, _Crown(start.roots).splits(), searched, per_feature)
-    ranked = []
-    for tree in searched:
-        for place, split in enumerate(sorted(s for node, s in found if node == tree), 1):
-            sizes = sum(split.left), sum(split.right)
-            mean_gini = float(split.impurity / sum(sizes))
-            ranked.append((tree, features[split.axis], split.threshold, mean_gini, *sizes, place))
+    _, search, blocks, roots = _prepare(rows, features, label, trains, None, limits)
+    trees = [root.tree for root in roots if (root.n_rows if per_feature else root.is_mixed)]
+    found = search.best_splits(blocks, Wave(roots).splits(), trees, per_feature)
+    ranked = [
+        (tree, features[s.axis], s.threshold, float(s.impurity / sum(s.sizes)), *s.sizes, place)
+        for tree in trees
+        for place, s in enumerate(sorted(split for root, split in found if root == tree), 1)
+    ]
     return local_frame(
         rows.sparkSession,
         ranked,
@@ -115,27 +113,11 @@ def root_splits(
     )
 
 
-class _Node(NamedTuple):
-    tree: int
-    path: str
-    counts: list[int]
-    axis: int = LEAF
-    threshold: float = 0.0
-
-    @property
-    def n_rows(self) -> int:
-        return sum(self.counts)
-
-    @property
-    def is_mixed(self) -> bool:
-        return max(self.counts, default=0) < self.n_rows
-
-
 class _Start(NamedTuple):
     node_format: NodeFormat
     search: SplitSearch
     blocks: DataFrame
-    roots: list[_Node]
+    roots: list[Node]
 
 
 def _prepare(
@@ -147,9 +129,10 @@ def _prepare(
     limits: GrowthLimits,
 ) -> _Start:
     sizes = per_class(rows, label, F.array(*map(F.count_if, trains), F.count("*")))
-    n_rows = sum(counts.pop() for counts in sizes.values())
-    classes = tuple(c for c, counts in sizes.items() if any(counts))
-    roots = [_Node(tree, ROOT, [sizes[c][tree] for c in classes]) for tree in range(len(trains))]
+    n_rows = sum(counts[-1] for counts in sizes.values())
+    classes = tuple(name for name, counts in sizes.items() if any(counts[:-1]))
+    per_tree = ([sizes[name][tree] for name in classes] for tree in range(len(trains)))
+    roots = [Node(tree, ROOT, counts, sum(counts)) for tree, counts in enumerate(per_tree)]
     node_format = NodeFormat(tuple(features), classes, to_arrow_type(rows.schema[label].dataType))
     blocks, edges = concurrently(
         rows.sparkSession,
@@ -157,7 +140,8 @@ def _prepare(
         lambda: _quantile_edges(rows, features, n_rows, bins or limits.first_cells),
     )
     exact_rows = min(limits.exact_rows, _SPAN_COUNTS // max(1, len(classes)))
-    return _Start(node_format, SplitSearch(edges, len(classes), exact_rows, bins is None), blocks, roots)
+    search = SplitSearch(edges, len(classes), exact_rows, refine=bins is None)
+    return _Start(node_format, search, blocks, roots)
 
 
 def _quantile_edges(
@@ -171,121 +155,3 @@ def _quantile_edges(
         # A value as common as a well-known port gets a cell of its own, which needs no second look.
         edges.append(np.union1d(values, np.nextafter(values[repeats > 1], -np.inf)))
     return edges
-
-
-class _Crown:
-    """The nodes of one wave, level by level from its roots."""
-
-    def __init__(self, roots: Sequence[_Node]):
-        self.nodes = list(roots)
-
-    def split(self, index: int, split: Split) -> None:
-        node = self.nodes[index]
-        self.nodes[index] = node._replace(axis=split.axis, threshold=split.threshold)
-        for step, counts in zip(STEPS, (split.left, split.right), strict=True):
-            self.nodes.append(_Node(node.tree, node.path + step, counts))
-
-    def splits(self) -> AxisSplits:
-        axis, threshold = zip(*((node.axis, node.threshold) for node in self.nodes), strict=True)
-        return AxisSplits.breadth_first(np.array(axis), np.array(threshold))
-
-
-@dataclass(frozen=True)
-class _Grower:
-    node_format: NodeFormat
-    search: SplitSearch
-    max_depth: float
-    limits: GrowthLimits
-
-    def grow(self, blocks: DataFrame, roots: Sequence[_Node]) -> Iterator[DataFrame]:
-        """Parts of the node table for the trees below `roots`, whose rows are in `blocks`."""
-        crown, level, small = _Crown(roots), range(len(roots)), []
-        for remaining in range(self.limits.wave_levels, -1, -1):
-            growing = [i for i in level if self._can_grow(crown.nodes[i])]
-            small += [i for i in growing if self._fits_task(crown.nodes[i])]
-            large = [i for i in growing if not self._fits_task(crown.nodes[i])]
-            if not large or not remaining:
-                break
-            for index, split in self.search.best_splits(blocks, crown.splits(), large):
-                crown.split(index, split)
-            level = range(level.stop, len(crown.nodes))
-
-        handed_on = {*small, *large}
-        settled = [n for i, n in enumerate(crown.nodes) if i not in handed_on and n.n_rows]
-        yield blocks.sparkSession.createDataFrame(self._table(settled), self.node_format.schema)
-        if small:
-            yield checkpoint(self._finish_in_tasks(blocks, crown, small))
-        if large:
-            yield from self._next_waves(blocks, crown, large)
-
-    def _can_grow(self, node: _Node) -> bool:
-        return node.is_mixed and len(node.path) - 1 < self.max_depth
-
-    def _fits_task(self, node: _Node) -> bool:
-        return node.path != ROOT and node.n_rows <= self.limits.task_rows
-
-    def _table(self, nodes: Sequence[_Node]) -> pa.Table:
-        if not nodes:
-            return self.node_format.arrow_schema.empty_table()
-        tree, path, counts, axis, threshold = map(np.array, zip(*nodes, strict=True))
-        held = counts > 0
-        sparse = held.sum(axis=1), np.nonzero(held)[1], counts[held]
-        return self.node_format.table(Nodes(tree, path, axis, threshold, *sparse))
-
-    def _finish_in_tasks(self, blocks: DataFrame, crown: _Crown, small: list[int]) -> DataFrame:
-        """Shuffle whole nodes to tasks, none of which gets more than twice `task_rows` rows."""
-        nodes = [crown.nodes[index] for index in small]
-        sizes = np.array([node.n_rows for node in nodes])
-        fill = min(self.limits.task_rows, math.ceil(sizes.sum() / (4 * cores(blocks.sparkSession))))
-        _, first_task = np.unique(run_starts(sizes) // fill, return_inverse=True)
-        names = np.array([n.tree for n in nodes]), np.array([n.path for n in nodes], object)
-        finish = partial(_finish, share(blocks.sparkSession, names), self.node_format, self.max_depth)
-        dealt = _deal(blocks, crown, small, first_task, np.ones_like(sizes))
-        return dealt.groupBy("task").applyInArrow(lambda t: finish(t), self.node_format.schema)
-
-    def _next_waves(self, blocks: DataFrame, crown: _Crown, large: list[int]) -> Iterator[DataFrame]:
-        """Regroup the rows of large nodes, each over enough tasks, and grow on from there."""
-        width = self.limits.wave_roots
-        n_tasks = np.array([math.ceil(crown.nodes[i].n_rows / self.limits.task_rows) for i in large])
-        regrouped = _deal(blocks, crown, large, run_starts(n_tasks), n_tasks).withColumns(
-            {"wave": F.expr(f"roots[0] DIV {width}"), "roots": F.expr(f"array(roots[0] % {width})")}
-        )
-        folder = scratch_table(regrouped, partition_by=["wave"])
-        for wave, first in enumerate(range(0, len(large), width)):
-            stored = blocks.sparkSession.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/wave={wave}")
-            yield from self.grow(stored, [crown.nodes[i] for i in large[first : first + width]])
-
-
-def _deal(
-    blocks: DataFrame, crown: _Crown, nodes: list[int], first_task: np.ndarray, n_tasks: np.ndarray
-) -> DataFrame:
-    """Repack the rows of `nodes[i]` under root `i`, dealt in turn to that node's tasks."""
-    new_root = np.full(len(crown.nodes), -1)
-    new_root[nodes] = np.arange(len(nodes))
-    shared = share(blocks.sparkSession, (crown.splits(), new_root, first_task, n_tasks))
-    dealt = blocks.mapInArrow(partial(_deal_blocks, shared), f"{BLOCK_SCHEMA}, task int")
-    return dealt.repartitionById(int((first_task + n_tasks).max()), "task")
-
-
-def _deal_blocks(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    splits, new_root, first_task, n_tasks = shared.value
-    turn = np.full(len(n_tasks), TaskContext.get().partitionId())
-    for chunk in unpack(batches):
-        target = new_root[splits.descend(chunk.x, chunk.root, chunk.row)]
-        by_target = np.argsort(target, kind="stable")
-        roots, starts = np.unique(target[by_target], return_index=True)
-        for root, rows in zip(roots, np.split(chunk.row[by_target], starts[1:]), strict=True):
-            if root < 0:
-                continue
-            everyone = np.ones((1, len(rows)), bool)
-            for block in pack([root], everyone, chunk.x[:, rows], chunk.y[rows]):
-                turn[root] += 1
-                task = first_task[root] + turn[root] % n_tasks[root]
-                yield block.append_column("task", pa.array([task], pa.int32()))
-
-
-def _finish(names: Broadcast, node_format: NodeFormat, max_depth: float, blocks: pa.Table) -> pa.Table:
-    trees, paths = names.value
-    (chunk,) = unpack(blocks.to_batches(), limit=math.inf)
-    held, root = np.unique(chunk.root, return_inverse=True)
-    return node_format.table(grow_subtrees(chunk.x, chunk.y, root, trees[held], paths[held], max_depth))

@@ -5,20 +5,16 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import finite, quoted
-from flowlens.operators.trees.routing import (
-    ROUTING_COLUMNS,
-    Router,
-    by_bands,
-    by_broadcast,
-    by_expression,
-)
-from flowlens.runtime import local_frame
+from flowlens.operators.trees import routing
+from flowlens.runtime import local_frame, share
 
 _METADATA_SCHEMA = "features array<string>, classes string, max_nodes bigint"
+_OUTCOME = ("leaf", "prediction")
 
 
 @dataclass(frozen=True)
@@ -70,28 +66,23 @@ class TreeModel:
         Both are null for a row with a null, NaN or infinite feature. In a model of several trees,
         `tree` says which one a row goes down. A model that learned from no rows returns no rows.
         """
-        routed = rows.withColumn("_tree", F.lit(0) if tree is None else tree)
+        rows = rows.withColumn("_tree", F.lit(0) if tree is None else tree)
         if self.is_empty:
-            label_type = self.nodes.schema["prediction"].dataType
-            unknown = {"leaf": F.lit(None).cast("string"), "prediction": F.lit(None).cast(label_type)}
-            routed = routed.where(F.lit(False)).withColumns(unknown)
-        elif self.max_nodes <= limits.broadcast_nodes or sum(self.level_sizes) <= limits.broadcast_nodes:
-            routed = self._routed(routed, self._router, tree is None, limits)
+            routed = self._with_outcome(rows.where("false"), F.lit(None))
+        elif not self._has_at_most(limits.broadcast_nodes):
+            routed = self._routed_in_bands(rows, limits)
+        elif tree is None and self._router.nodes.num_rows <= limits.expression_nodes:
+            routed = self._with_outcome(rows, routing.by_expression(self._router, self.features))
         else:
-            fitting = sum(n <= limits.broadcast_nodes for n in accumulate(self.level_sizes))
-            tops = range(max(0, fitting - 1), len(self.level_sizes) - 1, limits.band_levels)
-            upper = self._collect(self.nodes.where(F.col("depth") <= tops.start))
-            started = self._routed(routed, upper, False, limits)
-            routed = by_bands(started, self.nodes, self.features, tops, limits.slice_rows)
-        known = " AND ".join(finite(quoted(name)) for name in self.features)
-        guarded = {name: F.expr(f"if({known}, {name}, NULL)") for name in ("leaf", "prediction")}
-        return routed.withColumns(guarded).drop("_tree")
+            routed = self._routed_by_broadcast(rows, self._shared_router)
+        return routed.drop("_tree")
 
     def save(self, path: str) -> None:
         """Write the nodes, then the feature and class names, which mark the model as complete."""
         self.nodes.write.parquet(f"{path}/nodes")
-        metadata = [(list(self.features), json.dumps(self.classes), self.max_nodes)]
-        local_frame(self.nodes.sparkSession, metadata, _METADATA_SCHEMA).write.json(f"{path}/metadata")
+        described = [(list(self.features), json.dumps(self.classes), self.max_nodes)]
+        metadata = local_frame(self.nodes.sparkSession, described, _METADATA_SCHEMA)
+        metadata.write.json(f"{path}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
@@ -99,17 +90,35 @@ class TreeModel:
         nodes = spark.read.parquet(f"{path}/nodes")
         return cls(nodes, tuple(features), tuple(json.loads(classes)), max_nodes)
 
+    def _has_at_most(self, n_nodes: int) -> bool:
+        return self.max_nodes <= n_nodes or sum(self.level_sizes) <= n_nodes
+
     @cached_property
-    def _router(self) -> Router:
-        return self._collect(self.nodes)
+    def _router(self) -> routing.Router:
+        return routing.Router.collect(self.nodes, self.features)
 
-    def _collect(self, nodes: DataFrame) -> Router:
-        return Router.of(nodes.select(*ROUTING_COLUMNS).toArrow(), self.features)
+    @cached_property
+    def _shared_router(self) -> Broadcast:
+        return share(self.nodes.sparkSession, self._router)
 
-    def _routed(self, rows: DataFrame, router: Router, single: bool, limits: RoutingLimits) -> DataFrame:
-        if single and router.nodes.num_rows <= limits.expression_nodes:
-            outcome = by_expression(router, self.features)
-        else:
-            outcome = by_broadcast(rows.sparkSession, router, self.features)
-        fields = {name: F.col(f"_outcome.{name}") for name in ("leaf", "prediction")}
-        return rows.withColumn("_outcome", outcome).withColumns(fields).drop("_outcome")
+    @property
+    def _outcome_type(self) -> str:
+        return f"struct<leaf: string, prediction: {dict(self.nodes.dtypes)['prediction']}>"
+
+    def _routed_by_broadcast(self, rows: DataFrame, router: Broadcast) -> DataFrame:
+        outcome = routing.by_broadcast(router, self.features, self._outcome_type)
+        return self._with_outcome(rows, outcome)
+
+    def _routed_in_bands(self, rows: DataFrame, limits: RoutingLimits) -> DataFrame:
+        """Broadcast as many top levels as fit, and take rows to the nodes for the rest."""
+        n_fitting = sum(n <= limits.broadcast_nodes for n in accumulate(self.level_sizes))
+        tops = range(max(0, n_fitting - 1), len(self.level_sizes) - 1, limits.band_levels)
+        upper = routing.Router.collect(self.nodes.where(f"depth <= {tops.start}"), self.features)
+        started = self._routed_by_broadcast(rows, share(rows.sparkSession, upper))
+        return routing.by_bands(started, self.nodes, self.features, tops, limits.slice_rows)
+
+    def _with_outcome(self, rows: DataFrame, outcome: Column) -> DataFrame:
+        usable = " AND ".join(finite(quoted(name)) for name in self.features)
+        added = {"_outcome": outcome.cast(self._outcome_type), "_usable": F.expr(usable)}
+        fields = {name: F.expr(f"if(_usable, _outcome.{name}, NULL)") for name in _OUTCOME}
+        return rows.withColumns(added).withColumns(fields).drop(*added)

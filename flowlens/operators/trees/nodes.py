@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowlens.operators.axis_splits import LEAF, run_starts
+from flowlens.operators.arrays import run_starts
+from flowlens.operators.axis_splits import LEAF
 
 ROOT = "T"
 STEPS = ("L", "R")

@@ -1,6 +1,6 @@
 """Sending rows down trees, in one of three ways according to the size of the node table.
 
-Each takes rows with a `_tree` column and adds `leaf` and `prediction`.
+A row's `_tree` column names its tree, and its outcome is a `leaf` and a `prediction`.
 """
 
 from collections.abc import Sequence
@@ -10,18 +10,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlens.functions.sql import double, quoted
-from flowlens.operators.axis_splits import LEAF, AxisSplits, feature_matrix
+from flowlens.operators.arrays import feature_matrix
+from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.columns import union_all
 from flowlens.operators.salting import salted_cogroup
-from flowlens.runtime import checkpoint, share
+from flowlens.runtime import checkpoint
 
-ROUTING_COLUMNS = ("tree", "node", "depth", "feature", "threshold", "prediction")
+_COLUMNS = ("tree", "node", "depth", "feature", "threshold", "prediction")
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,11 @@ class Router:
         axis = np.where(depth == depth[-1], LEAF, axis)
         return cls(nodes, AxisSplits.breadth_first(axis, nodes["threshold"].to_numpy()))
 
+    @classmethod
+    def collect(cls, nodes: DataFrame, features: Sequence[str]) -> "Router":
+        """From a node table whose size the caller has checked."""
+        return cls.of(nodes.select(*_COLUMNS).toArrow(), features)
+
     def exits(self, x: np.ndarray, trees: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The node that each point ends in, and its prediction if that node is a leaf."""
         depth = self.nodes["depth"].to_numpy()
@@ -69,18 +74,15 @@ def by_expression(router: Router, features: Sequence[str]) -> Column:
     )
     outcome = F.expr(f"array({outcomes})[{reached(0)}]")
     prediction = F.lit(labels.dictionary.to_pylist())[outcome["class"]]
-    label_type = from_arrow_type(labels.dictionary.type)
-    return F.struct(outcome["leaf"].alias("leaf"), prediction.cast(label_type).alias("prediction"))
+    return F.struct(outcome["leaf"], prediction)
 
 
-def by_broadcast(spark: SparkSession, router: Router, features: Sequence[str]) -> Column:
+def by_broadcast(router: Broadcast, features: Sequence[str], outcome_type: str) -> Column:
     """Trees that fit in memory, applied to whole Arrow batches without a shuffle."""
-    shared = share(spark, router)
-    label_type = from_arrow_type(router.nodes.schema.field("prediction").type)
 
-    @F.arrow_udf(StructType([StructField("leaf", StringType()), StructField("prediction", label_type)]))
+    @F.arrow_udf(outcome_type)
     def route(trees: pa.Array, *columns: pa.Array) -> pa.Array:
-        exits = shared.value.exits(feature_matrix(columns), trees.to_numpy())
+        exits = router.value.exits(feature_matrix(columns), trees.to_numpy())
         return pa.StructArray.from_arrays(exits, ["leaf", "prediction"])
 
     return route("_tree", *(F.expr(f"double({quoted(name)})") for name in features))
@@ -98,14 +100,14 @@ def by_bands(
     A row without a `prediction` waits at the node `leaf` on the first of these depths. The part of
     a band below one node has fewer than 2 ** (levels + 1) nodes, so it can meet its rows in a task.
     """
-    step = partial(_step_through_band, tuple(features), to_arrow_schema(rows.schema.toNullable()))
+    step = partial(_step_through_band, tuple(features), rows.columns)
     is_waiting = F.expr("prediction IS NULL AND leaf IS NOT NULL")
     arrived = []
     for top in tops:
         rows = checkpoint(rows)
         arrived.append(rows.where(~is_waiting))
         band = nodes.where(F.col("depth").between(top, top + tops.step)).selectExpr(
-            "tree AS _tree", f"left(node, {top + 1}) AS leaf", *ROUTING_COLUMNS
+            "tree AS _tree", f"left(node, {top + 1}) AS leaf", *_COLUMNS
         )
         waiting, schema = rows.where(is_waiting), rows.schema.toNullable()
         rows = salted_cogroup(waiting, band, ["_tree", "leaf"], step, schema, slice_rows)
@@ -113,9 +115,9 @@ def by_bands(
 
 
 def _step_through_band(
-    features: Sequence[str], schema: pa.Schema, rows: pa.Table, nodes: pa.Table
+    features: Sequence[str], columns: Sequence[str], rows: pa.Table, nodes: pa.Table
 ) -> pa.Table:
     x = feature_matrix(rows.select(features).columns)
     leaf, prediction = Router.of(nodes, features).exits(x, rows["_tree"].to_numpy())
-    columns = {name: rows[name] for name in schema.names} | {"leaf": leaf, "prediction": prediction}
-    return pa.table(columns)
+    carried = {name: rows[name] for name in columns}
+    return pa.table(carried | {"leaf": leaf, "prediction": prediction})

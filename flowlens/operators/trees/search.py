@@ -5,55 +5,34 @@ count classes in a few *cells* of each feature and shuffle only those counts. Th
 exact impurity of a split between two cells, and a lower bound for all splits inside a cell. Only
 the *spans* of cells whose bound can still win are counted again, more finely, down to single
 values. Two or three passes usually settle a level.
+
+A *tally* is a count for each class, followed by the number of stored rows behind those counts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flowlens.operators.axis_splits import AxisSplits, ordered_pairs
-from flowlens.operators.trees.blocks import unpack
-from flowlens.operators.trees.gini import exact_impurity, impurity, impurity_floor, midpoint
+from flowlens.operators.axis_splits import AxisSplits
+from flowlens.operators.trees import cells
+from flowlens.operators.trees.gini import exact_impurity, midpoint
 from flowlens.runtime import share
 
 # A pass takes spans until they hold this many class counts; the others wait for the next pass.
 PASS_COUNTS = 2_000_000
 # A span that is too large to count value by value is cut into about 2 ** CELL_BITS cells.
 CELL_BITS = 10
-# A span leaves at most this many smaller spans to look into.
-SUBSPANS = 8
-# Impurities that differ by less than this for each row are compared again without rounding.
-TOLERANCE = 1e-12
-
-_CELL_KEYS = ("span", "cell", "first_class")
-_MAX_CLASSES_PER_ROW = 32
-_BY_EDGES = -1
-_FINDINGS = pa.schema(
-    {
-        "span": pa.int64(),
-        "is_split": pa.bool_(),
-        "impurity": pa.float64(),
-        "low": pa.float64(),
-        "high": pa.float64(),
-        "n_inside": pa.int64(),
-        "below": pa.list_(pa.int64()),
-        "above": pa.list_(pa.int64()),
-    }
-)
 
 
 class Split(NamedTuple):
-    """A split with the class counts of its sides. The better of two splits compares as less."""
+    """A split with the tallies of its sides. The better of two splits compares as less."""
 
     impurity: Fraction
     axis: int
@@ -61,11 +40,15 @@ class Split(NamedTuple):
     left: list[int]
     right: list[int]
 
+    @property
+    def sizes(self) -> tuple[int, int]:
+        return sum(self.left[:-1]), sum(self.right[:-1])
+
 
 class Span(NamedTuple):
-    """The values `low` to `high` of one feature in one node, and the class counts outside them.
+    """The values `low` to `high` of one feature in one node, with the tallies outside them.
 
-    No split inside has less impurity than `floor`. `n_inside` is None for a whole feature.
+    No split inside has less impurity than `floor`. `n_stored` is None for a whole feature.
     """
 
     axis: int
@@ -74,7 +57,7 @@ class Span(NamedTuple):
     high: float
     below: list[int]
     above: list[int]
-    n_inside: int | None = None
+    n_stored: int | None = None
     floor: float = 0.0
 
 
@@ -98,16 +81,15 @@ class SplitSearch:
 
         def can_win(span: Span) -> bool:
             leader = best.get(contest(span))
-            if leader is None or span.n_inside is None:
+            if leader is None or span.n_stored is None:
                 return True
-            margin = TOLERANCE * (sum(leader.left) + sum(leader.right))
-            return self.refine and span.floor <= float(leader.impurity) + margin
+            to_beat = float(leader.impurity) + cells.TOLERANCE * sum(leader.sizes)
+            return self.refine and span.floor <= to_beat
 
         best: dict[tuple[int, int], Split] = {}
-        nothing = [0] * self.n_classes
-        axes = range(len(self.edges))
+        nothing, axes = [0] * (self.n_classes + 1), range(len(self.edges))
         waiting = [Span(a, node, -np.inf, np.inf, nothing, nothing) for node in nodes for a in axes]
-        per_pass = max(1, PASS_COUNTS // (SUBSPANS + self.n_classes))
+        per_pass = max(1, PASS_COUNTS // (cells.SUBSPANS + self.n_classes))
         while waiting:
             waiting, spans = waiting[:-per_pass], sorted(waiting[-per_pass:])
             for found in self._look_into(blocks, upper, spans):
@@ -121,19 +103,22 @@ class SplitSearch:
         return [(node, split) for (node, _), split in sorted(best.items())]
 
     def _look_into(self, blocks: DataFrame, upper: AxisSplits, spans: list[Span]) -> list[dict]:
-        """One pass: count cells where the rows lie, add the counts up, and judge each span."""
-        axis, node, low, high, below, above, *_ = map(np.array, zip(*spans, strict=True))
-        shift = np.array([self._shift(span) for span in spans])
-        plan = _Pass(upper, self.edges, axis, node, low, high, shift, below, above)
+        """One pass: count cells where the rows lie, add the counts up, and assess each span."""
+        *columns, _, _ = map(np.array, zip(*spans, strict=True))
+        plan = cells.Pass(upper, self.edges, *columns, np.array(list(map(self._shift, spans))))
         shared = share(blocks.sparkSession, plan)
-        integers = ", ".join(f"{name} bigint" for name in (*_CELL_KEYS, *plan.count_columns))
-        sums = ", ".join(f"sum({name})" for name in plan.count_columns)
+        schema = from_arrow_schema(cells.FINDINGS)
         findings = (
-            blocks.mapInArrow(partial(_count_cells, shared), f"{integers}, low double, high double")
-            .groupBy(*_CELL_KEYS)
-            .agg(F.expr(f"array({sums}) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+            blocks.mapInArrow(partial(cells.count, shared), plan.cell_schema)
+            .groupBy(*cells.KEYS)
+            .agg(
+                F.expr(f"array({', '.join(f'sum({n})' for n in plan.count_columns)}) AS counts"),
+                F.expr("sum(n_stored) AS n_stored"),
+                F.expr("min(low) AS low"),
+                F.expr("max(high) AS high"),
+            )
             .groupBy("span")
-            .applyInArrow(lambda cells: _judge(shared.value, cells), from_arrow_schema(_FINDINGS))
+            .applyInArrow(lambda counted: cells.assess(shared.value, counted), schema)
             .toArrow()
         )
         shared.destroy()
@@ -141,138 +126,16 @@ class SplitSearch:
 
     def _shift(self, span: Span) -> int:
         """How many low bits the values in one cell of this span may differ in."""
-        if span.n_inside is None:
-            return _BY_EDGES
-        if span.n_inside <= self.exact_rows:
+        if span.n_stored is None:
+            return cells.BY_EDGES
+        if span.n_stored <= self.exact_rows:
             return 0
-        low, high = _ordered_bits(np.array([span.low, span.high])).tolist()
+        low, high = cells.ordered_bits(np.array([span.low, span.high])).tolist()
         return max(0, (high - low).bit_length() - CELL_BITS)
 
 
-class _Pass(NamedTuple):
-    """What tasks need for one pass. Spans are parallel arrays, sorted by axis, node and value."""
-
-    upper: AxisSplits
-    edges: list[np.ndarray]
-    axis: np.ndarray
-    node: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    shift: np.ndarray
-    below: np.ndarray
-    above: np.ndarray
-
-    @property
-    def count_columns(self) -> list[str]:
-        """A row of counts covers this many classes, from its `first_class` on."""
-        return [f"n{i}" for i in range(min(self.below.shape[1], _MAX_CLASSES_PER_ROW))]
-
-    def find(self, axis: int, node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of `values` lie in a span of their node, and in which span."""
-        spans = np.flatnonzero(self.axis == axis)
-        lowest, highest = _extremes(self.node[spans], self.low[spans], self.high[spans], len(self.upper.axis))
-        hit = np.flatnonzero((values >= lowest.take(node)) & (values <= highest.take(node)))
-        if np.diff(self.node[spans]).all():
-            span_of_node = np.zeros(len(lowest), np.int64)
-            span_of_node[self.node[spans]] = spans
-            return hit, span_of_node.take(node.take(hit))
-        starts = ordered_pairs(self.node[spans], self.low[spans])
-        span = spans[np.searchsorted(starts, ordered_pairs(node[hit], values[hit]), "right") - 1]
-        inside = values[hit] <= self.high[span]
-        return hit[inside], span[inside]
-
-
-def _extremes(
-    group: np.ndarray, low: np.ndarray, high: np.ndarray, n_groups: int
-) -> tuple[np.ndarray, np.ndarray]:
-    lowest, highest = np.full(n_groups, np.inf), np.full(n_groups, -np.inf)
-    np.minimum.at(lowest, group, low)
-    np.maximum.at(highest, group, high)
-    return lowest, highest
-
-
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and each key's place among them; small keys need no sort."""
-    if keys.min() < 0 or keys.max() > 8 * len(keys):
-        return np.unique(keys, return_inverse=True)
-    present = np.bincount(keys) > 0
-    return np.flatnonzero(present), (np.cumsum(present) - 1).take(keys)
-
-
-def _ordered_bits(values: np.ndarray) -> np.ndarray:
-    """Integers that sort as the doubles do."""
-    bits = values.view(np.int64)
-    return bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
-
-
-def _count_cells(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    plan: _Pass = shared.value
-    for chunk in unpack(batches):
-        node = plan.upper.descend(chunk.x, chunk.root, chunk.row)
-        searched = np.isin(node, plan.node, kind="table")
-        node, member = node[searched], chunk.row[searched]
-        for axis in np.unique(plan.axis):
-            values = chunk.x[axis].take(member)
-            hit, span = plan.find(axis, node, values)
-            if not len(hit):
-                continue
-            row, values, shift = member.take(hit), values.take(hit), plan.shift.take(span)
-            cell = np.zeros_like(span)
-            if shift.min() == _BY_EDGES:
-                cell = np.searchsorted(plan.edges[axis], chunk.x[axis]).take(row)
-            finer = np.flatnonzero(shift != _BY_EDGES)
-            cell[finer] = _ordered_bits(values[finer]) >> shift[finer]
-            yield _cell_rows(span, cell, chunk.y.take(row), values, plan.count_columns)
-
-
-def _cell_rows(
-    span: np.ndarray, cell: np.ndarray, y: np.ndarray, values: np.ndarray, names: list[str]
-) -> pa.RecordBatch:
-    width = len(names)
-    cells, place = _numbered(cell)
-    shape = span.max() + 1, len(cells), int(y.max()) // width + 1
-    page = y // width
-    keys, line = _numbered((span * shape[1] + place) * shape[2] + page)
-    counts = np.bincount(line * width + (y - page * width), minlength=len(keys) * width)
-    span, place, page = np.unravel_index(keys, shape)
-    columns = [span, cells[place], page * width, *counts.reshape(-1, width).T]
-    bounds = _extremes(line, values, values, len(keys))
-    return pa.record_batch([*columns, *bounds], [*_CELL_KEYS, *names, "low", "high"])
-
-
-def _judge(plan: _Pass, cells: pa.Table) -> pa.Table:
-    """From the cells of one span: its best split between cells, and the spans that may beat it."""
-    span, n_classes, width = cells["span"][0].as_py(), plan.below.shape[1], len(plan.count_columns)
-    keys, cell = np.unique(cells["cell"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(keys), n_classes + width), np.int64)
-    classes = cells["first_class"].to_numpy()[:, None] + np.arange(width)
-    counts[cell[:, None], classes] = pc.list_flatten(cells["n"]).to_numpy().reshape(-1, width)
-    counts = counts[:, :n_classes]
-    low, high = _extremes(cell, cells["low"].to_numpy(), cells["high"].to_numpy(), len(keys))
-    through = plan.below[span] + np.cumsum(counts, axis=0)
-    before, after = through - counts, plan.above[span] + through[-1] - through
-
-    findings, to_beat = [], np.inf
-    if len(keys) > 1:
-        between = (impurity(through) + impurity(after))[:-1]
-        to_beat = between.min() + TOLERANCE * (through[0] + after[0]).sum()
-        close = np.flatnonzero(between <= to_beat)
-        i = min(close, key=lambda i: exact_impurity(through[i]) + exact_impurity(after[i]))
-        findings.append((span, True, between[i], high[i], low[i + 1], 0, through[i], after[i]))
-
-    wide = np.flatnonzero(low < high)
-    floors = impurity_floor(before[wide], counts[wide], after[wide])
-    hopeful, floors = wide[floors <= to_beat], floors[floors <= to_beat]
-    sections = hopeful * SUBSPANS // len(keys)
-    for section in np.unique(sections):
-        i, j = hopeful[sections == section][[0, -1]]
-        floor, n_inside = floors[sections == section].min(), counts[i : j + 1].sum()
-        findings.append((span, False, floor, low[i], high[j], n_inside, before[i], after[j]))
-    records = [dict(zip(_FINDINGS.names, finding, strict=True)) for finding in findings]
-    return pa.Table.from_pylist(records, _FINDINGS)
-
-
 def _split(axis: int, found: dict) -> Split:
     left, right = found["below"], found["above"]
-    threshold = float(midpoint(np.float64(found["low"]), np.float64(found["high"])))
-    return Split(exact_impurity(left) + exact_impurity(right), axis, threshold, left, right)
+    impurity = exact_impurity(left[:-1]) + exact_impurity(right[:-1])
+    threshold = midpoint(np.float64(found["low"]), np.float64(found["high"]))
+    return Split(impurity, axis, float(threshold), left, right)

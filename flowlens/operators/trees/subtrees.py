@@ -9,37 +9,37 @@ from fractions import Fraction
 
 import numpy as np
 
-from flowlens.operators.axis_splits import LEAF, ordered_pairs, places_in_runs, run_starts
+from flowlens.operators.arrays import ordered_pairs, run_starts
+from flowlens.operators.axis_splits import LEAF
+from flowlens.operators.trees.blocks import Chunk
 from flowlens.operators.trees.gini import exact_impurity, midpoint
 from flowlens.operators.trees.nodes import STEPS, Nodes
 
+# Up to this total weight in a task, all sums of squared counts are exact in doubles.
+MAX_WEIGHT = 1 << 26
+# Unequal scores of n rows differ by a share of at least 16 / n**5, so up to here close means equal.
+CLOSE_MEANS_EQUAL = 1000
 # Scores this close to the best may owe the gap to rounding.
 _CLOSE = 1 - 2e-15
-# Unequal scores of n rows differ by a share of at least 16 / n**5, so up to here close means equal.
-_CLOSE_MEANS_EQUAL = 1000
-
-
-def grow_subtrees(
-    x: np.ndarray,
-    y: np.ndarray,
-    root: np.ndarray,
-    trees: np.ndarray,
-    paths: np.ndarray,
-    max_depth: float,
-) -> Nodes:
-    """All nodes at and below the roots `(trees[i], paths[i])`; row `r` starts in `root[r]`."""
-    levels = _levels(x, y, root.copy(), trees, paths, max_depth)
+
+
+def grow_subtrees(chunk: Chunk, trees: np.ndarray, paths: np.ndarray, max_depth: float) -> Nodes:
+    """All nodes at and below the roots `(trees[i], paths[i])`; each row is under one root."""
+    held, node = np.unique(chunk.root, return_inverse=True)
+    chunk = chunk._replace(y=chunk.y.astype(np.min_scalar_type(chunk.y.max())))
+    levels = _levels(chunk, node, trees[held], paths[held], max_depth)
     return Nodes(*map(np.concatenate, zip(*levels, strict=True)))
 
 
-def _levels(x, y, node, trees, paths, max_depth) -> Iterator[Nodes]:
-    y = y.astype(np.min_scalar_type(y.max()))
-    n_classes = int(y.max()) + 1
+def _levels(
+    chunk: Chunk, node: np.ndarray, trees: np.ndarray, paths: np.ndarray, max_depth: float
+) -> Iterator[Nodes]:
+    n_classes = int(chunk.y.max()) + 1
     depths = np.array([len(path) - 1 for path in paths])
-    orders = list(np.argsort(x, axis=1))
-    rows = np.arange(len(y))
+    orders, rows = list(np.argsort(chunk.x, axis=1)), np.arange(len(node))
     while len(paths):
-        pairs, class_count = np.unique(node[rows] * n_classes + y[rows], return_counts=True)
+        pairs, pair = np.unique(node[rows] * n_classes + chunk.y[rows], return_inverse=True)
+        counts = np.bincount(pair, chunk.weight[rows]).astype(np.int64)
         classes_held = np.bincount(pairs // n_classes)
         mixed = np.flatnonzero((classes_held > 1) & (depths < max_depth))
         axis, threshold = np.full(len(paths), LEAF), np.zeros(len(paths))
@@ -47,26 +47,27 @@ def _levels(x, y, node, trees, paths, max_depth) -> Iterator[Nodes]:
             # Rows of finished nodes get the highest key, sort to the end and are cut off.
             rank = np.full(len(paths), len(mixed), np.min_scalar_type(len(mixed)))
             rank[mixed] = np.arange(len(mixed))
-            key = np.full(len(y), len(mixed), rank.dtype)
+            key = np.full(len(node), len(mixed), rank.dtype)
             key[rows] = rank[node[rows]]
             sizes = np.bincount(key[rows])[: len(mixed)]
             orders = [o.take(key.take(o).argsort(kind="stable")[: sizes.sum()]) for o in orders]
-            axis[mixed], threshold[mixed] = _best_splits(x, y, orders, sizes)
-        yield Nodes(trees, paths, axis, threshold, classes_held, pairs % n_classes, class_count)
+            axis[mixed], threshold[mixed] = _best_splits(chunk, orders, sizes)
+        yield Nodes(trees, paths, axis, threshold, classes_held, pairs % n_classes, counts)
 
         inner = axis != LEAF
         rows = rows[inner[node[rows]]]
         at = node[rows]
-        node[rows] = 2 * (np.cumsum(inner) - 1)[at] + (x[axis[at], rows] > threshold[at])
+        node[rows] = 2 * (np.cumsum(inner) - 1)[at] + (chunk.x[axis[at], rows] > threshold[at])
         trees, depths = trees[inner].repeat(2), depths[inner].repeat(2) + 1
         paths = np.add.outer(paths[inner], np.array(STEPS, object)).ravel()
 
 
-def _best_splits(x, y, orders, sizes) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(
+    chunk: Chunk, orders: list[np.ndarray], sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Axis and threshold for each run of `sizes` rows; `LEAF` where no feature varies."""
-    starts = run_starts(sizes)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    scores = _scores(x, y, orders, sizes, owner)
+    starts, owner = run_starts(sizes), np.arange(len(sizes)).repeat(sizes)
+    scores = _scores(chunk, orders, sizes, owner)
     best = np.maximum.reduceat(scores.max(axis=0), starts)
     close = np.flatnonzero(scores > (best * _CLOSE).repeat(sizes))
     close_axis, close_place = np.divmod(close, len(owner))
@@ -77,42 +78,55 @@ def _best_splits(x, y, orders, sizes) -> tuple[np.ndarray, np.ndarray]:
         node, cut = close_owner[candidate], close_place[candidate] + 1
         order = orders[close_axis[candidate]]
         sides = order[starts[node] : cut], order[cut : starts[node] + sizes[node]]
-        return sum(exact_impurity(np.bincount(y[side])) for side in sides)
+        return sum(exact_impurity(np.bincount(chunk.y[s], chunk.weight[s])) for s in sides)
 
-    for i in np.flatnonzero((n_close > 1) & (sizes[splittable] > _CLOSE_MEANS_EQUAL)):
+    n_rows = np.add.reduceat(chunk.weight[orders[0]], starts)
+    for i in np.flatnonzero((n_close > 1) & (n_rows[splittable] > CLOSE_MEANS_EQUAL)):
         winner[i] = min(np.flatnonzero(close_owner == splittable[i]), key=exact)
 
     axis, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
     axis[splittable] = close_axis[winner]
     for chosen in np.unique(axis[splittable]):
         place = close_place[winner[close_axis[winner] == chosen]]
-        threshold[axis == chosen] = midpoint(*x[chosen][orders[chosen][[place, place + 1]]])
+        threshold[axis == chosen] = midpoint(*chunk.x[chosen][orders[chosen][[place, place + 1]]])
     return axis, threshold
 
 
-def _scores(x, y, orders, sizes, owner) -> np.ndarray:
+def _scores(
+    chunk: Chunk, orders: list[np.ndarray], sizes: np.ndarray, owner: np.ndarray
+) -> np.ndarray:
     """For a cut after each row in each feature: rows minus impurity, or 0 between equal values.
 
-    When the i-th of a node's c rows of some class moves to the left, the sum of squared class
-    counts rises there by 2i - 1 and falls on the right by 2(c - i) + 1. Running sums of those steps
-    cost the same for any number of classes.
+    As a row moves from the right side to the left, only its own class changes each side's sum of
+    squared counts. Running sums of those steps cost the same for any number of classes. Listed by
+    class, the steps of unweighted rows are the same for every feature.
     """
-    _, per_class = np.unique(y[orders[0]] * np.int64(len(sizes)) + owner, return_counts=True)
-    rises = 2 * places_in_runs(per_class) + 1
-    steps = ordered_pairs(rises, 2 * per_class.repeat(per_class) - rises)
-    n_left = places_in_runs(sizes) + 1
-    per_left, per_right = 1 / n_left, 1 / np.maximum(sizes.repeat(sizes) - n_left, 1)
+    _, class_runs = np.unique(chunk.y[orders[0]] * np.int64(len(sizes)) + owner, return_counts=True)
+    is_weighted = chunk.weight[orders[0]].max() > 1
     lasts = np.cumsum(sizes) - 1
-
-    scores, moved = np.empty((len(orders), len(owner))), np.empty_like(steps)
+    scores, moved = np.empty((len(orders), len(owner))), np.empty(len(owner), np.complex128)
     for axis, order in enumerate(orders):
-        moved[y.take(order).argsort(kind="stable")] = steps
+        by_class = chunk.y.take(order).argsort(kind="stable")
+        if axis == 0 or is_weighted:
+            weight = chunk.weight.take(order)
+            per_left, per_right = (1 / np.maximum(n, 1) for n in _sides(weight, sizes))
+            weight = weight.take(by_class)
+            left, right = _sides(weight, class_runs)
+            steps = ordered_pairs(weight * (2 * left - weight), weight * (2 * right + weight))
+        moved[by_class] = steps
         np.cumsum(moved, out=moved)
         if axis == 0:
             ends = moved.real[lasts]
             at_start, at_end = np.append(0, ends[:-1]).repeat(sizes), ends.repeat(sizes)
-        np.add((moved.real - at_start) * per_left, (at_end - moved.imag) * per_right, out=scores[axis])
-        values = x[axis].take(order)
+        scores[axis] = (moved.real - at_start) * per_left + (at_end - moved.imag) * per_right
+        values = chunk.x[axis].take(order)
         scores[axis, :-1] *= values[:-1] < values[1:]
     scores[:, lasts] = 0
     return scores
+
+
+def _sides(weight: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within each run: the weight up to and including each row, and the weight after it."""
+    through = np.cumsum(weight)
+    ends = through[np.cumsum(runs) - 1]
+    return through - np.append(0, ends[:-1]).repeat(runs), ends.repeat(runs) - through

@@ -41,7 +41,8 @@ def encode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = archived_flows(spark, data_dir).select(
         "flow_id", *(parse_address(f"address_{end}").alias(end) for end in "ab")
     )
-    fields = [f"{end}.{name} AS {name}_{end}" for end in "ab" for name in ("version", "hex", "number")]
+    names = "version", "hex", "number"
+    fields = [f"{end}.{name} AS {name}_{end}" for end in "ab" for name in names]
     return parsed.selectExpr("flow_id", *fields)
 
 
@@ -52,7 +53,7 @@ def malware_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tcp_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The other models' input: 14 features of the TCP flows, addresses included, and both labels."""
+    """The other models' input: all 14 columns of the TCP flows as numbers, and both labels."""
     rows = feature_table(archived_flows(spark, data_dir), TCP_FEATURES)
     return rows.select("flow_id", *FLOW_COLUMNS, "malware", "app")
 
@@ -68,7 +69,10 @@ def unusable_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived and new flows in one table; a column that one of them lacks is null."""
-    tables = {"flows": archived_flows(spark, data_dir), "sensor_flows": sensor_reports(spark, data_dir)}
+    tables = {
+        "flows": archived_flows(spark, data_dir),
+        "sensor_flows": sensor_reports(spark, data_dir),
+    }
     rows = union_tagged(tables, "origin")
     return rows.select(*(name for name in rows.columns if name not in FLOW_COLUMNS), *FLOW_COLUMNS)
 

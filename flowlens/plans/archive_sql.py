@@ -11,7 +11,7 @@ FLOW_LIST = ", ".join(FLOW_COLUMNS)
 MEASURE_LIST = ", ".join(MEASURES)
 
 _OCTET = "([0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
-_FINITE_MEASURES = ", ".join(f"if(isfinite({c}::DOUBLE), {c}::DOUBLE, NULL) AS {c}" for c in MEASURES)
+_FINITE = ", ".join(f"if(isfinite({c}::DOUBLE), {c}::DOUBLE, NULL) AS {c}" for c in MEASURES)
 
 # Common table expressions: `addresses` has each valid address text, `numeric` each flow with null
 # for unusable values, and `malware_rows` and `tcp_rows` are the two feature tables.
@@ -19,16 +19,18 @@ FEATURE_TABLES = f"""
 address_parts AS (
     SELECT text, regexp_replace(text, '%[^%/]*[^%/[:space:]]$', '') AS bare,
            regexp_extract(bare, '(^|:)({_OCTET}([.]{_OCTET}){{3}})$', 2) AS dotted,
-           array_to_string([printf('%02x', try_cast(o AS INTEGER)) FOR o IN string_split(dotted, '.')], '') AS low,
+           [printf('%02x', try_cast(o AS INTEGER)) FOR o IN split(dotted, '.')] AS octets,
+           array_to_string(octets, '') AS low,
            if(dotted = '', bare, bare[:-length(dotted) - 1] || low[:4] || ':' || low[5:]) AS plain,
-           [if(half = '', [], string_split(half, ':')) FOR half IN string_split(plain, '::')] AS halves,
-           len(flatten(halves)) AS n_groups
+           [if(half = '', [], split(half, ':')) FOR half IN split(plain, '::')] AS halves,
+           len(flatten(halves)) AS n_groups,
+           list_concat(halves[1], ['0' FOR i IN range(8 - n_groups)], halves[2]) AS eight
     FROM (SELECT address_a AS text FROM flows UNION SELECT address_b FROM flows)),
 address_digits AS (
-    SELECT text, 4 AS version, lpad(low, 32, '0') AS hex FROM address_parts WHERE text = dotted AND text <> ''
+    SELECT text, 4 AS version, lpad(low, 32, '0') AS hex
+    FROM address_parts WHERE text = dotted AND text <> ''
     UNION ALL
-    SELECT text, 6, lower(array_to_string([lpad(g, 4, '0') FOR g IN
-               list_concat(halves[1], ['0' FOR i IN range(8 - n_groups)], coalesce(halves[2], []))], ''))
+    SELECT text, 6, lower(array_to_string([lpad(g, 4, '0') FOR g IN eight], ''))
     FROM address_parts
     WHERE (len(halves) = 1 AND n_groups = 8 OR len(halves) = 2 AND n_groups < 8)
       AND len([g FOR g IN flatten(halves) IF NOT regexp_full_match(g, '[0-9a-fA-F]{{1,4}}')]) = 0),
@@ -38,9 +40,11 @@ addresses AS (
     FROM address_digits),
 numeric AS (
     SELECT flow_id, source_file, row_no, a.number AS address_a, b.number AS address_b,
-           {_FINITE_MEASURES}, {MALWARE} AS malware, {APP} AS app,
+           {_FINITE}, {MALWARE} AS malware, {APP} AS app,
            row_number() OVER (PARTITION BY source_file ORDER BY row_no, flow_id) = 1 AS is_first
-    FROM flows LEFT JOIN addresses a ON address_a = a.text LEFT JOIN addresses b ON address_b = b.text),
+    FROM flows
+    LEFT JOIN addresses a ON address_a = a.text
+    LEFT JOIN addresses b ON address_b = b.text),
 malware_rows AS (
     SELECT *, row_number() OVER (ORDER BY source_file, row_no, flow_id) - 1 AS row_id FROM numeric
     WHERE {IN_ALL_FILES} AND NOT is_first AND {" AND ".join(f"{c} IS NOT NULL" for c in FLOATS)}),
@@ -51,7 +55,8 @@ tcp_rows AS (
 PATH_LABELS = f"SELECT flow_id, source_file, {MALWARE} AS malware, {APP} AS app FROM flows"
 
 FLOWS_WITHOUT_FIRST_ROWS = """
-SELECT * FROM flows QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY row_no, flow_id) > 1"""
+SELECT * FROM flows
+QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY row_no, flow_id) > 1"""
 
 ROW_IDS = """
 SELECT flow_id, source_file, row_no,
@@ -62,9 +67,12 @@ ENCODED_ADDRESSES = f"""
 WITH {FEATURE_TABLES}
 SELECT flow_id, a.version AS version_a, a.hex AS hex_a, a.number AS number_a,
        b.version AS version_b, b.hex AS hex_b, b.number AS number_b
-FROM flows LEFT JOIN addresses a ON address_a = a.text LEFT JOIN addresses b ON address_b = b.text"""
+FROM flows
+LEFT JOIN addresses a ON address_a = a.text
+LEFT JOIN addresses b ON address_b = b.text"""
 
-MALWARE_FEATURES = f"WITH {FEATURE_TABLES} SELECT flow_id, {MEASURE_LIST}, malware FROM malware_rows"
+MALWARE_FEATURES = f"""
+WITH {FEATURE_TABLES} SELECT flow_id, {MEASURE_LIST}, malware FROM malware_rows"""
 
 TCP_FEATURES = f"WITH {FEATURE_TABLES} SELECT flow_id, {FLOW_LIST}, malware, app FROM tcp_rows"
 
@@ -82,7 +90,8 @@ SELECT feature_table, flow_id, source_file,
        CASE WHEN is_first THEN 'first_row' WHEN bad_column IN {ADDRESSES} THEN 'address'
             ELSE 'measure' END AS reason,
        bad_column
-FROM ({_dropped("malware", IN_ALL_FILES, MEASURES)} UNION ALL {_dropped("tcp", IN_TCP_FILES, FLOW_COLUMNS)})
+FROM ({_dropped("malware", IN_ALL_FILES, MEASURES)}
+      UNION ALL {_dropped("tcp", IN_TCP_FILES, FLOW_COLUMNS)})
 WHERE is_first OR bad_column IS NOT NULL"""
 
 ARCHIVED_AND_NEW_FLOWS = f"""
@@ -95,7 +104,8 @@ HAND_PICKED_ROWS = f"""
 WITH {FEATURE_TABLES}
 SELECT ordinal, m.row_id, flow_id, {MEASURE_LIST}, malware
 FROM malware_rows m
-JOIN (VALUES (1, 40), (2, 86), (3, 297), (4, 135), (5, 73)) asked(ordinal, place) ON row_id = place"""
+JOIN (VALUES (1, 40), (2, 86), (3, 297), (4, 135), (5, 73)) asked(ordinal, place)
+  ON row_id = place"""
 
 HEAD_AND_TAIL = f"""
 WITH {FEATURE_TABLES}
@@ -104,4 +114,5 @@ FROM ((SELECT 'head' AS side, * FROM malware_rows ORDER BY row_id LIMIT 5)
       UNION ALL (SELECT 'tail', * FROM malware_rows ORDER BY row_id DESC LIMIT 5))"""
 
 BINARY_VERDICTS = """
-SELECT review_id, conversation_id, CASE WHEN verdict = 0 THEN 0 ELSE 1 END AS malware FROM flow_reviews"""
+SELECT review_id, conversation_id, CASE WHEN verdict = 0 THEN 0 ELSE 1 END AS malware
+FROM flow_reviews"""

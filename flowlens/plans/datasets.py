@@ -2,18 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.jobs.scoring import training_holdout
 from flowlens.operators.features import TCP_FEATURES, profile_table, stored_feature_table
 from flowlens.operators.scaling import MinMax
-from flowlens.operators.splits import TRAIN, holdout_split, part, stratified_split, three_way_split
+from flowlens.operators.splits import (
+    STRATIFIED_SEED,
+    TRAIN,
+    part,
+    stored_key,
+    stratified_split,
+    three_way_split,
+)
 from flowlens.schema import FLOW_COLUMNS
 from flowlens.settings import Task
 from flowlens.sources.tables import archived_flows
 
 
-def task_rows(spark: SparkSession, data_dir: str, task: Task, *extra: str) -> DataFrame:
-    """`flow_id`, the task's features, its label and any `extra` columns."""
-    columns = "flow_id", *task.features, task.label, *extra
-    return stored_feature_table(archived_flows(spark, data_dir), task.feature_set, *columns)
+def task_rows(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+    """`flow_id`, the task's features and its label."""
+    columns = ["flow_id", *task.features, task.label]
+    return stored_feature_table(archived_flows(spark, data_dir), task.feature_set, columns)
 
 
 def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,27 +31,26 @@ def profiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_rows(spark: SparkSession, data_dir: str, task: Task, *extra: str) -> DataFrame:
-    """A task's rows in the 80/20 holdout that the trees use."""
-    return holdout_split(task_rows(spark, data_dir, task, *extra), "flow_id")
-
-
-def tcp_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`flow_id`, `malware` and the given columns of the usable TCP flows."""
-    flows = archived_flows(spark, data_dir)
-    return stored_feature_table(flows, TCP_FEATURES, "flow_id", "malware", *columns)
+    """A task's rows, with any `extra` columns, in the 80/20 holdout that the trees use."""
+    return training_holdout(archived_flows(spark, data_dir), task, *extra)
 
 
 def stratified_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`tcp_rows` in the stratified 80/20 split that the neighbour detector uses."""
-    return stratified_split(tcp_rows(spark, data_dir, *columns), "flow_id", "malware")
+    """`flow_id`, `malware` and `columns` of the usable TCP flows, in a stratified 80/20 split."""
+    return stratified_split(_tcp_rows(spark, data_dir, *columns), "flow_id", "malware")
 
 
 def three_way_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`tcp_rows` in the stratified 70/15/15 split on which models are tuned."""
-    return three_way_split(tcp_rows(spark, data_dir, *columns), "flow_id", "malware")
+    """The same in the stratified 70/15/15 split on which models are tuned."""
+    return three_way_split(_tcp_rows(spark, data_dir, *columns), "flow_id", "malware")
 
 
 def scaled(rows: DataFrame) -> DataFrame:
     """A split table with its flow columns scaled by the bounds of its train rows."""
     features = [name for name in rows.columns if name in FLOW_COLUMNS]
     return MinMax.fit(part(rows, TRAIN), features).scale(rows)
+
+
+def _tcp_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    flows, key = archived_flows(spark, data_dir), stored_key("flow_id", STRATIFIED_SEED)
+    return stored_feature_table(flows, TCP_FEATURES, ["flow_id", "malware", *columns], key)

@@ -45,7 +45,7 @@ def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flow's label by the vote of its five nearest training flows."""
-    predicted = _judged(_search(_scaled_rows(spark, data_dir)))
+    predicted = _with_verdict(_search(_scaled_rows(spark, data_dir)))
     return predicted.select("flow_id", "malware", "prediction")
 
 
@@ -53,7 +53,7 @@ def knn_predict_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flow's label by the vote of five nearly nearest training flows."""
     found = _search(_scaled_rows(spark, data_dir), recall=APPROXIMATE_RECALL)
     malware_votes = votes.votes_for(MALWARE).alias("malware_votes")
-    return _judged(found).select("flow_id", "malware", malware_votes, "prediction")
+    return _with_verdict(found).select("flow_id", "malware", malware_votes, "prediction")
 
 
 def knn_proba(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +66,19 @@ def knn_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's right and wrong verdicts on held-out flows."""
     rows = _scaled_rows(spark, data_dir)
-    predicted = _judged(_search(rows))
+    predicted = _with_verdict(_search(rows))
     return confusion_matrix(predicted, "malware", class_labels(part(rows, TRAIN), "malware"))
 
 
 def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's accuracy, recall and precision on held-out flows."""
-    return binary_scores(_judged(_search(_scaled_rows(spark, data_dir))), "malware")
+    return binary_scores(_with_verdict(_search(_scaled_rows(spark, data_dir))), "malware")
 
 
 def knn_scores_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those scores for each application: which malware is missed, which benign traffic flagged."""
     found = _search(_scaled_rows(spark, data_dir, "app"))
-    return binary_scores(_judged(found), "malware", ["app"])
+    return binary_scores(_with_verdict(found), "malware", ["app"])
 
 
 def knn_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def knn_without_collinear(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def scores(dropped: Sequence[str]) -> DataFrame:
-        predicted = _judged(_search(rows.drop(*dropped)))
+        predicted = _with_verdict(_search(rows.drop(*dropped)))
         n_features = F.lit(len(FLOW_COLUMNS) - len(dropped)).alias("n_features")
         return binary_scores(predicted, "malware").select(n_features, "*")
 
@@ -145,15 +145,16 @@ def tree_versus_knn(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fit_tree(train, FLOW_COLUMNS, "malware"),
         lambda: MinMax.fit(train, FLOW_COLUMNS),
     )
-    judged = tree.predict(part(rows, TEST)).withColumnRenamed("prediction", "tree_prediction")
-    queries = scaler.scale(judged.select("malware", "tree_prediction", *FLOW_COLUMNS))
-    found = with_neighbors(queries, scaler.scale(train), "flow_id", FLOW_COLUMNS, "malware", NEIGHBORS)
+    by_tree = tree.predict(part(rows, TEST)).withColumnRenamed("prediction", "tree_prediction")
+    queries = scaler.scale(by_tree.select("malware", "tree_prediction", *FLOW_COLUMNS))
+    points = scaler.scale(train)
+    found = with_neighbors(queries, points, "flow_id", FLOW_COLUMNS, "malware", NEIGHBORS)
     labels = [] if tree.is_empty else [BENIGN, MALWARE]
     axes = dict.fromkeys(("malware", "tree_prediction", "knn_prediction"), labels)
     return contingency_table(found.withColumn("knn_prediction", votes.vote()), axes, "n_rows")
 
 
-def _judged(found: DataFrame) -> DataFrame:
+def _with_verdict(found: DataFrame) -> DataFrame:
     """Add the vote; with no training flows to vote at all, nothing is flagged."""
     return votes.with_prediction(found).fillna(BENIGN, "prediction")
 

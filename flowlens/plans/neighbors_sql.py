@@ -21,14 +21,17 @@ _SCORES = """
     coalesce(tp / nullif(tp + fp, 0), 0) AS precision"""
 
 
-def _nearest(rows: str, k: int, term: str = _SQUARED, features: Sequence[str] = FLOW_COLUMNS) -> str:
+def _nearest(
+    rows: str, k: int, term: str = _SQUARED, features: Sequence[str] = FLOW_COLUMNS
+) -> str:
     """Each held-out row of `rows` with its `k` nearest train rows and their `total` of terms."""
     total = " + ".join(map(term.format, features))
     return f"""
     SELECT flow_id, split, malware, app, unnest(nearest, recursive := true),
            generate_subscripts(nearest, 1)::INTEGER AS place
     FROM (SELECT q.flow_id, q.split, q.malware, q.app,
-                 min({{'total': {total}, 'neighbor_id': t.flow_id, 'label': t.malware}}, {k}) AS nearest
+                 min({{'total': {total}, 'neighbor_id': t.flow_id, 'label': t.malware}}, {k})
+                     AS nearest
           FROM {rows} q JOIN {rows} t ON q.split <> 'train' AND t.split = 'train' GROUP BY ALL)"""
 
 
@@ -44,8 +47,8 @@ def _scores_by_k(term: str = _SQUARED, weight: str = "1") -> str:
     weighted AS (SELECT *, {weight} AS weight FROM ({_nearest("three_way_scaled", 51, term)})),
     voted AS (
         SELECT split, k::INTEGER AS k, flow_id, malware,
-               (sum(weight * label ORDER BY place) > sum(weight * (1 - label) ORDER BY place))::INTEGER
-                   AS prediction
+               (sum(weight * label ORDER BY place)
+                > sum(weight * (1 - label) ORDER BY place))::INTEGER AS prediction
         FROM weighted JOIN range(1, 52, 2) ks(k) ON place <= k GROUP BY ALL)
     SELECT split, k, {_SCORES} FROM voted GROUP BY split, k"""
 
@@ -54,7 +57,8 @@ def _tuned(term: str = _SQUARED, weight: str = "1") -> str:
     return f"""
     WITH scores AS ({_scores_by_k(term, weight)})
     SELECT k, valid_recall, scores.* EXCLUDE (split, k)
-    FROM (SELECT k, recall AS valid_recall FROM scores WHERE split = 'valid' ORDER BY recall DESC, k LIMIT 1)
+    FROM (SELECT k, recall AS valid_recall FROM scores WHERE split = 'valid'
+          ORDER BY recall DESC, k LIMIT 1)
     JOIN scores USING (k) WHERE split = 'test'"""
 
 
@@ -89,7 +93,8 @@ SCALING_EFFECT = f"""
 WITH {SPLIT_TABLES}
 SELECT flow_id AS query_id, neighbor_id, raw.place AS raw_rank, scaled.place AS scaled_rank
 FROM ({_nearest("two_way", 5, features=ADDRESSES)}) raw
-FULL JOIN ({_nearest("two_way_scaled", 5, features=ADDRESSES)}) scaled USING (flow_id, neighbor_id)"""
+FULL JOIN ({_nearest("two_way_scaled", 5, features=ADDRESSES)}) scaled
+  USING (flow_id, neighbor_id)"""
 
 VALIDATION_SCORES = f"SELECT * EXCLUDE (split) FROM ({_scores_by_k()}) WHERE split = 'valid'"
 

@@ -1,5 +1,7 @@
 """What the archive looks like before anything is trained on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.functions.paths import ALL_FILES
@@ -22,17 +24,19 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications in sorted order, with the index that a model gives each."""
-    return classes.class_catalog(feature_table(archived_flows(spark, data_dir), TCP_FEATURES), "app")
+    rows = feature_table(archived_flows(spark, data_dir), TCP_FEATURES)
+    return classes.class_catalog(rows, "app")
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unbalanced the classes of the three learning tasks are."""
     flows = archived_flows(spark, data_dir)
 
-    def counted(task: Task):
-        return lambda: (task.name, classes.class_counts(feature_table(flows, task.feature_set), task.label))
+    def counted(task: Task) -> tuple[str, DataFrame]:
+        return task.name, classes.class_counts(feature_table(flows, task.feature_set), task.label)
 
-    counts = concurrently(spark, *map(counted, (MALWARE_TASK, TCP_MALWARE_TASK, APP_TASK)))
+    tasks = MALWARE_TASK, TCP_MALWARE_TASK, APP_TASK
+    counts = concurrently(spark, *(partial(counted, task) for task in tasks))
     return union_tagged(dict(counts), "task")
 
 
@@ -53,7 +57,8 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of TCP features, and of each with the malware label."""
-    return correlation.correlation_matrix(profiled_rows(spark, data_dir), [*FLOW_COLUMNS, "malware"])
+    rows = profiled_rows(spark, data_dir)
+    return correlation.correlation_matrix(rows, [*FLOW_COLUMNS, "malware"])
 
 
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

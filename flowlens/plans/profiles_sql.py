@@ -17,8 +17,9 @@ _COLUMNS = [*FLOW_COLUMNS, "malware"]
 PROFILE_TABLES = f"""
 names AS (SELECT unnest({_COLUMNS}) AS feature, unnest(range({len(_COLUMNS)})) AS place),
 cells AS (
-    SELECT * FROM (SELECT flow_id, unnest({_COLUMNS}) AS feature, unnest([{FLOW_LIST}, malware]) AS v
-                   FROM numeric WHERE {IN_TCP_FILES} AND NOT is_first)
+    SELECT *
+    FROM (SELECT flow_id, unnest({_COLUMNS}) AS feature, unnest([{FLOW_LIST}, malware]) AS v
+          FROM numeric WHERE {IN_TCP_FILES} AND NOT is_first)
     WHERE v IS NOT NULL),
 pairs AS (
     SELECT x.feature AS column_x, y.feature AS column_y, count(*) AS n_rows,
@@ -59,7 +60,8 @@ FROM names LEFT JOIN cells USING (feature) WHERE feature <> 'malware' GROUP BY f
 FEATURE_HISTOGRAMS = f"""
 WITH {FEATURE_TABLES}, {PROFILE_TABLES},
 ranges AS (
-    SELECT feature, if(min(v) = max(v), 0.5, 0)::DOUBLE AS pad, min(v) - pad AS lo, max(v) + pad AS hi
+    SELECT feature, if(min(v) = max(v), 0.5, 0)::DOUBLE AS pad,
+           min(v) - pad AS lo, max(v) + pad AS hi
     FROM cells WHERE feature <> 'malware' GROUP BY feature),
 bins AS (
     SELECT feature, bin::INTEGER AS bin, lo + bin * ((hi - lo) / 15) AS lower_edge,
@@ -77,7 +79,8 @@ FROM (SELECT feature AS column_x, unnest({_COLUMNS}) AS column_y FROM names)
 LEFT JOIN pairs USING (column_x, column_y)"""
 
 COLLINEAR_PAIRS = f"""
-WITH {FEATURE_TABLES}, {PROFILE_TABLES} SELECT later_feature, earlier_feature, abs_r FROM collinear"""
+WITH {FEATURE_TABLES}, {PROFILE_TABLES}
+SELECT later_feature, earlier_feature, abs_r FROM collinear"""
 
 KEPT_FEATURES = f"""
 WITH {FEATURE_TABLES}, {PROFILE_TABLES}

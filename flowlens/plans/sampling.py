@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import splits
 from flowlens.operators.classes import class_counts
-from flowlens.operators.features import ALL_MEASURES, TCP_FEATURES, feature_table, stored_feature_table
+from flowlens.operators.features import (
+    ALL_MEASURES,
+    TCP_FEATURES,
+    feature_table,
+    stored_feature_table,
+)
 from flowlens.operators.scaling import MinMax
 from flowlens.operators.splits import TEST, TRAIN, VALID, part, sample_exactly
 from flowlens.plans.datasets import scaled, stratified_rows, three_way_rows
@@ -17,7 +22,8 @@ from flowlens.sources.tables import archived_flows
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled, repeatable split of the labelled flows into exactly 80% train and 20% test."""
-    rows = stored_feature_table(archived_flows(spark, data_dir), ALL_MEASURES, "flow_id", "malware")
+    flows, key = archived_flows(spark, data_dir), splits.stored_key("flow_id", splits.HOLDOUT_SEED)
+    rows = stored_feature_table(flows, ALL_MEASURES, ["flow_id", "malware"], key)
     return splits.holdout_split(rows, "flow_id")
 
 
@@ -54,7 +60,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = (ALL_MEASURES.name, TCP_FEATURES.name, TRAIN, VALID, TEST)
     listed = local_frame(spark, [(name, None) for name in names], "dataset string, malware int")
-    width = F.when(F.col("dataset") == ALL_MEASURES.name, len(MEASURES)).otherwise(len(FLOW_COLUMNS))
+    has_addresses = F.col("dataset") != ALL_MEASURES.name
+    width = F.when(has_addresses, len(FLOW_COLUMNS)).otherwise(len(MEASURES))
     return (
         every_protocol.union(tcp)
         .union(listed)

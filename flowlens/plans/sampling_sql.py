@@ -8,7 +8,8 @@ def _with_held_out(rows: str, n_held_out: str, name: str) -> str:
     """`rows` with `split`, which is `name` for a stratified part of `n_held_out` of its n rows."""
     return f"""
     WITH sizes AS (
-        SELECT malware, count(*) AS c, (sum(count(*)) OVER ())::BIGINT AS n FROM {rows} GROUP BY malware),
+        SELECT malware, count(*) AS c, (sum(count(*)) OVER ())::BIGINT AS n
+        FROM {rows} GROUP BY malware),
     floors AS (SELECT *, n - ceil({n_held_out})::BIGINT AS t, c * t // n AS whole FROM sizes),
     quotas AS (
         SELECT malware, whole + (row_number() OVER (ORDER BY c * t % n DESC, malware)
@@ -21,13 +22,11 @@ def _with_held_out(rows: str, n_held_out: str, name: str) -> str:
 
 
 def _scaled(rows: str) -> str:
-    def bound(end: str, name: str) -> str:
-        return f"{end}({name}) FILTER (split = 'train') OVER ()"
+    def scaled(name: str) -> str:
+        low, high = (f"{end}({name}) FILTER (split = 'train') OVER ()" for end in ("min", "max"))
+        return f"({name} - {low}) / coalesce(nullif({high} - {low}, 0), 1) AS {name}"
 
-    columns = ", ".join(
-        f"({c} - {bound('min', c)}) / coalesce(nullif({bound('max', c)} - {bound('min', c)}, 0), 1) AS {c}"
-        for c in FLOW_COLUMNS
-    )
+    columns = ", ".join(map(scaled, FLOW_COLUMNS))
     return f"SELECT flow_id, split, malware, app, {columns} FROM {rows}"
 
 
@@ -55,7 +54,8 @@ THREE_WAY_SPLIT = f"WITH {SPLIT_TABLES} SELECT flow_id, malware, split FROM thre
 
 TRAINING_SAMPLE = f"""
 WITH {SPLIT_TABLES}
-SELECT flow_id, (row_number() OVER (ORDER BY md5('0:' || flow_id)))::INTEGER AS draw, {FLOW_LIST}, malware
+SELECT flow_id, (row_number() OVER (ORDER BY md5('0:' || flow_id)))::INTEGER AS draw,
+       {FLOW_LIST}, malware
 FROM two_way WHERE split = 'train' QUALIFY draw <= 60"""
 
 SAMPLE_CLASS_COUNTS = f"""
@@ -74,7 +74,8 @@ GROUP BY dataset"""
 
 TRAINING_BOUNDS = f"""
 WITH {SPLIT_TABLES}
-SELECT unnest({list(FLOW_COLUMNS)}) AS feature, unnest(lows) AS min_value, unnest(highs) AS max_value, n_train
+SELECT unnest({list(FLOW_COLUMNS)}) AS feature,
+       unnest(lows) AS min_value, unnest(highs) AS max_value, n_train
 FROM (SELECT [{", ".join(f"min({c})" for c in FLOW_COLUMNS)}] AS lows,
              [{", ".join(f"max({c})" for c in FLOW_COLUMNS)}] AS highs, count(*) AS n_train
       FROM two_way WHERE split = 'train')"""

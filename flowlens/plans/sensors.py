@@ -32,8 +32,8 @@ def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malware tree before and after it has also learned from reviewed conversations."""
 
     def reviewed_rows() -> DataFrame:
-        rows = reviewed_conversations(sensor_reports(spark, data_dir), flow_reviews(spark, data_dir))
-        return holdout_split(snapshot(rows), "conversation_id")
+        reports, reviews = sensor_reports(spark, data_dir), flow_reviews(spark, data_dir)
+        return holdout_split(snapshot(reviewed_conversations(reports, reviews)), "conversation_id")
 
     archive_rows = partial(holdout_rows, spark, data_dir, MALWARE_TASK)
     return compare_retrained(*concurrently(spark, archive_rows, reviewed_rows))

@@ -217,7 +217,8 @@ def _malware_nodes(model: TreeModel) -> DataFrame:
 
 
 def _app_nodes(model: TreeModel) -> DataFrame:
-    return model.nodes.selectExpr(*_RULE, "class_counts[prediction] AS n_majority", "gini", "prediction")
+    n_majority = "class_counts[prediction] AS n_majority"
+    return model.nodes.selectExpr(*_RULE, n_majority, "gini", "prediction")
 
 
 def _explaining_tree(spark: SparkSession, data_dir: str, task: Task) -> TreeModel:
@@ -242,7 +243,8 @@ def _root_stability(spark: SparkSession, data_dir: str, task: Task) -> DataFrame
 
 def _repeated_holdout(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     rows = task_rows(spark, data_dir, task)
-    return holdouts.HoldoutTrees.fit(rows, "flow_id", task.features, task.label, HOLDOUT_SEEDS).scores()
+    trees = holdouts.HoldoutTrees.fit(rows, "flow_id", task.features, task.label, HOLDOUT_SEEDS)
+    return trees.scores()
 
 
 def _pruning_sweep(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
@@ -250,7 +252,9 @@ def _pruning_sweep(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
     return sweep.withColumnRenamed("setting", "alpha_milli")
 
 
-def _binned_predictions(spark: SparkSession, data_dir: str, task: Task, output: str | None) -> DataFrame:
+def _binned_predictions(
+    spark: SparkSession, data_dir: str, task: Task, output: str | None
+) -> DataFrame:
     rows = holdout_rows(spark, data_dir, task)
     model = fit_tree(part(rows, TRAIN), task.features, task.label, bins=TREE_BINS)
     model.save(output or fresh_folder(spark, f"{task.name}-binned-tree"))

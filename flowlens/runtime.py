@@ -3,8 +3,9 @@
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowlens.sources.filesystem import remove_at_exit
+from flowlens.sources.filesystem import remove_scratch
 
 BROADCAST_ROWS = 500_000
 SMALL_INPUT_BYTES = 32 << 20
+MAX_PARTITIONS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,17 +54,22 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     if input_bytes(rows) <= SMALL_INPUT_BYTES:
         return checkpoint(rows)
-    folder = scratch_table(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "snapshot")
+    rows.write.parquet(folder)
+    remove_scratch(spark, folder, at_exit=True)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-    """Write `rows` as Parquet to a new folder that lasts as long as the application."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    remove_at_exit(spark, folder)
-    return folder
+@contextmanager
+def scratch_table(rows: DataFrame, partition_by: str) -> Iterator[str]:
+    """Write `rows` as Parquet to a new folder that lasts as long as the block."""
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.partitionBy(partition_by).parquet(folder)
+    try:
+        yield folder
+    finally:
+        remove_scratch(rows.sparkSession, folder)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -83,9 +90,17 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores(rows.sparkSession), key)
 
 
+def by_number(rows: DataFrame, column: str, n_groups: int) -> DataFrame:
+    """Give numbered groups of equal load a partition each, or deal them out if they are too many.
+
+    Hashing would leave some partitions empty and give others several groups.
+    """
+    return rows.repartitionById(min(n_groups, MAX_PARTITIONS), column)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run independent steps side by side, so that one's short stages fill the other's idle cores."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    """Run independent steps side by side, so that one's stages fill the other's idle cores."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
@@ -97,7 +112,7 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a narrow join side for broadcast if its counted size allows; else leave it to shuffle."""
+    """Mark a narrow join side for broadcast if its row count allows; else leave it to shuffle."""
     table = collect_if_small(rows, BROADCAST_ROWS)
     if table is None:
         return rows

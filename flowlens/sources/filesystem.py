@@ -36,8 +36,8 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     if not filesystem.exists(located):
         raise FileNotFoundError(path)
     return sorted(
-        Entry(item.getPath().getName(), item.isDirectory(), item.getLen(), item.getModificationTime())
-        for item in filesystem.listStatus(located)
+        Entry(f.getPath().getName(), f.isDirectory(), f.getLen(), f.getModificationTime())
+        for f in filesystem.listStatus(located)
     )
 
 
@@ -56,7 +56,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
+def remove_scratch(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a scratch folder that this application made, now or when the application ends."""
     filesystem, located = _locate(spark, path)
-    filesystem.deleteOnExit(located)
+    if at_exit:
+        filesystem.deleteOnExit(located)
+    else:
+        filesystem.delete(located, True)

@@ -55,6 +55,14 @@ class BatchFolder:
         self.batches.append(batch)
 
 
+def pinned_number(spark: SparkSession, path: str, name: str, choose: Callable[[], int]) -> int:
+    """A setting of the table at `path`, chosen when it is first opened and then kept for good."""
+    folder = f"{path}/_settings/{name}"
+    if not exists(spark, folder) or not list_folder(spark, folder):
+        make_folder(spark, f"{folder}/{choose()}")
+    return int(list_folder(spark, folder)[0].name)
+
+
 def read_folders(spark: SparkSession, folders: Collection[str], schema: str) -> DataFrame:
     """The Parquet files of some folders as one table, which is empty if there are none."""
     if not folders:
@@ -91,7 +99,7 @@ class MergeTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column):
         self._folder = BatchFolder(spark, path)
         self._schema = schema
-        self._bucket = bucket
+        self.bucket = bucket
         self._current: dict[int, str] = {}
         for batch in self._folder.batches:
             self._current.update(self._bucket_folders(batch))
@@ -108,20 +116,30 @@ class MergeTable:
         wanted = self._current.keys() if buckets is None else self._current.keys() & buckets
         return read_folders(self._folder.spark, [self._current[b] for b in wanted], self._schema)
 
-    def merge(self, rows: DataFrame, name: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a named batch once; `combine` reduces stored and new rows to one row per key."""
+    def merge(
+        self,
+        rows: DataFrame,
+        name: str,
+        combine: Callable[[DataFrame], DataFrame],
+        buckets: Collection[int] | None = None,
+    ) -> None:
+        """Apply a named batch once; `combine` reduces stored and new rows to one row per key.
+
+        A caller who knows all `buckets` that the rows fall in saves a scan by passing them.
+        """
         if self.has(name):
             return
-        touched = collect_if_small(rows.select(self._bucket).distinct(), MAX_LISTED_BUCKETS)
-        stored = self.read(None if touched is None else touched.column(0).to_pylist())
-        self.replace(combine(stored.unionByName(rows)), name)
+        if buckets is None:
+            touched = collect_if_small(rows.select(self.bucket).distinct(), MAX_LISTED_BUCKETS)
+            buckets = None if touched is None else touched.column(0).to_pylist()
+        self.replace(combine(self.read(buckets).unionByName(rows)), name)
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Make `rows` the whole content of the buckets that they fall in, once for each name."""
         if self.has(name):
             return
         with self._folder.commit(name) as staging:
-            bucketed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
             bucketed.write.partitionBy("bucket").parquet(f"{staging}/rows")
         self._current.update(self._bucket_folders(self._folder.batches[-1]))
 

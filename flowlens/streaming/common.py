@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,8 +40,18 @@ def parquet_stream(
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
-    """Each report once. There is no watermark, which would drop late reports."""
-    return reports.dropDuplicates(["report_id"])
+    """Each report once. There is no watermark, which would drop late reports.
+
+    Spark shuffles every copy to the task that holds the report's state, so copies that lie close
+    together are dropped first.
+    """
+    return reports.mapInArrow(_without_copies, reports.schema).dropDuplicates(["report_id"])
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["report_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
 
 
 def start(

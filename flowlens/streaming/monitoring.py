@@ -33,7 +33,9 @@ _OUTCOME_SCHEMA = (
 )
 
 
-def profile_daily(reports: DataFrame, output: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def profile_daily(
+    reports: DataFrame, output: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep count, mean, deviation and extremes of each measure for each day of `seen_at`."""
     table = daily_profile(reports.sparkSession, output)
     keys = ["seen_day", "feature"]
@@ -80,7 +82,7 @@ def count_classes_hourly(
         return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _HOURLY_COUNTS))
 
     def update(batch: DataFrame, name: str) -> None:
-        counts = [F.expr(f"count_if({test}) AS {column}") for column, test in _HOURLY_COUNTS.items()]
+        counts = [F.expr(f"count_if({test}) AS {n}") for n, test in _HOURLY_COUNTS.items()]
         table.merge(checkpoint(model.predict(batch).groupBy(*keys).agg(*counts)), name, added_up)
 
     timed = reports.where("seen_at IS NOT NULL").select(
@@ -91,7 +93,8 @@ def count_classes_hourly(
 
 def hourly_class_counts(spark: SparkSession, output: str) -> MergeTable:
     """The table of `count_classes_hourly`, with one bucket for each month."""
-    schema = "sensor string, hour_start timestamp, " + ", ".join(f"{n} bigint" for n in _HOURLY_COUNTS)
+    counts = ", ".join(f"{name} bigint" for name in _HOURLY_COUNTS)
+    schema = f"sensor string, hour_start timestamp, {counts}"
     month = F.unix_date(F.trunc(utc_day("hour_start"), "month"))
     return MergeTable(spark, f"{output}/table", schema, month)
 
@@ -114,7 +117,8 @@ def track_confusion(
     tallies = _bucket_tallies(spark, output)
 
     def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conversation_id").agg(*(F.max(c).alias(c) for c in ("report", "review")))
+        newest = (F.max(name).alias(name) for name in ("report", "review"))
+        return rows.groupBy("conversation_id").agg(*newest)
 
     def update(batch: DataFrame, name: str) -> None:
         report = F.when(F.isnotnull("report_id"), F.struct(*REPORT_ORDER, "prediction"))
@@ -122,8 +126,8 @@ def track_confusion(
         outcomes.merge(events, name, latest)
         changed = outcomes.buckets_of(name)
         cells = [
-            F.expr(f"count_if(review.malware = {actual} AND report.prediction = {predicted}) AS {cell}")
-            for cell, (actual, predicted) in _CELLS.items()
+            F.expr(f"count_if(review.malware = {a} AND report.prediction = {p}) AS {cell}")
+            for cell, (a, p) in _CELLS.items()
         ]
         recounted = outcomes.read(changed).groupBy(conversation_bucket().alias("part")).agg(*cells)
         tallies.replace(tallies.read().where(~F.col("part").isin(changed)).union(recounted), name)
@@ -139,8 +143,8 @@ def track_confusion(
 def live_confusion_matrix(spark: SparkSession, output: str) -> DataFrame:
     """The four cells of `track_confusion`: `actual`, `predicted` and `n_conversations`."""
     cells = ", ".join(
-        f"struct({actual} AS actual, {predicted} AS predicted, coalesce(sum({cell}), 0) AS n_conversations)"
-        for cell, (actual, predicted) in _CELLS.items()
+        f"struct({a} AS actual, {p} AS predicted, coalesce(sum({cell}), 0) AS n_conversations)"
+        for cell, (a, p) in _CELLS.items()
     )
     return _bucket_tallies(spark, output).read().selectExpr(f"inline(array({cells}))")
 

@@ -53,10 +53,11 @@ def feature_rows(flows: list[dict], suffix: str, features: Sequence[str]) -> lis
 
 def parse_file(header: str | None, lines: Sequence[str]) -> list[dict]:
     """Each non-blank line with `row_no`, `reason`, `bad_column`, `line_text` and its values."""
-    names = _cells((header or "").removeprefix("﻿").removesuffix("\r")) or []
+    names = _cells((header or "").removeprefix("\ufeff").removesuffix("\r")) or []
     texts = [text for line in lines if (text := line.removesuffix("\r")).strip(" ")]
     return [
-        {"row_no": row_no, "reason": None, "bad_column": None, "line_text": text} | _line(names, text)
+        {"row_no": row_no, "reason": None, "bad_column": None, "line_text": text}
+        | _line(names, text)
         for row_no, text in enumerate(texts, 1)
     ]
 
@@ -100,7 +101,9 @@ def _decimal(text: str) -> Decimal | None:
 
 
 def shuffled(rows: list[dict], id_column: str, seed: int) -> list[dict]:
-    return sorted(rows, key=lambda row: hashlib.md5(f"{seed}:{row[id_column]}".encode()).hexdigest())
+    return sorted(
+        rows, key=lambda row: hashlib.md5(f"{seed}:{row[id_column]}".encode()).hexdigest()
+    )
 
 
 def holdout(rows: list[dict], id_column: str, seed: int = 0) -> tuple[list[dict], list[dict]]:
@@ -161,12 +164,15 @@ def feature_splits(rows: list[dict], features: Sequence[str], label: str) -> lis
             if value < following:
                 middle = float((Fraction(value) + Fraction(following)) / 2)
                 impurity = Node(left).impurity + Node(right).impurity
-                candidates.append((impurity, number, middle if middle < following else value, left.total()))
+                threshold = middle if middle < following else value
+                candidates.append((impurity, number, threshold, left.total()))
         best += [min(candidates)] if candidates else []
     return sorted(best)
 
 
-def grow(rows: list[dict], features: Sequence[str], label: str, max_depth: int | None = None) -> Tree:
+def grow(
+    rows: list[dict], features: Sequence[str], label: str, max_depth: int | None = None
+) -> Tree:
     tree, waiting = {}, [("T", rows)] if rows else []
     while waiting:
         path, held = waiting.pop()

@@ -52,7 +52,13 @@ class TreeFigures:
 
     def predictions(self) -> list[tuple]:
         return [
-            (r["flow_id"], name, r[self.label], slow.leaf_of(self.tree, r), slow.predict(self.tree, r))
+            (
+                r["flow_id"],
+                name,
+                r[self.label],
+                slow.leaf_of(self.tree, r),
+                slow.predict(self.tree, r),
+            )
             for name, rows in self.parts.items()
             for r in rows
         ]
@@ -68,7 +74,8 @@ class TreeFigures:
         roots = []
         for seed in range(20):
             train, _ = slow.holdout(self.rows, self.id_column, seed)
-            impurity, number, threshold, _ = slow.feature_splits(train, self.features, self.label)[0]
+            splits = slow.feature_splits(train, self.features, self.label)
+            impurity, number, threshold, _ = splits[0]
             roots.append((seed, self.features[number], threshold, impurity / len(train)))
         return [(*root, sum(other[1] == root[1] for other in roots)) for root in roots]
 
@@ -85,7 +92,9 @@ class TreeFigures:
     def depth_sweep(self) -> list[tuple]:
         rows = []
         for depth in range(13):
-            tree = slow.collapsed(self.tree, {p for p in self.tree if depth and len(p) == depth + 1})
+            tree = slow.collapsed(
+                self.tree, {p for p in self.tree if depth and len(p) == depth + 1}
+            )
             right = slow.n_right(tree, self.test, self.label)
             rows.append((depth, slow.n_leaves(tree), len(self.test), right, right / len(self.test)))
         return rows
@@ -98,7 +107,8 @@ class TreeFigures:
         found = [(n, p, self.rows[p]) for n, p in enumerate(POSITIONS, 1) if p < len(self.rows)]
         score = slow.tree_accuracy(self.tree, [row for *_, row in found], self.label)
         return [
-            (self.label, ordinal, position, row[self.id_column], "test" if row in self.test else "train")
+            (self.label, ordinal, position, row[self.id_column])
+            + ("test" if row in self.test else "train",)
             + (str(row[self.label]), str(slow.predict(self.tree, row)), score)
             for ordinal, position, row in found
         ]
@@ -115,7 +125,9 @@ class TreeFigures:
         ]
 
 
-def neighbor_labels(queries: list[dict], train: list[dict], id_column: str, k: int) -> list[list[int]]:
+def neighbor_labels(
+    queries: list[dict], train: list[dict], id_column: str, k: int
+) -> list[list[int]]:
     sides = (slow.scaled(train, rows, FLOW_COLUMNS) for rows in (queries, train))
     found = slow.nearest(*sides, id_column, FLOW_COLUMNS, k)
     return [[row["malware"] for _, row in neighbors] for neighbors in found]
@@ -135,7 +147,9 @@ def neighbor_study_report(rows: list[dict]) -> list[tuple]:
     report = [("test", 5, *f) for f in scores(test, neighbor_labels(test, train, "row_id", 5), 5)]
     train, valid, _ = slow.three_way(rows, "row_id")
     labels = neighbor_labels(valid, train, "row_id", 51)
-    return report + [("valid", k, *f) for k in range(1, 52, 2) for f in scores(valid, labels, k)[4:]]
+    return report + [
+        ("valid", k, *f) for k in range(1, 52, 2) for f in scores(valid, labels, k)[4:]
+    ]
 
 
 class Expected:
@@ -144,9 +158,13 @@ class Expected:
     def __init__(self, data_dir: str):
         flows = read_rows(data_dir, "flows")
         self.tcp = slow.feature_rows(flows, "_TCP.csv", FLOW_COLUMNS)
-        self.malware = TreeFigures(slow.feature_rows(flows, ".csv", MEASURES), "flow_id", MEASURES, "malware")
+        self.malware = TreeFigures(
+            slow.feature_rows(flows, ".csv", MEASURES), "flow_id", MEASURES, "malware"
+        )
         self.app = TreeFigures(self.tcp, "flow_id", FLOW_COLUMNS, "app")
-        self.reports = list({r["report_id"]: r for r in read_rows(data_dir, "sensor_flows")}.values())
+        self.reports = list(
+            {r["report_id"]: r for r in read_rows(data_dir, "sensor_flows")}.values()
+        )
         reviews = slow.latest(read_rows(data_dir, "flow_reviews"), "reviewed_at", "review_id")
         self.reviewed = [
             row | {"malware": int(reviews[conversation]["verdict"] != 0)}
@@ -172,7 +190,9 @@ class Expected:
     def app_tree_nodes(self):
         tree = slow.grow(self.tcp, FLOW_COLUMNS, "app", 3)
         rows = node_rows(tree, "app")
-        return [(*row[:5], *row[6:], *count) for row in rows for count in tree[row[0]].counts.items()]
+        return [
+            (*row[:5], *row[6:], *count) for row in rows for count in tree[row[0]].counts.items()
+        ]
 
     def malware_tree_predict(self):
         return self.malware.predictions()
@@ -185,8 +205,12 @@ class Expected:
         return [(name, *slow.binary_scores(self.malware.outcomes(rows))) for name, rows in parts]
 
     def app_tree_scores(self):
-        right = {name: slow.n_right(self.app.tree, rows, "app") for name, rows in self.app.parts.items()}
-        return [(n, len(rows), right[n], right[n] / len(rows)) for n, rows in self.app.parts.items()]
+        right = {
+            name: slow.n_right(self.app.tree, rows, "app") for name, rows in self.app.parts.items()
+        }
+        return [
+            (n, len(rows), right[n], right[n] / len(rows)) for n, rows in self.app.parts.items()
+        ]
 
     def app_confusion_matrix(self):
         counts = Counter(self.app.outcomes(self.app.test))
@@ -195,7 +219,9 @@ class Expected:
     def app_class_scores(self):
         rows, outcomes = [], self.app.outcomes(self.app.test)
         for app in {row["app"] for row in self.tcp}:
-            _, fp, fn, tp, _, *shares = slow.binary_scores([(a == app, p == app) for a, p in outcomes])
+            _, fp, fn, tp, _, *shares = slow.binary_scores(
+                [(a == app, p == app) for a, p in outcomes]
+            )
             rows.append((app, self.app.tree["T"].counts[app], tp, fp, fn, *shares))
         return rows
 
@@ -232,7 +258,8 @@ class Expected:
     def pruning_path(self):
         task, rows = self.malware, []
         for step, (alpha, tree) in enumerate([(0, task.tree), *slow.weakest_links(task.tree)]):
-            cost = sum(node.impurity for node in tree.values() if not node.feature) / len(task.train)
+            leaves = [node for node in tree.values() if not node.feature]
+            cost = sum(leaf.impurity for leaf in leaves) / len(task.train)
             rows.append((step, alpha, slow.n_leaves(tree), cost, *task.accuracies(tree)))
         return rows
 
@@ -243,7 +270,9 @@ class Expected:
             trees = dict(zip(MILLIS, slow.pruned(slow.grow(train, FLOW_COLUMNS, label), ALPHAS)))
             score, milli = max((slow.tree_accuracy(t, valid, label), m) for m, t in trees.items())
             best = trees[milli]
-            rows.append((label, milli, slow.n_leaves(best), score, slow.tree_accuracy(best, test, label)))
+            rows.append(
+                (label, milli, slow.n_leaves(best), score, slow.tree_accuracy(best, test, label))
+            )
         return rows
 
     def spot_check(self):
@@ -261,8 +290,11 @@ class Expected:
 
     def tree_versus_knn(self):
         train, test = slow.stratified(self.tcp, "flow_id")
-        tree, labels = slow.grow(train, FLOW_COLUMNS, "malware"), neighbor_labels(test, train, "flow_id", 5)
-        counts = Counter((r["malware"], slow.predict(tree, r), majority(n)) for r, n in zip(test, labels))
+        tree = slow.grow(train, FLOW_COLUMNS, "malware")
+        labels = neighbor_labels(test, train, "flow_id", 5)
+        counts = Counter(
+            (r["malware"], slow.predict(tree, r), majority(n)) for r, n in zip(test, labels)
+        )
         return [(*cell, counts[cell]) for cell in product((0, 1), repeat=3)]
 
     def score_sensor_flows(self):
@@ -278,7 +310,10 @@ class Expected:
 
     def retrain_with_reviews(self):
         added, reviewed_test = slow.holdout(self.reviewed, "conversation_id")
-        trees = {"before": self.malware.tree, "after": slow.grow(self.malware.train + added, MEASURES, "malware")}
+        trees = {
+            "before": self.malware.tree,
+            "after": slow.grow(self.malware.train + added, MEASURES, "malware"),
+        }
         tests = {"archive": self.malware.test, "reviewed": reviewed_test}
         return [
             (model, name, tree["T"].counts.total(), len(rows))

@@ -1,4 +1,4 @@
-"""Small, deliberately awkward tables. All traffic, names and addresses are made up for the tests."""
+"""Small, deliberately awkward tables. All traffic, names and addresses are made up for tests."""
 
 import math
 import random

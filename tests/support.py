@@ -64,7 +64,7 @@ def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
         if is_fatal:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(stored, "rename", dying_rename)
         yield
 

@@ -19,8 +19,8 @@ GOOD = csv_line(FLOW)
 NUMBERS = [
     *"7 +7 -7 007 7. 7.0 7.000 .0 -0 7.5 7.0000000000000000000001 1e3 1.5E+03 15e-1 150e-1".split(),
     *"0e999 1e999 1e-999 1e19 9223372036854775807 9223372036854775808 -9223372036854775808".split(),
-    *"9223372036854775807.0 9.223372036854775807e18 1234567890123456789012 NaN inf Infinity".split(),
-    *"1d 1f 0x1p3 1_000 . e5 - N/A n/a ７".split(),
+    *"9223372036854775807.0 9.223372036854775807e18 1234567890123456789012".split(),
+    *"NaN inf Infinity 1d 1f 0x1p3 1_000 . e5 - N/A n/a ７".split(),
     *("", " ", " 7 ", "\t7", "37 k", '"7"', '" 7.0 "', '"12,480"', '"""7"""', '""'),
 ]
 TEXTS = ["", "N/A", '"N/A"', " a ", '"a, ""b"""', '"a"b', 'a"b', '"a', '""""', ' "a"', "a\rb", "é"]
@@ -31,11 +31,11 @@ LINES = [
     csv_line(FLOW, rel_start="x", bytes_ba="x", port_b="x"),
     *("", "   ", " \r", "\t", HEADER, GOOD + "\r", GOOD + "\r\r", GOOD + ",", GOOD + GOOD),
     *(GOOD.rsplit(",", cut)[0] for cut in (1, 4, 5)),
-    *('"' + 'junk "" ' * 5000 + '"', "," * 5000, "﻿" + GOOD),
+    *('"' + 'junk "" ' * 5000 + '"', "," * 5000, "\ufeff" + GOOD),
 ]
 HEADERS = {
     "plain": HEADER,
-    "marked": "﻿" + HEADER + "\r",
+    "marked": "\ufeff" + HEADER + "\r",
     "quoted": ",".join(f'"{name}"' for name in HEADER.split(",")),
     "reversed": ",".join(reversed(HEADER.split(","))),
     "swapped": HEADER.replace("Packets,Bytes,", "Bytes,Packets,"),
@@ -73,9 +73,12 @@ def test_rows_keep_their_numbers_across_file_splits(spark, tmp_path, monkeypatch
 
 
 def test_any_visible_name_is_read_under_its_literal_path(spark, tmp_path):
-    names = ["a b+c", "100%25", "50%", "[x]{y,z}*?", "música", "_first", "at 10:30", "a=b", "#1", "a\\b"]
+    names = ["a b+c", "100%25", "50%", "[x]{y,z}*?", "música", "a=b", "#1", "a\\b"]
+    names += ["_first", "at 10:30"]
     paths = [f"Benign/{name}.csv" for name in names] + [f"{name}/x.csv" for name in names]
-    assert_parsed_like_brute_force(spark, tmp_path / "a [root]", dict.fromkeys(paths, (HEADER, [GOOD])))
+    assert_parsed_like_brute_force(
+        spark, tmp_path / "a [root]", dict.fromkeys(paths, (HEADER, [GOOD]))
+    )
 
 
 def test_last_line_needs_no_line_feed(spark, tmp_path):
@@ -87,7 +90,9 @@ def test_last_line_needs_no_line_feed(spark, tmp_path):
 
 @pytest.fixture
 def delivery(tmp_path):
-    write_csv(tmp_path, "Benign/ok_TCP.csv", [GOOD, "", csv_line(FLOW, duration="N/A", address_a="x")])
+    write_csv(
+        tmp_path, "Benign/ok_TCP.csv", [GOOD, "", csv_line(FLOW, duration="N/A", address_a="x")]
+    )
     write_csv(tmp_path, "Benign/mixed_UDP.csv", [GOOD, "junk"])
     write_csv(tmp_path, "Benign/idle_TCP.csv", [" "])
     write_csv(tmp_path, "Benign/renamed.csv", [GOOD], HEADERS["blank"])
@@ -97,7 +102,7 @@ def delivery(tmp_path):
     return str(tmp_path)
 
 
-def test_validation_judges_every_file(spark, delivery):
+def test_validation_covers_every_file(spark, delivery):
     skipped = ("top.csv", "Benign/deep/x.csv", "Benign/.hidden.csv", "Benign/x.CSV")
     expected = [
         ("Benign/ok_TCP.csv", "ok", 2, 0, 1, 1),
@@ -112,7 +117,9 @@ def test_validation_judges_every_file(spark, delivery):
 
 def test_line_counts_cover_empty_files(spark, delivery):
     counts = text_files.count_lines(spark, delivery, [ALL_FILES, TCP_FILES])
-    every = {"ok_TCP.csv": 2, "idle_TCP.csv": 0, "mixed_UDP.csv": 2, "renamed.csv": 1, "empty.csv": 0}
+    every = {
+        "ok_TCP.csv": 2, "idle_TCP.csv": 0, "mixed_UDP.csv": 2, "renamed.csv": 1, "empty.csv": 0
+    }
     expected = [("*/*.csv", *file) for file in every.items()]
     expected += [("*/*_TCP.csv", "ok_TCP.csv", 2), ("*/*_TCP.csv", "idle_TCP.csv", 0)]
     assert_rows(counts.select("pattern", "file_name", "n_lines"), expected)

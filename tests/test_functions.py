@@ -15,7 +15,8 @@ from tests.support import configured, tuples
 # Made-up addresses, well-formed and not.
 ADDRESSES = [
     *made_up.ODD_ADDRESSES,
-    *"0.0.0.0 255.255.255.255 10.0.2.15 256.1.1.1 1.2.3 1.2.3.4.5 1.2.3.4:80 1.2.3.4%a ١.2.3.4".split(),
+    *"0.0.0.0 255.255.255.255 10.0.2.15 256.1.1.1 1.2.3 1.2.3.4.5".split(),
+    *"1.2.3.4:80 1.2.3.4%a \u0661.2.3.4".split(),
     *":: ::1 1:: ::ffff:10.0.2.15 ::1.2.3.4 1:2:3:4:5:6:1.2.3.4 1:2:3:4:5:6:7:1.2.3.4".split(),
     *"1:2:3:4:5:6:7:: ::2:3:4:5:6:7:8 1:2:3:4::5:6:7:8 1::2::3 ::: :1:: 12345:: [::1]".split(),
     *"::1% ::1%a%b ::1%a/b ::1%a.b:c ::1.2.3.04 ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff".split(),
@@ -42,10 +43,11 @@ def test_addresses_agree_with_the_standard_library(spark):
 
 
 def test_paths_select_and_label_files(spark):
-    paths = [*made_up.PATHS, "", "/a.csv", "a/.csv", ".a/b.csv", "a//b.csv", "a/b.csv\n", "a\n/b.csv"]
+    paths = [*made_up.PATHS, "", "/a.csv", "a/.csv", ".a/b.csv", "a//b.csv"]
+    paths += ["a/b.csv\n", "a\n/b.csv"]
     paths += ["BenMalware/ign/x.csv", "mirror/x_TCP.csv_UDP.csv", "M/x_TCP_TCP.csv.csv"]
     rows = local_frame(spark, zip(paths), "source_file string").select(
-        "source_file", ALL_FILES.matches(), TCP_FILES.matches(), malware_from_path(), app_from_path()
+        "*", ALL_FILES.matches(), TCP_FILES.matches(), malware_from_path(), app_from_path()
     )
     for path, in_all, in_tcp, *labels in tuples(rows):
         assert in_all == ALL_FILES.selects(path) == slow.path_matches(path, ".csv"), path

@@ -47,7 +47,9 @@ def test_tree_study(spark, csv_root, tmp_path, task):
     rows, n_lines = loaded_rows(task)
     assert_rows(written["flows"], [tuple(map(row.get, written["flows"].columns)) for row in rows])
     assert sum(written[name].count() for name in ("flows", "unusable", "quarantine")) == n_lines
-    assert_rows(written["report"], TreeFigures(rows, "row_id", task.features, task.label).study_report())
+    assert_rows(
+        written["report"], TreeFigures(rows, "row_id", task.features, task.label).study_report()
+    )
     assert tuples(written["shape"]) == [(len(rows), len(task.features) + 1)]
     assert tuples(written["files"].groupBy().sum("n_rows", "n_kept")) == [(n_lines, len(rows))]
     assert (written["root_features"].count(), written["head_tail"].count()) == (20, 10)
@@ -66,8 +68,12 @@ def test_neighbor_study(spark, csv_root, tmp_path):
 
 def test_scoring_needs_only_the_saved_trees(spark, awkward_dir, tmp_path):
     cli.main(["train", awkward_dir, f"{tmp_path}/models"])
-    cli.main(["score", f"{awkward_dir}/sensor_flows.parquet", f"{tmp_path}/models", f"{tmp_path}/out"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected_for(awkward_dir).score_sensor_flows())
+    cli.main(
+        ["score", f"{awkward_dir}/sensor_flows.parquet", f"{tmp_path}/models", f"{tmp_path}/out"]
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out"), expected_for(awkward_dir).score_sensor_flows()
+    )
 
 
 def test_the_flow_store_follows_a_folder_through_changes_and_a_stop(spark, tmp_path):
@@ -96,7 +102,10 @@ def test_the_flow_store_follows_a_folder_through_changes_and_a_stop(spark, tmp_p
 
     assert FlowStore(spark, path).load(str(root)) == ["a/changed.csv", "a/emptied.csv", "a/new.csv"]
     assert FlowStore(spark, path).load(str(root)) == []
-    assert_rows(contents(), [first[0], ("a/changed.csv", 5, 2), ("a/changed.csv", 6, 2), ("a/new.csv", 7, 2)])
+    assert_rows(
+        contents(),
+        [first[0], ("a/changed.csv", 5, 2), ("a/changed.csv", 6, 2), ("a/new.csv", 7, 2)],
+    )
     assert FlowStore(spark, path).quarantine().count() == 0
 
 
@@ -119,4 +128,6 @@ def test_merging_reports_survives_stops_repeats_and_any_order(spark, tmp_path):
     merge(reports)
     assert stored.BatchFolder(spark, str(tmp_path)).batches == batches
     superseded = conversation_table(spark, str(tmp_path)).superseded_folders()
-    assert superseded and not any(f"{old}/" in file for old in superseded for file in table.inputFiles())
+    assert superseded and not any(
+        f"{old}/" in file for old in superseded for file in table.inputFiles()
+    )

@@ -10,7 +10,12 @@ from flowlens.operators import salting
 from flowlens.operators.decision_grid import decision_grid, neighbor_classifier, tree_classifier
 from flowlens.operators.neighbors import votes
 from flowlens.operators.neighbors.distances import CANBERRA, EUCLIDEAN, MANHATTAN
-from flowlens.operators.neighbors.index import IndexLimits, NeighborIndex, neighbor_pairs, with_neighbors
+from flowlens.operators.neighbors.index import (
+    IndexLimits,
+    NeighborIndex,
+    neighbor_pairs,
+    with_neighbors,
+)
 from flowlens.runtime import local_frame
 from tests import brute_force as slow
 from tests.support import assert_rows, tuples
@@ -30,7 +35,9 @@ def points(n_rows, seed, copied_share):
             (rng.random() * 1e-30, rng.randrange(3), 1),
         ]
         values = (0.5, 0, 0.25) if rng.random() < copied_share else rng.choice(kinds)
-        rows.append({"id": number, **dict(zip(FEATURES, map(float, values))), "y": rng.randrange(2)})
+        rows.append(
+            {"id": number, **dict(zip(FEATURES, map(float, values))), "y": rng.randrange(2)}
+        )
     return rows
 
 
@@ -40,9 +47,8 @@ def frame(spark, rows):
 
 
 def assert_exact(spark, queries, train, k, metric="euclidean", **options):
-    found = with_neighbors(
-        frame(spark, queries), frame(spark, train), "id", FEATURES, "y", k, METRICS[metric], **options
-    )
+    tables = frame(spark, queries), frame(spark, train)
+    found = with_neighbors(*tables, "id", FEATURES, "y", k, METRICS[metric], **options)
     expected = [
         (query["id"], rank, row["id"], distance)
         for query, nearest in zip(queries, slow.nearest(queries, train, "id", FEATURES, k, metric))
@@ -100,7 +106,8 @@ def test_a_search_has_no_nested_loop_and_no_row_by_row_python(spark, capsys):
 def found(spark):
     train = [{"id": n, "a": a, "y": int(a > 2)} for n, a in enumerate((0, 1, 3, 4, 10), 1)]
     queries = [{"id": 1, "a": 2}, {"id": 2, "a": 1}, {"id": 3, "a": 0.4}]
-    return with_neighbors(frame(spark, queries), frame(spark, train), "id", FEATURES, "y").orderBy("id")
+    result = with_neighbors(frame(spark, queries), frame(spark, train), "id", FEATURES, "y")
+    return result.orderBy("id")
 
 
 def test_a_tied_vote_goes_to_the_smaller_label(found):
@@ -117,7 +124,9 @@ def test_probabilities_include_classes_without_votes(found):
 
 
 @pytest.mark.parametrize(
-    "make", [tree_classifier, lambda: neighbor_classifier("id"), lambda: LogisticRegression(maxIter=5)]
+    "make", [
+        tree_classifier, lambda: neighbor_classifier("id"), lambda: LogisticRegression(maxIter=5)
+    ]
 )
 def test_any_classifier_draws_its_boundary(spark, make):
     rows = [(1, 0, 7, "west"), (2, 1, 7, "east")]

@@ -21,7 +21,9 @@ MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def labelled(spark, n_rows):
     rng = random.Random(n_rows)
-    rows = [{"id": 7 * n - 50, "kind": rng.choice("aaaabbC") if n else "once"} for n in range(n_rows)]
+    rows = [
+        {"id": 7 * n - 50, "kind": rng.choice("aaaabbC") if n else "once"} for n in range(n_rows)
+    ]
     return rows, local_frame(spark, (row.values() for row in rows), "id bigint, kind string")
 
 
@@ -82,14 +84,22 @@ def test_splits_equal_a_full_sort(spark):
     table = table.repartition(5)
     two, three = ("train", "test"), ("train", "valid", "test")
     assert_rows(splits.holdout_split(table, "id", seed=3), named(slow.holdout(rows, "id", 3), two))
-    assert_rows(splits.stratified_split(table, "id", "kind"), named(slow.stratified(rows, "id", "kind"), two))
-    assert_rows(splits.three_way_split(table, "id", "kind"), named(slow.three_way(rows, "id", "kind"), three))
+    assert_rows(
+        splits.stratified_split(table, "id", "kind"),
+        named(slow.stratified(rows, "id", "kind"), two),
+    )
+    assert_rows(
+        splits.three_way_split(table, "id", "kind"),
+        named(slow.three_way(rows, "id", "kind"), three),
+    )
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2, 3, 7])
 def test_tiny_tables_split_by_the_same_rules(spark, n_rows):
     rows, table = labelled(spark, n_rows)
-    assert_rows(splits.holdout_split(table, "id"), named(slow.holdout(rows, "id"), ("train", "test")))
+    assert_rows(
+        splits.holdout_split(table, "id"), named(slow.holdout(rows, "id"), ("train", "test"))
+    )
     expected = named(slow.three_way(rows, "id", "kind"), ("train", "valid", "test"))
     assert_rows(splits.three_way_split(table, "id", "kind"), expected)
 
@@ -111,7 +121,9 @@ def test_bad_split_requests_are_refused(spark):
 def test_a_sample_is_the_start_of_the_shuffled_order(spark, monkeypatch, top_k_positions, n):
     monkeypatch.setattr(splits, "TOP_K_POSITIONS", top_k_positions)
     rows, table = labelled(spark, 200)
-    expected = [(*row.values(), draw) for draw, row in enumerate(slow.shuffled(rows, "id", 0)[:n], 1)]
+    expected = [
+        (*row.values(), draw) for draw, row in enumerate(slow.shuffled(rows, "id", 0)[:n], 1)
+    ]
     assert_rows(splits.sample_exactly(table, "id", n), expected)
 
 
@@ -124,5 +136,7 @@ def test_feature_table_is_the_same_when_nothing_counts_as_small(spark, awkward_d
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 1)
     monkeypatch.setattr(runtime, "SMALL_INPUT_BYTES", 0)
     expected = run_sql(archive_sql.TCP_FEATURES, awkward_dir)
-    rows = stored_feature_table(archived_flows(spark, awkward_dir), TCP_FEATURES, *expected.column_names)
+    rows = stored_feature_table(
+        archived_flows(spark, awkward_dir), TCP_FEATURES, expected.column_names
+    )
     assert_rows(rows, tuples(expected))

@@ -27,9 +27,13 @@ def test_quartiles_are_interpolated(small):
 
 def test_quartiles_stay_exact_where_the_sketch_is_not(spark):
     rng = np.random.default_rng(0)
-    frame = pd.DataFrame({"tail": rng.lognormal(0, 4, 30_002), "port": rng.choice([80, 443.0], 30_002)})
+    frame = pd.DataFrame(
+        {"tail": rng.lognormal(0, 4, 30_002), "port": rng.choice([80, 443.0], 30_002)}
+    )
     expected = [(name, *figures) for name, figures in frame.describe().items()]
-    assert_rows(profile.describe(spark.createDataFrame(frame).repartition(7), list(frame)), expected)
+    assert_rows(
+        profile.describe(spark.createDataFrame(frame).repartition(7), list(frame)), expected
+    )
 
 
 def test_histograms_equal_numpy(spark, small):
@@ -48,7 +52,9 @@ def test_a_value_on_an_edge_belongs_to_the_bin_above(spark):
 
 def test_correlations_use_the_rows_that_each_pair_has(spark):
     rng = np.random.default_rng(1)
-    frame = pd.DataFrame(rng.normal(size=(900, 3)).cumsum(axis=1) + [0, 1e6, 0], columns=list("abc"))
+    frame = pd.DataFrame(
+        rng.normal(size=(900, 3)).cumsum(axis=1) + [0, 1e6, 0], columns=list("abc")
+    )
     frame = frame.assign(flat=0.1, huge=frame.a * 1e38).mask(rng.random((900, 5)) < 0.3)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         found = tuples(correlation.correlation_matrix(spark.createDataFrame(frame), list(frame)))

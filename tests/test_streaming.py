@@ -1,4 +1,4 @@
-"""Each streaming job gets shuffled deliveries, is stopped on both sides of a commit, and resumes."""
+"""Each job gets shuffled deliveries, is stopped on both sides of a commit, and resumes."""
 
 import random
 from collections import Counter
@@ -44,7 +44,9 @@ def run_through_stops(deliver, *command):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    tables = {"reports": (made_up.reports(), REPORT_SCHEMA), "reviews": (made_up.reviews(), REVIEW_SCHEMA)}
+    tables = {
+        "reports": (made_up.reports(), REPORT_SCHEMA), "reviews": (made_up.reviews(), REVIEW_SCHEMA)
+    }
     for rows, _ in tables.values():
         random.Random(0).shuffle(rows)
 
@@ -101,7 +103,9 @@ def test_tree_verdicts(spark, tmp_path, deliver, expected, models):
 
 
 def test_neighbor_verdicts(spark, tmp_path, deliver, expected, awkward_dir):
-    run_through_stops(deliver, "watch-neighbors", tmp_path / "reports", awkward_dir, tmp_path / "out")
+    run_through_stops(
+        deliver, "watch-neighbors", tmp_path / "reports", awkward_dir, tmp_path / "out"
+    )
     train, _ = slow.stratified(expected.tcp, "flow_id")
     rows = []
     for report in (report for report in expected.reports if report["protocol"] == "TCP"):

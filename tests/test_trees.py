@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from flowlens.operators.trees import search, subtrees, sweeps
+from flowlens.operators.trees.blocks import Chunk
 from flowlens.operators.trees.gini import exact_impurity, impurity_floor
 from flowlens.operators.trees.growth import GrowthLimits, fit_tree, fit_trees
 from flowlens.operators.trees.model import RoutingLimits, TreeModel
@@ -60,23 +61,27 @@ def grown(spark):
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(
-    st.lists(st.tuples(*[st.integers(0, 4)] * 3, st.integers(0, 2)), min_size=1, max_size=40),
-    st.sampled_from([0, 1000]),
+    st.lists(st.tuples(*[st.integers(0, 3)] * 4, st.sampled_from([1, 1, 1, 9])), min_size=1),
+    st.sampled_from([0, subtrees.CLOSE_MEANS_EQUAL]),
 )
 def test_a_task_grows_the_tree_of_the_definition(values, close_means_equal):
-    rows = [dict(zip((*FEATURES, "y"), row, strict=True)) for row in values]
-    *x, y = np.array(values).T
+    rows = [dict(zip((*FEATURES, "y"), row)) for *row, weight in values for _ in range(weight)]
+    *x, y, weight = np.array(values).T
+    chunk = Chunk(np.array(x, float), y, np.arange(len(y)), np.zeros_like(y), weight.astype(float))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(subtrees, "_CLOSE_MEANS_EQUAL", close_means_equal)
-        roots = np.zeros_like(y), np.array([0]), np.array(["T"], object)
-        nodes = subtrees.grow_subtrees(np.array(x, float), y, *roots, math.inf)
+        patch.setattr(subtrees, "CLOSE_MEANS_EQUAL", close_means_equal)
+        nodes = subtrees.grow_subtrees(chunk, np.array([0]), np.array(["T"], object), math.inf)
     rules = zip(nodes.path, nodes.axis, nodes.threshold, strict=True)
     found = {path: (FEATURES[axis], t) if axis >= 0 else (None, None) for path, axis, t in rules}
     assert found == {p: (n.feature, n.threshold) for p, n in slow.grow(rows, FEATURES, "y").items()}
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 50), st.integers(1, 4), st.integers(0, 50)), min_size=1, max_size=3))
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 50), st.integers(1, 4), st.integers(0, 50)), min_size=1, max_size=3
+    )
+)
 def test_the_bound_is_below_every_split_inside_a_cell(counts):
     below, inside, above = np.array(counts).T
     moves = map(np.array, product(*(range(n + 1) for n in inside)))
@@ -108,7 +113,9 @@ def test_many_classes_and_spans_that_wait_for_a_pass(spark, monkeypatch):
 def test_a_group_of_copies_larger_than_a_task_becomes_one_leaf(spark):
     copies = [{"a": 9.0, "b": 1.0, "c": 1.0, "y": n % 9 // 8 + 2} for n in range(200)]
     rows = noisy_rows(50, [0, 1]) + copies
-    assert_tree(fit_tree(frame(spark, rows), FEATURES, "y", limits=TIGHT), slow.grow(rows, FEATURES, "y"))
+    assert_tree(
+        fit_tree(frame(spark, rows), FEATURES, "y", limits=TIGHT), slow.grow(rows, FEATURES, "y")
+    )
 
 
 @pytest.mark.parametrize(
@@ -126,7 +133,9 @@ def test_corner_cases(spark, points):
     rows = [{"a": a, "b": b, "c": 0, "y": y} for a, b, y in points]
     model, tree = fit_tree(frame(spark, rows), FEATURES, "y"), slow.grow(rows, FEATURES, "y")
     assert_tree(model, tree)
-    assert_rows(model.predict(frame(spark, rows)).select("leaf"), [(slow.leaf_of(tree, r),) for r in rows])
+    assert_rows(
+        model.predict(frame(spark, rows)).select("leaf"), [(slow.leaf_of(tree, r),) for r in rows]
+    )
 
 
 def test_unusable_training_values_are_refused(spark):
@@ -165,7 +174,9 @@ def test_a_saved_tree_loads_unchanged(spark, grown, tmp_path):
 def test_pruning_follows_the_weakest_links(spark, grown, band_levels):
     rows, model, tree = grown
     limits, steps = PruningLimits(band_levels), [(0, tree), *slow.weakest_links(tree)]
-    path = sweeps.pruning_path(model, frame(spark, rows).withColumn("split", F.lit("train")), "y", limits=limits)
+    path = sweeps.pruning_path(
+        model, frame(spark, rows).withColumn("split", F.lit("train")), "y", limits=limits
+    )
     expected = [
         (step, alpha, slow.n_leaves(left), slow.tree_accuracy(left, rows, "y"), 0)
         for step, (alpha, left) in enumerate(steps)
