@@ -153,9 +153,13 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
-    result = command(build_session(f"flowlens {command.__name__}", master), **arguments)
+    try:
+        result = command(build_session(f"flowlens {command.__name__}", master), **arguments)
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     if result is not None:
         result.show(SHOWN_ROWS, truncate=False)
 

@@ -12,6 +12,7 @@ from flowlens.operators.ordering import with_line_positions
 from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES
 from flowlens.settings import Task
+from flowlens.sources.filesystem import literal, require_unused
 from flowlens.sources.flow_csv import read_flow_csv, read_flow_files
 from flowlens.sources.text_files import find_files, listing
 
@@ -43,6 +44,7 @@ def load_flow_table(spark: SparkSession, root: str, output: str, task: Task) ->
     with addresses as numbers. `quarantine` has the lines that break the schema, and `unusable` the
     other rows that were left out, both with the reason.
     """
+    require_unused(spark, output)
     files = find_files(spark, root, task.feature_set.files)
     parsed = read_flow_files(spark, root, files)
     is_first = F.col("row_no") == 1
@@ -70,7 +72,7 @@ def load_flow_table(spark: SparkSession, root: str, output: str, task: Task) ->
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet to a path that must be new, and return what was stored."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> None:

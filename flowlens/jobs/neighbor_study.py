@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.jobs.loading import LoadedFlows, load_flow_table, write_table, write_tables
+from flowlens.jobs.loading import load_flow_table, write_table, write_tables
 from flowlens.operators.classes import class_counts, class_labels
 from flowlens.operators.columns import union_tagged
 from flowlens.operators.correlation import correlation_matrix
@@ -17,7 +17,7 @@ from flowlens.operators.neighbors.votes import best_k, class_probabilities, k_sw
 from flowlens.operators.profile import describe, histograms
 from flowlens.operators.scaling import MinMax
 from flowlens.operators.splits import TEST, TRAIN, VALID, part, stratified_split, three_way_split
-from flowlens.runtime import concurrently
+from flowlens.runtime import concurrently, spread
 from flowlens.schema import ADDRESSES
 from flowlens.settings import NEIGHBOR_COUNTS, NEIGHBORS, TCP_MALWARE_TASK
 
@@ -31,12 +31,12 @@ def run_neighbor_study(spark: SparkSession, root: str, output: str) -> DataFrame
     'test' scores of the five-neighbour detector, and the 'valid' scores of every k that was tried.
     """
     loaded = load_flow_table(spark, root, output, TCP_MALWARE_TASK)
-    rows = loaded.table.select("row_id", *_FEATURES, _LABEL)
+    rows = spread(loaded.table.select("row_id", *_FEATURES, _LABEL), "row_id", store=True)
     tested, swept, _ = concurrently(
         spark,
         partial(_test, rows, output),
         partial(_tune, rows, output),
-        partial(_describe, loaded, output),
+        partial(_describe, rows, loaded.files, output),
     )
     sections = {
         TEST: tested.withColumn("k", F.lit(NEIGHBORS)).unpivot("k", None, "metric", "figure"),
@@ -45,10 +45,9 @@ def run_neighbor_study(spark: SparkSession, root: str, output: str) -> DataFrame
     return write_table(union_tagged(sections, "section"), f"{output}/report")
 
 
-def _describe(loaded: LoadedFlows, output: str) -> None:
-    rows = loaded.table
+def _describe(rows: DataFrame, files: DataFrame, output: str) -> None:
     tables = {
-        "files": loaded.files,
+        "files": files,
         "class_counts": class_counts(rows, _LABEL),
         "feature_summaries": describe(rows, _FEATURES),
         "histograms": histograms(rows, _FEATURES),

@@ -13,6 +13,7 @@ from flowlens.operators.trees.pruning import Alpha, prune
 from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES, FLOW_COLUMNS
 from flowlens.settings import APP_TASK, MALWARE_TASK, Task
+from flowlens.sources.filesystem import require_unused
 
 
 def training_holdout(flows: DataFrame, task: Task, *extra: str) -> DataFrame:
@@ -29,6 +30,7 @@ def train_and_save(flows: DataFrame, models: str, alpha: Alpha = 0) -> None:
         tree = fit_tree(part(training_holdout(flows, task), TRAIN), task.features, task.label)
         prune(tree, alpha).save(f"{models}/{task.name}")
 
+    require_unused(flows.sparkSession, models)
     concurrently(flows.sparkSession, partial(train, MALWARE_TASK), partial(train, APP_TASK))
 
 
@@ -38,6 +40,7 @@ def score_reports(reports: DataFrame, models: str, output: str) -> DataFrame:
     A prediction is null if the report lacks a feature of that tree. The application tree only
     knows TCP traffic, so it gives no prediction for other reports.
     """
+    require_unused(reports.sparkSession, output)
     needed = "report_id", "conversation_id", "protocol = 'TCP' AS is_tcp", *FLOW_COLUMNS
     numeric = as_numbers_or_null(reports, ADDRESSES)
     scored = numeric.selectExpr(*needed).dropDuplicates(["report_id"])

@@ -13,11 +13,11 @@ too large, and a shard with many queries is searched by several tasks.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +29,7 @@ from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import EUCLIDEAN, Metric
 from flowlens.operators.neighbors.tasks import ShardSearch
 from flowlens.operators.salting import salted_cogroup
-from flowlens.runtime import by_number, checkpoint, cores, share
+from flowlens.runtime import by_number, checkpoint, concurrently, cores, share
 
 _SAMPLE_ROWS_PER_CELL = 16
 _MIN_SAMPLE_ROWS = 2048
@@ -42,7 +42,7 @@ class IndexLimits:
 
     shard_rows: int = 500_000
     max_cells: int = 1 << 17
-    slice_rows: int = 100_000
+    slice_rows: int = 250_000
 
 
 DEFAULT_LIMITS = IndexLimits()
@@ -93,8 +93,8 @@ class NeighborIndex:
         n_shards = max(2 * cores(spark), self._partitions)
         n_cells = min(n_shards, limits.max_cells)
         self._shards_per_cell = math.ceil(n_shards / n_cells)
-        cells, is_crowded = _cut_cells(train, features, n_train, n_cells, metric)
-        self._cells = share(spark, cells)
+        self._cells, is_crowded = _cut_cells(train, features, n_train, n_cells, metric)
+        self._shared_cells = share(spark, self._cells)
 
         named = f"bigint({quoted(id_column)}) AS _id", f"{quoted(label)} AS _label"
         points = train.selectExpr(*named, *self._coordinates())
@@ -103,7 +103,6 @@ class NeighborIndex:
             points = points.withColumn("_copy", copy).where(f"_copy <= {k}").drop("_copy")
         sharded = self._by_shard(points.withColumn("_shard", self._shard("_id")))
         self._points = sharded.persist(StorageLevel.MEMORY_AND_DISK)
-        self._boxes = share(spark, self._bounding_boxes(cells))
 
     def __enter__(self) -> "NeighborIndex":
         return self
@@ -125,11 +124,13 @@ class NeighborIndex:
         """
         carried = [name for name in queries.columns if name not in self.features]
         usable = " AND ".join(map(finite, self._axes))
-        located = checkpoint(
+        placed = (
             queries.selectExpr(*map(quoted, carried), *self._coordinates())
             .selectExpr("*", f"{usable} AS _usable", "monotonically_increasing_id() AS _query")
             .withColumn("_shard", self._shard("_query"))
         )
+        steps = partial(checkpoint, placed), lambda: self._boxes
+        located, _ = concurrently(queries.sparkSession, *steps)
         distance = self._metric.finish_sql.format("n.distance")
         neighbor = f"named_struct('distance', {distance}, 'id', n.id, 'label', n.label)"
         return (
@@ -185,7 +186,7 @@ class NeighborIndex:
         return by_number(rows, "_shard", self._partitions)
 
     def _shard(self, identity: str) -> Column:
-        cells = self._cells
+        cells = self._shared_cells
 
         @F.arrow_udf("bigint")
         def cell_of(*columns: pa.Array) -> pa.Array:
@@ -195,7 +196,9 @@ class NeighborIndex:
         within_cell = F.expr(f"pmod(xxhash64({identity}), {self._shards_per_cell})")
         return (cell_of(*self._axes) * self._shards_per_cell + within_cell).cast("int")
 
-    def _bounding_boxes(self, cells: AxisSplits) -> Boxes:
+    @cached_property
+    def _boxes(self) -> Broadcast:
+        """The bounds of each cell's rows; finding them also fills the cache."""
         extremes = [f"{end}({axis})" for end in ("min", "max") for axis in self._axes]
         usable = f"every({' AND '.join(map(finite, self._axes))}) AS usable"
         stats = (
@@ -204,11 +207,11 @@ class NeighborIndex:
             .toArrow()
         )
         if not all(stats["usable"].to_pylist()):
-            self.close()
             raise ValueError("a training row has a null, NaN or infinite feature")
         low, high = np.split(feature_matrix(stats.select(extremes).columns), 2)
-        leaves = np.flatnonzero(cells.axis == LEAF)[stats["cell"].to_numpy()]
-        return Boxes.around(cells, leaves, low, high, stats["first_id"].to_numpy())
+        leaves = np.flatnonzero(self._cells.axis == LEAF)[stats["cell"].to_numpy()]
+        boxes = Boxes.around(self._cells, leaves, low, high, stats["first_id"].to_numpy())
+        return share(self._points.sparkSession, boxes)
 
 
 def _cut_cells(

@@ -10,7 +10,8 @@ from flowlens.operators.arrays import feature_matrix, ordered_pairs
 from flowlens.operators.neighbors.distances import Metric
 from flowlens.operators.neighbors.shard import NO_NEIGHBOR, Shard
 
-_ROUTED_AT_ONCE = 1024
+# Queries are routed in parts, so that this many pairs suffice even if each reaches every shard.
+_MAX_PAIRS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,9 @@ class ShardSearch:
         ids = np.append(points["_id"].to_numpy(), np.iinfo(np.int64).max)
         reach_id = ids[np.minimum(best.imag[:, -1], len(ids) - 1).astype(np.int64)]
         home = queries["_shard"][0].as_py()
-        parts = (slice(i, i + _ROUTED_AT_ONCE) for i in range(0, len(best), _ROUTED_AT_ONCE))
+        n_shards = (self.boxes.value.splits.leaf_numbers[-1] + 1) * self.shards_per_cell
+        size = np.clip(_MAX_PAIRS // n_shards, 1, 4096)
+        parts = (slice(first, first + size) for first in range(0, len(best), size))
         visits = [self._visits(x[:, p], best.real[p], reach_id[p], home) for p in parts]
         added = {
             "_found": _found(best, points),

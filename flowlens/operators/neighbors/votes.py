@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.metrics import binary_scores
 from flowlens.operators.splits import TEST, VALID, part
 from flowlens.runtime import local_frame
+from flowlens.schema import BENIGN, MALWARE
 
 METRICS = ("recall", "precision", "accuracy")
 
@@ -52,9 +53,21 @@ def class_probabilities(found: DataFrame, classes: Sequence) -> DataFrame:
 
 def k_sweep(found: DataFrame, label: str, ks: Sequence[int], weighted: bool = False) -> DataFrame:
     """Binary scores for each `k`, from one search that found at least the largest k."""
-    each_k = found.selectExpr("*", f"explode(array({', '.join(map(str, ks))})) AS k")
-    all_ks = local_frame(found.sparkSession, [(k,) for k in ks], "k int")
-    return binary_scores(each_k.withColumn("prediction", vote("k", weighted)), label, ["k"], all_ks)
+    weight = _INVERSE_DISTANCE if weighted else "1D"
+    pro = f"so_far.pro + if(n.label = {MALWARE}, {weight}, 0)"
+    con = f"so_far.con + if(n.label = {MALWARE}, 0, {weight})"
+    # One pass over the neighbours notes the verdict after each as a digit.
+    verdicts = f"""aggregate(
+        neighbors,
+        named_struct('pro', 0D, 'con', 0D, 'digits', ''),
+        (so_far, n) -> named_struct('pro', {pro}, 'con', {con},
+            'digits', so_far.digits || if({pro} > {con}, '{MALWARE}', '{BENIGN}'))).digits"""
+    predicted = (
+        found.select(label, F.expr(verdicts).alias("_verdicts"))
+        .selectExpr("*", f"explode(array({', '.join(map(str, ks))})) AS k")
+        .withColumn("prediction", F.expr("try_cast(right(left(_verdicts, k), 1) AS int)"))
+    )
+    return binary_scores(predicted, label, ["k"], local_frame(found.sparkSession, zip(ks), "k int"))
 
 
 def best_k(sweep: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.runtime import checkpoint, local_frame
+from flowlens.runtime import BROADCAST_ROWS, checkpoint, collect_if_small, local_frame
 
 # Up to this position, a top-k scan finds a row more cheaply than a full sort.
 TOP_K_POSITIONS = 10_000
+# The most lines of one file that a task numbers.
 RUN_LINES = 1_000_000
 
 
@@ -16,25 +19,21 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str = "row_id")
     """Number all rows from 0 without gaps, by the columns in `order`."""
     sliced = _sorted_slices(rows, order)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_n"), F.min("_seq").alias("_first"))
-    shift = F.coalesce(F.sum("_n").over(_earlier_slices()), F.lit(0)) - F.col("_first")
-    shifts = sizes.select("_slice", shift.alias("_shift"))
-    position = F.col("_seq") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias(name))
+    placed = sliced.join(_sums_before(sizes, ["_slice"], ["_n"]), "_slice")
+    return placed.select(*rows.columns, F.expr("_n + (_seq - _first)").alias(name))
 
 
 def with_line_positions(lines: DataFrame, name: str = "row_id") -> DataFrame:
     """`with_positions` by `source_file` and `row_no`, where `row_no` counts a file's lines.
 
-    Runs of line numbers are then ranges of bounded size, so nothing needs sampling or storing. Only
-    the sizes of the runs, one for each file and million lines, are added up in one place.
+    Runs of line numbers are then ranges of bounded size, so nothing needs sampling or storing.
     """
     run = ["source_file", "_run"]
     in_runs = lines.withColumn("_run", F.expr(f"row_no DIV {RUN_LINES}"))
-    earlier = F.sum("count").over(Window.orderBy(*run)) - F.col("count")
-    starts = in_runs.groupBy(*run).count().select(*run, earlier.alias("_start"))
-    in_run = Window.partitionBy(*run).orderBy("row_no")
+    starts = _sums_before(in_runs.groupBy(run).agg(F.count("*").alias("_n")), run, ["_n"])
+    in_run = Window.partitionBy(run).orderBy("row_no")
     placed = in_runs.withColumn("_place", F.row_number().over(in_run)).join(starts, run)
-    return placed.select(*lines.columns, F.expr("_start + _place - 1").alias(name))
+    return placed.select(*lines.columns, F.expr("_n + _place - 1").alias(name))
 
 
 def with_running_totals(
@@ -43,12 +42,9 @@ def with_running_totals(
     """Add each of `totals`: the sum of a column over all rows up to and including this one."""
     sliced = _sorted_slices(rows, order)
     sums = sliced.groupBy("_slice").agg(*(F.sum(c).alias(name) for name, c in totals.items()))
-    carried = sums.withColumns(
-        {name: F.coalesce(F.sum(name).over(_earlier_slices()), F.lit(0)) for name in totals}
-    )
     in_slice = Window.partitionBy("_slice").orderBy("_seq")
     return (
-        sliced.join(F.broadcast(carried), "_slice")
+        sliced.join(_sums_before(sums, ["_slice"], list(totals)), "_slice")
         .withColumns({name: F.col(name) + F.sum(c).over(in_slice) for name, c in totals.items()})
         .drop("_slice", "_seq")
     )
@@ -72,17 +68,18 @@ def lookup(rows: DataFrame, positions: Sequence[int]) -> DataFrame:
 def leading_rows(
     rows: DataFrame, order: Sequence[str], n: int, name: str, descending: bool = False
 ) -> DataFrame:
-    """The first `n` rows in `order`, numbered from 0 in the column `name`."""
-    keys = [F.desc(column) if descending else F.asc(column) for column in order]
-    place = F.row_number().over(Window.orderBy(*keys)).cast("bigint") - 1
-    return rows.orderBy(*keys).limit(n).withColumn(name, place)
+    """The first `n` rows in `order` by a top-k scan, numbered from 0 in the column `name`."""
+    top = rows.orderBy(*order, ascending=not descending).limit(n)
+    entries = F.collect_list(F.struct(F.struct(*order), F.struct("*").alias("row")))
+    numbered = top.select(F.posexplode(F.sort_array(entries, asc=not descending)))
+    return numbered.select("row.*", F.col("pos").cast("bigint").alias(name))
 
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first and the last `n` rows in `order`, with their `side` and position as `row_id`."""
     head = leading_rows(rows, order, n, "_place").withColumn("side", F.lit("head"))
     tail = leading_rows(rows, order, n, "_place", descending=True).withColumns(
-        {"side": F.lit("tail"), "_place": rows.count() - 1 - F.col("_place")}
+        {"side": F.lit("tail"), "_place": rows.select(F.count("*")).scalar() - 1 - F.col("_place")}
     )
     others = [name for name in rows.columns if name != "row_id"]
     return head.unionByName(tail).select("side", F.col("_place").alias("row_id"), *others)
@@ -104,6 +101,15 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(ranged.withColumns(places))
 
 
-def _earlier_slices():
-    """For summaries with one row per shuffle partition, which also bounds their broadcast."""
-    return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+def _sums_before(summary: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace `columns` by their sums over all earlier rows; broadcast if the rows are few."""
+    few = collect_if_small(summary, BROADCAST_ROWS)
+    if few is None:
+        totals = with_running_totals(summary, order, {f"{name}_total": name for name in columns})
+        earlier = {name: F.col(f"{name}_total") - F.col(name) for name in columns}
+        return totals.withColumns(earlier).select(*summary.columns)
+    few = few.sort_by([(name, "ascending") for name in order])
+    for name in columns:
+        shifted = pa.chunked_array([[0], *few[name].chunks], few[name].type)[: few.num_rows]
+        few = few.set_column(few.column_names.index(name), name, pc.cumulative_sum(shifted))
+    return F.broadcast(summary.sparkSession.createDataFrame(few, summary.schema))

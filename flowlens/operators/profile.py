@@ -4,13 +4,13 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
 from flowlens.operators.ordering import with_running_totals
 from flowlens.operators.scaling import MinMax
-from flowlens.runtime import local_frame
+from flowlens.runtime import cores, local_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -27,7 +27,7 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     values = _values(rows, features)
     levels = [level + side * BRACKET for level in QUARTILES.values() for side in (-1, 1)]
     summaries = sorted(
-        values.groupBy("index")
+        _by_feature(values)
         .agg(
             F.count("value").alias("n"),
             F.avg("value").alias("mean"),
@@ -58,9 +58,7 @@ def describe_approx(
     sketch = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(4 / rank_error))
     every_feature = rows.sparkSession.range(0, len(features), 1, 1).selectExpr("int(id)", "NULL")
     return (
-        _values(rows, features)
-        .union(every_feature)
-        .groupBy("index")
+        _by_feature(_values(rows, features).union(every_feature))
         .agg(
             F.count("value").alias("n_values"),
             F.min("value").alias("min_value"),
@@ -100,6 +98,11 @@ def _values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return values.where("value IS NOT NULL")
 
 
+def _by_feature(values: DataFrame) -> GroupedData:
+    """For sketches: the number that one task must merge then follows the cluster, not the data."""
+    return values.coalesce(4 * cores(values.sparkSession)).groupBy("index")
+
+
 def _bin_sql(first: int, stop: int) -> str:
     """A binary search of `edges`; a division could put a value on the wrong side of an edge."""
     if stop - first == 1:

@@ -3,13 +3,20 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowlens.runtime import BROADCAST_ROWS, broadcast_if_small, collect_if_small
+from flowlens.runtime import (
+    BROADCAST_ROWS,
+    MAX_PARTITIONS,
+    broadcast_if_small,
+    collect_if_small,
+    cores,
+)
+
+_MIN_SLICE_ROWS = 20_000
 
 
 def salted_cogroup(
@@ -23,16 +30,11 @@ def salted_cogroup(
 ) -> DataFrame:
     """Call `answer(probes, lookup)` on the rows of each key that has probes.
 
-    The caller bounds the `lookup` rows of a key. A key with more than `slice_rows` probes is cut
-    into slices, each with its own copy of those rows. `probes` is read more than once, so it should
-    be stored. If `lookup` is cached by key, `like_lookup` partitions the probes in the same way,
-    and the lookup is not shuffled again.
+    The caller bounds the `lookup` rows of a key. A key with more than `slice_rows` probes, or more
+    than one core's share, is cut into slices, each with its own copy of those rows. `probes` is
+    read more than once, so it should be stored. If `lookup` is cached by key, `like_lookup`
+    partitions the probes in the same way, and the lookup is not shuffled again.
     """
-    keys = list(keys)
-    slices = probes.groupBy(keys).agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _slices"))
-    counted = collect_if_small(slices, BROADCAST_ROWS)
-    if counted is not None:
-        slices = F.broadcast(probes.sparkSession.createDataFrame(counted, slices.schema))
 
     def answered(asking: pa.Table, known: pa.Table) -> pa.Table:
         return answer(asking, known) if asking.num_rows else to_arrow_schema(schema).empty_table()
@@ -40,18 +42,33 @@ def salted_cogroup(
     def cogrouped(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
         return left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(answered, schema)
 
-    cool_lookup = lookup.join(slices.where("_slices = 1"), keys, "left_semi")
-    if counted is not None and not pc.any(pc.greater(counted["_slices"], 1)).as_py():
+    spark, keys = probes.sparkSession, list(keys)
+    loads, has_hot_keys = probes.groupBy(keys).agg(F.count("*").alias("_load")), True
+    if (counted := collect_if_small(loads, BROADCAST_ROWS)) is not None:
+        loads = F.broadcast(spark.createDataFrame(counted, loads.schema))
+        sizes = counted["_load"].to_numpy()
+        slice_rows = min(slice_rows, max(_MIN_SLICE_ROWS, sizes.sum() // cores(spark)))
+        has_hot_keys = sizes.max(initial=0) > slice_rows
+    cool_lookup = lookup.join(loads.where(f"_load <= {slice_rows}"), keys, "left_semi")
+    if not has_hot_keys:
         return cogrouped(like_lookup(probes), cool_lookup, keys)
 
+    slices = loads.select(*keys, F.expr(f"ceil(_load / {slice_rows}) AS _slices"))
     hot = broadcast_if_small(slices.where("_slices > 1"))
-    hot_probes = (
-        probes.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
-        .join(hot, keys)
-        .withColumn("_salt", F.pmod("_salt", "_slices"))
-        .drop("_slices")
-    )
-    every_salt = F.expr("explode(sequence(0L, _slices - 1))")
-    hot_lookup = lookup.join(hot, keys).withColumn("_salt", every_salt).drop("_slices")
     cool = cogrouped(like_lookup(probes.join(hot, keys, "left_anti")), cool_lookup, keys)
-    return cool.unionByName(cogrouped(hot_probes, hot_lookup, [*keys, "_salt"]))
+    return cool.unionByName(cogrouped(*_salted(probes, lookup, keys, hot), [*keys, "_salt"]))
+
+
+def _salted(
+    probes: DataFrame, lookup: DataFrame, keys: list[str], hot: DataFrame
+) -> list[DataFrame]:
+    """The probes of hot keys with one `_salt` each, and their lookup rows with every salt."""
+    scattered = probes.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
+    sides = (
+        scattered.join(hot, keys).withColumn("_salt", F.pmod("_salt", "_slices")),
+        lookup.join(hot, keys).withColumn("_salt", F.expr("explode(sequence(0L, _slices - 1))")),
+    )
+    # Copies compress to almost nothing, so Spark would merge their slices again if left to choose.
+    (n_slices,) = hot.selectExpr("coalesce(sum(_slices), 1)").first()
+    partitions = min(4 * n_slices, MAX_PARTITIONS)
+    return [side.drop("_slices").repartition(partitions, *keys, "_salt") for side in sides]

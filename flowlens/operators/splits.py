@@ -204,6 +204,7 @@ def _likely_window(rank: int, n_keys: int, budget: int) -> _Window:
 def _prefix_counts(
     keys: DataFrame, windows: Mapping[tuple[Hashable, int], _Window]
 ) -> dict[tuple[Hashable, int], list[tuple[str, int]]]:
+    """There is one window for each seed, or for each class and part, so they can be broadcast."""
     schema = f"group {keys.dtypes[0][1]}, rank bigint, low string, high string, digits int"
     sought = local_frame(keys.sparkSession, (target + w for target, w in windows.items()), schema)
     prefix = f"""CASE WHEN key < low THEN '{_BEFORE_ALL_KEYS}'

@@ -97,8 +97,9 @@ def count(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield from _count_axis(plan, routed, axis)
 
 
-def assess(plan: Pass, cells: pa.Table) -> pa.Table:
+def assess(shared: Broadcast, cells: pa.Table) -> pa.Table:
     """From the cells of one span: its best split between cells, and the spans that may beat it."""
+    plan: Pass = shared.value
     span = cells["span"][0].as_py()
     inside, low, high = _in_order(plan, cells)
     through = plan.below[span] + np.cumsum(inside, axis=0)

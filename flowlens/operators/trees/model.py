@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.sql import finite, quoted
 from flowlens.operators.trees import routing
 from flowlens.runtime import local_frame, share
+from flowlens.sources.filesystem import literal
 
 _METADATA_SCHEMA = "features array<string>, classes string, max_nodes bigint"
 _OUTCOME = ("leaf", "prediction")
@@ -86,6 +87,7 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        path = literal(path)
         features, classes, max_nodes = spark.read.json(f"{path}/metadata", _METADATA_SCHEMA).first()
         nodes = spark.read.parquet(f"{path}/nodes")
         return cls(nodes, tuple(features), tuple(json.loads(classes)), max_nodes)

@@ -107,7 +107,7 @@ class SplitSearch:
         *columns, _, _ = map(np.array, zip(*spans, strict=True))
         plan = cells.Pass(upper, self.edges, *columns, np.array(list(map(self._shift, spans))))
         shared = share(blocks.sparkSession, plan)
-        schema = from_arrow_schema(cells.FINDINGS)
+        assess = partial(cells.assess, shared)
         findings = (
             blocks.mapInArrow(partial(cells.count, shared), plan.cell_schema)
             .groupBy(*cells.KEYS)
@@ -118,7 +118,7 @@ class SplitSearch:
                 F.expr("max(high) AS high"),
             )
             .groupBy("span")
-            .applyInArrow(lambda counted: cells.assess(shared.value, counted), schema)
+            .applyInArrow(lambda counted: assess(counted), from_arrow_schema(cells.FINDINGS))
             .toArrow()
         )
         shared.destroy()

@@ -94,7 +94,7 @@ class Grower:
         steps = ((self._finish_in_tasks, small), (self._next_waves, large))
         below = concurrently(spark, *(partial(step, blocks, wave, of) for step, of in steps if of))
         upper = spark.createDataFrame(self._table(settled), self.node_format.schema)
-        return union_all([upper, *below])
+        return union_all([upper.coalesce(1), *below])
 
     def _can_grow(self, node: Node) -> bool:
         return node.is_mixed and len(node.path) - 1 < self.max_depth

@@ -15,6 +15,7 @@ from flowlens.operators.features import (
     with_labels,
 )
 from flowlens.operators.ordering import head_and_tail, rows_at, with_positions
+from flowlens.runtime import spread
 from flowlens.schema import FLOW_COLUMNS, MEASURES
 from flowlens.settings import SPOT_CHECK_POSITIONS
 from flowlens.sources.tables import archived_flows, flow_reviews, sensor_reports
@@ -38,7 +39,7 @@ def assign_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version, hexadecimal digits and number of both addresses; all null for an invalid one."""
-    parsed = archived_flows(spark, data_dir).select(
+    parsed = spread(archived_flows(spark, data_dir), "flow_id").select(
         "flow_id", *(parse_address(f"address_{end}").alias(end) for end in "ab")
     )
     names = "version", "hex", "number"

@@ -1,7 +1,7 @@
 """Decision boundaries of malware detectors over the first two TCP features, scaled."""
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators.decision_grid import (
@@ -20,9 +20,9 @@ AXES = FLOW_COLUMNS[:2]
 def classifier_decision_grid(
     spark: SparkSession, data_dir: str, classifier: Classifier | Estimator | None = None
 ) -> DataFrame:
-    """The boundary of any classifier that the caller supplies; Gaussian naive Bayes otherwise."""
+    """The boundary of any classifier that the caller supplies; a random forest otherwise."""
     train = part(scaled(stratified_rows(spark, data_dir, *AXES)), TRAIN)
-    return decision_grid(train, AXES, "malware", classifier or NaiveBayes(modelType="gaussian"))
+    return decision_grid(train, AXES, "malware", classifier or RandomForestClassifier(seed=0))
 
 
 def knn_decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowlens.sources.filesystem import remove_scratch
+from flowlens.sources.filesystem import ScratchFolder, literal
 
+# The most rows of a narrow table that are broadcast for a join.
 BROADCAST_ROWS = 500_000
+# Up to this size, a checkpoint is cheaper to write and read than Parquet.
 SMALL_INPUT_BYTES = 32 << 20
+# With this much input for each core, a file scan keeps them all busy.
+SPLIT_BYTES = 8 << 20
+# Beyond this, the bookkeeping of a shuffle costs more than smaller tasks gain.
 MAX_PARTITIONS = 100_000
 
 
@@ -55,21 +60,22 @@ def snapshot(rows: DataFrame) -> DataFrame:
     if input_bytes(rows) <= SMALL_INPUT_BYTES:
         return checkpoint(rows)
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "snapshot")
-    rows.write.parquet(folder)
-    remove_scratch(spark, folder, at_exit=True)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = f"{ScratchFolder(spark, shared_folder(spark)).path}/rows"
+    # Most measures have too many distinct values to repay an attempt at dictionary encoding.
+    plain = {f"parquet.enable.dictionary#{c}": False for c, kind in rows.dtypes if kind != "string"}
+    rows.write.options(**plain).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
 @contextmanager
 def scratch_table(rows: DataFrame, partition_by: str) -> Iterator[str]:
-    """Write `rows` as Parquet to a new folder that lasts as long as the block."""
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.partitionBy(partition_by).parquet(folder)
+    """Write `rows` as Parquet to a new folder, and yield it for reading until the block ends."""
+    scratch = ScratchFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        yield folder
+        rows.write.partitionBy(partition_by).parquet(f"{scratch.path}/rows")
+        yield literal(f"{scratch.path}/rows")
     finally:
-        remove_scratch(rows.sparkSession, folder)
+        scratch.remove()
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -83,11 +89,15 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores; a large one already has enough file splits."""
-    if input_bytes(rows) > SMALL_INPUT_BYTES * cores(rows.sparkSession):
+def spread(rows: DataFrame, key: str, store: bool = False) -> DataFrame:
+    """Deal a small input out to all cores, and `store` it so if it is to be read many times.
+
+    A large input already has enough file splits and is left as it is.
+    """
+    if input_bytes(rows) > SPLIT_BYTES * cores(rows.sparkSession):
         return rows
-    return rows.repartition(cores(rows.sparkSession), key)
+    dealt = rows.repartition(cores(rows.sparkSession), key)
+    return snapshot(dealt) if store else dealt
 
 
 def by_number(rows: DataFrame, column: str, n_groups: int) -> DataFrame:

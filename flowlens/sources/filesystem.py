@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session can read."""
 
+import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take some of its characters for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, located = _locate(spark, path)
     return filesystem.exists(located)
@@ -34,13 +41,19 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """The direct children of a folder, by name."""
     filesystem, located = _locate(spark, path)
     if not filesystem.exists(located):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"there is no folder {path}")
     return sorted(
         Entry(f.getPath().getName(), f.isDirectory(), f.getLen(), f.getModificationTime())
         for f in filesystem.listStatus(located)
     )
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse an output folder that holds anything, before hours of work instead of after."""
+    if exists(spark, path) and list_folder(spark, path):
+        raise FileExistsError(f"{path} is not empty; results are never overwritten")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, located = _locate(spark, path)
     filesystem.mkdirs(located)
@@ -51,15 +64,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if filesystem.exists(new):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} already exists")
     if not filesystem.rename(old, new):
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def remove_scratch(spark: SparkSession, path: str, at_exit: bool = False) -> None:
-    """Remove a scratch folder that this application made, now or when the application ends."""
-    filesystem, located = _locate(spark, path)
-    if at_exit:
-        filesystem.deleteOnExit(located)
-    else:
-        filesystem.delete(located, True)
+class ScratchFolder:
+    """A new folder with a unique name, which goes when the application ends at the latest.
+
+    This is the only kind of path that the package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._filesystem, self._located = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._located)
+        self._filesystem.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._located, True)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowlens.runtime import collect_if_small, local_frame
-from flowlens.sources.filesystem import exists, list_folder, make_folder, rename
+from flowlens.sources.filesystem import exists, list_folder, literal, make_folder, rename
 
 MAX_LISTED_BUCKETS = 100_000
 
@@ -67,7 +67,7 @@ def read_folders(spark: SparkSession, folders: Collection[str], schema: str) ->
     """The Parquet files of some folders as one table, which is empty if there are none."""
     if not folders:
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*map(literal, folders))
 
 
 class AppendTable:

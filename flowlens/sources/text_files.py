@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.functions.paths import ALL_FILES, FilePattern
 from flowlens.runtime import local_frame
-from flowlens.sources.filesystem import Entry, list_folder, to_uri
+from flowlens.sources.filesystem import Entry, list_folder, literal, to_uri
 
 LINE_SCHEMA = "source_file string, block bigint, text string"
 RANGE_BYTES = 32 << 20
@@ -66,7 +66,7 @@ def is_blank(column: str = "text") -> Column:
 
 def read_lines(spark: SparkSession, root: str, files: Sequence[Entry]) -> DataFrame:
     """All lines of `files`, without line ends or a leading byte-order mark."""
-    paths = [_literal(f"{root}/{file.name}") for file in files if not hidden_from_spark(file.name)]
+    paths = [literal(f"{root}/{file.name}") for file in files if not hidden_from_spark(file.name)]
     hidden = [file for file in files if hidden_from_spark(file.name)]
     lines = local_frame(spark, [], LINE_SCHEMA)
     if paths:
@@ -82,7 +82,7 @@ def stream_lines(
     """Like `read_lines`, as a stream of the files that arrive; a batch holds whole files."""
     root_depth = urlparse(to_uri(spark, root)).path.rstrip("/").count("/")
     depth = "regexp_count(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '/')"
-    text = file_stream(spark, max_files_per_batch).text(_literal(root), lineSep="\n")
+    text = file_stream(spark, max_files_per_batch).text(literal(root), lineSep="\n")
     readable = text.where(f"{depth} = {root_depth + 2} AND NOT contains({_RELATIVE_URI}, ':')")
     return _without_carriage_return(_located(readable).where(pattern.matches()))
 
@@ -118,11 +118,6 @@ def count_lines(spark: SparkSession, root: str, patterns: Sequence[FilePattern])
     return counted.select(*names.columns, "n_lines")
 
 
-def _literal(path: str) -> str:
-    """Escape what Spark would take for a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _located(text: DataFrame) -> DataFrame:
     # The path is a URI, in which "+" is itself and not a space.
     return text.selectExpr(

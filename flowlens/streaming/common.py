@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowlens.runtime import checkpoint
 from flowlens.sources.text_files import file_stream
 
 # Reports may come again however late, so their ids are kept for good: on disk, not on the heap.
@@ -60,15 +61,15 @@ def start(
     is_stored: Callable[[str], bool],
     output: str,
     options: StreamOptions,
+    has_state: bool = True,
 ) -> StreamingQuery:
     """Call `store(rows, name)` for each micro-batch, unless it was stored just before a stop."""
 
     def each_batch(rows: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if is_stored(name):
-            # Spark only commits a batch's state once its rows have been read.
-            rows.write.format("noop").mode("append").save()
-        else:
+        if has_state:
+            # Spark updates and commits the state as the rows are read, so read all of them once.
+            rows = checkpoint(rows)
+        if not is_stored(name := f"batch-{batch_id}"):
             store(rows, name)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}

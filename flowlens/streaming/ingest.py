@@ -31,7 +31,7 @@ def ingest_folder(
         store.add(parsed, parsed.headers.select("source_file"), name)
 
     lines = stream_lines(spark, root, ALL_FILES, max_files_per_batch)
-    return start(lines, append, store.has_run, output, options)
+    return start(lines, append, store.has_run, output, options, has_state=False)
 
 
 def ingested(spark: SparkSession, output: str) -> FlowStore:

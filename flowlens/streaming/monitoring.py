@@ -57,7 +57,7 @@ def profile_daily(
     )
 
     def update(changed: DataFrame, name: str) -> None:
-        table.merge(checkpoint(changed), name, partial(keep_latest, keys=keys, order=["n_values"]))
+        table.merge(changed, name, partial(keep_latest, keys=keys, order=["n_values"]))
 
     return start(summaries, update, table.has, output, options)
 
@@ -137,7 +137,7 @@ def track_confusion(
         reports.select("conversation_id", *REPORT_ORDER, *MEASURES),
         reviews.select("conversation_id", review.alias("review")),
     ]
-    return start(union_all(both), update, tallies.has, output, options)
+    return start(union_all(both), update, tallies.has, output, options, has_state=False)
 
 
 def live_confusion_matrix(spark: SparkSession, output: str) -> DataFrame:

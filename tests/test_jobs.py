@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from flowlens import cli
@@ -67,17 +68,23 @@ def test_neighbor_study(spark, csv_root, tmp_path):
 
 
 def test_scoring_needs_only_the_saved_trees(spark, awkward_dir, tmp_path):
-    cli.main(["train", awkward_dir, f"{tmp_path}/models"])
-    cli.main(
-        ["score", f"{awkward_dir}/sensor_flows.parquet", f"{tmp_path}/models", f"{tmp_path}/out"]
-    )
-    assert_rows(
-        spark.read.parquet(f"{tmp_path}/out"), expected_for(awkward_dir).score_sensor_flows()
-    )
+    models, output = f"{tmp_path}/models [1]", f"{tmp_path}/out [1]"
+    cli.main(["train", awkward_dir, models])
+    cli.main(["score", f"{awkward_dir}/sensor_flows.parquet", models, output])
+    assert_rows(pq.read_table(output), expected_for(awkward_dir).score_sensor_flows())
+
+
+@pytest.mark.usefixtures("spark")
+def test_earlier_results_are_left_alone(csv_root, tmp_path, capsys):
+    (tmp_path / "earlier").touch()
+    with pytest.raises(SystemExit):
+        cli.main(["load", "app", csv_root, str(tmp_path)])
+    assert "not empty" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.iterdir()] == ["earlier"]
 
 
 def test_the_flow_store_follows_a_folder_through_changes_and_a_stop(spark, tmp_path):
-    root, path = tmp_path / "csv", str(tmp_path / "store")
+    root, path = tmp_path / "csv", str(tmp_path / "store [1]")
 
     def deliver(name, *ports):
         write_csv(root, name, [csv_line(FLOW, port_a=port) for port in ports])

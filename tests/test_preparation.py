@@ -41,7 +41,9 @@ def test_positions_and_totals_carry_across_slices(spark):
         assert_rows(totals, [(*row, n, next(sums)) for n, row in enumerate(order)])
 
 
-def test_line_positions_carry_across_runs(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [10, 1000])
+def test_line_positions_carry_across_runs(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(ordering, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(ordering, "RUN_LINES", 4)
     places = [(file, n) for file in ("B", "a", "é") for n in range(1, 30) if n % 5]
     lines = local_frame(spark, reversed(places), "source_file string, row_no bigint")
