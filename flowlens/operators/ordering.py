@@ -72,7 +72,7 @@ def leading_rows(
     top = rows.orderBy(*order, ascending=not descending).limit(n)
     entries = F.collect_list(F.struct(F.struct(*order), F.struct("*").alias("row")))
     numbered = top.select(F.posexplode(F.sort_array(entries, asc=not descending)))
-    return numbered.select("row.*", F.col("pos").cast("bigint").alias(name))
+    return numbered.select("col.row.*", F.col("pos").cast("bigint").alias(name))
 
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
