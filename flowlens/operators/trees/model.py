@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.sql import finite, quoted
 from flowlens.operators.trees import routing
-from flowlens.runtime import local_frame, share
+from flowlens.operators.trees.nodes import Band
+from flowlens.runtime import cores, local_frame, share
 from flowlens.sources.filesystem import literal
 
 _METADATA_SCHEMA = "features array<string>, classes string, max_nodes bigint"
@@ -54,6 +55,14 @@ class TreeModel:
         """The number of nodes at each depth."""
         return [n for _, n in sorted(self.nodes.groupBy("depth").count().collect())]
 
+    def bands(self, levels: int, top: int = 0) -> list[Band]:
+        """Bands of so many levels that cover all splits from depth `top` down."""
+        sizes, at_least = self.level_sizes, cores(self.nodes.sparkSession)
+        return [
+            Band(depth, depth + levels, max(at_least, sum(sizes[depth:][:levels]) >> levels))
+            for depth in range(top, len(sizes) - 1, levels)
+        ]
+
     def tree(self, number: int) -> "TreeModel":
         """One of several trees as a model of its own."""
         nodes = self.nodes.where(F.col("tree") == number).withColumn("tree", F.lit(0))
@@ -114,10 +123,11 @@ class TreeModel:
     def _routed_in_bands(self, rows: DataFrame, limits: RoutingLimits) -> DataFrame:
         """Broadcast as many top levels as fit, and take rows to the nodes for the rest."""
         n_fitting = sum(n <= limits.broadcast_nodes for n in accumulate(self.level_sizes))
-        tops = range(max(0, n_fitting - 1), len(self.level_sizes) - 1, limits.band_levels)
-        upper = routing.Router.collect(self.nodes.where(f"depth <= {tops.start}"), self.features)
+        top = max(0, n_fitting - 1)
+        upper = routing.Router.collect(self.nodes.where(f"depth <= {top}"), self.features)
         started = self._routed_by_broadcast(rows, share(rows.sparkSession, upper))
-        return routing.by_bands(started, self.nodes, self.features, tops, limits.slice_rows)
+        bands = self.bands(limits.band_levels, top)
+        return routing.by_bands(started, self.nodes, self.features, bands, limits.slice_rows)
 
     def _with_outcome(self, rows: DataFrame, outcome: Column) -> DataFrame:
         usable = " AND ".join(finite(quoted(name)) for name in self.features)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,24 @@ def parent_path() -> Column:
     return F.expr("left(node, length(node) - 1)")
 
 
+class Band(NamedTuple):
+    """The levels from depth `top` down to `stop`, for work on trees too large for one process.
+
+    The part of a band below one node, a *piece*, has fewer than 2 ** (levels + 1) nodes whatever
+    the shape of the tree. Most pieces are tiny, so tasks take them in hashed buckets of that size.
+    """
+
+    top: int
+    stop: int
+    n_buckets: int
+
+    def with_pieces(self, rows: DataFrame, path: str, tree: str = "0") -> DataFrame:
+        """Add the `_piece` that the column `path` lies in, and its `_bucket`."""
+        pieces = rows.withColumn("_piece", F.expr(f"{tree} || left({path}, {self.top + 1})"))
+        bucket = F.expr(f"int(pmod(xxhash64(_piece), {self.n_buckets}))")
+        return pieces.withColumn("_bucket", bucket)
+
+
 class Nodes(NamedTuple):
     """Nodes as parallel arrays. Class counts are sparse: node `i` owns the next `n_classes[i]`
     entries of `class_index` and `class_count`, in rising order of class."""

@@ -19,17 +19,19 @@ from flowlens.operators.arrays import feature_matrix
 from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.columns import union_all
 from flowlens.operators.salting import salted_cogroup
-from flowlens.runtime import checkpoint
+from flowlens.operators.trees.nodes import Band
+from flowlens.runtime import by_number, checkpoint
 
 _COLUMNS = ("tree", "node", "depth", "feature", "threshold", "prediction")
 
 
 @dataclass(frozen=True)
 class Router:
-    """Nodes in memory. Those on the lowest level are the exits, whether leaves or not."""
+    """Nodes in memory. Rows enter on the highest level, and go no further than the lowest."""
 
     nodes: pa.Table
     splits: AxisSplits
+    n_entries: int
 
     @classmethod
     def of(cls, nodes: pa.Table, features: Sequence[str]) -> "Router":
@@ -38,21 +40,24 @@ class Router:
         depth = nodes["depth"].to_numpy()
         axis = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy()
         axis = np.where(depth == depth[-1], LEAF, axis)
-        return cls(nodes, AxisSplits.breadth_first(axis, nodes["threshold"].to_numpy()))
+        splits = AxisSplits.breadth_first(axis, nodes["threshold"].to_numpy())
+        return cls(nodes, splits, np.count_nonzero(depth == depth[0]))
 
     @classmethod
     def collect(cls, nodes: DataFrame, features: Sequence[str]) -> "Router":
         """From a node table whose size the caller has checked."""
         return cls.of(nodes.select(*_COLUMNS).toArrow(), features)
 
-    def exits(self, x: np.ndarray, trees: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The node that each point ends in, and its prediction if that node is a leaf."""
-        depth = self.nodes["depth"].to_numpy()
-        roots = self.nodes["tree"].to_numpy()[: np.searchsorted(depth, depth[0], "right")]
-        start = np.searchsorted(roots[:-1], trees)
-        reached = pa.array(self.splits.descend(x, start), mask=roots[start] != trees)
+    def exits(self, x: np.ndarray, key: str, entries: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The node that each point ends in, and its prediction if that node is a leaf.
+
+        Point `i` enters at the node whose column `key` is `entries[i]`, if there is one.
+        """
+        start = pc.index_in(entries, self.nodes[key][: self.n_entries])
+        reached = self.splits.descend(x, start.fill_null(0).to_numpy())
+        places = pc.if_else(start.is_valid(), reached, None)
         node, feature, label = (
-            self.nodes[name].chunk(0).take(reached) for name in ("node", "feature", "prediction")
+            self.nodes[name].chunk(0).take(places) for name in ("node", "feature", "prediction")
         )
         return node, pc.if_else(feature.is_null(), label, None)
 
@@ -82,7 +87,7 @@ def by_broadcast(router: Broadcast, features: Sequence[str], outcome_type: str)
 
     @F.arrow_udf(outcome_type)
     def route(trees: pa.Array, *columns: pa.Array) -> pa.Array:
-        exits = router.value.exits(feature_matrix(columns), trees.to_numpy())
+        exits = router.value.exits(feature_matrix(columns), "tree", trees)
         return pa.StructArray.from_arrays(exits, ["leaf", "prediction"])
 
     return route("_tree", *(F.expr(f"double({quoted(name)})") for name in features))
@@ -92,32 +97,32 @@ def by_bands(
     rows: DataFrame,
     nodes: DataFrame,
     features: Sequence[str],
-    tops: range,
+    bands: Sequence[Band],
     slice_rows: int,
 ) -> DataFrame:
-    """Trees of any size, cut into bands of levels that start at the depths `tops`.
+    """Trees of any size: band by band, the rows still on their way are shuffled to their piece.
 
-    A row without a `prediction` waits at the node `leaf` on the first of these depths. The part of
-    a band below one node has fewer than 2 ** (levels + 1) nodes, so it can meet its rows in a task.
+    A row without a `prediction` waits at the node `leaf`, on the top level of the first band.
     """
+    schema = rows.schema.toNullable()
     step = partial(_step_through_band, tuple(features), rows.columns)
     is_waiting = F.expr("prediction IS NULL AND leaf IS NOT NULL")
     arrived = []
-    for top in tops:
+    for band in bands:
         rows = checkpoint(rows)
         arrived.append(rows.where(~is_waiting))
-        band = nodes.where(F.col("depth").between(top, top + tops.step)).selectExpr(
-            "tree AS _tree", f"left(node, {top + 1}) AS leaf", *_COLUMNS
-        )
-        waiting, schema = rows.where(is_waiting), rows.schema.toNullable()
-        rows = salted_cogroup(waiting, band, ["_tree", "leaf"], step, schema, slice_rows)
+        waiting = band.with_pieces(rows.where(is_waiting), "leaf", "_tree")
+        levels = nodes.where(F.col("depth").between(band.top, band.stop)).select(*_COLUMNS)
+        pieces = band.with_pieces(levels, "node", "tree")
+        place = partial(by_number, column="_bucket", n_groups=band.n_buckets)
+        rows = salted_cogroup(waiting, place(pieces), ["_bucket"], step, schema, slice_rows, place)
     return union_all([*arrived, rows])
 
 
 def _step_through_band(
     features: Sequence[str], columns: Sequence[str], rows: pa.Table, nodes: pa.Table
 ) -> pa.Table:
-    x = feature_matrix(rows.select(features).columns)
-    leaf, prediction = Router.of(nodes, features).exits(x, rows["_tree"].to_numpy())
+    x, pieces = feature_matrix(rows.select(features).columns), rows["_piece"].combine_chunks()
+    leaf, prediction = Router.of(nodes, features).exits(x, "_piece", pieces)
     carried = {name: rows[name] for name in columns}
     return pa.table(carried | {"leaf": leaf, "prediction": prediction})
