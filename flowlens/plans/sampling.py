@@ -1,7 +1,6 @@
 """The splits, the sample and the scaling on which the models are trained and tested."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.operators import splits
 from flowlens.operators.classes import class_counts
@@ -12,9 +11,9 @@ from flowlens.operators.features import (
     stored_feature_table,
 )
 from flowlens.operators.scaling import MinMax
+from flowlens.operators.shapes import table_shapes
 from flowlens.operators.splits import TEST, TRAIN, VALID, part, sample_exactly
 from flowlens.plans.datasets import scaled, stratified_rows, three_way_rows
-from flowlens.runtime import local_frame
 from flowlens.schema import FLOW_COLUMNS, MEASURES
 from flowlens.settings import SAMPLE_ROWS
 from flowlens.sources.tables import archived_flows
@@ -58,17 +57,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     tcp = three_way_rows(spark, data_dir).selectExpr(
         f"explode(array('{TCP_FEATURES.name}', split))", "malware"
     )
-    names = (ALL_MEASURES.name, TCP_FEATURES.name, TRAIN, VALID, TEST)
-    listed = local_frame(spark, [(name, None) for name in names], "dataset string, malware int")
-    has_addresses = F.col("dataset") != ALL_MEASURES.name
-    width = F.when(has_addresses, len(FLOW_COLUMNS)).otherwise(len(MEASURES))
-    return (
-        every_protocol.union(tcp)
-        .union(listed)
-        .groupBy("dataset")
-        .agg(F.count("malware").alias("n_rows"), F.expr("count_if(malware = 1) AS n_malware"))
-        .withColumn("n_features", width)
-    )
+    widths = dict.fromkeys((TCP_FEATURES.name, TRAIN, VALID, TEST), len(FLOW_COLUMNS))
+    return table_shapes(every_protocol.union(tcp), widths | {ALL_MEASURES.name: len(MEASURES)})
 
 
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:

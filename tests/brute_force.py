@@ -162,14 +162,20 @@ def feature_splits(rows: list[dict], features: Sequence[str], label: str) -> lis
             left[moving] += 1
             right[moving] -= 1
             if value < following:
-                middle = float((Fraction(value) + Fraction(following)) / 2)
-                impurity = Node(left).impurity + Node(right).impurity
-                threshold = middle if middle < following else value
-                candidates.append((impurity, number, threshold, left.total()))
-        best += [min(candidates)] if candidates else []
+                candidates.append((_split_impurity(left, right), value, following, left.total()))
+        if candidates:
+            impurity, value, following, n_left = min(candidates)
+            middle = float((Fraction(value) + Fraction(following)) / 2)
+            best.append((impurity, number, middle if middle < following else value, n_left))
     return sorted(best)
 
 
+def _split_impurity(left: Counter, right: Counter) -> Fraction:
+    """The sum of both sides' `Node.impurity`, over one denominator."""
+    (m, a), (n, b) = ((side.total(), sum(c * c for c in side.values())) for side in (left, right))
+    return Fraction((m * m - a) * n + (n * n - b) * m, m * n)
+
+
 def grow(
     rows: list[dict], features: Sequence[str], label: str, max_depth: int | None = None
 ) -> Tree:

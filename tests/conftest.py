@@ -15,7 +15,8 @@ def spark():
         # Tiny tables never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("flowlens tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("flowlens tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
