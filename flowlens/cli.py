@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.conversations import merge_daily_reports
 from flowlens.jobs.flow_store import FlowStore
-from flowlens.jobs.loading import load_flow_table
+from flowlens.jobs.loading import load_flow_table, write_table
 from flowlens.jobs.neighbor_study import run_neighbor_study
 from flowlens.jobs.scoring import score_reports, train_and_save
 from flowlens.jobs.tree_study import run_tree_study
 from flowlens.operators.trees.model import TreeModel
-from flowlens.plans.neighbors import live_index
+from flowlens.plans import archive, boundaries, neighbors, profiles, sampling, sensors, trees
 from flowlens.schema import REPORT_SCHEMA, REVIEW_SCHEMA
 from flowlens.session import build_session
 from flowlens.settings import APP_TASK, MALWARE_TASK, TCP_MALWARE_TASK
+from flowlens.sources.filesystem import require_unused
 from flowlens.sources.flow_csv import validate_folder
 from flowlens.sources.tables import archived_flows
 from flowlens.streaming import ingest, monitoring, scoring
@@ -24,11 +25,21 @@ from flowlens.streaming.common import StreamOptions, parquet_stream
 
 SHOWN_ROWS = 300
 
+REPORTS = {
+    name: function
+    for module in (archive, profiles, sampling, trees, neighbors, boundaries, sensors)
+    for name, function in vars(module).items()
+    if inspect.getmodule(function) is module
+    and not name.startswith("_")
+    and inspect.signature(function).return_annotation is DataFrame
+}
+
 _TASKS = {task.name: task for task in (MALWARE_TASK, TCP_MALWARE_TASK, APP_TASK)}
 _ARGUMENTS = {
     "task": {"choices": list(_TASKS), "help": "what to learn, and from which files"},
+    "name": {"choices": list(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
     "csv_root": {"help": "folder whose subfolders hold the flow CSV files"},
-    "data_dir": {"help": "folder that holds flows.parquet"},
+    "data_dir": {"help": "folder that holds flows.parquet and the other tables"},
     "reports": {"help": "Parquet files of sensor reports"},
     "reviews": {"help": "Parquet files of analysts' verdicts"},
     "models": {"help": "folder of the saved trees"},
@@ -55,8 +66,8 @@ def sync(spark: SparkSession, csv_root: str, output: str) -> None:
 
 def tree_study(spark: SparkSession, task: str, csv_root: str, output: str) -> DataFrame:
     """Report the accuracy, variance and pruning of a decision tree."""
-    report = run_tree_study(spark, csv_root, output, _TASKS[task])
-    return report.orderBy("section", "setting", "metric")
+    figures = run_tree_study(spark, csv_root, output, _TASKS[task])
+    return figures.orderBy("section", "setting", "metric")
 
 
 def neighbor_study(spark: SparkSession, csv_root: str, output: str) -> DataFrame:
@@ -64,6 +75,12 @@ def neighbor_study(spark: SparkSession, csv_root: str, output: str) -> DataFrame
     return run_neighbor_study(spark, csv_root, output).orderBy("section", "k", "metric")
 
 
+def report(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Write one of the ready-made reports on a data folder."""
+    require_unused(spark, output)
+    return write_table(REPORTS[name](spark, data_dir), output)
+
+
 def train(spark: SparkSession, data_dir: str, models: str, alpha: float = 0.0) -> None:
     """Grow and save the malware tree and the application tree."""
     train_and_save(archived_flows(spark, data_dir), models, alpha)
@@ -105,7 +122,7 @@ def watch_neighbors(
 ) -> None:
     """Classify arriving TCP reports by their nearest archived flows."""
     stream, options = _arriving(spark, reports), StreamOptions(interval)
-    index, scaler = live_index(spark, data_dir)
+    index, scaler = neighbors.live_index(spark, data_dir)
     with index:
         scoring.score_with_neighbors(stream, index, scaler, output, options).awaitTermination()
 
@@ -140,6 +157,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     sync,
     tree_study,
     neighbor_study,
+    report,
     train,
     score,
     merge_reports,

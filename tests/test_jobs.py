@@ -74,6 +74,11 @@ def test_scoring_needs_only_the_saved_trees(spark, awkward_dir, tmp_path):
     assert_rows(pq.read_table(output), expected_for(awkward_dir).score_sensor_flows())
 
 
+def test_a_report_is_written_by_name(spark, awkward_dir, tmp_path):
+    cli.main(["report", "root_feature", awkward_dir, f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected_for(awkward_dir).root_feature())
+
+
 @pytest.mark.usefixtures("spark")
 def test_earlier_results_are_left_alone(csv_root, tmp_path, capsys):
     (tmp_path / "earlier").touch()
