@@ -105,7 +105,7 @@ def test_a_crowd_of_near_copies_needs_few_pairs(spark):
         join = jaccard_join._GroupedJoin(keyed, 5, 80, workspace)
         pairs = workspace.store(join.hub_pairs())
         components = connected_components(join.verified(pairs).drop("jaccard"), workspace)
-        assert Counter(first for _, first in tuples(components)) == {0: 600}
+        assert Counter(first for _, first in tuples(components)) == {0: len(set(texts[:601])) - 1}
         assert pairs.count() + join.pairs_across(components).count() < 3 * len(texts)
 
 
