@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.frames import Workspace
+from flowlens.llm.frames import Workspace, join_summary
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -33,12 +33,12 @@ def _lowest(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each key hands its greater neighbours to its smallest one."""
     above = _lowest(links).withColumnRenamed("key", "component")
-    handed = links.join(above, "component", "left")
+    handed = join_summary(links, above, "component", how="left")
     return handed.select("key", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each key ties itself and its smaller neighbours to the smallest of them."""
-    return links.join(_lowest(links), "key").selectExpr(
+    return join_summary(links, _lowest(links), "key").selectExpr(
         "if(component = lowest, key, component) AS key", "lowest AS component"
     )

@@ -92,6 +92,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({f: F.col(name)[f] for f in rows.schema[name].dataType.names}).drop(name)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with an aggregate on `keys`, in such a way that Spark can split a hot key.
+
+    It does so only if both sides come straight from a shuffle. An aggregate is already partitioned
+    by its keys, so this is hidden from the planner.
+    """
+    return rows.join(summary.withColumns({k: F.greatest(k, k) for k in keys}), list(keys), how)
+
+
 def task_count(spark: SparkSession, n_groups: int, groups_per_task: int = 1) -> int:
     """How many partitions to give groups whose work is far greater than their bytes suggest."""
     return min(max(math.ceil(n_groups / groups_per_task), cores(spark)), MAX_PARTITIONS)

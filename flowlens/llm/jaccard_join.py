@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.components import connected_components
 from flowlens.llm.exchange import PARCELS, Exchange
 from flowlens.llm.fingerprints import Fingerprints, Recurrences
-from flowlens.llm.frames import Keyed, Workspace, text_function
+from flowlens.llm.frames import Keyed, Workspace, join_summary, text_function
 from flowlens.llm.shingles import overlaps, packed_sets, shingle_sets
 from flowlens.llm.words import bounds_of, run_bounds, scrambled
 from flowlens.runtime import broadcast_if_small, checkpoint
@@ -44,7 +44,7 @@ class SimilarityClasses(NamedTuple):
         components = named.groupBy("component").agg(
             F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
         )
-        joined = named.join(components, "component")
+        joined = join_summary(named, components, "component")
         return joined.select("doc_id", "n_shingles", "component_id", "component_size")
 
     def representatives(self) -> DataFrame:
@@ -109,7 +109,8 @@ class _GroupedJoin:
         groups = prefixes.groupBy("signature").agg(
             F.min("key").alias("group"), F.count("*").alias("n_members")
         )
-        self.members = self._store(prefixes.join(groups, "signature").select("key", "group", "n_members"))
+        grouped = join_summary(prefixes, groups, "signature")
+        self.members = self._store(grouped.select("key", "group", "n_members"))
         self._groups = prefixes.join(self.members.where("key = group"), "key")
         shingles = text_function(partial(packed_sets, width), "binary").alias("shingles")
         self._sets = self._store(docs.texts(self.members).select("key", shingles))
@@ -124,7 +125,7 @@ class _GroupedJoin:
         hubs = F.array(*(F.expr(f"min(struct({rank} AS rank, size, group, place))") for rank in ranks))
         hubs = postings.groupBy("token").agg(hubs.alias("hubs"), F.sum("n_members").alias("n"))
         hubs = hubs.where("n > 1").select("token", F.explode(F.array_distinct("hubs")).alias("other"))
-        pairs = postings.join(hubs, "token").where(self._may_link())
+        pairs = join_summary(postings, hubs, "token").where(self._may_link())
         pairs = pairs.select("group", F.col("other.group").alias("other")).distinct()
         return pairs.join(self.members, "group").where("key != other").select("key", "other")
 
@@ -177,7 +178,7 @@ class _GroupedJoin:
             .where("is_contested")
         )
         has_partner = self._can_reach(F.col("size") - F.col("place"), F.col("size") + F.col("least"))
-        postings = self._store(postings.join(contested, "token").where(has_partner))
+        postings = self._store(join_summary(postings, contested, "token").where(has_partner))
         others = postings.select("token", F.struct("place", "group", "size", "label").alias("other"))
         return (
             postings.where("(label = largest) IS NOT TRUE")
@@ -198,7 +199,7 @@ class _GroupedJoin:
 
 def _with_originals(documents: DataFrame) -> DataFrame:
     firsts = documents.groupBy("digest").agg(F.min("key").alias("first"))
-    return documents.join(firsts, "digest").selectExpr(
+    return join_summary(documents, firsts, "digest").selectExpr(
         "key", "n AS n_shingles", "if(n > 0, first, key) AS original"
     )
 

@@ -9,7 +9,7 @@ not matter and a leaf may be of any size. Only built-in functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.frames import Keyed, Workspace
+from flowlens.llm.frames import Keyed, Workspace, join_summary
 from flowlens.runtime import broadcast_if_small, checkpoint
 
 WILDCARD = "<*>"
@@ -35,7 +35,8 @@ def drop_template_lines(
     keyed = Keyed.of(docs, "doc_id", "text")
     with Workspace(docs.sparkSession) as workspace:
         lines = _templated_lines(keyed, min_documents, depth, max_variable_share, workspace)
-        dropped = lines.join(_in_many_documents(lines, "template", min_documents), "template")
+        recurring = _in_many_documents(lines, "template", min_documents)
+        dropped = join_summary(lines, recurring, "template")
         dropped = checkpoint(dropped.groupBy("key").agg(F.collect_list("number").alias("dropped")))
     text = F.col("row.text")
     lines = F.when(text != "", F.split(text, "\n")).otherwise(F.array())
@@ -63,7 +64,8 @@ def _templated_lines(
     )
     wordings = lines.groupBy("leaf", "wording", "line").agg(F.count_distinct("key").alias("n"))
     templates = _templates(workspace.store(wordings), depth, max_variable_share)
-    return workspace.store(lines.join(templates, "wording").select("key", "number", "template"))
+    templated = join_summary(lines, templates, "wording")
+    return workspace.store(templated.select("key", "number", "template"))
 
 
 def _parsed_lines(docs: Keyed, depth: int) -> DataFrame:
@@ -83,7 +85,7 @@ def _templates(wordings: DataFrame, depth: int, max_variable_share: float) -> Da
     cell = ["leaf", "place", "token"]
     tokens = wordings.select("*", F.posexplode(_tokens("line")).alias("place", "token"))
     tokens = tokens.select("wording", "n", "leaf", "place", _masked(F.col("token")).alias("token"))
-    supported = tokens.join(tokens.groupBy(cell).agg(F.sum("n").alias("support")), cell)
+    supported = join_summary(tokens, tokens.groupBy(cell).agg(F.sum("n").alias("support")), *cell)
     fields = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
     is_open = (F.col("place") >= depth) & (F.col("token") != WILDCARD)
     supports = F.sort_array(F.collect_list(F.when(is_open, F.col("support")))).alias("supports")

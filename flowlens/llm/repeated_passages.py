@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowlens.llm.exchange import PARCELS, Exchange
 from flowlens.llm.fingerprints import Fingerprints, Recurrences, Windows
-from flowlens.llm.frames import Keyed, Workspace, task_count, whole_text
+from flowlens.llm.frames import Keyed, Workspace, join_summary, task_count, whole_text
 from flowlens.llm.passage_automata import SPANS, Shard
 from flowlens.llm.words import (
     Words,
@@ -81,7 +81,7 @@ def _repeated_spans(docs: Keyed, width: int) -> DataFrame:
         )
         doubtful, place = found.where("window IS NOT NULL"), F.struct("key", "start")
         earliest = doubtful.groupBy("window").agg(F.min(place).alias("earliest"))
-        settled = doubtful.join(earliest, "window").where(place > F.col("earliest"))
+        settled = join_summary(doubtful, earliest, "window").where(place > F.col("earliest"))
         located = found.where("window IS NULL").drop("window")
         return checkpoint(located.union(settled.select(located.columns)))
 
@@ -111,7 +111,7 @@ def _routes(pairs: DataFrame) -> tuple[DataFrame, int]:
     salt = F.pmod(F.xxhash64("key", "first"), "n_salts")
     shard = F.pmod(F.xxhash64(*source, salt), F.lit(n_shards)).cast("int")
     stretches = (
-        pairs.join(salts, source)
+        join_summary(pairs, salts, *source)
         .withColumn("shard", shard)
         .selectExpr("shard", "stack(2, key, first, runs, source, source_first, NULL) AS (key, first, runs)")
         .groupBy("key", "shard", "first")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowlens.llm.files import new_folder, open_file, published_file
-from flowlens.llm.frames import Keyed
+from flowlens.llm.frames import Keyed, join_summary
 from flowlens.llm.warc_format import RecordReader, record_bytes
 from flowlens.runtime import broadcast_if_small, checkpoint
 from flowlens.sources.filesystem import literal
@@ -65,7 +65,8 @@ def write_warc(
     digests = rows.where(F.length("payload") >= min_revisit_bytes)
     digests = checkpoint(digests.select("key", F.unhex(F.sha2("payload", 256)).alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("key").alias("original"))
-    revisits = checkpoint(digests.join(originals, "digest").where("key > original").drop("digest"))
+    revisits = join_summary(digests, originals, "digest").where("key > original")
+    revisits = checkpoint(revisits.drop("digest"))
     records = rows.join(broadcast_if_small(revisits), "key", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, new_folder(pages.sparkSession, folder), date, level)
@@ -99,7 +100,8 @@ def capture_index(records: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("payload_bytes"))
     )
-    revisits = index.where("own_bytes IS NULL").join(originals, "refers_to_record", "left")
+    revisits = index.where("own_bytes IS NULL")
+    revisits = join_summary(revisits, originals, "refers_to_record", how="left")
     others = index.where("own_bytes IS NOT NULL").withColumn("payload_bytes", F.col("own_bytes"))
     return others.unionByName(revisits, allowMissingColumns=True).drop("own_bytes")
 
