@@ -1,15 +1,21 @@
-"""From raw documents to token files: identify, deduplicate, decontaminate, mix and tokenize."""
+"""From raw documents to token files: identify, deduplicate, decontaminate, mix and tokenize.
+
+Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.jobs.loading import write_table
 from flowlens.llm.decontamination import without_leaks
-from flowlens.llm.frames import Workspace
 from flowlens.llm.jaccard_join import similarity_classes
 from flowlens.llm.language_id import fit_languages, keep_identified
 from flowlens.llm.mixing import mix_sources
 from flowlens.llm.queries import cyclic_weights, exported_tokens, read_table
 from flowlens.runtime import fresh_folder
-from flowlens.sources.filesystem import literal
+from flowlens.session import build_session
+from flowlens.sources.filesystem import require_unused
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +38,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cyclic_weights).documents()
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token records below the shared folder, and list what the files hold."""
-    return exported_tokens(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write token records to `folder` or below the shared one, and list what the files hold."""
+    return exported_tokens(docs, folder)
 
 
 STAGES = [
@@ -46,11 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each to the Parquet table that the one before it wrote."""
-    docs, result = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
-    with Workspace(spark) as workspace:
-        for _, stage in STAGES[:-1]:
-            docs = workspace.store(stage(spark, docs, sf_dir))
-        STAGES[-1][1](spark, docs, sf_dir).write.parquet(result)
-    return spark.read.parquet(literal(result))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each to the Parquet table that the one before it wrote.
+
+    The tables lie below `output` under their stages' names, and the token files in `tokens`.
+    """
+    output = output or fresh_folder(spark, "corpus")
+    require_unused(spark, output)
+    *preparations, (last_name, export) = STAGES
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in preparations:
+        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+    return write_table(export(spark, docs, sf_dir, f"{output}/tokens"), f"{output}/{last_name}")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the stages' tables and the token files")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
+    written.selectExpr("count(*) AS n_records", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
