@@ -31,7 +31,7 @@ class Tolerance(NamedTuple):
     """What counts as a leak, and how surely the hardest ones are found.
 
     A passage may differ from an item in `max_edit_percent` of the item's words. An item of fewer
-    than `min_words` words would occur by chance, so it counts only as a text of about its own length.
+    than `min_words` words would occur by chance, so it counts only as a whole text.
     """
 
     max_edit_percent: int = 20
@@ -136,14 +136,16 @@ class BenchmarkIndex:
         """For each text, the items in it and their least edit distances, as `MATCHES`."""
         words = Words.split(texts).folded(_NOT_WORD)
         hashes, found = words.hashes(), [np.empty((3, 0), np.int64)]
-        items, zones = _distinct_pairs(*map(np.concatenate, zip(*self._candidates(hashes), strict=True)))
+        candidates = zip(*self._candidates(hashes), strict=True)
+        items, zones = _distinct_pairs(*map(np.concatenate, candidates))
         for length in np.unique(self._sizes[items]).tolist():
             for some in _steps(np.flatnonzero(self._sizes[items] == length), 6 * length):
                 found.append(self._verified(length, items[some], zones[some], hashes, words.bounds))
         found = np.unique(np.concatenate(found, axis=1), axis=1)
         owners, items, edits = found[:, run_bounds(found[0], found[1])[:-1]]
         matches = pa.StructArray.from_arrays([self._ids.take(items), edits], ["item_id", "edits"])
-        return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(texts))), matches)
+        n_matches = np.bincount(owners, minlength=len(texts))
+        return pa.ListArray.from_arrays(bounds_of(n_matches), matches)
 
     def _gram_table(self, gram: int) -> _Multimap:
         """For each n-gram, the groups that have it."""
@@ -159,10 +161,16 @@ class BenchmarkIndex:
             for group in np.unique(groups):
                 for parts, starts in self._groups[group].collisions(hashes, hits[groups == group]):
                     items = self._item_of[parts]
-                    yield _distinct_pairs(items, (starts - self._offsets[parts]) // self._sizes[items])
+                    zones = (starts - self._offsets[parts]) // self._sizes[items]
+                    yield _distinct_pairs(items, zones)
 
     def _verified(
-        self, length: int, items: np.ndarray, zones: np.ndarray, hashes: np.ndarray, bounds: np.ndarray
+        self,
+        length: int,
+        items: np.ndarray,
+        zones: np.ndarray,
+        hashes: np.ndarray,
+        bounds: np.ndarray,
     ) -> np.ndarray:
         """Text, item and exact distance of the matches that start in or near the zones."""
         n_edits, starts = self._tolerance.edits(length), zones * length

@@ -1,4 +1,4 @@
-"""Connected components by alternating stars (Kiveris et al., 2014), in a logarithmic number of passes."""
+"""Connected components in a few passes of alternating stars (Kiveris et al., 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

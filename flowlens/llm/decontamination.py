@@ -15,11 +15,14 @@ from flowlens.llm.frames import Keyed, text_function, whole_text
 from flowlens.operators.ordering import with_running_totals
 from flowlens.runtime import broadcast_if_small, checkpoint, share
 
-# The item text in one block. Its index takes a few hundred times as much memory.
-BLOCK_BYTES = 256 << 10
+# The item text in one block. Its index takes about 50 times as much memory.
+BLOCK_BYTES = 4 << 20
+DEFAULT_TOLERANCE = Tolerance()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> DataFrame:
     """For each row `doc_id` and `matches`: the `item_id` and word `edits` of each item in its text.
 
     Every match is verified exactly, and a verbatim item is always found. Case, punctuation and
@@ -34,7 +37,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tol
     return listed.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds no item."""
     keyed = Keyed.of(docs, "doc_id", "text")
     leaks = broadcast_if_small(checkpoint(_leaks(keyed, benchmark, tolerance).select("key")))
@@ -54,7 +59,7 @@ def _searches(benchmark: DataFrame, tolerance: Tolerance) -> Iterator[Column]:
         index = share(block.sparkSession, BenchmarkIndex(block.toArrow(), tolerance))
         return text_function(lambda texts: index.value.search(texts), MATCHES).alias("matches")
 
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text"))
+    items = benchmark.select(F.expr("bigint(item_id) AS item_id"), whole_text().alias("text"))
     items = items.withColumn("bytes", F.octet_length("text").cast("bigint") + 1)
     n_bytes = items.select(F.sum("bytes")).first()[0] or 0
     if n_bytes <= BLOCK_BYTES:

@@ -39,7 +39,8 @@ class Walks(NamedTuple):
         draws = scrambled(seeds + np.arange(n_steps + n_places, dtype=np.uint64))
         salts = draws[:, n_steps:].reshape(-1, SIGNATURES_PER_WALK, SAMPLED_PLACES)
         odd = np.uint64(1)
-        return cls(length, draws[:, :n_steps].T | odd, (salts % n_steps).astype(np.int64), salts | odd)
+        places = (salts % n_steps).astype(np.int64)
+        return cls(length, draws[:, :n_steps].T | odd, places, salts | odd)
 
     def signatures(self, sequences: np.ndarray) -> np.ndarray:
         """Sequences by signatures, for rows of `length` word hashes."""
@@ -90,7 +91,9 @@ def closest_distances(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return costs.min(axis=1)
 
 
-def _edited(words: np.ndarray, length: int, n_edits: int, random: np.random.Generator) -> np.ndarray:
+def _edited(
+    words: np.ndarray, length: int, n_edits: int, random: np.random.Generator
+) -> np.ndarray:
     """The first `length` words after `n_edits` of them are deleted, replaced or preceded by one."""
     places, copies = random.choice(length, n_edits, replace=False), np.ones(len(words), np.int64)
     copies[places] = random.integers(0, 3, n_edits)

@@ -57,7 +57,7 @@ class TextEncoder:
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether no token can reach from a word into the white space after it, as in byte-level BPE."""
+    """Whether no token reaches from a word into the white space after it, as in byte-level BPE."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None

@@ -52,9 +52,10 @@ class Exchange(NamedTuple):
         """
         for stride, finer in pairwise(self._strides()):
             portion = F.col("bucket") * stride + F.pmod(F.xxhash64("parcel"), F.lit(stride))
-            parcels = self._grouped(workspace.store(parcels).withColumn("bucket", portion.cast("int")))
-            parcels = parcels.applyInArrow(self._repacker(finer), PARCELS)
-        return self._grouped(parcels).applyInArrow(lambda rows: reduce(self._unpacked(rows)), schema)
+            portions = workspace.store(parcels).withColumn("bucket", portion.cast("int"))
+            parcels = self._grouped(portions).applyInArrow(self._repacker(finer), PARCELS)
+        buckets = self._grouped(parcels)
+        return buckets.applyInArrow(lambda rows: reduce(self._unpacked(rows)), schema)
 
     def _strides(self) -> list[int]:
         strides = [1]

@@ -1,5 +1,6 @@
 """Binary files that tasks stream to and from shared storage."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,15 +27,19 @@ def file_uri(folder_uri: str, name: str) -> str:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = _located(uri)
     return filesystem.open_input_file(path)
 
 
 @contextmanager
 def published_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a hidden draft that gets its name once it is whole, so a task can be run again."""
-    filesystem, folder = FileSystem.from_uri(folder_uri)
+    filesystem, folder = _located(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with filesystem.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as out:
         yield out
     filesystem.move(draft, f"{folder}/{name}")
+
+
+def _located(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -28,7 +28,13 @@ MAX_HOT_WINDOWS = 2_000_000
 
 _POSTING = np.dtype([("key", "<i8"), ("bucket", "<u4"), ("token", "<u8"), ("note", "<i4")])
 _SUMMARY = pa.schema(
-    {"key": pa.int64(), "n": pa.int64(), "digest": pa.binary(), "hash": pa.int64(), "note": pa.int64()}
+    {
+        "key": pa.int64(),
+        "n": pa.int64(),
+        "digest": pa.binary(),
+        "hash": pa.int64(),
+        "note": pa.int64(),
+    }
 )
 
 
@@ -76,7 +82,8 @@ class Fingerprints:
         """Call `reduce` on the recurring windows, a bucket at a time."""
         exchange = Exchange(_POSTING, self.n_buckets)
         hot = share(self._workspace.spark, _HotTokens(self._hot_windows(), exchange))
-        parcels = self._texts.mapInArrow(partial(_postings, self._windows_of, exchange, hot), PARCELS)
+        deal = partial(_postings, self._windows_of, exchange, hot)
+        parcels = self._texts.mapInArrow(deal, PARCELS)
         return exchange.gather(
             parcels, lambda bucket: reduce(_recurrences(bucket, hot.value)), schema, self._workspace
         )
@@ -100,14 +107,16 @@ class _HotTokens:
         hashes = windows["hash"].to_numpy().view(np.uint64)
         tokens, rows = np.unique(_tokens(hashes, exchange.bucket_of(hashes)), return_index=True)
         self._tokens = pd.Index(tokens)
-        self.counts, self.keys, self.notes = (windows[c].to_numpy()[rows] for c in ("n", "key", "note"))
+        columns = (windows[name].to_numpy()[rows] for name in ("n", "key", "note"))
+        self.counts, self.keys, self.notes = columns
 
     def find(self, postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The postings of hot tokens, their slots here, and whether they follow the first place."""
         slots = self._tokens.get_indexer(postings["token"])
         rows = np.flatnonzero(slots >= 0)
         slots, keys, notes = slots[rows], postings["key"][rows], postings["note"][rows]
-        is_later = np.where(keys == self.keys[slots], notes > self.notes[slots], keys > self.keys[slots])
+        first_keys, first_notes = self.keys[slots], self.notes[slots]
+        is_later = np.where(keys == first_keys, notes > first_notes, keys > first_keys)
         return rows, slots, is_later
 
 
@@ -190,8 +199,11 @@ def _frequent(
     return places, run_bounds(values[places])
 
 
-def _first_places(keys: np.ndarray, notes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _first_places(
+    keys: np.ndarray, notes: np.ndarray, runs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The least pair of key and note in each run."""
     first_keys = np.minimum.reduceat(keys, runs[:-1])
     in_first = keys == np.repeat(first_keys, np.diff(runs))
-    return first_keys, np.minimum.reduceat(np.where(in_first, notes, notes.max(initial=0)), runs[:-1])
+    notes = np.where(in_first, notes, notes.max(initial=0))
+    return first_keys, np.minimum.reduceat(notes, runs[:-1])

@@ -79,7 +79,8 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 
     def computed(texts: pa.Array) -> pa.Array:
         parts = [compute(chunk["text"]) for chunk in chunks(pa.record_batch({"text": texts}))]
-        return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
+        typed = pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type)
+        return typed.combine_chunks()
 
     # Otherwise Spark copies the call into a filter on its result, and pays for it twice.
     return F.arrow_udf(computed, result_type).asNondeterministic()(whole_text())
@@ -89,7 +90,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as columns, in place of any columns of the same names."""
     name = f"fields_{uuid.uuid4().hex}"
     rows = rows.withColumn(name, struct)
-    return rows.withColumns({f: F.col(name)[f] for f in rows.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in rows.schema[name].dataType.names}
+    return rows.withColumns(fields).drop(name)
 
 
 def join_summary(

@@ -56,18 +56,19 @@ class SimilarityClasses(NamedTuple):
 def similarity_classes(docs: DataFrame, width: int = 5, min_percent: int = 80) -> SimilarityClasses:
     """Link the rows whose sets of `width`-word shingles have a Jaccard index of `min_percent`.
 
-    Words end at ASCII white space and A-Z is lower-cased. A shorter text is a single shingle. A null
+    Words end at ASCII white space and A-Z is lower-cased. A shorter text is one shingle. A null
     or empty text has none and links with nothing. Rows with null or repeated ids are documents of
     their own, and a null id counts as the greatest.
     """
     keyed = Keyed.of(docs, "doc_id", "text")
     with Workspace(docs.sparkSession) as workspace:
         join = _GroupedJoin(keyed, width, min_percent, workspace)
-        components = connected_components(join.verified(join.hub_pairs()).drop("jaccard"), workspace)
+        spokes = join.verified(join.hub_pairs()).drop("jaccard")
+        components = connected_components(spokes, workspace)
         bridges = workspace.store(join.verified(join.pairs_across(components)).drop("jaccard"))
         if not bridges.isEmpty():
             components = connected_components(components.union(bridges), workspace)
-        labels = join.copies.join(components.withColumnRenamed("key", "original"), "original", "left")
+        labels = join.copies.join(components.toDF("original", "component"), "original", "left")
         component = F.coalesce("component", "original").alias("component")
         return SimilarityClasses(keyed, checkpoint(labels.select("key", "n_shingles", component)))
 
@@ -118,13 +119,14 @@ class _GroupedJoin:
     def hub_pairs(self) -> DataFrame:
         """Each member with the hubs of its prefix shingles.
 
-        The text that a crowd was copied from has the fewest rarer shingles or the most commoner ones.
+        The origin of a crowd has the fewest rarer shingles, or else the most commoner ones.
         """
         postings = _postings(self._groups)
         ranks = "place", "place - size"
-        hubs = F.array(*(F.expr(f"min(struct({rank} AS rank, size, group, place))") for rank in ranks))
+        best = (f"min(struct({rank} AS rank, size, group, place))" for rank in ranks)
+        hubs = F.array(*map(F.expr, best))
         hubs = postings.groupBy("token").agg(hubs.alias("hubs"), F.sum("n_members").alias("n"))
-        hubs = hubs.where("n > 1").select("token", F.explode(F.array_distinct("hubs")).alias("other"))
+        hubs = hubs.where("n > 1").selectExpr("token", "explode(array_distinct(hubs)) AS other")
         pairs = join_summary(postings, hubs, "token").where(self._may_link())
         pairs = pairs.select("group", F.col("other.group").alias("other")).distinct()
         return pairs.join(self.members, "group").where("key != other").select("key", "other")
@@ -132,15 +134,17 @@ class _GroupedJoin:
     def pairs_across(self, components: DataFrame) -> DataFrame:
         """Every pair that passes the filters and is not within one of the known `components`."""
         members = self.members.join(components, "key", "left")
-        members = self._store(members.selectExpr("key", "group", "nvl(component, key) AS component"))
+        component = F.coalesce("component", "key").alias("component")
+        members = self._store(members.select("key", "group", component))
         parts = members.select("group", "component").distinct()
+        other_part = ["other_group", "other_component"]
         return (
             self._group_pairs(members)
             .join(parts, "group")
-            .join(parts.toDF("other_group", "other_component"), "other_group")
+            .join(parts.toDF(*other_part), "other_group")
             .where("component != other_component")
             .join(members, ["group", "component"])
-            .join(members.toDF("other", "other_group", "other_component"), ["other_group", "other_component"])
+            .join(members.toDF("other", *other_part), other_part)
             .selectExpr("greatest(key, other) AS key", "least(key, other) AS other")
             .distinct()
         )
@@ -148,11 +152,12 @@ class _GroupedJoin:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of `key` and `other` that link, with their `jaccard` index."""
         both = pairs.join(self._sets, "key").join(self._sets.toDF("other", "theirs"), "other")
+        count_shared = F.arrow_udf(overlaps, "bigint").asNondeterministic()
         counts = both.select(
             "key",
             "other",
             F.expr("(length(shingles) DIV 8) + (length(theirs) DIV 8) AS sizes"),
-            F.arrow_udf(overlaps, "bigint").asNondeterministic()("shingles", "theirs").alias("shared"),
+            count_shared("shingles", "theirs").alias("shared"),
         )
         links = counts.where(f"100 * shared >= {self._percent} * (sizes - shared)")
         return links.selectExpr("key", "other", "shared / (sizes - shared) AS jaccard")
@@ -163,7 +168,8 @@ class _GroupedJoin:
         A group's `label` is its members' component, or null if they have several.
         """
         label = F.expr("if(min(component) = max(component), min(component), NULL) AS label")
-        postings = _postings(self._groups.join(members.groupBy("group").agg(label), "group"), "label")
+        labelled = self._groups.join(members.groupBy("group").agg(label), "group")
+        postings = _postings(labelled, "label")
         # The smaller set of a linked pair has their first common shingle in an even shorter prefix.
         is_early = self._can_reach(F.col("size") - F.col("place"), 2 * F.col("size"))
         contested = (
@@ -177,19 +183,20 @@ class _GroupedJoin:
             )
             .where("is_contested")
         )
-        has_partner = self._can_reach(F.col("size") - F.col("place"), F.col("size") + F.col("least"))
+        has_partner = self._can_reach(F.expr("size - place"), F.expr("size + least"))
         postings = self._store(join_summary(postings, contested, "token").where(has_partner))
-        others = postings.select("token", F.struct("place", "group", "size", "label").alias("other"))
+        others = postings.selectExpr("token", "struct(place, group, size, label) AS other")
         return (
             postings.where("(label = largest) IS NOT TRUE")
             .join(others, "token")
             .where(F.expr("(label = other.label) IS NOT TRUE") & self._may_link())
-            .selectExpr("least(group, other.group) AS group", "greatest(group, other.group) AS other_group")
+            .select(F.least("group", "other.group"), F.greatest("group", "other.group"))
+            .toDF("group", "other_group")
             .distinct()
         )
 
     def _may_link(self) -> Column:
-        """Whether a posting and the posting `other` could link, were theirs the first common shingle."""
+        """Whether a posting and its `other` could link, if no rarer shingle is common to them."""
         overlap = F.expr("least(size - place, other.size - other.place)")
         return self._can_reach(overlap, F.expr("size + other.size"))
 
@@ -207,13 +214,14 @@ def _with_originals(documents: DataFrame) -> DataFrame:
 def _postings(groups: DataFrame, *columns: str) -> DataFrame:
     """A row for each group and prefix `token`; `place` counts the rarer shingles of the set."""
     exploded = groups.select("*", F.posexplode("prefix").alias("index", "token"))
-    return exploded.selectExpr("token", "group", "n_members", "size", "n_unique + index AS place", *columns)
+    place = "n_unique + index AS place"
+    return exploded.selectExpr("token", "group", "n_members", "size", place, *columns)
 
 
 def _prefixes(fingerprints: Fingerprints, min_percent: int, workspace: Workspace) -> DataFrame:
     """The prefixes that hold a shingle of another document.
 
-    Shingles of one document alone are the rarest and can match nothing, so only their number is kept.
+    Shingles of one document alone are the rarest and match nothing, so they are only counted.
     """
     by_document = Exchange(_SHARED, fingerprints.n_buckets)
     return by_document.gather(

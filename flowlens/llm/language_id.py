@@ -118,7 +118,8 @@ def fit_languages(
         )
         counts = workspace.store(
             words.mapInArrow(
-                partial(_feature_counts, max_order), "lang string, kind int, feature bigint, n bigint"
+                partial(_feature_counts, max_order),
+                "lang string, kind int, feature bigint, n bigint",
             )
             .groupBy("lang", "kind", "feature")
             .agg(F.sum("n").alias("n"))
@@ -135,7 +136,8 @@ def fit_languages(
         rarest, frequency = max(totals.num_rows, 1) / max_entries, F.col("n") / F.col("total")
         gain = F.log(frequency / (rarest * unseen_odds)).cast("float").alias("gain")
         kept = counts.join(F.broadcast(numbered), ["lang", "kind"]).where(frequency >= rarest)
-        return LanguageModel(languages, kept.select("feature", "language", gain).toArrow(), max_order)
+        entries = kept.select("feature", "language", gain).toArrow()
+        return LanguageModel(languages, entries, max_order)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -184,7 +186,7 @@ def _feature_counts(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _character_grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of all words, and the word of each. Longer ones see a space at each end."""
+    """The hashed n-grams of all words, and the word of each. From 2 on, they see the spaces."""
     edge = " " if order > 1 else ""
     padded = "".join(f"{edge}{word}{edge}" for word in words.to_numpy(zero_copy_only=False))
     characters = scrambled(np.frombuffer(padded.encode("utf-32-le"), "<u4"))

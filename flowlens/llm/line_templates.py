@@ -24,9 +24,9 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from `text` each line whose template occurs in at least `min_documents` documents.
 
-    Lines end at line feeds and tokens at ASCII white space. A token with a digit is always variable,
-    unless the line has no other. Of the others after the first `depth`, at most `max_variable_share`
-    are. Copies of a document share all their lines, so remove those first.
+    Lines end at line feeds and tokens at ASCII white space. A token with a digit is variable,
+    unless the line has no other. Of the others after the first `depth`, at most
+    `max_variable_share` are. Copies of a document share all their lines, so remove those first.
 
     `n_lines` and `n_dropped` are added, in place of any columns of these names. Blank lines and the
     bytes of kept lines stay as they are. A null or empty text stays so and has no lines. Every row
@@ -73,7 +73,8 @@ def _parsed_lines(docs: Keyed, depth: int) -> DataFrame:
     lines = docs.texts().select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.col("line").rlike(_TOKEN)).withColumn("tokens", _tokens("line"))
     leading = F.transform(F.slice("tokens", 1, depth), _masked)
-    return lines.select("key", "number", "line", F.xxhash64(F.size("tokens"), leading).alias("leaf"))
+    leaf = F.xxhash64(F.size("tokens"), leading).alias("leaf")
+    return lines.select("key", "number", "line", leaf)
 
 
 def _templates(wordings: DataFrame, depth: int, max_variable_share: float) -> DataFrame:

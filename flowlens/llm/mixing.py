@@ -121,7 +121,9 @@ def _with_targets(sources: pa.Table, weights: Weights, max_copies: int) -> pa.Ta
     return sources.append_column("target", [targets])
 
 
-def _balanced(cells: DataFrame, sources: pa.Table, max_copies: int, length_tilt: float) -> DataFrame:
+def _balanced(
+    cells: DataFrame, sources: pa.Table, max_copies: int, length_tilt: float
+) -> DataFrame:
     """The cells with their `rate`. Each Newton step is one aggregation over them.
 
     Sources share no document, so the dual's Hessian is diagonal. The cap on rates puts kinks in
@@ -146,7 +148,7 @@ def _balanced(cells: DataFrame, sources: pa.Table, max_copies: int, length_tilt:
     low, high = np.minimum(2 * far, 0), np.maximum(2 * far, 0)
     for _ in range(MAX_ITERATIONS):
         sums = rated(tilts).groupBy("number").agg(F.sum(words), F.sum(slope)).toArrow()
-        _, expected, hessian = (column.to_numpy()[free] for column in sums.sort_by("number").columns)
+        _, expected, hessian = (c.to_numpy()[free] for c in sums.sort_by("number").columns)
         now, gradient = tilts[free], expected - targets[free]
         is_solved = np.abs(gradient) <= TOLERANCE * targets[free]
         if is_solved.all():
@@ -167,7 +169,8 @@ def _rounded(cells: pa.Table) -> pa.Table:
     cells = cells.sort_by([("size", "descending")])
     counts, sizes, rates = (cells[name].to_numpy() for name in ("n", "size", "rate"))
     owed, rounded_up = cells["target"][0].as_py() - math.fsum(counts * sizes * rates), []
-    for n, size, fraction in zip(counts.tolist(), sizes.tolist(), (rates % 1).tolist(), strict=True):
+    fractions = (rates % 1).tolist()
+    for n, size, fraction in zip(counts.tolist(), sizes.tolist(), fractions, strict=True):
         owed += n * size * fraction
         rounded_up.append(min(max(round(owed / size), 0), n) if fraction else 0)
         owed -= rounded_up[-1] * size

@@ -1,7 +1,7 @@
 """One shard of the search for repeated passages: confirm them, compile them, locate them."""
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -12,13 +12,15 @@ from flowlens.llm.words import bounds_of, merged_spans, ranges, run_bounds
 # The pattern text of one automaton, which takes about 60 bytes for each character.
 AUTOMATON_CHARS = 1_000_000
 
-SPANS = pa.schema({"key": pa.int64(), "start": pa.int64(), "end": pa.int64(), "window": pa.string()})
+SPANS = pa.schema(
+    {"key": pa.int64(), "start": pa.int64(), "end": pa.int64(), "window": pa.string()}
+)
 
 
 class Shard:
     """Stretches of documents, laid end to end, with the runs of windows that they may repeat.
 
-    A row has a document's `key`, the `first` word of the stretch, its `text` with single spaces, and
+    A row has a document's `key`, the `first` word of the stretch, its single-spaced `text`, and
     `runs`. Each run claims that `length` windows from word `start` equal those from `source_start`
     of the document `source`, which are in this shard too. Places below count words of the whole.
     """
@@ -31,12 +33,14 @@ class Shard:
         self._text = "".join(f" {text} \n" for text in stretches["text"].to_pylist()) + " "
         characters = np.frombuffer(self._text.encode("utf-32-le"), "<u4")
         self._spaces = np.flatnonzero(characters == ord(" "))
-        self._bases = np.append(0, np.flatnonzero(characters[self._spaces[:-1] + 1] == ord("\n")) + 1)
+        is_end = characters[self._spaces[:-1] + 1] == ord("\n")
+        self._bases = np.append(0, np.flatnonzero(is_end) + 1)
 
         lists = stretches["runs"].combine_chunks()
         rows, runs = lists.value_parent_indices().to_numpy(), lists.flatten()
         start, self._lengths, source, source_start = (field.to_numpy() for field in runs.flatten())
-        row_of = {stretch: row for row, stretch in enumerate(zip(self._keys, self._firsts, strict=True))}
+        names = zip(self._keys, self._firsts, strict=True)
+        row_of = {stretch: row for row, stretch in enumerate(names)}
         source_first = source_start - source_start % stretch_windows
         source_rows = [row_of[stretch] for stretch in zip(source, source_first, strict=True)]
         self._starts = self._bases[rows] + start - self._firsts[rows]
@@ -49,7 +53,7 @@ class Shard:
         The windows of both its sides are returned as text, to be compared with those of all shards.
         """
         passages, doubtful = self._confirmed()
-        starts, ends = (np.concatenate(parts) for parts in zip(*self._located(passages), strict=True))
+        starts, ends = map(np.concatenate, zip(*self._located(passages), strict=True))
         starts, ends = merged_spans(starts, ends)
         windows = [None] * len(starts) + [self._words(place, 1) for place in doubtful]
         starts, ends = np.append(starts, doubtful), np.append(ends, doubtful + self._width)
@@ -58,17 +62,19 @@ class Shard:
         return pa.table([self._keys[rows], starts + shifts, ends + shifts, windows], schema=SPANS)
 
     def _words(self, place: int, n_windows: int) -> str:
-        return self._text[self._spaces[place] : self._spaces[place + n_windows + self._width - 1] + 1]
+        end = place + n_windows + self._width - 1
+        return self._text[self._spaces[place] : self._spaces[end] + 1]
 
     def _confirmed(self) -> tuple[Iterable[str], np.ndarray]:
         """The passages that do recur, cut wherever a copy begins or ends so that none overlap."""
-        claims = zip(self._starts.tolist(), self._sources.tolist(), self._lengths.tolist(), strict=True)
-        holds = np.array([self._words(start, n) == self._words(source, n) for start, source, n in claims], bool)
-        sources, ends = np.sort(self._sources[holds]), np.sort((self._sources + self._lengths)[holds])
+        claims = np.column_stack([self._starts, self._sources, self._lengths]).tolist()
+        holds = np.array([self._words(a, n) == self._words(b, n) for a, b, n in claims], bool)
+        sources = np.sort(self._sources[holds])
+        ends = np.sort(self._sources[holds] + self._lengths[holds])
         cuts = np.union1d(sources, ends)
         is_copied = (sources.searchsorted(cuts, "right") > ends.searchsorted(cuts, "right"))[:-1]
         passages = map(self._words, cuts[:-1][is_copied], np.diff(cuts)[is_copied])
-        sides = (ranges(side[~holds], self._lengths[~holds]) for side in (self._starts, self._sources))
+        sides = (ranges(s[~holds], self._lengths[~holds]) for s in (self._starts, self._sources))
         return passages, np.union1d(*sides)
 
     def _located(self, passages: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,7 +94,7 @@ def _automata(passages: Iterable[str]) -> Iterator[tuple[ahocorasick.Automaton,
     passages = list(dict.fromkeys(passages))
     chars_before = bounds_of(np.fromiter(map(len, passages), np.int64))[:-1]
     bounds = run_bounds(chars_before // AUTOMATON_CHARS)
-    for first, end in zip(bounds[:-1], bounds[1:], strict=True):
+    for first, end in pairwise(bounds):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, passage in enumerate(passages[first:end]):
             automaton.add_word(passage, number)

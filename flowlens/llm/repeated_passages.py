@@ -55,9 +55,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
         raise ValueError("a window has at least one word")
     keyed = Keyed.of(docs, "doc_id", "text")
     spans = _repeated_spans(keyed, width)
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     others = F.col("row").withField("text", F.lit("")).alias("row")
-    marked = keyed.rows.join(spans, "key", "left").select(others, whole_text("row.text").alias("text"), "spans")
+    text = whole_text("row.text").alias("text")
+    marked = keyed.rows.join(spans, "key", "left").select(others, text, "spans")
     schema = marked.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
     row = F.col("row")
     for name in ("text", "n_words", "n_removed"):
@@ -77,7 +78,9 @@ def _repeated_spans(docs: Keyed, width: int) -> DataFrame:
             .mapInArrow(partial(_stretches, width), stretches)
             .repartitionById(task_count(workspace.spark, n_shards, SHARDS_PER_TASK), "shard")
             .groupBy("shard")
-            .applyInArrow(lambda rows: Shard(rows, width, STRETCH_WINDOWS).repeats(), from_arrow_schema(SPANS))
+            .applyInArrow(
+                lambda rows: Shard(rows, width, STRETCH_WINDOWS).repeats(), from_arrow_schema(SPANS)
+            )
         )
         doubtful, place = found.where("window IS NOT NULL"), F.struct("key", "start")
         earliest = doubtful.groupBy("window").agg(F.min(place).alias("earliest"))
@@ -96,29 +99,34 @@ def _candidate_runs(docs: Keyed, width: int, workspace: Workspace) -> DataFrame:
         "key bigint, start int, length int, source bigint, source_start int",
         workspace,
     )
-    first, source_first = (F.expr(f"{c} - {c} % {STRETCH_WINDOWS}") for c in ("start", "source_start"))
+    first, source_first = (F.col(c) - F.col(c) % STRETCH_WINDOWS for c in ("start", "source_start"))
     pairs = runs.groupBy("key", first.alias("first"), "source", source_first.alias("source_first"))
-    return pairs.agg(F.collect_list(F.struct("start", "length", "source", "source_start")).alias("runs"))
+    return pairs.agg(F.expr("collect_list(struct(start, length, source, source_start)) AS runs"))
 
 
 def _routes(pairs: DataFrame) -> tuple[DataFrame, int]:
     """For each document, which of its stretches go to which shard; and the number of shards.
 
-    The copies of a stretch go to the same shard, unless they are so many that they need several.
+    The copies of a stretch go to the same shard, unless they are so many that they need
+    several. The routes of their original then come in several rows, each of bounded size.
     """
-    source, n_shards = ["source", "source_first"], max(math.ceil(pairs.count() / SHARD_STRETCHES), 1)
+    source = ["source", "source_first"]
+    n_shards = max(math.ceil(pairs.count() / SHARD_STRETCHES), 1)
     salts = pairs.groupBy(source).agg(F.ceil(F.count("*") / SHARD_STRETCHES).alias("n_salts"))
     salt = F.pmod(F.xxhash64("key", "first"), "n_salts")
-    shard = F.pmod(F.xxhash64(*source, salt), F.lit(n_shards)).cast("int")
+    shard = F.pmod(F.xxhash64(*source, "salt"), F.lit(n_shards)).cast("int")
+    copy = "key, first, runs, 0L"
+    original = f"source, source_first, NULL, salt DIV {SHARD_STRETCHES}"
     stretches = (
         join_summary(pairs, salts, *source)
+        .withColumn("salt", salt)
         .withColumn("shard", shard)
-        .selectExpr("shard", "stack(2, key, first, runs, source, source_first, NULL) AS (key, first, runs)")
-        .groupBy("key", "shard", "first")
+        .selectExpr("shard", f"stack(2, {copy}, {original}) AS (key, first, runs, bundle)")
+        .groupBy("key", "bundle", "shard", "first")
         .agg(F.flatten(F.collect_list("runs")).alias("runs"))
     )
     routes = F.collect_list(F.struct("shard", "first", "runs")).alias("routes")
-    return stretches.groupBy("key").agg(routes), n_shards
+    return stretches.groupBy("key", "bundle").agg(routes).drop("bundle"), n_shards
 
 
 def _windows(width: int, texts: pa.Array) -> Windows:
@@ -132,7 +140,8 @@ def _repeats(by_document: Exchange, found: Recurrences) -> pa.Table:
     buckets = by_document.bucket_of(scrambled(found.key))
     columns = found.key, found.first_key, buckets, found.note, found.first_note - found.note
     repeats = np.rec.fromarrays(columns, dtype=_REPEAT).view(np.ndarray)
-    return by_document.pack(repeats[(found.key != found.first_key) | (found.note != found.first_note)])
+    is_first = (found.key == found.first_key) & (found.note == found.first_note)
+    return by_document.pack(repeats[~is_first])
 
 
 def _runs(repeats: np.ndarray) -> pa.Table:
@@ -164,14 +173,16 @@ def _stretches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             owners, starts = all_owners[first : first + len(routes)], routes["first"].to_numpy()
             sizes = np.minimum(words.sizes[owners] - starts, STRETCH_WINDOWS + width - 1)
             texts = words.joined(ranges(words.bounds[owners] + starts, sizes), sizes)
-            yield routes.add_column(0, "key", chunk["key"].take(owners)).append_column("text", texts)
+            keys = chunk["key"].take(owners)
+            yield routes.add_column(0, "key", keys).append_column("text", texts)
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (chunk for batch in batches for chunk in chunks(batch)):
         words = Words.split(chunk["text"])
         bases = np.repeat(words.bounds[:-1], chunk["spans"].value_lengths().fill_null(0))
-        starts, ends = merged_spans(*(bases + end.to_numpy() for end in chunk["spans"].flatten().flatten()))
+        spans = chunk["spans"].flatten()
+        starts, ends = merged_spans(*(bases + field.to_numpy() for field in spans.flatten()))
         kept = np.delete(np.arange(len(words.codes)), ranges(starts, ends - starts))
         sizes = np.diff(kept.searchsorted(words.bounds))
         counts = {"n_words": words.sizes, "n_removed": words.sizes - sizes}

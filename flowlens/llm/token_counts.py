@@ -83,7 +83,7 @@ class PieceCounter:
         if len(self._remembered) > REMEMBERED_WORDS:
             self._remembered.clear()
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        tallies = [self._remembered.get(spelling) or self._tally(spelling) for spelling in spellings]
+        tallies = [self._remembered.get(word) or self._tally(word) for word in spellings]
         totals = map(words.totals, np.array(tallies, np.int64).reshape(-1, 3).T)
         return pa.StructArray.from_arrays(list(totals), ["n_words", "n_tokens", "n_unknown"])
 

@@ -66,7 +66,8 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
     """
     manifest = spark.read.parquet(literal(f"{folder}/manifest"))
     turn = F.xxhash64("name", F.lit(seed or 0))
-    files = manifest.repartition(task_count(spark, manifest.count()), turn).sortWithinPartitions(turn)
+    n_tasks = task_count(spark, manifest.count())
+    files = manifest.repartition(n_tasks, turn).sortWithinPartitions(turn)
     return files.mapInArrow(
         partial(_read_files, to_uri(spark, folder), seed),
         "position bigint, doc_id bigint, start bigint, token_ids array<int>",
@@ -74,7 +75,11 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
 
 
 def _write_file(
-    folder: str, encoder: Broadcast, id_type: np.dtype, end_id: int, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    encoder: Broadcast,
+    id_type: np.dtype,
+    end_id: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return

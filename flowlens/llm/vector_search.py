@@ -7,6 +7,7 @@ upper bound can still reach a query's best `k` are computed in double precision,
 
 import heapq
 import math
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -54,7 +55,8 @@ class _Block(NamedTuple):
         scales = (np.abs(units).max(axis=1) / _MAX_CODE).astype(np.float32)
         codes = np.rint(units / scales[:, None]).astype(np.int8)
         errors = np.linalg.norm(units - codes * scales[:, None], axis=1) + _ROUNDING
-        return cls(rows["vec_id"].to_numpy(), vectors, norms, codes, scales, errors.astype(np.float32))
+        ids = rows["vec_id"].to_numpy()
+        return cls(ids, vectors, norms, codes, scales, errors.astype(np.float32))
 
 
 def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -77,7 +79,8 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFr
         asking.withColumn("block", _each_of(n_blocks)),
         offered.withColumn("query_block", _each_of(n_query_blocks)),
     )
-    tile, n_tasks = ["query_block", "block", "length"], task_count(spark, 2 * n_query_blocks * n_blocks)
+    tile = ["query_block", "block", "length"]
+    n_tasks = task_count(spark, 2 * n_query_blocks * n_blocks)
     left, right = (side.repartition(n_tasks, *tile).groupBy(tile) for side in sides)
     found = left.cogroup(right).applyInArrow(
         lambda asked, block: _search(asked, block, k),
@@ -145,7 +148,9 @@ def _surviving_pairs(
     return np.nonzero(estimates + slack >= to_beat[:, None])
 
 
-def _best_pairs(queries: _Block, tile: _Block, rows: np.ndarray, columns: np.ndarray, k: int) -> zip:
+def _best_pairs(
+    queries: _Block, tile: _Block, rows: np.ndarray, columns: np.ndarray, k: int
+) -> Iterator[tuple[int, int, float]]:
     """Query number, candidate id and exact cosine of each query's best `k` among the pairs."""
     scores, step = np.empty(len(rows)), math.ceil(RECOMPUTED_VALUES / tile.codes.shape[1])
     for first in range(0, len(rows), step):

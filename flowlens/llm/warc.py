@@ -77,21 +77,22 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each record of the `*.warc.gz` files below `folder`.
 
     The columns are `file`, `offset`, `record_id`, `record_type`, `date`, `url`, `page_id`,
-    `refers_to_record`, `payload_digest` and `payload`; a missing header is null. Lengths and digests
-    are verified, and a wrong one raises `CorruptArchive` with the file and the offset.
+    `refers_to_record`, `payload_digest` and `payload`; a missing header is null. Lengths and
+    digests are verified, and a wrong one raises `CorruptArchive` with the file and the offset.
     """
     files = spark.read.load(
         literal(folder), "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
-    records = files.select("_metadata.file_path").mapInArrow(_read_files, from_arrow_schema(_RECORDS))
+    paths = files.select("_metadata.file_path")
+    records = paths.mapInArrow(_read_files, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
 def capture_index(records: DataFrame) -> DataFrame:
     """The records of `read_warc` without payloads, and with each revisit resolved.
 
-    `payload_bytes` is the size of the full payload, and `refers_to` the `page_id` of the record that
-    a revisit repeats. Both are null for a revisit whose original is not among the records.
+    `payload_bytes` is the size of the full payload, and `refers_to` the `page_id` of the record
+    that a revisit repeats. Both are null for a revisit whose original is not among the records.
     """
     size = F.when(F.col("record_type") != "revisit", F.length("payload").cast("bigint"))
     index = checkpoint(records.withColumn("own_bytes", size).drop("payload"))

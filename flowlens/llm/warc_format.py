@@ -31,8 +31,9 @@ def record_bytes(headers: Mapping[str, object], block: bytes, level: int) -> byt
     """One compressed record with its length and block digest; null headers are left out."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
     fields = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return zlib.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    header = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return zlib.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP)
 
 
 class RecordReader:

@@ -36,7 +36,8 @@ class Words(NamedTuple):
         codes = encoded.indices.to_numpy()
         bounds = bounds_of(lists.value_lengths().to_numpy())
         blanks = np.flatnonzero(codes == pc.index(encoded.dictionary, "").as_py())
-        return cls(encoded.dictionary, np.delete(codes, blanks), bounds - blanks.searchsorted(bounds))
+        bounds -= blanks.searchsorted(bounds)
+        return cls(encoded.dictionary, np.delete(codes, blanks), bounds)
 
     @property
     def sizes(self) -> np.ndarray:

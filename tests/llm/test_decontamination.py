@@ -44,7 +44,7 @@ def test_recall_at_the_edge_of_the_tolerance(length):
     rng, n_items = random.Random(length), min(200, 6_000 // length)
     items = [prose((length, n), length) for n in range(n_items)]
     texts = [
-        f"{prose(n, rng.randint(0, 9))} {edited(item, length // 5, n)} {prose(-n, rng.randint(0, 9))}"
+        f"{prose(n, rng.randint(0, 9))} {edited(item, length // 5, n)} {prose(-n, n % 9)}"
         for n, item in enumerate(items)
     ]
     index = BenchmarkIndex(pa.table({"item_id": range(n_items), "text": items}), Tolerance())

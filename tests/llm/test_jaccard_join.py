@@ -42,7 +42,7 @@ def expected_classes(rows: list[tuple], width: int = 5, percent: int = 80) -> li
 
 
 def families() -> list[tuple]:
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É b", "é b", "a b c d", "a b c d e", "a " * 30, "A " * 7]
+    texts = [*ODD_TEXTS * 2, "ONE", "É b", "é b", "a b c d", "a b c d e", "a " * 30, "A " * 7]
     for seed in range(8):
         original = prose(seed, 40 + 25 * seed)
         texts += [original.upper(), *(edited(original, n % 6, (seed, n)) for n in range(10))]

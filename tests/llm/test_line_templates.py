@@ -38,14 +38,15 @@ def brute_force(rows: list[tuple], min_documents: int = 5) -> list[tuple]:
 
 
 def cleaned(spark, rows: list[tuple]):
-    return drop_template_lines(documents(spark, rows)).select("doc_id", "n_lines", "n_dropped", "text")
+    table = drop_template_lines(documents(spark, rows))
+    return table.select("doc_id", "n_lines", "n_dropped", "text")
 
 
 def test_variable_fields_are_generalised(spark):
     names, towns = prose("names", 6).split(), prose("towns", 7).split()
     rows, expected = [], []
     for n in range(42):
-        own = [f"Posted by {prose(n, 6)}\r", "", f"  {n} {n + 1}", f"rare {'abcdefghijk'[n // 4]} line"]
+        own = [f"Posted by {prose(n, 6)}\r", "", f"  {n} {n + 1}", f"rare {chr(97 + n // 4)} line"]
         boilerplate = [
             f"Posted by {names[n % 6]} from {towns[n % 7]} with the app",
             f"Page {n} of 42",

@@ -56,7 +56,8 @@ def assert_near_targets(groups: dict) -> None:
 @pytest.mark.parametrize("length_tilt", [1, 0])
 def test_rates_are_tilted_and_meet_the_targets(spark, length_tilt):
     rows = corpus()
-    plan = mix_sources(documents(spark, rows), queries.cyclic_weights, length_tilt=length_tilt).plan()
+    docs = documents(spark, rows)
+    plan = mix_sources(docs, queries.cyclic_weights, length_tilt=length_tilt).plan()
     assert_rows(plan.select("doc_id", "size"), [(row[0], len(words(row[1]))) for row in rows])
     groups = by_source(plan)
     assert_near_targets(groups)

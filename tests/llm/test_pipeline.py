@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and clean documents reach the token files."""
 
 import corpus_pipeline
+from flowlens.llm.token_records import read_token_records
 from flowlens.runtime import local_frame
 from tests.llm.made_up import documents, edited, prose
 from tests.support import tuples
@@ -23,15 +24,15 @@ def test_each_stage_does_its_part(spark, tmp_path, monkeypatch):
     folder, inputs = data_folder(spark, tmp_path, CLEAN + REJECTED + COPIES + LEAKS), []
 
     def watched(stage):
-        def run(spark, docs, sf_dir):
+        def run(spark, docs, *folders):
             inputs.append((docs.columns, sorted(tuples(docs.select(docs.columns[:4])), key=str)))
-            return stage(spark, docs, sf_dir)
+            return stage(spark, docs, *folders)
 
         return run
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    written = tuples(corpus_pipeline.run(spark, folder).orderBy("start"))
+    written = tuples(corpus_pipeline.run(spark, folder, f"{folder}/out").orderBy("start"))
 
     columns, (_, identified, distinct, clean, mixed) = zip(*inputs, strict=True)
     assert all(names == columns[0] for names in columns)
@@ -40,6 +41,7 @@ def test_each_stage_does_its_part(spark, tmp_path, monkeypatch):
     assert clean == sorted(CLEAN, key=str)
     assert [sum(row[3] == source for row in mixed) for source in ("large", "small")] == [13, 27]
     assert [row[0] for row in written] == sorted(row[0] for row in mixed)
+    assert read_token_records(spark, f"{folder}/out/tokens").count() == len(mixed)
 
 
 def test_empty_corpus(spark, tmp_path):

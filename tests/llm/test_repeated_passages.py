@@ -27,7 +27,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
 
 def assert_like_brute_force(spark, rows: list[tuple], width: int) -> None:
     found = remove_repeated_passages(documents(spark, rows), width)
-    assert_rows(found.select("doc_id", "n_words", "n_removed", "text", "key"), brute_force(rows, width))
+    columns = "doc_id", "n_words", "n_removed", "text", "key"
+    assert_rows(found.select(*columns), brute_force(rows, width))
 
 
 def shuffled_ids(texts: list[str | None]) -> list[tuple]:
@@ -47,7 +48,8 @@ def tiny_shards(monkeypatch):
 
 def test_planted_passages(spark):
     passage, original, long = prose("passage", 60, "aé😀b"), prose("original", 150), prose(0, 40_000)
-    texts = [*ODD_TEXTS, *(edited(original, n % 4, n) for n in range(12)), long, edited(long, 500, 0)]
+    texts = [*ODD_TEXTS, long, edited(long, 500, 0)]
+    texts += [edited(original, n % 4, n) for n in range(12)]
     texts += [f"{prose(n, 30)}\n{passage}\t{prose(-n, n)}" for n in range(1, 6)]
     texts += [" ".join(passage.split()[5 : 5 + n]) for n in (19, 20, 21)]
     texts += ["la " * 3_000, "to and fro " * 40, f"{prose('twice', 25)} " * 2, passage.upper()]

@@ -31,7 +31,8 @@ def test_a_hot_key_is_split_when_joined_with_its_aggregate(spark, capsys):
 
 def test_counting_and_filtering_by_language_are_one_scan(spark, sample_dir, capsys):
     docs = queries.read_table(spark, sample_dir, "documents")
-    for rows in (keep_identified(docs, fit_languages(docs)), queries.token_counts(spark, sample_dir)):
+    identified = keep_identified(docs, fit_languages(docs))
+    for rows in (identified, queries.token_counts(spark, sample_dir)):
         plan = physical_plan(rows, capsys)
         assert re.findall(r"\(\d+\) (\w*(?:Exchange|Python))", plan) == ["ArrowEvalPython"]
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan

@@ -3,6 +3,7 @@
 import struct
 import zlib
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -75,7 +76,7 @@ def test_round_trip_in_order_and_shuffled(spark, tmp_path, monkeypatch, end_id):
         start += len(expected[-1][-1])
     plain, shuffled, again = (tuples(read_token_records(spark, folder, s)) for s in (None, 1, 1))
     assert sorted(plain) == sorted(shuffled) == expected and shuffled == again
-    assert sum(b[0] == a[0] + 1 for a, b in zip(shuffled, shuffled[1:], strict=False)) < len(rows) / 3
+    assert sum(b[0] == a[0] + 1 for a, b in pairwise(shuffled)) < len(rows) / 3
 
 
 def test_frames_and_damage(spark, tmp_path):

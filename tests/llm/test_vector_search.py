@@ -26,7 +26,8 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
             for vec_id, vector in candidates
             if vec_id != query_id and len(vector) == len(query)
         )
-        expected += [(query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k], 1)]
+        ranked = enumerate(scored[:k], 1)
+        expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in ranked]
     return expected
 
 

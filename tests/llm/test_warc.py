@@ -32,14 +32,16 @@ def test_round_trip_with_revisits(spark, tmp_path):
     pages += [(20, None, "é" * 50), (21, "http://example.com/a b\r\nX: é", "x" * 99)]
     pages += [(22, "", "x" * 99), (23, "", long)]
     copies = [(30, "", "é" * 50), (20, None, "é" * 50), (None, "", long)]
-    table = local_frame(spark, copies + pages, PAGES).withColumns({"key": F.lit(1), "payload": F.lit(2)})
+    clashing = dict.fromkeys(["key", "payload"], F.lit(1))
+    table = local_frame(spark, copies + pages, PAGES).withColumns(clashing)
     write_warc(table, str(folder), captured_at=datetime(2020, 1, 2, tzinfo=UTC))
 
     read = read_warc(spark, str(folder))
     responses = read.where("record_type = 'response'").select("page_id", "payload")
     assert_rows(responses, [(page_id, (html or "").encode()) for page_id, _, html in pages])
     index = capture_index(read)
-    revisits = index.where("record_type = 'revisit'").select("page_id", "refers_to", "payload_bytes")
+    revisits = index.where("record_type = 'revisit'")
+    revisits = revisits.select("page_id", "refers_to", "payload_bytes")
     assert_rows(revisits, [(30, 20, 100), (20, 20, 100), (None, 23, len(long))])
     headers = tuples(index.where("page_id = 21").select("url", "date"))
     assert headers == [("http://example.com/a%20b%0D%0AX:%20%C3%A9", "2020-01-02T00:00:00Z")]
