@@ -8,7 +8,7 @@ from flowlens.functions.sql import let, matches, quoted
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _GROUP = "[0-9a-fA-F]{1,4}"
-_ZONE = r"%[^%/]*[^%/\p{IsWhite_Space}]"
+_ZONE = "%[^%/]+"
 
 
 def _leading_groups(at_most: int) -> str:

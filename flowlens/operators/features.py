@@ -112,7 +112,11 @@ def _candidates(flows: DataFrame, feature_set: FeatureSet) -> DataFrame:
 
 
 def _first_rows(flows: DataFrame) -> DataFrame:
-    firsts = flows.groupBy("source_file").agg(F.expr("min_by(flow_id, row_no) AS flow_id"))
+    """The lowest `flow_id` among the rows with each file's lowest `row_no`."""
+    # Spark would sort every row to find the least struct; two hash aggregates are cheaper.
+    lowest = broadcast_if_small(flows.groupBy("source_file").agg(F.min("row_no").alias("row_no")))
+    tied = flows.join(lowest, ["source_file", "row_no"], "left_semi")
+    firsts = tied.groupBy("source_file").agg(F.min("flow_id").alias("flow_id"))
     return broadcast_if_small(firsts.select("flow_id"))
 
 

@@ -17,7 +17,7 @@ _FINITE = ", ".join(f"if(isfinite({c}::DOUBLE), {c}::DOUBLE, NULL) AS {c}" for c
 # for unusable values, and `malware_rows` and `tcp_rows` are the two feature tables.
 FEATURE_TABLES = f"""
 address_parts AS (
-    SELECT text, regexp_replace(text, '%[^%/]*[^%/[:space:]]$', '') AS bare,
+    SELECT text, regexp_replace(text, '%[^%/]+$', '') AS bare,
            regexp_extract(bare, '(^|:)({_OCTET}([.]{_OCTET}){{3}})$', 2) AS dotted,
            [printf('%02x', try_cast(o AS INTEGER)) FOR o IN split(dotted, '.')] AS octets,
            array_to_string(octets, '') AS low,

@@ -18,7 +18,7 @@ from flowlens.schema import ADDRESSES, FLOATS, FLOW_COLUMNS, FLOW_FIELDS, INTEGE
 
 def address_number(text: str | None) -> float | None:
     try:
-        return float(int(ipaddress.ip_address(text))) if text and text == text.strip() else None
+        return float(int(ipaddress.ip_address(text))) if text else None
     except ValueError:
         return None
 
