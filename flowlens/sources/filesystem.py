@@ -48,6 +48,18 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     )
 
 
+def first_line(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """A file up to its first line feed, or its first `max_bytes`."""
+    filesystem, located = _locate(spark, path)
+    stream, head = filesystem.open(located), b""
+    try:
+        while b"\n" not in head and (more := stream.readNBytes(min(4096, max_bytes - len(head)))):
+            head += more
+    finally:
+        stream.close()
+    return head.partition(b"\n")[0]
+
+
 def require_unused(spark: SparkSession, path: str) -> None:
     """Refuse an output folder that holds anything, before hours of work instead of after."""
     if exists(spark, path) and list_folder(spark, path):

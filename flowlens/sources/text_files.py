@@ -9,6 +9,7 @@ import io
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -18,23 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from flowlens.functions.paths import ALL_FILES, FilePattern
-from flowlens.runtime import local_frame
-from flowlens.sources.filesystem import Entry, list_folder, literal, to_uri
+from flowlens.runtime import concurrently, local_frame
+from flowlens.sources.filesystem import Entry, first_line, list_folder, literal, to_uri
 
 LINE_SCHEMA = "source_file string, block bigint, text string"
 RANGE_BYTES = 32 << 20
+# A first line is read up to this length; no header comes near it.
+MAX_HEADER_BYTES = 1 << 20
+CONCURRENT_LISTINGS = 32
 
 _RELATIVE_URI = "substring_index(_metadata.file_path, '/', -2)"
+# The path is a URI, in which "+" is itself and not a space.
+_SOURCE_FILE = f"url_decode(replace({_RELATIVE_URI}, '+', '%2B')) AS source_file"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def find_files(spark: SparkSession, root: str, pattern: FilePattern = ALL_FILES) -> list[Entry]:
     """The files below `root` that fit `pattern`, empty ones included, named by relative path."""
     folders = [entry.name for entry in list_folder(spark, root) if entry.is_folder]
-    entries = (
-        entry._replace(name=f"{folder}/{entry.name}")
-        for folder in folders
-        for entry in list_folder(spark, f"{root}/{folder}")
-    )
+    entries = []
+    for some in batched(folders, CONCURRENT_LISTINGS):
+        listed = concurrently(spark, *(partial(list_folder, spark, f"{root}/{f}") for f in some))
+        for folder, children in zip(some, listed, strict=True):
+            entries += [entry._replace(name=f"{folder}/{entry.name}") for entry in children]
     return [entry for entry in entries if not entry.is_folder and pattern.selects(entry.name)]
 
 
@@ -70,21 +77,40 @@ def read_lines(spark: SparkSession, root: str, files: Sequence[Entry]) -> DataFr
     hidden = [file for file in files if hidden_from_spark(file.name)]
     lines = local_frame(spark, [], LINE_SCHEMA)
     if paths:
-        lines = _located(spark.read.text(paths, lineSep="\n"))
+        columns = _SOURCE_FILE, "_metadata.file_block_start AS block", "value AS text"
+        lines = spark.read.text(paths, lineSep="\n").selectExpr(*columns)
     if hidden:
         lines = lines.unionByName(_read_in_ranges(spark, root, hidden))
     return _without_carriage_return(lines)
 
 
-def stream_lines(
+def first_lines(spark: SparkSession, root: str, files: Sequence[Entry]) -> DataFrame:
+    """`source_file` and `text` of the first line of each file that has one; no other is read."""
+    names, schema = [file.name for file in files if file.size], "source_file string, text string"
+    try:
+        FileSystem.from_uri(root_uri := _arrow_uri(spark, root))
+    except (pa.ArrowException, OSError):
+        # Tasks have no way into this file system, but the session has.
+        heads = (first_line(spark, f"{root}/{name}", MAX_HEADER_BYTES) for name in names)
+        lines = local_frame(spark, zip(names, map(_decoded, heads), strict=True), schema)
+    else:
+        listed = local_frame(spark, zip(names), "name string")
+        lines = listed.mapInArrow(partial(_first_lines, root_uri), schema)
+    return _without_carriage_return(lines)
+
+
+def arriving_files(
     spark: SparkSession, root: str, pattern: FilePattern, max_files_per_batch: int
 ) -> DataFrame:
-    """Like `read_lines`, as a stream of the files that arrive; a batch holds whole files."""
+    """A stream with the columns of `listing`, of the files that are not `hidden_from_spark`."""
     root_depth = urlparse(to_uri(spark, root)).path.rstrip("/").count("/")
     depth = "regexp_count(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '/')"
-    text = file_stream(spark, max_files_per_batch).text(literal(root), lineSep="\n")
-    readable = text.where(f"{depth} = {root_depth + 2} AND NOT contains({_RELATIVE_URI}, ':')")
-    return _without_carriage_return(_located(readable).where(pattern.matches()))
+    files = file_stream(spark, max_files_per_batch).load(literal(root), "binaryFile", _BINARY_FILE)
+    return (
+        files.where(f"{depth} = {root_depth + 2} AND NOT contains({_RELATIVE_URI}, ':')")
+        .selectExpr(_SOURCE_FILE, "length AS size", "unix_millis(modificationTime) AS modified_ms")
+        .where(pattern.matches())
+    )
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
@@ -118,13 +144,24 @@ def count_lines(spark: SparkSession, root: str, patterns: Sequence[FilePattern])
     return counted.select(*names.columns, "n_lines")
 
 
-def _located(text: DataFrame) -> DataFrame:
-    # The path is a URI, in which "+" is itself and not a space.
-    return text.selectExpr(
-        f"url_decode(replace({_RELATIVE_URI}, '+', '%2B')) AS source_file",
-        "_metadata.file_block_start AS block",
-        "value AS text",
-    )
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3a:", "s3:", to_uri(spark, folder))
+
+
+def _decoded(line: bytes) -> str:
+    return line.decode("utf-8-sig", errors="replace").removesuffix("\n")
+
+
+def _first_lines(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = FileSystem.from_uri(root_uri)
+
+    def read(name: str) -> str:
+        with io.BufferedReader(filesystem.open_input_file(f"{root}/{name}")) as file:
+            return _decoded(file.readline(MAX_HEADER_BYTES))
+
+    for batch in batches:
+        texts = pa.array(map(read, batch["name"].to_pylist()), pa.string())
+        yield pa.record_batch({"source_file": batch["name"], "text": texts})
 
 
 def _without_carriage_return(lines: DataFrame) -> DataFrame:
@@ -140,9 +177,8 @@ def _read_in_ranges(spark: SparkSession, root: str, files: Sequence[Entry]) -> D
         for start in range(0, file.size, RANGE_BYTES)
     ]
     tasks = local_frame(spark, ranges, "name string, start bigint, stop bigint")
-    root_uri = re.sub("^s3a:", "s3:", to_uri(spark, root))
     return tasks.repartition(max(1, len(ranges))).mapInArrow(
-        partial(_lines_of_ranges, root_uri), LINE_SCHEMA
+        partial(_lines_of_ranges, _arrow_uri(spark, root)), LINE_SCHEMA
     )
 
 

@@ -5,8 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions.paths import ALL_FILES
 from flowlens.jobs.flow_store import FlowStore
-from flowlens.sources.flow_csv import parse_lines
-from flowlens.sources.text_files import find_files, hidden_from_spark, stream_lines
+from flowlens.operators.columns import union_all
+from flowlens.sources.filesystem import Entry
+from flowlens.sources.flow_csv import read_flow_files
+from flowlens.sources.text_files import arriving_files, find_files, hidden_from_spark, listing
 from flowlens.streaming.common import CATCH_UP, StreamOptions, start
 
 
@@ -20,18 +22,23 @@ def ingest_folder(
     """Append each file that arrives whole below `root`, typed and labelled, to a stored table.
 
     Bad lines go to the store's quarantine and never stop the stream. Files whose names a Spark
-    stream passes over, such as '_x.csv', are loaded whenever the job starts.
+    stream passes over, such as '_x.csv', are looked for on every trigger by the same writer.
     """
-    store = ingested(spark, output)
-    if passed_over := [file for file in find_files(spark, root) if hidden_from_spark(file.name)]:
-        store.load(root, passed_over)
-
-    def append(lines: DataFrame, name: str) -> None:
-        parsed = parse_lines(lines)
-        store.add(parsed, parsed.headers.select("source_file"), name)
-
-    lines = stream_lines(spark, root, ALL_FILES, max_files_per_batch)
-    return start(lines, append, store.has_run, output, options, has_state=False)
+    store, seen = ingested(spark, output), set()
+
+    def append(batch: DataFrame, name: str) -> None:
+        passed_over = {file for file in find_files(spark, root) if hidden_from_spark(file.name)}
+        if unseen := sorted(passed_over - seen):
+            store.load(root, unseen)
+            seen.update(unseen)
+        if files := [Entry(path, False, size, time) for path, size, time in batch.collect()]:
+            store.add(read_flow_files(spark, root, files), listing(spark, files), name)
+
+    # A source that always has news, though no rows of it are kept, makes every trigger a batch.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    arrivals = arriving_files(spark, root, ALL_FILES, max_files_per_batch)
+    stream = union_all([arrivals, ticks.where("value < 0").select()])
+    return start(stream, append, store.has_run, output, options, has_state=False)
 
 
 def ingested(spark: SparkSession, output: str) -> FlowStore:

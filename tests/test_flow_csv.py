@@ -6,7 +6,7 @@ import pytest
 
 from flowlens.functions.paths import ALL_FILES, TCP_FILES
 from flowlens.schema import FLOW_COLUMNS
-from flowlens.sources import text_files
+from flowlens.sources import flow_csv, text_files
 from flowlens.sources.flow_csv import read_flow_csv, validate_folder
 from tests import brute_force as slow
 from tests import made_up
@@ -88,6 +88,25 @@ def test_last_line_needs_no_line_feed(spark, tmp_path):
     assert read_flow_csv(spark, str(tmp_path)).flows().count() == 4
 
 
+def test_the_text_is_scanned_once_and_never_sorted(spark, tmp_path, monkeypatch, capsys):
+    def explained(step):
+        return lambda rows: rows.explain() or step(rows)
+
+    for name in ("snapshot", "broadcast_if_small"):
+        monkeypatch.setattr(flow_csv, name, explained(getattr(flow_csv, name)))
+    write_csv(tmp_path, "a/x.csv", [GOOD])
+    read_flow_csv(spark, str(tmp_path))
+    (scan,) = (p for p in capsys.readouterr().out.split("Physical Plan") if "FileScan text" in p)
+    assert scan.count("FileScan text") == 1 and "Sort" not in scan
+
+
+def test_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    write_csv(tmp_path, "csv/a/x.csv", [GOOD, "junk"], HEADERS["marked"])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", tmp_path.as_uri())
+    parsed = read_flow_csv(spark, "viewfs://test/in/csv")
+    assert (parsed.flows().count(), parsed.quarantine().count()) == (1, 1)
+
+
 @pytest.fixture
 def delivery(tmp_path):
     write_csv(
