@@ -18,9 +18,12 @@ BUCKETS = 1 << 14
 DEFAULT_IDS_PER_BUCKET = 1 << 24
 # A new table's buckets are sized to hold a day's reports, within these limits.
 BUCKET_ROWS = (5_000, 5_000_000)
+# A stream's buckets are sized by its first micro-batch, within these limits.
+SLICES_PER_BATCH = 16
+SLICE_ROWS = (1_000, 1_000_000)
 
 
-def conversation_bucket(ids_per_bucket: int = DEFAULT_IDS_PER_BUCKET) -> Column:
+def conversation_bucket(ids_per_bucket: int) -> Column:
     """The bucket in which a stored table keeps a `conversation_id`."""
     return F.expr(f"pmod(conversation_id DIV {ids_per_bucket}L, {BUCKETS})")
 
@@ -52,6 +55,20 @@ def merge_daily_reports(reports: DataFrame, path: str) -> DataFrame:
     return current.select("conversation_id", *current.drop("conversation_id").columns)
 
 
+def ids_per_slice(batch: DataFrame) -> int:
+    """The length of a run of ids that holds a small part of a micro-batch like this one.
+
+    The ids' spacing is taken from their middle half, which a few stray ones cannot distort.
+    """
+    ids = batch.select("conversation_id").distinct()
+    n_ids, quartiles = ids.selectExpr(
+        "count(*)", "percentile_approx(conversation_id, array(0.25, 0.75))"
+    ).first()
+    spacing = max(2 * (quartiles[1] - quartiles[0]) / n_ids, 1) if quartiles else 1
+    n_conversations = min(max(n_ids / SLICES_PER_BATCH, SLICE_ROWS[0]), SLICE_ROWS[1])
+    return min(2**62, math.ceil(n_conversations * spacing))
+
+
 def _ids_per_day(reports: DataFrame) -> int:
     """The length of a run of ids that holds about one day of these reports."""
     day, ids = utc_day("received_at"), "conversation_id"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions.labels import binary_label
 from flowlens.functions.sql import finite
 from flowlens.functions.utc import utc_day, utc_hour
-from flowlens.jobs.conversations import conversation_bucket
+from flowlens.jobs.conversations import conversation_bucket, ids_per_slice
 from flowlens.operators.columns import union_all
 from flowlens.operators.features import as_numbers
 from flowlens.operators.ordering import keep_latest
@@ -17,7 +17,7 @@ from flowlens.operators.reports import REPORT_ORDER, REVIEW_ORDER
 from flowlens.operators.trees.model import TreeModel
 from flowlens.runtime import checkpoint
 from flowlens.schema import BENIGN, MALWARE, MEASURES
-from flowlens.sources.stored import MergeTable
+from flowlens.sources.stored import MergeTable, pinned_number
 from flowlens.streaming.common import CATCH_UP, StreamOptions, distinct_reports, start
 
 _HOURLY_COUNTS = {
@@ -110,17 +110,20 @@ def track_confusion(
 
     A stream-to-stream join would pair every report with every review and need a limit on lateness.
     Instead, both streams update one stored row for each conversation, which holds its latest
-    report and review. The matrix is counted by bucket, again only where a batch changed something.
+    report and review. A batch rewrites and recounts only the small buckets of ids that it touches.
     """
     spark = reports.sparkSession
-    outcomes = MergeTable(spark, f"{output}/conversations", _OUTCOME_SCHEMA, conversation_bucket())
-    tallies = _bucket_tallies(spark, output)
+    path, outcomes, tallies = f"{output}/conversations", None, _bucket_tallies(spark, output)
 
     def latest(rows: DataFrame) -> DataFrame:
         newest = (F.max(name).alias(name) for name in ("report", "review"))
         return rows.groupBy("conversation_id").agg(*newest)
 
     def update(batch: DataFrame, name: str) -> None:
+        nonlocal outcomes
+        if outcomes is None:
+            width = pinned_number(spark, path, "ids-per-bucket", partial(ids_per_slice, batch))
+            outcomes = MergeTable(spark, path, _OUTCOME_SCHEMA, conversation_bucket(width))
         report = F.when(F.isnotnull("report_id"), F.struct(*REPORT_ORDER, "prediction"))
         events = model.predict(batch).select("conversation_id", report.alias("report"), "review")
         outcomes.merge(events, name, latest)
@@ -129,7 +132,7 @@ def track_confusion(
             F.expr(f"count_if(review.malware = {a} AND report.prediction = {p}) AS {cell}")
             for cell, (a, p) in _CELLS.items()
         ]
-        recounted = outcomes.read(changed).groupBy(conversation_bucket().alias("part")).agg(*cells)
+        recounted = outcomes.read(changed).groupBy(outcomes.bucket.alias("part")).agg(*cells)
         tallies.replace(tallies.read().where(~F.col("part").isin(changed)).union(recounted), name)
 
     review = F.struct(*REVIEW_ORDER, binary_label("verdict").alias("malware"))

@@ -1,16 +1,19 @@
 """Each job gets shuffled deliveries, is stopped on both sides of a commit, and resumes."""
 
 import random
+import time
 from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from flowlens import cli
 from flowlens.plans.trees import live_tree
 from flowlens.schema import FLOW_COLUMNS, MEASURES, REPORT_SCHEMA, REVIEW_SCHEMA
 from flowlens.streaming import ingest, monitoring, scoring
+from flowlens.streaming.common import StreamOptions
 from tests import brute_force as slow
 from tests import made_up
 from tests.expected import expected_for, majority, neighbor_labels
@@ -83,6 +86,29 @@ def test_csv_files_are_stored_once(spark, tmp_path):
     assert store.quarantine().count() == sum(bool(line["reason"]) for line in lines) > 0
 
 
+def test_a_running_stream_stores_names_that_spark_passes_over(spark, tmp_path):
+    root, output, line = tmp_path / "csv", f"{tmp_path}/out", made_up.csv_line(made_up.archive()[0])
+    paths = ["Benign/_b.csv", "_in/c.csv", "Benign/at 10:30.csv", "Benign/d.csv"]
+
+    def stored():
+        return ingest.ingested(spark, output).flows().select("source_file")
+
+    root.mkdir()
+    query = ingest.ingest_folder(spark, str(root), output, StreamOptions("300 milliseconds"))
+    try:
+        for n_delivered, path in enumerate(paths, 1):
+            made_up.write_csv(tmp_path, "whole", [line] * 2)
+            (root / path).parent.mkdir(exist_ok=True)
+            (tmp_path / "whole").rename(root / path)
+            deadline = time.monotonic() + 120
+            while stored().count() < n_delivered:
+                assert not query.awaitTermination(0.3) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    ingest.ingest_folder(spark, str(root), output).awaitTermination()
+    assert_rows(stored(), zip(paths))
+
+
 def test_daily_profile(spark, tmp_path, deliver, expected):
     run_through_stops(deliver, "watch-profile", tmp_path / "reports", tmp_path / "out")
     values = {}
@@ -133,3 +159,17 @@ def test_confusion_matrix(spark, tmp_path, deliver, expected, models):
     counts = Counter((row["malware"], verdict(expected, row)[1]) for row in expected.reviewed)
     cells = [(*cell, counts[cell]) for cell in product((0, 1), repeat=2)]
     assert_rows(monitoring.live_confusion_matrix(spark, f"{tmp_path}/out"), cells)
+
+
+def test_a_small_late_batch_rewrites_little_of_the_confusion_state(spark, tmp_path, models):
+    report, review = made_up.reports()[1], made_up.reviews()[0]
+    reports = [report | {"report_id": n, "conversation_id": 37 * n} for n in range(30_000)]
+    made_up.write_parquet(tmp_path / "reports/0.parquet", reports, REPORT_SCHEMA)
+    folders = [str(folder) for folder in (tmp_path / "reports", tmp_path / "reviews", models)]
+    for number in (0, 1):
+        late = [review | {"conversation_id": 37 * (n + number)} for n in (5, 20_500)]
+        made_up.write_parquet(tmp_path / f"reviews/{number}.parquet", late, REVIEW_SCHEMA)
+        cli.main(["watch-confusion", *folders, f"{tmp_path}/out"])
+    batches = sorted(tmp_path.glob("out/conversations/0*/rows"))
+    first, second = (pq.read_table(batch).num_rows for batch in batches)
+    assert first == len(reports) and second < 0.15 * first
