@@ -4,18 +4,21 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
 from flowlens.operators.ordering import with_running_totals
 from flowlens.operators.scaling import MinMax
-from flowlens.runtime import cores, local_frame
+from flowlens.runtime import concurrently, local_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # The share of a feature's values on each side of a quartile that is counted value by value.
 BRACKET = 0.002
+# The sketches of a feature are merged in up to this many groups, and then the groups.
+SKETCH_GROUPS = 256
+_TASKS_PER_GROUP = 16
 
 
 def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -26,21 +29,13 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     values = _values(rows, features)
     levels = [level + side * BRACKET for level in QUARTILES.values() for side in (-1, 1)]
-    summaries = sorted(
-        _by_feature(values)
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.percentile_approx("value", levels, math.ceil(2 / BRACKET)).alias("brackets"),
-        )
-        .collect()
-    )
+    moments = values.groupBy("index").agg(F.avg("value"), F.stddev_samp("value"))
+    tables = _sketched(values, levels, BRACKET / 2), moments
+    summaries, moments = map(sorted, concurrently(rows.sparkSession, *(t.collect for t in tables)))
     quartiles = _exact_quartiles(values, summaries)
     described = {
-        s["index"]: (s.n, s.mean, s.std, s.low, *quartiles[s["index"]], s.high) for s in summaries
+        index: (summary.n, mean, std, summary.low, *quartiles[index], summary.high)
+        for summary, (index, mean, std) in zip(summaries, moments, strict=True)
     }
     figures = ("mean", "std", "min_value", *QUARTILES, "max_value")
     nothing = (0, *[None] * len(figures))
@@ -55,18 +50,14 @@ def describe_approx(
     rows: DataFrame, features: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Count, extremes and quartiles within `rank_error`, in a single pass."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), math.ceil(4 / rank_error))
     every_feature = rows.sparkSession.range(0, len(features), 1, 1).selectExpr("int(id)", "NULL")
-    return (
-        _by_feature(_values(rows, features).union(every_feature))
-        .agg(
-            F.count("value").alias("n_values"),
-            F.min("value").alias("min_value"),
-            *(sketch[place].alias(name) for place, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
-        .select(F.lit(list(features))[F.col("index")].alias("feature"), "*")
-        .drop("index")
+    values = _values(rows, features).union(every_feature)
+    return _sketched(values, list(QUARTILES.values()), rank_error).select(
+        F.lit(list(features))[F.col("index")].alias("feature"),
+        F.col("n").alias("n_values"),
+        F.col("low").alias("min_value"),
+        *(F.col("quantiles")[place].alias(name) for place, name in enumerate(QUARTILES)),
+        F.col("high").alias("max_value"),
     )
 
 
@@ -98,9 +89,32 @@ def _values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return values.where("value IS NOT NULL")
 
 
-def _by_feature(values: DataFrame) -> GroupedData:
-    """For sketches: the number that one task must merge then follows the cluster, not the data."""
-    return values.coalesce(4 * cores(values.sparkSession)).groupBy("index")
+def _sketched(values: DataFrame, levels: Sequence[float], rank_error: float) -> DataFrame:
+    """`n`, `low`, `high` and the `quantiles` at `levels` of each feature, from a full-width scan.
+
+    One task would take too long to merge the sketches of all others. Each group of them is merged
+    into equally heavy points, and the points of all groups are few enough to be ranked exactly.
+    """
+    n_points = math.ceil(2 / rank_error)
+    steps = ", ".join(f"{(step + 0.5) / n_points}D" for step in range(n_points))
+    group = f"(spark_partition_id() DIV {_TASKS_PER_GROUP}) % {SKETCH_GROUPS} AS sketch_group"
+    groups = (
+        values.selectExpr("*", group)
+        .groupBy("index", "sketch_group")
+        .agg(
+            F.count("value").alias("n"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.expr(f"percentile_approx(value, array({steps}), {2 * n_points}) AS points"),
+        )
+    )
+    points = groups.selectExpr("index", "n", "low", "high", "posexplode_outer(points)")
+    return points.groupBy("index").agg(
+        F.expr("sum(if(pos = 0, n, 0)) AS n"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.percentile("col", list(levels), F.col("n")).alias("quantiles"),
+    )
 
 
 def _bin_sql(first: int, stop: int) -> str:
@@ -123,7 +137,7 @@ def _exact_quartiles(values: DataFrame, summaries: Sequence[Row]) -> dict[int, l
         for start, place in wanted
         for to_integer in (math.floor, math.ceil)
     }
-    found = _values_at_ranks(values, {s["index"]: s.brackets for s in summaries}, ranks)
+    found = _values_at_ranks(values, {s["index"]: s.quantiles for s in summaries}, ranks)
     if None in found.values():
         found = _values_at_ranks(values, {s["index"]: [s.low, s.high] for s in summaries}, ranks)
 

@@ -36,6 +36,17 @@ def test_quartiles_stay_exact_where_the_sketch_is_not(spark):
     )
 
 
+def test_sketches_of_unequal_groups_are_merged_without_narrowing_the_scan(spark, capsys):
+    rows = spark.range(0, 200_000, 1, 40).where("id < 50000 OR id % 7 = 0")
+    values = [n for (n,) in tuples(rows)]
+    described = profile.describe_approx(rows, ["id"])
+    ((_, n, low, *quartiles, high),) = described.collect()
+    assert (n, low, high) == (len(values), 0, max(values))
+    assert np.searchsorted(values, quartiles) / n == pytest.approx([0.25, 0.5, 0.75], abs=0.001)
+    described.explain()
+    assert "Coalesce" not in capsys.readouterr().out
+
+
 def test_histograms_equal_numpy(spark, small):
     expected = []
     for name, values in {"x": [1, 2, 3, 10], "constant": [3, 3], "single": [9]}.items():
