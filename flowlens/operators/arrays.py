@@ -14,9 +14,17 @@ def feature_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([c.to_numpy(zero_copy_only=False) for c in columns], dtype=np.float64) + 0.0
 
 
-def sample_matrix(rows: DataFrame, features: Sequence[str], wanted: int, n_rows: int) -> np.ndarray:
-    """About `wanted` of the `n_rows` rows, for choosing where to partition them all."""
-    sample = rows.sample(wanted / (wanted + n_rows), seed=0)
+def sample_matrix(
+    rows: DataFrame, features: Sequence[str], wanted: int, n_rows: int, id_column: str | None = None
+) -> np.ndarray:
+    """About `wanted` of the `n_rows` rows, for choosing where to cut them all.
+
+    Drawn by a hash of a unique `id_column`, they are the same however the rows are partitioned.
+    """
+    if id_column is None:
+        sample = rows.sample(wanted / (wanted + n_rows), seed=0)
+    else:
+        sample = rows.where(f"pmod(xxhash64({quoted(id_column)}), {max(n_rows, 1)}) < {wanted}")
     numbers = (f"double({quoted(name)}) AS x{axis}" for axis, name in enumerate(features))
     return feature_matrix(sample.selectExpr(*numbers).toArrow().columns)
 

@@ -72,6 +72,23 @@ def _widest(x, straight, sizes, metric) -> tuple[np.ndarray, np.ndarray]:
     return np.where(low < high, axis, LEAF), threshold
 
 
+def box_distances(
+    x: np.ndarray,
+    point: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
+    box: np.ndarray,
+    metric: Metric,
+) -> np.ndarray:
+    """For each `point[i]`, a lower bound on its sum of terms with any point in `box[i]`."""
+    nearest = np.zeros(len(point))
+    for values, lows, highs in zip(x, low, high, strict=True):
+        value, closest = values.take(point), lows.take(box)
+        np.minimum(np.maximum(closest, value, out=closest), highs.take(box), out=closest)
+        nearest += metric.term(value, closest)
+    return nearest * metric.safety
+
+
 @dataclass(frozen=True)
 class Boxes:
     """For each node of `splits`: the bounds of its points (features by nodes) and their least id.
@@ -112,12 +129,8 @@ class Boxes:
         point, node = np.arange(len(reach)), np.zeros(len(reach), np.int64)
         found = []
         while len(point):
-            nearest = np.zeros(len(point))
-            for values, low, high in zip(x, self.low, self.high, strict=True):
-                value, closest = values.take(point), low.take(node)
-                np.minimum(np.maximum(closest, value, out=closest), high.take(node), out=closest)
-                nearest += metric.term(value, closest)
-            best = ordered_pairs(nearest * metric.safety, self.first_id[node])
+            nearest = box_distances(x, point, self.low, self.high, node, metric)
+            best = ordered_pairs(nearest, self.first_id[node])
             near = (best <= reach[point]) & (best.imag < np.inf)
             is_leaf = self.splits.axis[node] == LEAF
             arrived, going = near & is_leaf, near & ~is_leaf

@@ -22,7 +22,8 @@ class Metric:
 
     `straighten` maps values to a scale on which equal steps are about equally far, and `bend` maps
     them back; they only guide where space is cut. `safety` shrinks bounds that rounding could lift
-    above a true distance.
+    above a true distance. The sum of terms is the distance to the `power`. Where boxes exclude
+    little, a query makes its nearest `early_visits` first, and the rest with a tighter reach.
     """
 
     term: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -30,6 +31,8 @@ class Metric:
     straighten: Callable[[np.ndarray], np.ndarray] = _unchanged
     bend: Callable[[np.ndarray], np.ndarray] = _unchanged
     safety: float = 1.0
+    power: int = 1
+    early_visits: int = 0
 
 
 def _squared_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -48,11 +51,12 @@ def _relative_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.fmax(b, 0, out=b)
 
 
-EUCLIDEAN = Metric(_squared_difference, finish_sql="sqrt({})")
+EUCLIDEAN = Metric(_squared_difference, finish_sql="sqrt({})", power=2)
 MANHATTAN = Metric(_absolute_difference)
 CANBERRA = Metric(
     _relative_difference,
     straighten=lambda values: np.arcsinh(values / _TINY),
     bend=lambda values: np.sinh(values) * _TINY,
     safety=1 - 1e-12,
+    early_visits=4,
 )

@@ -2,7 +2,7 @@
 
 Feature space is cut into cells of about equal load, and the training rows are partitioned by cell.
 A query first searches its own cell. The k-th distance found there is its *reach*: it is then sent
-only to the other cells whose rows' bounding box lies within reach. The larger the cells, the fewer
+only to the other cells that have a box of rows within reach. The larger the cells, the fewer
 queries need such a visit.
 
 Skew cannot overload a task. If identical training rows crowd a cell, only the `k` with the lowest
@@ -27,12 +27,15 @@ from flowlens.operators.arrays import feature_matrix, sample_matrix
 from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import EUCLIDEAN, Metric
-from flowlens.operators.neighbors.tasks import ShardSearch
+from flowlens.operators.neighbors.shard import Search
+from flowlens.operators.neighbors.tasks import Map, ShardSearch, prepare, prepared_schema
 from flowlens.operators.salting import salted_cogroup
 from flowlens.runtime import by_number, checkpoint, concurrently, cores, share
 
 _SAMPLE_ROWS_PER_CELL = 16
 _MIN_SAMPLE_ROWS = 2048
+_MAX_BOXES_PER_SHARD = 64
+_MIN_APPROXIMATE_CELLS = 8
 
 
 @dataclass(frozen=True)
@@ -56,12 +59,12 @@ def with_neighbors(
     label: str,
     k: int = 5,
     metric: Metric = EUCLIDEAN,
-    recall: float = 1.0,
+    epsilon: float = 0.0,
     limits: IndexLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Build an index, run `NeighborIndex.search` once and store the result."""
-    with NeighborIndex(train, id_column, features, label, k, metric, limits) as index:
-        return checkpoint(index.search(queries, recall))
+    with NeighborIndex(train, id_column, features, label, k, metric, epsilon, limits) as index:
+        return checkpoint(index.search(queries))
 
 
 def neighbor_pairs(found: DataFrame, id_column: str) -> DataFrame:
@@ -72,7 +75,12 @@ def neighbor_pairs(found: DataFrame, id_column: str) -> DataFrame:
 
 
 class NeighborIndex:
-    """Training rows, partitioned once and cached for any number of searches until `close`."""
+    """Training rows, partitioned and prepared once, and cached for searches until `close`.
+
+    With an `epsilon` above 0, a query skips whatever could bring its k-th neighbour closer by no
+    more than the factor `1 + epsilon` (Arya et al., 1998), so that none is farther than that factor
+    times the true one. The cells then follow from the data alone, and each query decides by itself.
+    """
 
     def __init__(
         self,
@@ -82,6 +90,7 @@ class NeighborIndex:
         label: str,
         k: int = 5,
         metric: Metric = EUCLIDEAN,
+        epsilon: float = 0.0,
         limits: IndexLimits = DEFAULT_LIMITS,
     ):
         if k < 1:
@@ -90,10 +99,11 @@ class NeighborIndex:
         self._axes = [f"_x{axis}" for axis in range(len(features))]
         spark, n_train = train.sparkSession, train.count()
         self._partitions = max(cores(spark), math.ceil(n_train / limits.shard_rows))
-        n_shards = max(2 * cores(spark), self._partitions)
+        at_least = _MIN_APPROXIMATE_CELLS if epsilon else 2 * cores(spark)
+        n_shards = max(at_least, math.ceil(n_train / limits.shard_rows))
         n_cells = min(n_shards, limits.max_cells)
         self._shards_per_cell = math.ceil(n_shards / n_cells)
-        self._cells, is_crowded = _cut_cells(train, features, n_train, n_cells, metric)
+        self._cells, is_crowded = _cut_cells(train, id_column, features, n_train, n_cells, metric)
         self._shared_cells = share(spark, self._cells)
 
         named = f"bigint({quoted(id_column)}) AS _id", f"{quoted(label)} AS _label"
@@ -102,7 +112,16 @@ class NeighborIndex:
             copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(self._axes)} ORDER BY _id)")
             points = points.withColumn("_copy", copy).where(f"_copy <= {k}").drop("_copy")
         sharded = self._by_shard(points.withColumn("_shard", self._shard("_id")))
-        self._points = sharded.persist(StorageLevel.MEMORY_AND_DISK)
+        self._search = Search(k, metric, epsilon)
+        self._n_boxes = min(max(limits.max_cells // n_shards, 1), _MAX_BOXES_PER_SHARD)
+        self._label_type = points.schema["_label"].dataType.simpleString()
+        build = partial(prepare, self._search, self._axes, self._n_boxes)
+        self._shards = (
+            sharded.groupBy("_shard")
+            .applyInArrow(lambda rows: build(rows), prepared_schema(self._label_type))
+            .transform(self._by_shard)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
 
     def __enter__(self) -> "NeighborIndex":
         return self
@@ -111,66 +130,76 @@ class NeighborIndex:
         self.close()
 
     def close(self) -> None:
-        self._points.unpersist()
+        self._shards.unpersist()
 
-    def search(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame) -> DataFrame:
         """Replace the features of each query by `neighbors`: its `k` nearest training rows.
 
         A neighbour is a struct of `distance`, `id` and `label`; they come nearest first, ties to
         the lower id. `neighbors` is null for a query with a null, NaN or infinite feature.
-
-        A `recall` under 1 saves visits. On any data, at least that share of all neighbours are then
-        no farther from their query than its true k-th.
         """
         carried = [name for name in queries.columns if name not in self.features]
         usable = " AND ".join(map(finite, self._axes))
         placed = (
             queries.selectExpr(*map(quoted, carried), *self._coordinates())
             .selectExpr("*", f"{usable} AS _usable", "monotonically_increasing_id() AS _query")
-            .withColumn("_shard", self._shard("_query"))
+            .withColumn("_shard", self._shard(", ".join(self._axes)))
         )
-        steps = partial(checkpoint, placed), lambda: self._boxes
+        steps = partial(checkpoint, placed), lambda: self._map
         located, _ = concurrently(queries.sparkSession, *steps)
         distance = self._metric.finish_sql.format("n.distance")
         neighbor = f"named_struct('distance', {distance}, 'id', n.id, 'label', n.label)"
         return (
-            self._nearest(located.where("_usable"), carried, recall)
+            self._nearest(located.where("_usable"), carried)
             .selectExpr(*map(quoted, carried), f"transform(_found, n -> {neighbor}) AS neighbors")
             .union(located.where("NOT _usable").selectExpr(*map(quoted, carried), "NULL"))
         )
 
-    def _nearest(self, located: DataFrame, carried: list[str], recall: float) -> DataFrame:
-        task = ShardSearch(
-            self._axes, self.k, self._metric, self._boxes, self._shards_per_cell, recall
+    def _nearest(self, located: DataFrame, carried: list[str]) -> DataFrame:
+        task = ShardSearch(self._axes, self._search, self._map)
+        kept = [*carried, "_query", *self._axes]
+        itinerary = "_visits array<struct<shard: int, bound: double>>"
+        found = checkpoint(self._on_shards(located, task.at_home, kept, itinerary))
+        if n_early := self._metric.early_visits:
+            rest = f"filter(_visits, (v, n) -> n >= {n_early} AND v.bound <= {self._reach})"
+            found = self._visited(found, task, f"slice(_visits, 1, {n_early})")
+            found = checkpoint(found.withColumn("_visits", F.expr(rest)))
+        return self._visited(found, task, "_visits")
+
+    def _visited(self, found: DataFrame, task: ShardSearch, visits: str) -> DataFrame:
+        """Each visit adds at most k entries to a query's list, and only ones within its reach."""
+        probes = found.selectExpr(
+            "_query",
+            *self._axes,
+            f"{self._reach} AS _reach",
+            f"nvl(get(_found, {self.k - 1}).id, {2**63 - 1}) AS _reach_id",
+            f"explode({visits}.shard) AS _shard",
         )
-        probe = ["_query", *self._axes]
-        itinerary = "_reach double", "_reach_id bigint", "_visits array<int>"
-        home = checkpoint(self._on_shards(located, task.at_home, [*carried, *probe], *itinerary))
-        visits = home.selectExpr(*probe, "_reach", "_reach_id", "explode(_visits) AS _shard")
-
-        # Each visit adds at most k entries to a query's list, and only ones that beat its reach.
         closer = (
-            self._on_shards(visits, task.on_visit, ["_query"])
+            self._on_shards(probes, task.on_visit, ["_query"])
             .where("size(_found) > 0")
             .groupBy("_query")
             .agg(F.expr("flatten(collect_list(_found)) AS _closer"))
         )
         merged = F.expr(f"coalesce(slice(sort_array(_found || _closer), 1, {self.k}), _found)")
-        travelled = home.where("size(_visits) > 0").join(closer, "_query", "left")
+        travelled = found.where("size(_visits) > 0").join(closer, "_query", "left")
         improved = travelled.withColumn("_found", merged).drop("_closer")
-        return home.where("size(_visits) = 0").unionByName(improved)
+        return found.where("size(_visits) = 0").unionByName(improved)
+
+    @property
+    def _reach(self) -> str:
+        return f"nvl(get(_found, {self.k - 1}).distance, double('inf'))"
 
     def _on_shards(
         self, probes: DataFrame, search: Callable[..., pa.Table], kept: list[str], *added: str
     ) -> DataFrame:
         """Run `search` where each probe's shard is cached; it returns `kept`, `_found`, `added`."""
-        label_type = self._points.schema["_label"].dataType.simpleString()
-        found = f"_found array<struct<distance: double, id: bigint, label: {label_type}>>"
+        found = f"_found array<struct<distance: double, id: bigint, label: {self._label_type}>>"
         fields = [probes.schema[name] for name in kept]
         fields += StructType.fromDDL(", ".join([found, *added])).fields
         return salted_cogroup(
             probes,
-            self._points,
+            self._shards,
             ["_shard"],
             partial(search, kept),
             StructType(fields).toNullable(),
@@ -197,29 +226,40 @@ class NeighborIndex:
         return (cell_of(*self._axes) * self._shards_per_cell + within_cell).cast("int")
 
     @cached_property
-    def _boxes(self) -> Broadcast:
-        """The bounds of each cell's rows; finding them also fills the cache."""
-        extremes = [f"{end}({axis})" for end in ("min", "max") for axis in self._axes]
-        usable = f"every({' AND '.join(map(finite, self._axes))}) AS usable"
-        stats = (
-            self._points.groupBy(F.expr(f"_shard DIV {self._shards_per_cell} AS cell"))
-            .agg(F.expr("min(_id) AS first_id"), F.expr(usable), *map(F.expr, extremes))
-            .toArrow()
-        )
-        if not all(stats["usable"].to_pylist()):
+    def _map(self) -> Broadcast:
+        """The bounds of each shard's rows; finding them also fills the cache."""
+        shards = self._shards.select("_shard", "_first_id", "_outline").toArrow().sort_by("_shard")
+        if shards["_outline"].null_count:
             raise ValueError("a training row has a null, NaN or infinite feature")
-        low, high = np.split(feature_matrix(stats.select(extremes).columns), 2)
-        leaves = np.flatnonzero(self._cells.axis == LEAF)[stats["cell"].to_numpy()]
-        boxes = Boxes.around(self._cells, leaves, low, high, stats["first_id"].to_numpy())
-        return share(self._points.sparkSession, boxes)
+        leaves, numbers = np.flatnonzero(self._cells.axis == LEAF), shards["_shard"].to_numpy()
+        values = shards["_outline"].combine_chunks().flatten().to_numpy()
+        held = values.reshape(-1, 2, len(self._axes), self._n_boxes).transpose(1, 2, 0, 3)
+        n_shards = len(leaves) * self._shards_per_cell
+        outlines = np.zeros((2, len(self._axes), n_shards, self._n_boxes))
+        outlines[:, :, numbers] = held
+        cells, starts = np.unique(numbers // self._shards_per_cell, return_index=True)
+        boxes = Boxes.around(
+            self._cells,
+            leaves[cells],
+            np.minimum.reduceat(held[0].min(axis=2), starts, axis=1),
+            np.maximum.reduceat(held[1].max(axis=2), starts, axis=1),
+            np.minimum.reduceat(shards["_first_id"].to_numpy(), starts),
+        )
+        return share(self._shards.sparkSession, Map(boxes, self._shards_per_cell, outlines))
 
 
 def _cut_cells(
-    train: DataFrame, features: Sequence[str], n_train: int, n_cells: int, metric: Metric
+    train: DataFrame,
+    id_column: str,
+    features: Sequence[str],
+    n_train: int,
+    n_cells: int,
+    metric: Metric,
 ) -> tuple[AxisSplits, bool]:
     """Cells from a sample, and whether copies of one point would overfill a cell."""
     wanted = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells)
-    sample = sample_matrix(train, features, wanted, n_train)
+    sample = sample_matrix(train, features, wanted, n_train, id_column)
     cell_size = math.ceil(sample.shape[1] / n_cells)
-    cut = cut_space(sample, cell_size, metric)
+    # Sorted, so that not even the rounding of a mean depends on the order of the rows.
+    cut = cut_space(sample[:, np.lexsort(sample)], cell_size, metric)
     return cut.splits, cut.size[cut.splits.axis == LEAF].max() > cell_size

@@ -1,10 +1,14 @@
 """The search that one task runs on the training rows of one shard."""
 
+import io
+from dataclasses import dataclass
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from flowlens.operators.arrays import ordered_pairs, places_in_runs
-from flowlens.operators.axis_splits import LEAF
-from flowlens.operators.neighbors.boxes import Boxes, cut_space
+from flowlens.operators.axis_splits import LEAF, AxisSplits
+from flowlens.operators.neighbors.boxes import Boxes, Cut, cut_space
 from flowlens.operators.neighbors.distances import Metric
 
 NO_NEIGHBOR = complex(np.inf, np.inf)
@@ -14,24 +18,67 @@ _QUERIES_AT_ONCE = 512
 _LEAVES_AT_ONCE = 2048
 
 
+@dataclass(frozen=True)
+class Search:
+    """What is looked for. A box is passed over unless it is nearer than the k-th neighbour so far
+    divided by `1 + epsilon`, so no distance exceeds the true one by more than that factor."""
+
+    k: int
+    metric: Metric
+    epsilon: float = 0.0
+
+    def is_worth_a_look(self, bound: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        return bound * (1 + self.epsilon) ** self.metric.power <= reach
+
+    @property
+    def leaf_rows(self) -> int:
+        return max(_LEAF_ROWS, self.k)
+
+
 class Shard:
-    """Points in rising order of id. Ranks break ties by a point's place in this order."""
+    """Points with rising `ids`; ranks break ties by a point's place in that order.
+
+    `x` holds them leaf by leaf, and then repeats the last one for the width of a leaf.
+    """
 
-    def __init__(self, x: np.ndarray, k: int, metric: Metric):
-        self.k, self.metric = k, metric
-        leaf_rows = max(_LEAF_ROWS, k)
-        self.cut = cut = cut_space(x, leaf_rows, metric)
-        self.x = x.take(cut.order, axis=1)
+    def __init__(self, search: Search, ids: np.ndarray, x: np.ndarray, cut: Cut, boxes: Boxes):
+        self.search, self.ids, self.x, self.cut, self.boxes = search, ids, x, cut, boxes
+        self.k, self.metric = search.k, search.metric
+
+    @classmethod
+    def build(cls, search: Search, ids: np.ndarray, x: np.ndarray) -> "Shard":
+        cut = cut_space(x, search.leaf_rows, search.metric)
+        x = np.pad(x.take(cut.order, axis=1), ((0, 0), (0, search.leaf_rows)), "edge")
         leaves = np.flatnonzero(cut.splits.axis == LEAF)
+        leaves = leaves[np.argsort(cut.start[leaves])]
+        low, high = (end.reduceat(x, cut.start[leaves], axis=1) for end in (np.minimum, np.maximum))
+        boxes = Boxes.around(cut.splits, leaves, low, high, cut.order[cut.start[leaves]])
+        return cls(search, ids, x, cut, boxes)
+
+    def to_bytes(self) -> bytes:
+        cut, boxes, buffer = self.cut, self.boxes, io.BytesIO()
+        arrays = [self.ids, self.x, cut.splits.axis, cut.splits.threshold]
+        arrays += [cut.order, cut.start, cut.size, boxes.low, boxes.high, boxes.first_id]
+        for array in arrays:
+            np.save(buffer, array)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, search: Search, data: bytes) -> "Shard":
+        buffer = io.BytesIO(data)
 
-        # Leaves are padded to one width by repeating a point; padding has no place. Only a leaf of
-        # identical points can be wider, and there the first k hide the rest.
-        slots = np.arange(min(leaf_rows, cut.size[leaves].max()))
-        rows = cut.order[cut.start[leaves, None] + np.minimum(slots, cut.size[leaves, None] - 1)]
-        self.blocks = x.take(rows, axis=1)
-        self.places = np.where(slots < cut.size[leaves, None], rows, np.inf)
-        bounds = self.blocks.min(axis=2), self.blocks.max(axis=2)
-        self.boxes = Boxes.around(cut.splits, leaves, *bounds, rows.min(axis=1))
+        def arrays(count: int) -> list[np.ndarray]:
+            return [np.load(buffer) for _ in range(count)]
+
+        (ids, x), splits = arrays(2), AxisSplits.breadth_first(*arrays(2))
+        return cls(search, ids, x, Cut(splits, *arrays(3)), Boxes(splits, *arrays(3)))
+
+    def outline(self, n_boxes: int) -> np.ndarray:
+        """Boxes that together hold all points, as (low, high) by features by boxes."""
+        splits, inner = self.cut.splits, np.flatnonzero(self.cut.splits.axis != LEAF)
+        opened = inner[np.argsort(-self.cut.size[inner], kind="stable")[: n_boxes - 1]]
+        nodes = np.setdiff1d([0, *splits.left[opened], *splits.left[opened] + 1], opened)
+        return np.array([self.boxes.low, self.boxes.high])[:, :, np.resize(nodes, n_boxes)]
 
     def nearest(self, queries: np.ndarray, reach: np.ndarray | None = None) -> np.ndarray:
         """The `k` best ranks within `reach` for each query, rising, filled with `NO_NEIGHBOR`."""
@@ -50,8 +97,8 @@ class Shard:
         width = min(n_points, 3 * self.k + _LEAF_ROWS)
         home = cut.splits.descend(queries, np.zeros(queries.shape[1]))
         first = np.clip(cut.start[home] + (cut.size[home] - width) // 2, 0, n_points - width)
-        window = first[:, None] + np.arange(width)
-        nearby = ordered_pairs(self._distances(queries, self.x, window), cut.order[window])
+        places = cut.order[first[:, None] + np.arange(width)]
+        nearby = ordered_pairs(self._distances(queries, first, width), places)
         return np.partition(nearby, self.k - 1, axis=1)[:, self.k - 1]
 
     def _search(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -60,15 +107,19 @@ class Shard:
         query, leaf, bound = self.boxes.within(queries, reach, self.metric)
         nearest_first = np.lexsort((bound.real, query))
         query, leaf, bound = query[nearest_first], leaf[nearest_first], bound[nearest_first]
-        block = self.cut.splits.leaf_numbers[leaf]
         while len(query):
             n_leaves = np.bincount(query)
-            now = places_in_runs(n_leaves) < _LEAVES_AT_ONCE // np.count_nonzero(n_leaves)
-            asking, visited = query[now], block[now]
-            distances = self._distances(queries.take(asking, axis=1), self.blocks, visited)
-            pair, slot = np.nonzero(distances <= reach.real[asking, None])
-            met = ordered_pairs(distances[pair, slot], self.places[visited[pair], slot])
-            better = (met.imag < np.inf) & (met <= reach[asking[pair]])
+            # An approximate result depends on the pace, which must then ignore the other queries.
+            n_asking = _QUERIES_AT_ONCE if self.search.epsilon else np.count_nonzero(n_leaves)
+            now = places_in_runs(n_leaves) < _LEAVES_AT_ONCE // n_asking
+            asking, start, size = query[now], self.cut.start[leaf[now]], self.cut.size[leaf[now]]
+            # Only a leaf of identical points is wider than this, and its first k hide the rest.
+            width = min(self.search.leaf_rows, size.max())
+            distances = self._distances(queries.take(asking, axis=1), start, width)
+            in_leaf = np.arange(width) < size[:, None]
+            pair, slot = np.nonzero(in_leaf & (distances <= reach.real[asking, None]))
+            met = ordered_pairs(distances[pair, slot], self.cut.order[start[pair] + slot])
+            better = met <= reach[asking[pair]]
             if better.any():
                 improved, n_new = np.unique(asking[pair[better]], return_counts=True)
                 new = np.full((len(improved), n_new.max()), NO_NEIGHBOR)
@@ -77,12 +128,16 @@ class Shard:
                 best[improved] = np.partition(merged, self.k - 1, axis=1)[:, : self.k]
                 reach[improved] = np.minimum(reach[improved], best[improved, -1])
             later = ~now & (bound <= reach[query])
-            query, block, bound = query[later], block[later], bound[later]
+            later &= self.search.is_worth_a_look(bound.real, best.real[query, -1])
+            query, leaf, bound = query[later], leaf[later], bound[later]
         return best
 
-    def _distances(self, queries: np.ndarray, points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """Terms are added in feature order, so that equal distances are equal to the last bit."""
+    def _distances(self, queries: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+        """From each query to the `width` points from its `first` on.
+
+        Terms are added in feature order, so that equal distances are equal to the last bit.
+        """
         total = 0.0
-        for values, stored in zip(queries, points, strict=True):
-            total += self.metric.term(values[:, None], stored.take(chosen, axis=0))
+        for values, runs in zip(queries, sliding_window_view(self.x, width, axis=1), strict=True):
+            total += self.metric.term(values[:, None], runs[first])
         return total

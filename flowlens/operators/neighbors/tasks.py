@@ -1,94 +1,114 @@
-"""What a task does with some queries and the training points of one shard."""
+"""What tasks do with the training points of one shard: prepare them once, then answer queries."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
 from flowlens.operators.arrays import feature_matrix, ordered_pairs
-from flowlens.operators.neighbors.distances import Metric
-from flowlens.operators.neighbors.shard import NO_NEIGHBOR, Shard
+from flowlens.operators.neighbors.boxes import Boxes, box_distances
+from flowlens.operators.neighbors.shard import NO_NEIGHBOR, Search, Shard
 
-# Queries are routed in parts, so that this many pairs suffice even if each reaches every shard.
-_MAX_PAIRS = 1 << 24
+# Queries are routed in parts, so that this many pairs suffice even if each reaches every box.
+_MAX_PAIRS = 1 << 22
+
+
+class Map(NamedTuple):
+    """Where the training rows lie: a box for each cell, and a few tighter ones for each shard.
+
+    `outlines` is (low, high) by features by shards by boxes.
+    """
+
+    cells: Boxes
+    shards_per_cell: int
+    outlines: np.ndarray
+
+
+def prepared_schema(label_type: str) -> str:
+    """A prepared shard is one row; it has no `_points` if a row of it was unusable."""
+    return (
+        f"_shard int, _labels array<{label_type}>, _points binary, "
+        "_first_id bigint, _outline array<double>"
+    )
+
+
+def prepare(search: Search, axes: list[str], n_boxes: int, points: pa.Table) -> pa.Table:
+    points = points.sort_by("_id")
+    x, ids = feature_matrix(points.select(axes).columns), points["_id"].to_numpy()
+    shard = Shard.build(search, ids, x) if np.isfinite(x).all() else None
+    columns = {
+        "_shard": points["_shard"][:1],
+        "_labels": _lists(np.array([len(ids)]), points["_label"].combine_chunks()),
+        "_points": pa.array([shard and shard.to_bytes()], pa.binary()),
+        "_first_id": ids[:1],
+        "_outline": pa.array([shard and shard.outline(n_boxes).ravel()], pa.list_(pa.float64())),
+    }
+    return pa.table(columns)
 
 
 @dataclass(frozen=True)
 class ShardSearch:
     """Both searches return the columns `kept` of the queries, and `_found`: the best points, with
-    the metric's sum of terms as their distance."""
+    the metric's sum of terms as their distance. `prepared` has no row for an empty shard."""
 
     axes: list[str]
-    k: int
-    metric: Metric
-    boxes: Broadcast
-    shards_per_cell: int
-    recall: float
+    search: Search
+    map: Broadcast
 
-    def at_home(self, kept: list[str], queries: pa.Table, points: pa.Table) -> pa.Table:
+    def at_home(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
         """Search the queries' own shard, and list the shards that each must still visit."""
-        x, points = self._matrix(queries), points.sort_by("_id")
-        best = self._nearest(x, points, None)
-        ids = np.append(points["_id"].to_numpy(), np.iinfo(np.int64).max)
-        reach_id = ids[np.minimum(best.imag[:, -1], len(ids) - 1).astype(np.int64)]
-        home = queries["_shard"][0].as_py()
-        n_shards = (self.boxes.value.splits.leaf_numbers[-1] + 1) * self.shards_per_cell
-        size = np.clip(_MAX_PAIRS // n_shards, 1, 4096)
+        x = feature_matrix(queries.select(self.axes).columns)
+        best, ids = self._nearest(x, prepared)
+        padded = np.append(ids, np.iinfo(np.int64).max)
+        last = padded[np.minimum(best.imag[:, -1], len(ids)).astype(np.int64)]
+        reach, home = ordered_pairs(best.real[:, -1], last), queries["_shard"][0].as_py()
+        size = np.clip(_MAX_PAIRS // self.map.value.outlines[0, 0].size, 1, 4096)
         parts = (slice(first, first + size) for first in range(0, len(best), size))
-        visits = [self._visits(x[:, p], best.real[p], reach_id[p], home) for p in parts]
-        added = {
-            "_found": _found(best, points),
-            "_reach": best.real[:, -1],
-            "_reach_id": reach_id,
-            "_visits": pa.concat_arrays(visits),
-        }
+        visits = pa.concat_arrays([self._visits(x[:, some], reach[some], home) for some in parts])
+        added = {"_found": _found(best, ids, prepared), "_visits": visits}
         return pa.table({name: queries[name] for name in kept} | added)
 
-    def on_visit(self, kept: list[str], queries: pa.Table, points: pa.Table) -> pa.Table:
-        """Search another shard for points that beat what the queries found at home."""
-        points = points.sort_by("_id")
-        ids = points["_id"].to_numpy()
-        n_lower = np.searchsorted(ids, queries["_reach_id"].to_numpy(), "right")
-        reach = ordered_pairs(queries["_reach"].to_numpy(), n_lower - 1)
-        best = self._nearest(self._matrix(queries), points, reach)
-        return queries.select(kept).append_column("_found", _found(best, points))
-
-    def _matrix(self, rows: pa.Table) -> np.ndarray:
-        return feature_matrix(rows.select(self.axes).columns)
-
-    def _nearest(self, x: np.ndarray, points: pa.Table, reach: np.ndarray | None) -> np.ndarray:
-        if not points.num_rows:
-            return np.full((x.shape[1], self.k), NO_NEIGHBOR)
-        return Shard(self._matrix(points), self.k, self.metric).nearest(x, reach)
-
-    def _visits(
-        self, x: np.ndarray, distances: np.ndarray, reach_id: np.ndarray, home: int
-    ) -> pa.Array:
-        """For each query, the shards other than `home` that may hold a point within its reach."""
-        boxes, per_cell = self.boxes.value, self.shards_per_cell
-        query, leaf, bound = boxes.within(x, ordered_pairs(distances[:, -1], reach_id), self.metric)
-        shard = np.add.outer(boxes.splits.leaf_numbers[leaf] * per_cell, range(per_cell)).ravel()
-        visits = np.flatnonzero(shard != home)
-        query, bound = query.repeat(per_cell), bound.real.repeat(per_cell)
-        if self.recall < 1:
-            # A visit can only displace the neighbours that lie beyond its box. Skip the visits that
-            # put the fewest in doubt, until the doubtful ones use up the allowed share.
-            found = distances[query[visits]]
-            n_beyond = (found > bound[visits, None]).sum(axis=1)
-            in_doubt = np.where(np.isfinite(found[:, -1]), n_beyond, np.inf)
-            safest_first = np.argsort(in_doubt, kind="stable")
-            needed = np.cumsum(in_doubt[safest_first]) > (1 - self.recall) * distances.size
-            visits = visits[safest_first[needed]]
-        visits = visits[np.argsort(query[visits], kind="stable")]
-        n_visits = np.bincount(query[visits], minlength=len(distances))
-        return _lists(n_visits, shard[visits].astype(np.int32))
-
-
-def _found(best: np.ndarray, points: pa.Table) -> pa.Array:
+    def on_visit(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
+        """Search another shard for points that beat what the queries have found so far."""
+        reach = queries["_reach"].to_numpy(), queries["_reach_id"].to_numpy()
+        x = feature_matrix(queries.select(self.axes).columns)
+        best, ids = self._nearest(x, prepared, reach)
+        return queries.select(kept).append_column("_found", _found(best, ids, prepared))
+
+    def _nearest(
+        self, x: np.ndarray, prepared: pa.Table, reach: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ranks of each query, and the ids that their places stand for."""
+        if not prepared.num_rows:
+            return np.full((x.shape[1], self.search.k), NO_NEIGHBOR), np.empty(0, np.int64)
+        shard = Shard.from_bytes(self.search, prepared["_points"][0].as_py())
+        limit = reach and ordered_pairs(reach[0], np.searchsorted(shard.ids, reach[1], "right") - 1)
+        return shard.nearest(x, limit), shard.ids
+
+    def _visits(self, x: np.ndarray, reach: np.ndarray, home: int) -> pa.Array:
+        """For each query, nearest first, the other shards that may hold a point within reach."""
+        (cells, per_cell, outlines), metric = self.map.value, self.search.metric
+        query, leaf, _ = cells.within(x, reach, metric)
+        shard = np.add.outer(cells.splits.leaf_numbers[leaf] * per_cell, range(per_cell)).ravel()
+        query, shard = query.repeat(per_cell)[shard != home], shard[shard != home]
+        n_boxes, (low, high) = outlines.shape[-1], outlines.reshape(2, len(x), -1)
+        box = np.add.outer(shard * n_boxes, range(n_boxes)).ravel()
+        bound = box_distances(x, query.repeat(n_boxes), low, high, box, metric)
+        bound = bound.reshape(-1, n_boxes).min(axis=1)
+        visits = np.flatnonzero(self.search.is_worth_a_look(bound, reach.real[query]))
+        visits = visits[np.lexsort((bound[visits], query[visits]))]
+        fields = [shard[visits].astype(np.int32), bound[visits]]
+        n_visits = np.bincount(query[visits], minlength=len(reach))
+        return _lists(n_visits, pa.StructArray.from_arrays(fields, ["shard", "bound"]))
+
+
+def _found(best: np.ndarray, ids: np.ndarray, prepared: pa.Table) -> pa.Array:
     present = best.imag < np.inf
-    chosen = points.select(["_id", "_label"]).take(best.imag[present].astype(np.int64))
-    fields = [pa.array(best.real[present]), *(c.combine_chunks() for c in chosen.columns)]
+    places = best.imag[present].astype(np.int64)
+    labels = prepared["_labels"].combine_chunks().flatten().take(places)
+    fields = [best.real[present], ids[places], labels]
     neighbors = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
     return _lists(present.sum(axis=1), neighbors)
 

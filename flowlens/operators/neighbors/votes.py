@@ -53,6 +53,12 @@ def class_probabilities(found: DataFrame, classes: Sequence) -> DataFrame:
 
 def k_sweep(found: DataFrame, label: str, ks: Sequence[int], weighted: bool = False) -> DataFrame:
     """Binary scores for each `k`, from one search that found at least the largest k."""
+    predicted = predictions_by_k(found.select(label, "neighbors"), ks, weighted)
+    return binary_scores(predicted, label, ["k"], local_frame(found.sparkSession, zip(ks), "k int"))
+
+
+def predictions_by_k(found: DataFrame, ks: Sequence[int], weighted: bool = False) -> DataFrame:
+    """In place of `neighbors`, one row for each `k` with its malware `prediction`."""
     weight = _INVERSE_DISTANCE if weighted else "1D"
     pro = f"so_far.pro + if(n.label = {MALWARE}, {weight}, 0)"
     con = f"so_far.con + if(n.label = {MALWARE}, 0, {weight})"
@@ -62,12 +68,12 @@ def k_sweep(found: DataFrame, label: str, ks: Sequence[int], weighted: bool = Fa
         named_struct('pro', 0D, 'con', 0D, 'digits', ''),
         (so_far, n) -> named_struct('pro', {pro}, 'con', {con},
             'digits', so_far.digits || if({pro} > {con}, '{MALWARE}', '{BENIGN}'))).digits"""
-    predicted = (
-        found.select(label, F.expr(verdicts).alias("_verdicts"))
+    others = found.drop("neighbors").columns
+    return (
+        found.select(*others, F.expr(verdicts).alias("_verdicts"))
         .selectExpr("*", f"explode(array({', '.join(map(str, ks))})) AS k")
-        .withColumn("prediction", F.expr("try_cast(right(left(_verdicts, k), 1) AS int)"))
+        .select(*others, "k", F.expr("try_cast(right(left(_verdicts, k), 1) AS int) AS prediction"))
     )
-    return binary_scores(predicted, label, ["k"], local_frame(found.sparkSession, zip(ks), "k int"))
 
 
 def best_k(sweep: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

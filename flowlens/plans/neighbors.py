@@ -21,8 +21,8 @@ from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES, BENIGN, FLOW_COLUMNS, MALWARE
 from flowlens.settings import NEIGHBOR_COUNTS, NEIGHBORS
 
-# The least share of its neighbours that the approximate search must get right.
-APPROXIMATE_RECALL = 0.95
+# By what share an approximate neighbour may be farther than the true one, at worst.
+APPROXIMATION = 1.0
 
 
 def live_index(spark: SparkSession, data_dir: str) -> tuple[NeighborIndex, MinMax]:
@@ -39,7 +39,7 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_join_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearly nearest training flows of every test flow, with less traffic between cells."""
-    found = _search(_scaled_rows(spark, data_dir), recall=APPROXIMATE_RECALL)
+    found = _search(_scaled_rows(spark, data_dir), epsilon=APPROXIMATION)
     return neighbor_pairs(found, "flow_id")
 
 
@@ -51,7 +51,7 @@ def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_predict_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test flow's label by the vote of five nearly nearest training flows."""
-    found = _search(_scaled_rows(spark, data_dir), recall=APPROXIMATE_RECALL)
+    found = _search(_scaled_rows(spark, data_dir), epsilon=APPROXIMATION)
     malware_votes = votes.votes_for(MALWARE).alias("malware_votes")
     return _with_verdict(found).select("flow_id", "malware", malware_votes, "prediction")
 
@@ -168,12 +168,12 @@ def _search(
     parts: Sequence[str] = (TEST,),
     k: int = NEIGHBORS,
     metric: Metric = EUCLIDEAN,
-    recall: float = 1.0,
+    epsilon: float = 0.0,
 ) -> DataFrame:
     """The neighbours of `parts` among the train rows, by the flow columns that `rows` has."""
     features = [name for name in rows.columns if name in FLOW_COLUMNS]
     queries, train = part(rows, *parts), part(rows, TRAIN)
-    return with_neighbors(queries, train, "flow_id", features, "malware", k, metric, recall)
+    return with_neighbors(queries, train, "flow_id", features, "malware", k, metric, epsilon)
 
 
 def _tuned(spark: SparkSession, data_dir: str, metric: Metric, weighted: bool = False) -> DataFrame:

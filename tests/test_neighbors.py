@@ -1,14 +1,16 @@
 """The neighbour search against all distances, and the votes and grids built on it."""
 
 import math
+import os
 import random
+import uuid
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from flowlens.operators import salting
 from flowlens.operators.decision_grid import decision_grid, neighbor_classifier, tree_classifier
-from flowlens.operators.neighbors import votes
+from flowlens.operators.neighbors import shard, votes
 from flowlens.operators.neighbors.distances import CANBERRA, EUCLIDEAN, MANHATTAN
 from flowlens.operators.neighbors.index import (
     IndexLimits,
@@ -16,7 +18,11 @@ from flowlens.operators.neighbors.index import (
     neighbor_pairs,
     with_neighbors,
 )
+from flowlens.operators.splits import part
+from flowlens.plans.datasets import scaled, stratified_rows
+from flowlens.plans.neighbors import APPROXIMATION
 from flowlens.runtime import local_frame
+from flowlens.schema import FLOW_COLUMNS
 from tests import brute_force as slow
 from tests.support import assert_rows, tuples
 
@@ -69,16 +75,45 @@ def test_sharded_cells_and_sliced_queries_change_nothing(spark, monkeypatch, bro
     assert_exact(spark, points(200, 3, 1 / 3), points(1500, 4, 1 / 3), 5, limits=TIGHT)
 
 
-@pytest.mark.parametrize("recall", [0.5, 0.9])
-def test_an_approximate_search_keeps_its_recall_even_with_tiny_cells(spark, recall):
+def test_an_approximate_search_keeps_its_factor_even_with_tiny_cells(spark):
     queries, train = points(200, 3, 0), points(600, 4, 0)
     tables = frame(spark, queries), frame(spark, train)
-    found = with_neighbors(*tables, "id", FEATURES, "y", recall=recall, limits=TIGHT)
-    exact = slow.nearest(queries, train, "id", FEATURES, 5)
-    reach = {query["id"]: nearest[-1][0] for query, nearest in zip(queries, exact, strict=True)}
+    found = with_neighbors(*tables, "id", FEATURES, "y", epsilon=1.0, limits=TIGHT)
+    exact = dict(zip((q["id"] for q in queries), slow.nearest(queries, train, "id", FEATURES, 5)))
     pairs = tuples(neighbor_pairs(found, "id"))
     assert len({(query, neighbor) for query, _, neighbor, _ in pairs}) == 5 * len(queries)
-    assert sum(distance <= reach[query] for query, *_, distance in pairs) >= recall * len(pairs)
+    assert all(distance <= 2 * exact[query][rank - 1][0] for query, rank, _, distance in pairs)
+    assert sum(distance <= exact[query][-1][0] for query, *_, distance in pairs) >= 0.9 * len(pairs)
+
+
+def test_approximate_flows_keep_both_bounds_on_any_cluster(spark, monkeypatch):
+    rows = scaled(stratified_rows(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01", *FLOW_COLUMNS))
+
+    def search(epsilon, n_cores, slice_rows):
+        monkeypatch.setattr("flowlens.operators.neighbors.index.cores", lambda _: n_cores)
+        sides = (part(rows, name).repartition(n_cores) for name in ("test", "train"))
+        limits = IndexLimits(shard_rows=150, slice_rows=slice_rows)
+        options = {"epsilon": epsilon, "limits": limits}
+        found = with_neighbors(*sides, "flow_id", FLOW_COLUMNS, "malware", **options)
+        return sorted(tuples(found.select("flow_id", "neighbors.id", votes.vote())))
+
+    exact, rough = search(0, 4, 9_999), search(APPROXIMATION, 2, 9_999)
+    assert exact != rough == search(APPROXIMATION, 24, 40)
+    shared = sum(len(set(one[1]) & set(other[1])) for one, other in zip(exact, rough, strict=True))
+    assert shared >= 0.9 * 5 * len(exact)
+    assert sum(one[2] != other[2] for one, other in zip(exact, rough)) <= 0.03 * len(exact)
+
+
+def test_shards_are_prepared_once_for_all_searches(spark, tmp_path, monkeypatch):
+    def noted_cut(*arguments, cut_space=shard.cut_space):
+        (tmp_path / uuid.uuid4().hex).touch()
+        return cut_space(*arguments)
+
+    monkeypatch.setattr(shard, "cut_space", noted_cut)
+    with NeighborIndex(frame(spark, points(500, 1, 0)), "id", FEATURES, "y") as index:
+        for seed in range(2):
+            assert index.search(frame(spark, points(20, seed, 0))).collect()
+        assert len(list(tmp_path.iterdir())) == index._shards.count()
 
 
 @pytest.mark.parametrize(("n_queries", "n_train"), [(5, 3), (5, 1), (5, 0), (0, 5)])
