@@ -54,7 +54,7 @@ def to_blocks(
             if not np.isfinite(x).all():
                 raise ValueError("a tree cannot learn from a null, NaN or infinite feature")
             y = pc.index_in(labels.filter(used), classes).to_numpy()
-            yield from pack(range(len(members)), members[:, used], x, y)
+            yield from pack(range(len(members)), members[:, used], node_format.binned(x), y)
 
     features = [F.expr(f"double({quoted(name)})") for name in node_format.features]
     flags = [train.cast("int").alias(f"_trains_{i}") for i, train in enumerate(trains)]

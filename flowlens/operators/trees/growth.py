@@ -34,7 +34,7 @@ _SPAN_COUNTS = 2_000_000
 
 @dataclass(frozen=True)
 class GrowthLimits:
-    """Bounds on memory. They decide where work runs and never change an exact tree."""
+    """Bounds on memory. They decide where work runs and never change a tree."""
 
     task_rows: int = 400_000
     exact_rows: int = 50_000
@@ -51,16 +51,16 @@ def fit_tree(
     features: Sequence[str],
     label: str,
     max_depth: int | None = None,
-    bins: int | None = None,
+    edges: Sequence[np.ndarray] | None = None,
     limits: GrowthLimits = DEFAULT_LIMITS,
 ) -> TreeModel:
     """Grow one tree on integer or text labels, until its leaves are pure or `max_depth` deep.
 
     A node takes the midpoint threshold that leaves the least Gini impurity, even at no gain; ties
-    go to the earlier feature, then to the lower threshold. With `bins`, large nodes only try the
-    borders of that many quantile bins, which takes one pass for each level instead of two or more.
+    go to the earlier feature, then to the lower threshold. With the `edges` of `bin_edges`, every
+    node tries only those thresholds, which takes one pass for each level instead of two or more.
     """
-    return fit_trees(train, features, label, [F.lit(True)], max_depth, bins, limits)
+    return fit_trees(train, features, label, [F.lit(True)], max_depth, edges, limits)
 
 
 def fit_trees(
@@ -69,11 +69,11 @@ def fit_trees(
     label: str,
     trains: Sequence[Column],
     max_depth: int | None = None,
-    bins: int | None = None,
+    edges: Sequence[np.ndarray] | None = None,
     limits: GrowthLimits = DEFAULT_LIMITS,
 ) -> TreeModel:
     """Like `fit_tree`, for several trees: tree `i` learns from the rows where `trains[i]` holds."""
-    node_format, search, blocks, roots = _prepare(rows, features, label, trains, bins, limits)
+    node_format, search, blocks, roots = _prepare(rows, features, label, trains, edges, limits)
     depth = math.inf if max_depth is None else max_depth
     # Tasks get less than they could hold if that keeps more cores busy.
     per_core = sum(root.n_rows for root in roots) // cores(rows.sparkSession)
@@ -125,7 +125,7 @@ def _prepare(
     features: Sequence[str],
     label: str,
     trains: Sequence[Column],
-    bins: int | None,
+    edges: Sequence[np.ndarray] | None,
     limits: GrowthLimits,
 ) -> _Start:
     sizes = per_class(rows, label, F.array(*map(F.count_if, trains), F.count("*")))
@@ -133,14 +133,21 @@ def _prepare(
     classes = tuple(name for name, counts in sizes.items() if any(counts[:-1]))
     per_tree = ([sizes[name][tree] for name in classes] for tree in range(len(trains)))
     roots = [Node(tree, ROOT, counts, sum(counts)) for tree, counts in enumerate(per_tree)]
-    node_format = NodeFormat(tuple(features), classes, to_arrow_type(rows.schema[label].dataType))
-    blocks, edges = concurrently(
+    label_type = to_arrow_type(rows.schema[label].dataType)
+    node_format = NodeFormat(tuple(features), classes, label_type, edges)
+
+    def first_cells() -> list[np.ndarray]:
+        if edges is None:
+            return _quantile_edges(rows, features, n_rows, limits.first_cells)
+        return [np.arange(len(of_feature), dtype=np.float64) for of_feature in edges]
+
+    blocks, cells = concurrently(
         rows.sparkSession,
         lambda: checkpoint(to_blocks(rows, label, node_format, trains)),
-        lambda: _quantile_edges(rows, features, n_rows, bins or limits.first_cells),
+        first_cells,
     )
     exact_rows = min(limits.exact_rows, _SPAN_COUNTS // max(1, len(classes)))
-    search = SplitSearch(edges, len(classes), exact_rows, refine=bins is None)
+    search = SplitSearch(cells, len(classes), exact_rows)
     return _Start(node_format, search, blocks, roots)
 
 

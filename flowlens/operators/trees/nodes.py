@@ -4,6 +4,7 @@ A node is named by its path: 'T' for the root, plus 'L' (value <= threshold) or
 down. An ancestor's name is therefore a prefix, and most tree walks become plain grouping.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +27,21 @@ def parent_path() -> Column:
     return F.expr("left(node, length(node) - 1)")
 
 
+def with_children(nodes: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted inner nodes, with `counts_<step>` and `impurity_<step>` of both children."""
+    splits = nodes.where(F.isnotnull("feature") & wanted)
+    splits = splits.select("tree", "node", "depth", "feature", "n_rows", "gini")
+    for step in STEPS:
+        side = nodes.where(F.col("node").endswith(step)).select(
+            "tree",
+            parent_path().alias("node"),
+            F.col("class_counts").alias(f"counts_{step}"),
+            F.expr(f"gini * n_rows AS impurity_{step}"),
+        )
+        splits = splits.join(side, ["tree", "node"])
+    return splits
+
+
 class Band(NamedTuple):
     """The levels from depth `top` down to `stop`, for work on trees too large for one process.
 
@@ -59,11 +75,15 @@ class Nodes(NamedTuple):
 
 @dataclass(frozen=True)
 class NodeFormat:
-    """Turns numbered features and classes back into the names and labels of the node table."""
+    """Turns numbered features and classes back into the names and labels of the node table.
+
+    With `edges`, trees grow on bin numbers, and their thresholds are turned back into edges.
+    """
 
     features: tuple[str, ...]
     classes: tuple
     label_type: pa.DataType
+    edges: Sequence[np.ndarray] | None = None
 
     @property
     def arrow_schema(self) -> pa.Schema:
@@ -85,6 +105,12 @@ class NodeFormat:
     def schema(self) -> StructType:
         return from_arrow_schema(self.arrow_schema)
 
+    def binned(self, x: np.ndarray) -> np.ndarray:
+        """The values that trees grow on, for features by rows."""
+        if self.edges is None:
+            return x
+        return np.array(list(map(np.searchsorted, self.edges, x)), np.float64)
+
     def table(self, nodes: Nodes) -> pa.Table:
         starts = run_starts(nodes.n_classes)
         owner = np.repeat(np.arange(len(starts)), nodes.n_classes)
@@ -93,13 +119,15 @@ class NodeFormat:
         commonest = np.lexsort((-nodes.class_count, owner))[starts]
         labels = pa.array(self.classes, self.label_type).take(nodes.class_index)
         offsets = np.append(starts, len(owner)).astype(np.int32)
-        is_leaf = nodes.axis == LEAF
+        is_leaf, threshold = nodes.axis == LEAF, nodes.threshold.copy()
+        for axis, edges in enumerate(self.edges or []):
+            threshold[nodes.axis == axis] = edges[threshold[nodes.axis == axis].astype(int)]
         columns = [
             nodes.tree,
             nodes.path,
             [len(path) - 1 for path in nodes.path],
             pa.array(self.features).take(pa.array(nodes.axis, mask=is_leaf)),
-            pa.array(nodes.threshold, mask=is_leaf),
+            pa.array(threshold, mask=is_leaf),
             n_rows,
             pa.MapArray.from_arrays(offsets, labels, nodes.class_count),
             1 - squares / np.square(n_rows, dtype=np.float64),

@@ -4,7 +4,7 @@ Sorting every feature of every node would shuffle the whole table at each level.
 count classes in a few *cells* of each feature and shuffle only those counts. The counts give the
 exact impurity of a split between two cells, and a lower bound for all splits inside a cell. Only
 the *spans* of cells whose bound can still win are counted again, more finely, down to single
-values. Two or three passes usually settle a level.
+values. Two or three passes usually settle a node, and nodes need not wait for each other.
 
 A *tally* is a count for each class, followed by the number of stored rows behind those counts.
 """
@@ -64,45 +64,23 @@ class Span(NamedTuple):
 @dataclass(frozen=True)
 class SplitSearch:
     """`edges` cut each feature into its first cells. A span of at most `exact_rows` rows is counted
-    value by value. Without `refine`, a node settles for the best split between first cells."""
+    value by value."""
 
     edges: list[np.ndarray]
     n_classes: int
     exact_rows: int
-    refine: bool = True
 
     def best_splits(
         self, blocks: DataFrame, upper: AxisSplits, nodes: Sequence[int], per_feature: bool = False
     ) -> list[tuple[int, Split]]:
         """The best split of each of `nodes`, which are leaves of `upper`, or of each feature."""
+        contests, found = Contests(self, blocks, per_feature), []
+        contests.enter(nodes)
+        while contests.waiting:
+            found += contests.advance(upper)
+        return found
 
-        def contest(span: Span) -> tuple[int, int]:
-            return span.node, span.axis if per_feature else 0
-
-        def can_win(span: Span) -> bool:
-            leader = best.get(contest(span))
-            if leader is None or span.n_stored is None:
-                return True
-            to_beat = float(leader.impurity) + cells.TOLERANCE * sum(leader.sizes)
-            return self.refine and span.floor <= to_beat
-
-        best: dict[tuple[int, int], Split] = {}
-        nothing, axes = [0] * (self.n_classes + 1), range(len(self.edges))
-        waiting = [Span(a, node, -np.inf, np.inf, nothing, nothing) for node in nodes for a in axes]
-        per_pass = max(1, PASS_COUNTS // (cells.SUBSPANS + self.n_classes))
-        while waiting:
-            waiting, spans = waiting[:-per_pass], sorted(waiting[-per_pass:])
-            for found in self._look_into(blocks, upper, spans):
-                span = spans[found.pop("span")]
-                if found.pop("is_split"):
-                    split = _split(span.axis, found)
-                    best[contest(span)] = min(split, best.get(contest(span), split))
-                else:
-                    waiting.append(span._replace(floor=found.pop("impurity"), **found))
-            waiting = list(filter(can_win, waiting))
-        return [(node, split) for (node, _), split in sorted(best.items())]
-
-    def _look_into(self, blocks: DataFrame, upper: AxisSplits, spans: list[Span]) -> list[dict]:
+    def look_into(self, blocks: DataFrame, upper: AxisSplits, spans: list[Span]) -> list[dict]:
         """One pass: count cells where the rows lie, add the counts up, and assess each span."""
         *columns, _, _ = map(np.array, zip(*spans, strict=True))
         plan = cells.Pass(upper, self.edges, *columns, np.array(list(map(self._shift, spans))))
@@ -134,6 +112,43 @@ class SplitSearch:
         return max(0, (high - low).bit_length() - CELL_BITS)
 
 
+class Contests:
+    """The searches that are under way. Nodes may enter between any two passes."""
+
+    def __init__(self, search: SplitSearch, blocks: DataFrame, per_feature: bool = False):
+        self._search, self._blocks, self._per_feature = search, blocks, per_feature
+        self._leaders: dict[tuple[int, int], Split] = {}
+        self.waiting: list[Span] = []
+
+    def enter(self, nodes: Sequence[int]) -> None:
+        nothing, axes = [0] * (self._search.n_classes + 1), range(len(self._search.edges))
+        self.waiting += [Span(a, n, -np.inf, np.inf, nothing, nothing) for n in nodes for a in axes]
+
+    def advance(self, upper: AxisSplits) -> list[tuple[int, Split]]:
+        """Make one pass, and return the splits that nothing can beat any more."""
+        per_pass = max(1, PASS_COUNTS // (cells.SUBSPANS + self._search.n_classes))
+        waiting, spans = self.waiting[:-per_pass], sorted(self.waiting[-per_pass:])
+        for found in self._search.look_into(self._blocks, upper, spans):
+            span = spans[found.pop("span")]
+            if found.pop("is_split"):
+                split, contest = _split(span.axis, found), self._contest(span)
+                self._leaders[contest] = min(split, self._leaders.get(contest, split))
+            else:
+                waiting.append(span._replace(floor=found.pop("impurity"), **found))
+        self.waiting = list(filter(self._can_win, waiting))
+        settled = sorted(self._leaders.keys() - set(map(self._contest, self.waiting)))
+        return [(contest[0], self._leaders.pop(contest)) for contest in settled]
+
+    def _contest(self, span: Span) -> tuple[int, int]:
+        return span.node, span.axis if self._per_feature else 0
+
+    def _can_win(self, span: Span) -> bool:
+        leader = self._leaders.get(self._contest(span))
+        if leader is None or span.n_stored is None:
+            return True
+        return span.floor <= float(leader.impurity) + cells.TOLERANCE * sum(leader.sizes)
+
+
 def _split(axis: int, found: dict) -> Split:
     left, right = found["below"], found["above"]
     impurity = exact_impurity(left[:-1]) + exact_impurity(right[:-1])

@@ -2,8 +2,8 @@
 
 Large nodes are handled in *waves* of a few levels. After a wave, the rows of small nodes are
 shuffled to the tasks that finish them. Those of nodes that are still large are regrouped by node,
-so that later passes skip finished rows and each task counts for few nodes. Only one wave's nodes
-are ever held in memory or broadcast.
+so that later passes skip finished rows and each task counts for few nodes. Only the nodes of the
+waves under way are held in memory or broadcast.
 """
 
 import math
@@ -24,10 +24,13 @@ from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.columns import union_all
 from flowlens.operators.trees.blocks import BLOCK_SCHEMA, pack, unpack
 from flowlens.operators.trees.nodes import ROOT, STEPS, NodeFormat, Nodes
-from flowlens.operators.trees.search import Split, SplitSearch
+from flowlens.operators.trees.search import Contests, Split, SplitSearch
 from flowlens.operators.trees.subtrees import MAX_WEIGHT, grow_subtrees
 from flowlens.runtime import by_number, checkpoint, concurrently, cores, scratch_table, share
 
+# The sibling waves that grow side by side.
+CONCURRENT_WAVES = 4
+
 
 class Node(NamedTuple):
     """A node with its class counts, which at most `n_stored` weighted rows add up to."""
@@ -49,20 +52,22 @@ class Node(NamedTuple):
 
 
 class Wave:
-    """The nodes of one wave, level by level from its roots."""
+    """The nodes of one wave: its roots, then each pair of children as their parent is split."""
 
     def __init__(self, roots: Sequence[Node]):
-        self.nodes = list(roots)
+        self.nodes, self.levels, self._left = list(roots), [0] * len(roots), [0] * len(roots)
 
     def split(self, index: int, split: Split) -> None:
-        node = self.nodes[index]
+        node, self._left[index] = self.nodes[index], len(self.nodes)
         self.nodes[index] = node._replace(axis=split.axis, threshold=split.threshold)
         for step, (*counts, n_stored) in zip(STEPS, (split.left, split.right), strict=True):
             self.nodes.append(Node(node.tree, node.path + step, counts, n_stored))
+            self.levels.append(self.levels[index] + 1)
+            self._left.append(0)
 
     def splits(self) -> AxisSplits:
         axis, threshold = zip(*((node.axis, node.threshold) for node in self.nodes), strict=True)
-        return AxisSplits.breadth_first(np.array(axis), np.array(threshold))
+        return AxisSplits(np.array(axis), np.array(threshold), np.array(self._left))
 
 
 @dataclass(frozen=True)
@@ -78,16 +83,22 @@ class Grower:
 
     def grow(self, blocks: DataFrame, roots: Sequence[Node]) -> DataFrame:
         """The node table of the trees below `roots`, whose rows are in `blocks`."""
-        spark, wave, level, small = blocks.sparkSession, Wave(roots), range(len(roots)), []
-        for levels_left in range(self.wave_levels, -1, -1):
-            growing = [i for i in level if self._can_grow(wave.nodes[i])]
-            small += [i for i in growing if self._fits_task(wave.nodes[i])]
-            large = [i for i in growing if not self._fits_task(wave.nodes[i])]
-            if not large or not levels_left:
+        spark, wave, contests = blocks.sparkSession, Wave(roots), Contests(self.search, blocks)
+        n_levels, n_placed, small, large = self._levels(roots), 0, [], []
+        while True:
+            for index in range(n_placed, n_placed := len(wave.nodes)):
+                if not self._can_grow(wave.nodes[index]):
+                    continue
+                if self._fits_task(wave.nodes[index]):
+                    small.append(index)
+                elif wave.levels[index] == n_levels:
+                    large.append(index)
+                else:
+                    contests.enter([index])
+            if not contests.waiting:
                 break
-            for index, split in self.search.best_splits(blocks, wave.splits(), large):
+            for index, split in contests.advance(wave.splits()):
                 wave.split(index, split)
-            level = range(level.stop, len(wave.nodes))
 
         handed_on = {*small, *large}
         settled = [n for i, n in enumerate(wave.nodes) if i not in handed_on and n.n_rows]
@@ -96,6 +107,12 @@ class Grower:
         upper = spark.createDataFrame(self._table(settled), self.node_format.schema)
         return union_all([upper.coalesce(1), *below])
 
+    def _levels(self, roots: Sequence[Node]) -> int:
+        """Regrouping copies the rows that trees share, so their first wave is as wide as can be."""
+        is_shared = len(roots) > 1 and roots[0].path == ROOT
+        doublings = max((self.wave_roots // len(roots)).bit_length() - 1, 0)
+        return self.wave_levels + is_shared * doublings
+
     def _can_grow(self, node: Node) -> bool:
         return node.is_mixed and len(node.path) - 1 < self.max_depth
 
@@ -137,8 +154,12 @@ class Grower:
         renumbered = placed.withColumn("roots", F.expr(f"array(roots[0] - wave * {width})"))
         reader, trees = blocks.sparkSession.read.schema(BLOCK_SCHEMA), []
         with scratch_table(renumbered, partition_by="wave") as folder:
-            for number, roots in enumerate(batched(nodes, width)):
-                trees.append(self.grow(reader.parquet(f"{folder}/wave={number}"), roots))
+            waves = [
+                partial(self.grow, reader.parquet(f"{folder}/wave={number}"), roots)
+                for number, roots in enumerate(batched(nodes, width))
+            ]
+            for siblings in batched(waves, CONCURRENT_WAVES):
+                trees += concurrently(blocks.sparkSession, *siblings)
         return union_all(trees)
 
 

@@ -11,14 +11,18 @@ from flowlens.operators.metrics import accuracy, binary_scores, class_scores, co
 from flowlens.operators.ordering import rows_at
 from flowlens.operators.splits import TEST, TRAIN, VALID, part
 from flowlens.operators.trees import holdouts, sweeps
+from flowlens.operators.trees.binning import bin_edges
 from flowlens.operators.trees.growth import fit_tree, root_splits
+from flowlens.operators.trees.importance import feature_importances
 from flowlens.operators.trees.model import TreeModel
 from flowlens.operators.trees.pruning import prune
+from flowlens.operators.trees.unseen import recall_when_left_out
 from flowlens.plans.datasets import holdout_rows, task_rows, three_way_rows
 from flowlens.runtime import concurrently, fresh_folder
 from flowlens.schema import FLOW_COLUMNS, MALWARE
 from flowlens.settings import (
     APP_TASK,
+    BINNED_DEPTH,
     DEPTH_LIMITS,
     EXPLAINING_DEPTH,
     HOLDOUT_SEEDS,
@@ -169,12 +173,12 @@ def pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malware_tree_binned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Test predictions of a malware tree with approximate thresholds, which is saved."""
+    """Test predictions of a malware tree with approximate thresholds, saved as `tree`."""
     return _binned_predictions(spark, data_dir, MALWARE_TASK, output)
 
 
 def app_tree_binned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Test predictions of an application tree with approximate thresholds, which is saved."""
+    """Test predictions of an application tree with approximate thresholds, saved as `tree`."""
     return _binned_predictions(spark, data_dir, APP_TASK, output)
 
 
@@ -211,6 +215,30 @@ def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(dict(both), "target")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both full trees: each feature's share of the impurity that the tree removes."""
+
+    def ranked(task: Task) -> tuple[str, DataFrame]:
+        model, _ = holdout_tree(spark, data_dir, task)
+        return task.name, feature_importances(model)
+
+    both = concurrently(spark, partial(ranked, MALWARE_TASK), partial(ranked, APP_TASK))
+    return union_tagged(dict(both), "target")
+
+
+def prediction_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flow: how many of 20 holdout trees flag it, and how often it is tested wrong."""
+    rows, features = task_rows(spark, data_dir, MALWARE_TASK), MALWARE_TASK.features
+    trees = holdouts.HoldoutTrees.fit(rows, "flow_id", features, "malware", HOLDOUT_SEEDS)
+    return trees.stability("flow_id", MALWARE).withColumnRenamed("votes", "malware_votes")
+
+
+def unseen_malware_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each malware family is found by a tree that has seen it, and one that has not."""
+    rows = holdout_rows(spark, data_dir, MALWARE_TASK, "app")
+    return recall_when_left_out(rows, MALWARE_TASK.features, "malware", MALWARE, "app")
+
+
 def _malware_nodes(model: TreeModel) -> DataFrame:
     n_malware = f"coalesce(class_counts[{MALWARE}], 0) AS n_malware"
     return model.nodes.selectExpr(*_RULE, n_malware, "gini", "prediction")
@@ -256,6 +284,8 @@ def _binned_predictions(
     spark: SparkSession, data_dir: str, task: Task, output: str | None
 ) -> DataFrame:
     rows = holdout_rows(spark, data_dir, task)
-    model = fit_tree(part(rows, TRAIN), task.features, task.label, bins=TREE_BINS)
-    model.save(output or fresh_folder(spark, f"{task.name}-binned-tree"))
+    train, output = part(rows, TRAIN), output or fresh_folder(spark, f"{task.name}-binned")
+    edges = bin_edges(train, "flow_id", task.features, TREE_BINS)
+    model = fit_tree(train, task.features, task.label, BINNED_DEPTH, edges)
+    model.save(f"{output}/tree")
     return model.predict(part(rows, TEST)).select("flow_id", task.label, "prediction")

@@ -35,11 +35,17 @@ EXPLAINING_DEPTH = {"malware": 2, "app": 3}
 PRUNING_ALPHAS = {milli: Fraction(milli, 1000) for milli in range(0, 200, 2)}
 # Pruning strength of the tree that watches live traffic.
 LIVE_ALPHA = PRUNING_ALPHAS[2]
-# Quantile bins of the approximate trees.
+# Quantile bins and depth limit of the approximate trees.
 TREE_BINS = 256
+BINNED_DEPTH = 14
+# The parts of the train rows that cross-validation leaves out in turn.
+FOLDS = 5
 
 # Neighbours of the standard detector, and the numbers of neighbours to compare.
 NEIGHBORS = 5
 NEIGHBOR_COUNTS = tuple(range(1, 52, 2))
+# The plane and the numbers of neighbours on which boundaries are compared.
+BOUNDARY_FEATURES = ("port_a", "rel_start")
+BOUNDARY_COUNTS = (*range(1, 60, 2), 60)
 # Training flows in the sample that is small enough to look at.
 SAMPLE_ROWS = 60

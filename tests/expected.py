@@ -6,6 +6,7 @@ from fractions import Fraction
 from functools import cache, cached_property
 from itertools import product
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from flowlens.schema import FLOW_COLUMNS, MEASURES
@@ -113,6 +114,38 @@ class TreeFigures:
             for ordinal, position, row in found
         ]
 
+    def importances(self) -> list[tuple]:
+        tree, gains, depths = self.tree, Counter(), {feature: [] for feature in self.features}
+        for path, node in tree.items():
+            if node.feature:
+                gains[node.feature] += node.impurity - sum(tree[path + s].impurity for s in "LR")
+                depths[node.feature].append(len(path) - 1)
+        return [
+            (self.label, name, len(at), min(at, default=None), gains[name] / (gains.total() or 1))
+            for name, at in depths.items()
+        ]
+
+    def cross_validation(self, depths=range(13), millis=MILLIS) -> tuple[list[tuple], slow.Tree]:
+        """The report and the chosen tree."""
+        alphas, right, finals = [Fraction(milli, 1000) for milli in millis], Counter(), {}
+        for fold in range(6):
+            train = [row for place, row in enumerate(self.train) if place % 5 != fold]
+            full = slow.grow(train, self.features, self.label)
+            held = self.train[fold::5] if fold < 5 else []
+            for depth in depths:
+                cut = slow.collapsed(full, {p for p in full if depth and len(p) == depth + 1})
+                for milli, tree in zip(millis, slow.pruned(cut, alphas), strict=True):
+                    right[depth, milli] += slow.n_right(tree, held, self.label)
+                    finals[depth, milli] = tree
+        best = min(finals, key=lambda p: (-right[p], slow.n_leaves(finals[p]), -p[1], p[0]))
+        tested = slow.tree_accuracy(finals[best], self.test, self.label)
+        report = [
+            (*pair, right[pair], right[pair] / len(self.train), slow.n_leaves(tree))
+            + (pair == best, tested if pair == best else None)
+            for pair, tree in finals.items()
+        ]
+        return report, finals[best]
+
     def study_report(self) -> list[tuple]:
         runs, checked = self.repeated_holdout(), self.spot_check()
         return [
@@ -152,6 +185,22 @@ def neighbor_study_report(rows: list[dict]) -> list[tuple]:
     ]
 
 
+def boundary_report(rows: list[dict], axes: tuple[str, str], ks: list[int]) -> list[tuple]:
+    train, test = slow.stratified(rows, "row_id")
+    steps = [-0.5 + step * 0.01 for step in range(200)]
+    queries = [dict(zip(axes, point)) for point in product(steps, steps)]
+    queries += slow.scaled(train, test, axes)
+    found = slow.nearest(queries, slow.scaled(train, train, axes), "row_id", axes, max(ks))
+    labels = np.array([[row["malware"] for _, row in neighbors] for neighbors in found])
+    report = []
+    for k in ks:
+        grid, tested = np.split(labels[:, :k].mean(axis=1) > 0.5, [200 * 200])
+        n_pairs = sum(np.diff(grid.reshape(200, 200), axis=axis).sum() for axis in (0, 1))
+        accuracy = np.mean(tested == [row["malware"] for row in test])
+        report.append((k, len(train), len(test), grid.sum(), n_pairs, accuracy))
+    return report
+
+
 class Expected:
     """Each public method returns the rows of the report of the same name."""
 
@@ -278,6 +327,32 @@ class Expected:
     def spot_check(self):
         return self.malware.spot_check() + self.app.spot_check()
 
+    def feature_importance(self):
+        return self.malware.importances() + self.app.importances()
+
+    def prediction_stability(self):
+        rows, votes, tested, wrong = self.malware.rows, Counter(), Counter(), Counter()
+        for seed in range(20):
+            train, test = slow.holdout(rows, "flow_id", seed)
+            tree = slow.grow(train, MEASURES, "malware")
+            votes.update(row["flow_id"] for row in rows if slow.predict(tree, row))
+            tested.update(row["flow_id"] for row in test)
+            wrong.update(r["flow_id"] for r in test if slow.predict(tree, r) != r["malware"])
+        return [
+            (n, label, votes[n], tested[n], wrong[n], wrong[n] / tested[n] if tested[n] else None)
+            for n, label in ((row["flow_id"], row["malware"]) for row in rows)
+        ]
+
+    def unseen_malware_recall(self):
+        task, rows = self.malware, []
+        for app in {row["app"] for row in task.test if row["malware"]}:
+            train = [row for row in task.train if (row["app"], row["malware"]) != (app, 1)]
+            test = [row for row in task.test if (row["app"], row["malware"]) == (app, 1)]
+            trees = slow.grow(train, MEASURES, "malware"), task.tree
+            found = [slow.n_right(tree, test, "malware") for tree in trees]
+            rows.append((app, len(train), len(test), *found, *(n / len(test) for n in found)))
+        return rows
+
     def tree_decision_grid(self):
         train, mesh = self._plane()
         tree = slow.grow(train, FLOW_COLUMNS[:2], "malware")

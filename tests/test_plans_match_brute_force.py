@@ -38,6 +38,9 @@ EXACT_PLANS = [
     trees.pruning_path,
     trees.tree_tuned_test_scores,
     trees.spot_check,
+    trees.feature_importance,
+    trees.prediction_stability,
+    trees.unseen_malware_recall,
     boundaries.tree_decision_grid,
     boundaries.knn_decision_grid,
     neighbors.tree_versus_knn,

@@ -35,6 +35,11 @@ def data_dir(request, tmp_path_factory):
         (trees.malware_repeated_holdout, 0),
         (trees.malware_depth_sweep, 0),
         (trees.pruning_path, 0),
+        (trees.malware_pruning_sweep, 0),
+        (trees.malware_tree_binned, 0),
+        (trees.feature_importance, 0),
+        (trees.prediction_stability, 0),
+        (trees.unseen_malware_recall, 0),
         (sensors.score_sensor_flows, 0),
     ],
 )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 from fractions import Fraction
 from itertools import product
 
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from flowlens.operators.trees import search, subtrees, sweeps
+from flowlens.operators.trees import growth, search, subtrees, sweeps, waves
+from flowlens.operators.trees.binning import bin_edges
 from flowlens.operators.trees.blocks import Chunk
 from flowlens.operators.trees.gini import exact_impurity, impurity_floor
 from flowlens.operators.trees.growth import GrowthLimits, fit_tree, fit_trees
@@ -110,6 +112,52 @@ def test_many_classes_and_spans_that_wait_for_a_pass(spark, monkeypatch):
     assert_tree(model, slow.grow(rows, FEATURES, "y", max_depth=2))
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The spans of every pass over the rows."""
+    made, look_into = [], search.SplitSearch.look_into
+
+    def noted(self, blocks, upper, spans):
+        made.append(spans)
+        return look_into(self, blocks, upper, spans)
+
+    monkeypatch.setattr(search.SplitSearch, "look_into", noted)
+    return made
+
+
+def test_a_settled_node_does_not_wait_for_its_sibling(spark, passes):
+    limits = GrowthLimits(task_rows=20, exact_rows=2, first_cells=4)
+    fit_tree(frame(spark, noisy_rows(600, [0, 1, 2])), FEATURES, "y", max_depth=4, limits=limits)
+    assert any(len({span.n_stored is None for span in spans}) == 2 for spans in passes)
+
+
+@pytest.mark.parametrize(
+    ("limits", "n_cores", "partitions"), [(growth.DEFAULT_LIMITS, 16, 1), (TIGHT, 2, 5)]
+)
+def test_a_binned_tree_follows_one_rule_at_every_size(
+    spark, monkeypatch, passes, limits, n_cores, partitions
+):
+    for module in (growth, waves):
+        monkeypatch.setattr(module, "cores", lambda _: n_cores)
+    rows = noisy_rows(900, [0, 1])
+    table = frame(spark, rows).repartition(partitions)
+    edges = bin_edges(table, "id", FEATURES, 8)
+    assert all(map(np.array_equal, edges, bin_edges(frame(spark, rows[::-1]), "id", FEATURES, 8)))
+    assert [len(of_feature) for of_feature in edges] == [7, 3, 7]
+
+    cuts = dict(zip(FEATURES, edges, strict=True))
+    binned = [row | {c: float(np.searchsorted(cuts[c], row[c])) for c in cuts} for row in rows]
+    expected = {
+        path: replace(n, threshold=cuts[n.feature][int(n.threshold)]) if n.feature else n
+        for path, n in slow.grow(binned, FEATURES, "y", max_depth=6).items()
+    }
+    model = fit_tree(table, FEATURES, "y", 6, edges, limits)
+    assert_tree(model, expected)
+    assert all(span.n_stored is None for spans in passes for span in spans)
+    leaves = [(path, n.counts.total()) for path, n in expected.items() if not n.feature]
+    assert_rows(model.predict(table).groupBy("leaf").count(), leaves)
+
+
 def test_a_group_of_copies_larger_than_a_task_becomes_one_leaf(spark):
     copies = [{"a": 9.0, "b": 1.0, "c": 1.0, "y": n % 9 // 8 + 2} for n in range(200)]
     rows = noisy_rows(50, [0, 1]) + copies
@@ -204,3 +252,30 @@ def test_the_depth_sweep_equals_growing_again(spark, grown):
         expected.append((depth or 0, slow.n_leaves(tree), 100, right, right / 100))
     rows = frame(spark, test).withColumn("split", F.lit("test"))
     assert_rows(sweeps.depth_sweep(model, rows, "y", (1, 4, 99, None)), expected)
+
+
+def test_effects_have_one_row_for_each_split_that_is_traced(spark, grown):
+    rows, model, tree = grown
+    table = frame(spark, rows).withColumn("split", F.lit("test"))
+    in_leaves = sweeps._in_leaves(model, table, "y", ["test"])
+    for is_traced, depth in (("true", 99), ("length({split}) <= 3", 3)):
+        splits = [path for path, node in tree.items() if node.feature and len(path) <= depth]
+        effects = sweeps._split_effects(model, in_leaves, ["test"], is_traced)
+        assert_rows(effects.select("node"), zip(["", *splits]))
+
+
+@pytest.mark.parametrize("max_traced", [0, sweeps.MAX_TRACED_SPLITS])
+def test_cutting_and_then_pruning_equals_growing_again(spark, grown, monkeypatch, max_traced):
+    monkeypatch.setattr(sweeps, "MAX_TRACED_SPLITS", max_traced)
+    rows, model, _ = grown
+    alphas = {milli: Fraction(milli, 1000) for milli in (0, 4, 20, 900)}
+    expected = [
+        (depth or 0, milli, slow.n_leaves(tree), slow.n_right(tree, rows, "y"))
+        for depth in (3, None)
+        for milli, tree in zip(
+            alphas, slow.pruned(slow.grow(rows, FEATURES, "y", depth), alphas.values()), strict=True
+        )
+    ]
+    table = frame(spark, rows).withColumn("split", F.lit("test"))
+    found = sweeps.size_sweep(model, table, "y", ["test"], [3, None], alphas)
+    assert_rows(found.select("max_depth", "setting", "n_leaves", "right_test"), expected)
