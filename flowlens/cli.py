@@ -3,20 +3,30 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.jobs.conversations import merge_daily_reports
+from flowlens.jobs.cross_validation import run_cross_validation
 from flowlens.jobs.flow_store import FlowStore
 from flowlens.jobs.loading import load_flow_table, write_table
-from flowlens.jobs.neighbor_study import run_neighbor_study
+from flowlens.jobs.neighbor_study import run_boundary_study, run_neighbor_study
 from flowlens.jobs.scoring import score_reports, train_and_save
 from flowlens.jobs.tree_study import run_tree_study
 from flowlens.operators.trees.model import TreeModel
 from flowlens.plans import archive, boundaries, neighbors, profiles, sampling, sensors, trees
-from flowlens.schema import REPORT_SCHEMA, REVIEW_SCHEMA
+from flowlens.schema import ADDRESSES, FLOW_COLUMNS, REPORT_SCHEMA, REVIEW_SCHEMA
 from flowlens.session import build_session
-from flowlens.settings import APP_TASK, MALWARE_TASK, TCP_MALWARE_TASK
+from flowlens.settings import (
+    APP_TASK,
+    BOUNDARY_COUNTS,
+    BOUNDARY_FEATURES,
+    DEPTH_LIMITS,
+    MALWARE_TASK,
+    PRUNING_ALPHAS,
+    TCP_MALWARE_TASK,
+)
 from flowlens.sources.filesystem import require_unused
 from flowlens.sources.flow_csv import validate_folder
 from flowlens.sources.tables import archived_flows
@@ -45,6 +55,11 @@ _ARGUMENTS = {
     "models": {"help": "folder of the saved trees"},
     "output": {"help": "folder for the results"},
     "alpha": {"type": float, "help": "pruning strength; 0 keeps the full trees"},
+    "depths": {"type": int, "nargs": "+", "help": "depth limits to try; 0 is no limit"},
+    "alphas": {"type": int, "nargs": "+", "help": "pruning strengths to try, in thousandths"},
+    "features": {"nargs": 2, "choices": FLOW_COLUMNS, "metavar": "name", "help": "of: %(choices)s"},
+    "k": {"type": int, "help": "neighbours that vote on each point of the boundary"},
+    "ks": {"type": int, "nargs": "+", "help": "numbers of neighbours to try"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 
@@ -64,21 +79,58 @@ def sync(spark: SparkSession, csv_root: str, output: str) -> None:
     print(f"loaded {len(FlowStore(spark, output).load(csv_root))} files")
 
 
-def tree_study(spark: SparkSession, task: str, csv_root: str, output: str) -> DataFrame:
+def tree_study(
+    spark: SparkSession,
+    task: str,
+    csv_root: str,
+    output: str,
+    depths: Sequence[int | None] = DEPTH_LIMITS,
+    alphas: Sequence[int] = tuple(PRUNING_ALPHAS),
+) -> DataFrame:
     """Report the accuracy, variance and pruning of a decision tree."""
-    figures = run_tree_study(spark, csv_root, output, _TASKS[task])
+    figures = run_tree_study(spark, csv_root, output, _TASKS[task], *_tree_sizes(depths, alphas))
     return figures.orderBy("section", "setting", "metric")
 
 
-def neighbor_study(spark: SparkSession, csv_root: str, output: str) -> DataFrame:
+def cross_validate(
+    spark: SparkSession,
+    csv_root: str,
+    output: str,
+    task: str = MALWARE_TASK.name,
+    depths: Sequence[int | None] = DEPTH_LIMITS,
+    alphas: Sequence[int] = tuple(PRUNING_ALPHAS),
+) -> DataFrame:
+    """Choose a tree's depth limit and pruning strength by cross-validation, and save the tree."""
+    sizes = _tree_sizes(depths, alphas)
+    pairs = run_cross_validation(spark, csv_root, output, _TASKS[task], *sizes)
+    return pairs.orderBy("chosen", "n_correct", ascending=False)
+
+
+def neighbor_study(
+    spark: SparkSession, csv_root: str, output: str, features: Sequence[str] = ADDRESSES, k: int = 1
+) -> DataFrame:
     """Profile the TCP flows, then test and tune a nearest-neighbour malware detector."""
-    return run_neighbor_study(spark, csv_root, output).orderBy("section", "k", "metric")
+    figures = run_neighbor_study(spark, csv_root, output, features, k)
+    return figures.orderBy("section", "k", "metric")
+
+
+def boundary_study(
+    spark: SparkSession,
+    csv_root: str,
+    output: str,
+    features: Sequence[str] = BOUNDARY_FEATURES,
+    ks: Sequence[int] = BOUNDARY_COUNTS,
+) -> DataFrame:
+    """Report how k smooths a neighbour detector's boundary over two features."""
+    return run_boundary_study(spark, csv_root, output, features, ks).orderBy("k")
 
 
 def report(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
-    """Write one of the ready-made reports on a data folder."""
+    """Write a ready-made report on a data folder, next to any tables or models that it makes."""
     require_unused(spark, output)
-    return write_table(REPORTS[name](spark, data_dir), output)
+    has_outputs = "output" in inspect.signature(REPORTS[name]).parameters
+    table = REPORTS[name](spark, data_dir, **({"output": output} if has_outputs else {}))
+    return write_table(table, f"{output}/report")
 
 
 def train(spark: SparkSession, data_dir: str, models: str, alpha: float = 0.0) -> None:
@@ -156,7 +208,9 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     load,
     sync,
     tree_study,
+    cross_validate,
     neighbor_study,
+    boundary_study,
     report,
     train,
     score,
@@ -199,6 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _tree_sizes(depths: Sequence[int | None], alphas: Sequence[int]) -> tuple[list, dict]:
+    return [depth or None for depth in depths], {milli: Fraction(milli, 1000) for milli in alphas}
+
+
 def _arriving(spark: SparkSession, reports: str) -> DataFrame:
     return parquet_stream(spark, reports, REPORT_SCHEMA)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.features import as_numbers, is_usable, with_drop_reason, with_labels
-from flowlens.operators.ordering import with_line_positions
+from flowlens.operators.ordering import head_and_tail, with_line_positions
+from flowlens.operators.shapes import training_shape
 from flowlens.runtime import concurrently
 from flowlens.schema import ADDRESSES
 from flowlens.settings import Task
@@ -24,6 +25,14 @@ class LoadedFlows:
     table: DataFrame
     files: DataFrame
 
+    def overview(self) -> dict[str, DataFrame]:
+        """The tables with which every study begins."""
+        return {
+            "files": self.files,
+            "shape": training_shape(self.table, ignore=("row_id", "source_file", "row_no")),
+            "head_tail": head_and_tail(self.table, ["row_id"]),
+        }
+
 
 def scan_good_lines(spark: SparkSession, root: str, output: str) -> DataFrame:
     """The good lines of all files below `root`; the bad ones go to `quarantine` below `output`."""

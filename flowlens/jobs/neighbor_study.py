@@ -1,5 +1,6 @@
 """From a folder of TCP flow CSV files to the profile, scores and choice of k of a detector."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,36 +8,60 @@ from pyspark.sql import functions as F
 
 from flowlens.jobs.loading import load_flow_table, write_table, write_tables
 from flowlens.operators.classes import class_counts, class_labels
-from flowlens.operators.columns import union_tagged
+from flowlens.operators.columns import select_features, union_all, union_tagged
 from flowlens.operators.correlation import correlation_matrix
-from flowlens.operators.decision_grid import decision_grid, neighbor_classifier
+from flowlens.operators.decision_grid import (
+    boundary_lengths,
+    decision_grid,
+    mesh_points,
+    neighbor_classifier,
+)
 from flowlens.operators.metrics import binary_scores
 from flowlens.operators.neighbors.comparison import scaling_effect
 from flowlens.operators.neighbors.index import with_neighbors
-from flowlens.operators.neighbors.votes import best_k, class_probabilities, k_sweep, with_prediction
+from flowlens.operators.neighbors.votes import (
+    best_k,
+    class_probabilities,
+    k_sweep,
+    predictions_by_k,
+    with_prediction,
+)
 from flowlens.operators.profile import describe, histograms
 from flowlens.operators.scaling import MinMax
+from flowlens.operators.shapes import table_shapes
 from flowlens.operators.splits import TEST, TRAIN, VALID, part, stratified_split, three_way_split
 from flowlens.runtime import concurrently, spread
-from flowlens.schema import ADDRESSES
-from flowlens.settings import NEIGHBOR_COUNTS, NEIGHBORS, TCP_MALWARE_TASK
+from flowlens.schema import ADDRESSES, MALWARE
+from flowlens.settings import (
+    BOUNDARY_COUNTS,
+    BOUNDARY_FEATURES,
+    NEIGHBOR_COUNTS,
+    NEIGHBORS,
+    TCP_MALWARE_TASK,
+)
 
 _FEATURES, _LABEL = TCP_MALWARE_TASK.features, TCP_MALWARE_TASK.label
 
 
-def run_neighbor_study(spark: SparkSession, root: str, output: str) -> DataFrame:
+def run_neighbor_study(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    compared: Sequence[str] = ADDRESSES,
+    boundary_k: int = 1,
+) -> DataFrame:
     """Study a nearest-neighbour detector on the files below `root`; write all tables to `output`.
 
     Returns the `report` table, which has one `figure` for each `section`, `k` and `metric`: the
     'test' scores of the five-neighbour detector, and the 'valid' scores of every k that was tried.
+    The effect of scaling is shown on the `compared` features, and the boundary for `boundary_k`.
     """
-    loaded = load_flow_table(spark, root, output, TCP_MALWARE_TASK)
-    rows = spread(loaded.table.select("row_id", *_FEATURES, _LABEL), "row_id", store=True)
+    rows, holdout, three_way, overview = _load_and_split(spark, root, output)
     tested, swept, _ = concurrently(
         spark,
-        partial(_test, rows, output),
-        partial(_tune, rows, output),
-        partial(_describe, rows, loaded.files, output),
+        partial(_test, holdout, output, compared, boundary_k),
+        partial(_tune, three_way, output),
+        partial(_describe, rows, overview, output),
     )
     sections = {
         TEST: tested.withColumn("k", F.lit(NEIGHBORS)).unpivot("k", None, "metric", "figure"),
@@ -45,9 +70,74 @@ def run_neighbor_study(spark: SparkSession, root: str, output: str) -> DataFrame
     return write_table(union_tagged(sections, "section"), f"{output}/report")
 
 
-def _describe(rows: DataFrame, files: DataFrame, output: str) -> None:
-    tables = {
-        "files": files,
+def run_boundary_study(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    axes: Sequence[str] = BOUNDARY_FEATURES,
+    ks: Sequence[int] = BOUNDARY_COUNTS,
+) -> DataFrame:
+    """Show how k smooths the boundary of a detector that sees only the two features `axes`.
+
+    Returns the `report` table: for each `k`, the mesh points that are taken for malware, the pairs
+    of adjacent points that differ, and the test accuracy. One index serves every point and k.
+    """
+    if len(set(axes)) != 2 or not set(axes) <= set(_FEATURES):
+        raise ValueError(f"choose two different features of {', '.join(_FEATURES)}")
+    _, holdout, _, overview = _load_and_split(spark, root, output)
+    train, test = (part(holdout, name).select("row_id", *axes, _LABEL) for name in (TRAIN, TEST))
+    scale, ks = MinMax.fit(train, axes).scale, sorted(set(ks))
+
+    def search() -> list[DataFrame]:
+        points, _ = mesh_points(scale(train), axes)
+        queries = union_all([points, scale(test)])
+        found = with_neighbors(queries, scale(train), "row_id", axes, _LABEL, max(ks))
+        on_mesh = predictions_by_k(found.where("row_id IS NULL"), ks)
+        grid = write_table(on_mesh.select("k", "point.*", "prediction"), f"{output}/decision_grid")
+        return [grid, k_sweep(found.where("row_id IS NOT NULL"), _LABEL, ks)]
+
+    def write_others() -> None:
+        effect = scaling_effect(test, train, "row_id", axes, NEIGHBORS)
+        write_tables(spark, overview | {"scaling_effect": effect}, output)
+
+    (grid, scores), _ = concurrently(spark, search, write_others)
+    areas = grid.groupBy("k").agg(F.expr(f"count_if(prediction = {MALWARE}) AS n_malware_points"))
+    report = (
+        areas.join(boundary_lengths(grid, "k"), "k")
+        .join(scores, "k")
+        .selectExpr(
+            "k",
+            f"{train.count()}L AS n_train",
+            "tn + fp + fn + tp AS n_test",
+            "n_malware_points",
+            "n_boundary_pairs",
+            "accuracy AS test_accuracy",
+        )
+    )
+    return write_table(report, f"{output}/report")
+
+
+def _load_and_split(
+    spark: SparkSession, root: str, output: str
+) -> tuple[DataFrame, DataFrame, DataFrame, dict[str, DataFrame]]:
+    """The usable rows, their 80/20 and 70/15/15 splits, and tables that give their sizes."""
+    loaded = load_flow_table(spark, root, output, TCP_MALWARE_TASK)
+    rows = spread(loaded.table.select("row_id", *_FEATURES, _LABEL), "row_id", store=True)
+    splits = stratified_split, three_way_split
+    steps = (partial(split, rows, "row_id", _LABEL) for split in splits)
+    holdout, three_way = concurrently(spark, *steps)
+
+    def sizes(split: DataFrame, *parts: str) -> DataFrame:
+        named = split.withColumnRenamed("split", "dataset")
+        return table_shapes(named, dict.fromkeys(parts, len(_FEATURES)))
+
+    both = {"80/20": sizes(holdout, TRAIN, TEST), "70/15/15": sizes(three_way, TRAIN, VALID, TEST)}
+    overview = loaded.overview() | {"split_sizes": union_tagged(both, "split")}
+    return rows, holdout, three_way, overview
+
+
+def _describe(rows: DataFrame, overview: dict[str, DataFrame], output: str) -> None:
+    tables = overview | {
         "class_counts": class_counts(rows, _LABEL),
         "feature_summaries": describe(rows, _FEATURES),
         "histograms": histograms(rows, _FEATURES),
@@ -56,8 +146,7 @@ def _describe(rows: DataFrame, files: DataFrame, output: str) -> None:
     write_tables(rows.sparkSession, tables, output)
 
 
-def _test(rows: DataFrame, output: str) -> DataFrame:
-    rows = stratified_split(rows, "row_id", _LABEL)
+def _test(rows: DataFrame, output: str, compared: Sequence[str], boundary_k: int) -> DataFrame:
     train, test = part(rows, TRAIN), part(rows, TEST)
     scaler = MinMax.fit(train, _FEATURES)
 
@@ -72,11 +161,12 @@ def _test(rows: DataFrame, output: str) -> DataFrame:
         return write_table(predicted, f"{output}/predictions")
 
     def compare_scaling() -> None:
-        effect = scaling_effect(test, train, "row_id", ADDRESSES, NEIGHBORS)
+        features = select_features(train, compared).columns
+        effect = scaling_effect(test, train, "row_id", features, NEIGHBORS)
         effect.write.parquet(f"{output}/scaling_effect")
 
     def map_boundary() -> None:
-        nearest = neighbor_classifier("row_id", k=1)
+        nearest = neighbor_classifier("row_id", boundary_k)
         grid = decision_grid(scaler.scale(train), _FEATURES, _LABEL, nearest)
         grid.write.parquet(f"{output}/decision_grid")
 
@@ -85,7 +175,6 @@ def _test(rows: DataFrame, output: str) -> DataFrame:
 
 
 def _tune(rows: DataFrame, output: str) -> DataFrame:
-    rows = three_way_split(rows, "row_id", _LABEL)
     rows = MinMax.fit(part(rows, TRAIN), _FEATURES).scale(rows)
     found = with_neighbors(
         part(rows, VALID), part(rows, TRAIN), "row_id", _FEATURES, _LABEL, max(NEIGHBOR_COUNTS)

@@ -37,8 +37,8 @@ def class_catalog(rows: DataFrame, label: str) -> DataFrame:
     return indexed.select(label, F.col("class_index").cast("int"), "n_files")
 
 
-def class_counts(rows: DataFrame, label: str) -> DataFrame:
+def class_counts(rows: DataFrame, label: str, weight: Column | None = None) -> DataFrame:
     """Each class as text in `label`, with its `n_rows` and its `share` of all rows."""
     classes = rows.groupBy(F.col(label).cast("string").alias("label"))
-    counts = checkpoint(classes.agg(F.count("*").alias("n_rows")))
+    counts = checkpoint(classes.agg(F.sum(F.lit(1) if weight is None else weight).alias("n_rows")))
     return counts.withColumn("share", F.col("n_rows") / counts.select(F.sum("n_rows")).scalar())

@@ -1,4 +1,4 @@
-"""Choosing, renaming and lining up columns."""
+"""Choosing and lining up columns."""
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from flowlens.functions.sql import quoted
 
 
-def strip_column_names(rows: DataFrame) -> DataFrame:
-    """Remove the spaces from every column name."""
-    return rows.toDF(*(name.replace(" ", "") for name in rows.columns))
-
-
 def select_features(rows: DataFrame, names: Collection[str]) -> DataFrame:
     """Keep the named columns in the table's own order; unknown names are ignored."""
     return rows.select(*(quoted(name) for name in rows.columns if name in names))

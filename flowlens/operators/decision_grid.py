@@ -35,27 +35,44 @@ def decision_grid(
     The mesh reaches `padding` beyond the train rows on each side, so features should be scaled.
     `classifier` is a `Classifier` or any Spark ML classifier.
     """
+    axes = list(features[:2])
+    points, n_points = mesh_points(train, axes, step, padding)
+    if n_points == 0:
+        predicted = points.withColumn("prediction", F.lit(None).cast(train.schema[label].dataType))
+    else:
+        if isinstance(classifier, Estimator):
+            classifier = spark_ml_classifier(classifier)
+        predicted = classifier(train, axes, label, points)
+    return predicted.select("point.*", "prediction")
+
+
+def mesh_points(
+    train: DataFrame, axes: Sequence[str], step: float = 0.01, padding: float = 0.5
+) -> tuple[DataFrame, int]:
+    """The mesh, as both features and a struct `point` of `i`, `j`, `x`, `y`; and its size."""
 
     def start_and_size(low: float | None, high: float | None) -> tuple[float, int]:
         if low is None:
             return 0, 0
         return low - padding, math.ceil(((high + padding) - (low - padding)) / step)
 
-    axes = list(features[:2])
     bounds = MinMax.fit(train, axes).bounds
     (x0, nx), (y0, ny) = (start_and_size(*bounds[name]) for name in axes)
     if nx * ny > MAX_POINTS:
         raise ValueError(f"a mesh of {nx} by {ny} points is too large; scale the features first")
-    mesh = train.sparkSession.range(nx * ny).selectExpr(f"id DIV {ny} AS i", f"id % {ny} AS j")
+    places = f"int(id DIV {ny}) AS i", f"int(id % {ny}) AS j"
     x, y = f"{double(x0)} + i * {double(step)}", f"{double(y0)} + j * {double(step)}"
-    if nx * ny == 0:
-        predicted = mesh.withColumn("prediction", F.lit(None).cast(train.schema[label].dataType))
-    else:
-        if isinstance(classifier, Estimator):
-            classifier = spark_ml_classifier(classifier)
-        points = mesh.selectExpr("*", f"{x} AS {quoted(axes[0])}", f"{y} AS {quoted(axes[1])}")
-        predicted = classifier(train, axes, label, points)
-    return predicted.selectExpr("int(i)", "int(j)", f"{x} AS x", f"{y} AS y", "prediction")
+    features = f"{x} AS {quoted(axes[0])}", f"{y} AS {quoted(axes[1])}"
+    mesh = train.sparkSession.range(nx * ny).selectExpr(*places)
+    return mesh.selectExpr(f"struct(i, j, {x} AS x, {y} AS y) AS point", *features), nx * ny
+
+
+def boundary_lengths(grid: DataFrame, by: str) -> DataFrame:
+    """For each value of `by`, `n_boundary_pairs`: the adjacent points that differ in prediction."""
+    sides = "stack(4, i, j, 0, i + 1, j, 0, i, j, 1, i, j + 1, 1) AS (i, j, axis)"
+    pairs = grid.selectExpr(by, "prediction", sides).groupBy(by, "i", "j", "axis")
+    differing = pairs.agg(F.expr("min(prediction) != max(prediction) AS differs"))
+    return differing.groupBy(by).agg(F.count_if("differs").alias("n_boundary_pairs"))
 
 
 def tree_classifier(max_depth: int | None = None) -> Classifier:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.functions.paths import ALL_FILES
 from flowlens.operators import classes, correlation, profile
 from flowlens.operators.columns import union_tagged
-from flowlens.operators.features import TCP_FEATURES, feature_table
+from flowlens.operators.features import ALL_MEASURES, TCP_FEATURES, FeatureSet, feature_table
 from flowlens.operators.shapes import rows_per_file
 from flowlens.plans.datasets import profiled_rows
-from flowlens.runtime import concurrently, fresh_folder, local_frame, snapshot
+from flowlens.runtime import checkpoint, concurrently, fresh_folder, local_frame, snapshot
 from flowlens.schema import FLOW_COLUMNS
-from flowlens.settings import APP_TASK, MALWARE_TASK, TCP_MALWARE_TASK, Task
+from flowlens.settings import APP_TASK, MALWARE_TASK, TCP_MALWARE_TASK
 from flowlens.sources.tables import archived_flows, capture_files
 
 
@@ -32,12 +32,16 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unbalanced the classes of the three learning tasks are."""
     flows = archived_flows(spark, data_dir)
 
-    def counted(task: Task) -> tuple[str, DataFrame]:
-        return task.name, classes.class_counts(feature_table(flows, task.feature_set), task.label)
+    def counted(feature_set: FeatureSet) -> tuple[FeatureSet, DataFrame]:
+        rows = feature_table(flows, feature_set)
+        return feature_set, checkpoint(rows.groupBy("malware", "app").count())
 
-    tasks = MALWARE_TASK, TCP_MALWARE_TASK, APP_TASK
-    counts = concurrently(spark, *(partial(counted, task) for task in tasks))
-    return union_tagged(dict(counts), "task")
+    counts = dict(concurrently(spark, *(partial(counted, s) for s in (ALL_MEASURES, TCP_FEATURES))))
+    tables = {
+        task.name: classes.class_counts(counts[task.feature_set], task.label, F.col("count"))
+        for task in (MALWARE_TASK, TCP_MALWARE_TASK, APP_TASK)
+    }
+    return union_tagged(tables, "task")
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each TCP feature's values in 15 bins of equal width."""
-    return profile.histograms(profiled_rows(spark, data_dir), FLOW_COLUMNS)
+    return profile.histograms(snapshot(profiled_rows(spark, data_dir)), FLOW_COLUMNS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +71,10 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_collinear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the TCP flows without their redundant features, and report each feature's fate."""
+    """Write the TCP `flows` without their redundant features, and report each feature's fate."""
     rows = profiled_rows(spark, data_dir).drop("malware")
     redundant = correlation.redundant_features(rows, FLOW_COLUMNS)
-    rows.drop(*redundant).write.parquet(output or fresh_folder(spark, "narrow-flows"))
+    output = output or fresh_folder(spark, "narrow-flows")
+    rows.drop(*redundant).write.parquet(f"{output}/flows")
     fates = [(name, name not in redundant, redundant.get(name)) for name in FLOW_COLUMNS]
     return local_frame(spark, fates, "feature string, kept boolean, dropped_by string")

@@ -17,8 +17,8 @@ from flowlens.sources.tables import archived_flows, flow_reviews, sensor_reports
 
 def upsert_sensor_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the reports day by day into a stored table with one current row per conversation."""
-    table = output or fresh_folder(spark, "conversations")
-    return merge_daily_reports(sensor_reports(spark, data_dir), table)
+    output = output or fresh_folder(spark, "merged-reports")
+    return merge_daily_reports(sensor_reports(spark, data_dir), f"{output}/conversations")
 
 
 def score_sensor_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

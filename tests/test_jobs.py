@@ -1,20 +1,33 @@
 """Whole jobs, from the command line and across stops."""
 
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from flowlens import cli
 from flowlens.jobs.conversations import conversation_table, merge_daily_reports
 from flowlens.jobs.flow_store import FlowStore
+from flowlens.operators.trees.model import TreeModel
+from flowlens.plans.datasets import profiled_rows
 from flowlens.runtime import local_frame
 from flowlens.schema import FLOW_COLUMNS, REPORT_SCHEMA
-from flowlens.settings import APP_TASK, MALWARE_TASK, TCP_MALWARE_TASK
+from flowlens.settings import APP_TASK, EXPLAINING_DEPTH, MALWARE_TASK, TCP_MALWARE_TASK
 from flowlens.sources import stored
 from tests import brute_force as slow
 from tests import made_up
-from tests.expected import TreeFigures, expected_for, neighbor_study_report
+from tests.expected import (
+    TreeFigures,
+    boundary_report,
+    expected_for,
+    majority,
+    neighbor_labels,
+    neighbor_study_report,
+    node_rows,
+)
 from tests.made_up import HEADER, csv_line, write_csv
 from tests.support import assert_rows, stopping_at_commit, tuples
 
@@ -41,30 +54,112 @@ def loaded_rows(task):
     return [row | {"row_id": n} for n, row in enumerate(filter(None, usable))], len(lines)
 
 
-@pytest.mark.parametrize("task", [MALWARE_TASK, APP_TASK], ids=lambda task: task.name)
-def test_tree_study(spark, csv_root, tmp_path, task):
-    cli.main(["tree-study", task.name, csv_root, str(tmp_path)])
-    written = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+def tables_in(spark, folder):
+    return {p.name: spark.read.parquet(str(p)) for p in folder.iterdir() if p.name != "tree"}
+
+
+def assert_overview(written, task):
     rows, n_lines = loaded_rows(task)
     assert_rows(written["flows"], [tuple(map(row.get, written["flows"].columns)) for row in rows])
     assert sum(written[name].count() for name in ("flows", "unusable", "quarantine")) == n_lines
-    assert_rows(
-        written["report"], TreeFigures(rows, "row_id", task.features, task.label).study_report()
-    )
     assert tuples(written["shape"]) == [(len(rows), len(task.features) + 1)]
     assert tuples(written["files"].groupBy().sum("n_rows", "n_kept")) == [(n_lines, len(rows))]
-    assert (written["root_features"].count(), written["head_tail"].count()) == (20, 10)
+    ends = [r | {"side": "head"} for r in rows[:5]] + [r | {"side": "tail"} for r in rows[-5:]]
+    columns = written["head_tail"].columns
+    assert_rows(written["head_tail"], [tuple(map(row.get, columns)) for row in ends])
+
+
+def assert_class_counts(table, rows, label):
+    counts = Counter(row[label] for row in rows)
+    assert_rows(table, [(str(name), n, n / len(rows)) for name, n in counts.items()])
+
+
+def assert_splits_and_scaling(written, rows, features):
+    train, test = slow.stratified(rows, "row_id")
+    names = [("80/20", "train"), ("80/20", "test")]
+    names += [("70/15/15", name) for name in ("train", "valid", "test")]
+    parts = zip(names, [train, test, *slow.three_way(rows, "row_id")], strict=True)
+    sizes = [(*name, len(held), sum(r["malware"] for r in held), 14) for name, held in parts]
+    assert_rows(written["split_sizes"], sizes)
+    ranks = defaultdict(lambda: [None, None])
+    sides = (test, train), [slow.scaled(train, held, features) for held in (test, train)]
+    for column, side in enumerate(sides):
+        for query, nearest in zip(test, slow.nearest(*side, "row_id", features, 5), strict=True):
+            for rank, (_, row) in enumerate(nearest, 1):
+                ranks[query["row_id"], row["row_id"]][column] = rank
+    assert_rows(written["scaling_effect"], [(*pair, *both) for pair, both in ranks.items()])
+
+
+@pytest.mark.parametrize("task", [MALWARE_TASK, APP_TASK], ids=lambda task: task.name)
+def test_tree_study(spark, csv_root, tmp_path, task):
+    settings = ["--depths", "2", "0", "--alphas", "0", "10"] if task is APP_TASK else []
+    cli.main(["tree-study", task.name, csv_root, str(tmp_path), *settings])
+    written, (rows, _) = tables_in(spark, tmp_path), loaded_rows(task)
+    figures = TreeFigures(rows, "row_id", task.features, task.label)
+    tried = {"depth": (2, 0), "pruning": (0, 10)} if settings else {}
+    report = [row for row in figures.study_report() if row[1] in tried.get(row[0], [row[1]])]
+    assert_rows(written["report"], report)
+    assert_overview(written, task)
+    assert_class_counts(written["class_counts"], rows, task.label)
+    files = Counter(label for label, _ in {(r[task.label], r["source_file"]) for r in rows})
+    assert_rows(written["classes"], [(c, n, files[c]) for n, c in enumerate(sorted(files))])
+    roots = [(*root[:3], len(figures.train)) for root in figures.root_stability()]
+    assert_rows(written["root_features"], roots)
+    labels = f"string({task.label})", "string(prediction)"
+    checked = written["spot_check"].selectExpr("ordinal", "row_id", "split", *labels, "accuracy")
+    assert_rows(checked, [(row[1], *row[3:]) for row in figures.spot_check()])
+    tree = slow.grow(rows, task.features, task.label, EXPLAINING_DEPTH[task.label])
+    nodes = [(*row[:5], *row[6:]) for row in node_rows(tree, task.label)]
+    assert_rows(written["explaining_tree"].drop("class_counts"), nodes)
 
 
 def test_neighbor_study(spark, csv_root, tmp_path):
-    cli.main(["neighbor-study", csv_root, str(tmp_path)])
-    written = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
-    rows, _ = loaded_rows(TCP_MALWARE_TASK)
+    settings = ["--features", "duration", "port_a", "--k", "3"]
+    cli.main(["neighbor-study", csv_root, str(tmp_path), *settings])
+    written, (rows, _) = tables_in(spark, tmp_path), loaded_rows(TCP_MALWARE_TASK)
     assert_rows(written["report"], neighbor_study_report(rows))
-    n_test = len(slow.stratified(rows, "row_id")[1])
-    sizes = {"predictions": n_test, "probabilities": 2 * n_test, "decision_grid": 40_000}
-    sizes |= {"feature_summaries": 14, "histograms": 14 * 15, "correlations": 15 * 15}
-    assert {name: written[name].count() for name in sizes} == sizes
+    assert_overview(written, TCP_MALWARE_TASK)
+    assert_class_counts(written["class_counts"], rows, "malware")
+    assert_splits_and_scaling(written, rows, ["port_a", "duration"])
+
+    train, test = slow.stratified(rows, "row_id")
+    voted = list(zip(test, neighbor_labels(test, train, "row_id", 5), strict=True))
+    predictions = [(row["row_id"], row["malware"], majority(labels)) for row, labels in voted]
+    assert_rows(written["predictions"], predictions)
+    shares = [(r["row_id"], c, v.count(c), v.count(c) / 5) for r, v in voted for c in (0, 1)]
+    assert_rows(written["probabilities"], shares)
+    ((*_, n_flagged, _, _),) = boundary_report(rows, FLOW_COLUMNS[:2], [3])
+    grid = written["decision_grid"].selectExpr("count(*)", "sum(prediction)")
+    assert tuples(grid) == [(40_000, n_flagged)]
+
+    frame = pd.DataFrame(rows)[[*FLOW_COLUMNS, "malware"]]
+    assert_rows(written["feature_summaries"], [(c, *frame[c].describe()) for c in FLOW_COLUMNS])
+    bins = [(c, *pair) for c in FLOW_COLUMNS for pair in enumerate(np.histogram(frame[c], 15)[0])]
+    assert_rows(written["histograms"].select("feature", "bin", "n_values"), bins)
+    pairs = frame.corr().stack(future_stack=True).replace({np.nan: None}).items()
+    assert_rows(written["correlations"], [(*pair, len(rows), r) for pair, r in pairs])
+
+
+def test_boundary_study(spark, csv_root, tmp_path):
+    axes = "duration", "port_a"
+    cli.main(["boundary-study", csv_root, str(tmp_path), "--features", *axes, "--ks", "4", "1"])
+    written, (rows, _) = tables_in(spark, tmp_path), loaded_rows(TCP_MALWARE_TASK)
+    assert_rows(written["report"], boundary_report(rows, axes, [1, 4]))
+    assert_overview(written, TCP_MALWARE_TASK)
+    assert_splits_and_scaling(written, rows, axes)
+    assert written["decision_grid"].select("k", "i", "j").distinct().count() == 2 * 40_000
+
+
+def test_cross_validation_saves_the_chosen_tree(spark, csv_root, tmp_path):
+    settings = ["--depths", "1", "4", "0", "--alphas", "0", "5", "30"]
+    cli.main(["cross-validate", csv_root, str(tmp_path), *settings])
+    written, (rows, _) = tables_in(spark, tmp_path), loaded_rows(MALWARE_TASK)
+    figures = TreeFigures(rows, "row_id", MALWARE_TASK.features, "malware")
+    report, tree = figures.cross_validation([1, 4, 0], [0, 5, 30])
+    assert_rows(written["report"], report)
+    assert_rows(written["settings"], [row[:2] for row in report if row[5]])
+    saved = TreeModel.load(spark, f"{tmp_path}/tree").nodes.select("node", "feature", "threshold")
+    assert_rows(saved, [(path, node.feature, node.threshold) for path, node in tree.items()])
 
 
 def test_scoring_needs_only_the_saved_trees(spark, awkward_dir, tmp_path):
@@ -75,8 +170,29 @@ def test_scoring_needs_only_the_saved_trees(spark, awkward_dir, tmp_path):
 
 
 def test_a_report_is_written_by_name(spark, awkward_dir, tmp_path):
-    cli.main(["report", "root_feature", awkward_dir, f"{tmp_path}/out"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected_for(awkward_dir).root_feature())
+    cli.main(["report", "root_feature", awkward_dir, str(tmp_path)])
+    assert_rows(tables_in(spark, tmp_path)["report"], expected_for(awkward_dir).root_feature())
+
+
+def test_the_narrow_flows_lie_next_to_their_report(spark, awkward_dir, tmp_path):
+    cli.main(["report", "drop_collinear", awkward_dir, str(tmp_path)])
+    written = tables_in(spark, tmp_path)
+    dropped = [name for name, kept, _ in tuples(written["report"]) if not kept]
+    expected = profiled_rows(spark, awkward_dir).drop("malware", *dropped)
+    assert dropped and written["flows"].columns == expected.columns
+    assert_rows(written["flows"], tuples(expected))
+
+
+@pytest.mark.parametrize("label", ["malware", "app"])
+def test_binned_predictions_follow_from_the_saved_nodes(spark, awkward_dir, tmp_path, label):
+    cli.main(["report", f"{label}_tree_binned", awkward_dir, str(tmp_path)])
+    tree = {
+        node["node"]: slow.Node(dict(node["class_counts"]), node["feature"], node["threshold"])
+        for node in pq.read_table(tmp_path / "tree/nodes").to_pylist()
+    }
+    test = getattr(expected_for(awkward_dir), label).test
+    expected = [(row["flow_id"], row[label], slow.predict(tree, row)) for row in test]
+    assert_rows(tables_in(spark, tmp_path)["report"], expected)
 
 
 @pytest.mark.usefixtures("spark")

@@ -8,7 +8,7 @@ import pytest
 
 from flowlens import runtime
 from flowlens.operators import columns, ordering, splits
-from flowlens.operators.features import TCP_FEATURES, stored_feature_table
+from flowlens.operators.features import TCP_FEATURES, skip_first_rows, stored_feature_table
 from flowlens.operators.scaling import MinMax
 from flowlens.plans import archive_sql
 from flowlens.runtime import local_frame
@@ -61,14 +61,18 @@ def test_head_and_tail_overlap_in_a_short_table(spark):
     assert_rows(ordering.head_and_tail(spark.range(5, 8), ["id"]), expected)
 
 
+def test_of_tied_first_rows_the_lowest_id_goes(spark):
+    rows = [(5, "a", 1), (3, "a", 1), (4, "a", 1), (1, "a", 2), (2, "b", 9)]
+    flows = local_frame(spark, rows, "flow_id bigint, source_file string, row_no bigint")
+    assert_rows(skip_first_rows(flows).select("flow_id"), [(1,), (4,), (5,)])
+
+
 def test_columns_are_chosen_and_lined_up_by_name(spark):
-    table = local_frame(spark, [(1, 2, 3)], "`Port A` int, `Bits/s A → B` int, `Is.Bad` int")
-    stripped = columns.strip_column_names(table)
-    assert stripped.columns == ["PortA", "Bits/sA→B", "Is.Bad"]
-    assert columns.features_and_label(stripped) == (["PortA", "Bits/sA→B"], "Is.Bad")
-    assert tuples(columns.select_features(stripped, ["Is.Bad", "unknown", "PortA"])) == [(1, 3)]
+    table = local_frame(spark, [(1, 2, 3)], "PortA int, `Bits/sA→B` int, `Is.Bad` int")
+    assert columns.features_and_label(table) == (["PortA", "Bits/sA→B"], "Is.Bad")
+    assert tuples(columns.select_features(table, ["Is.Bad", "unknown", "PortA"])) == [(1, 3)]
     other = local_frame(spark, [(8, 9)] * 2, "extra int, PortA int")
-    assert_rows(columns.union_all([stripped.select("PortA"), other]), [(1, None), (9, 8), (9, 8)])
+    assert_rows(columns.union_all([table.select("PortA"), other]), [(1, None), (9, 8), (9, 8)])
 
 
 @pytest.fixture(params=["one pass", "narrowing", "missed window"])
