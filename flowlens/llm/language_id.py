@@ -29,6 +29,8 @@ from flowlens.runtime import collect_if_small, local_frame, share
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
+# How much rarer than the rarest known feature an unseen one is taken to be.
+UNSEEN_RARITY = 10
 # The most word counts that a task holds before it adds them up and sends them on.
 PENDING_COUNTS = 1_000_000
 
@@ -55,8 +57,9 @@ class LanguageModel:
 
         The language with the highest mean log frequency per word wins, on a tie the first by code
         point. `score` is its share of the per-word likelihood among all languages and an unknown
-        one. A text that is null or has no letter is `und` with score 0, and so is every text if
-        nothing was learned. Every row is kept, and columns of these two names are replaced.
+        one, in which every word is as rare as a known one can be. A text that is null or has no
+        letter is `und` with score 0, and so is every text if nothing was learned. Every row is
+        kept, and columns of these two names are replaced.
         """
         model = share(docs.sparkSession, self)
         verdict = text_function(
@@ -70,7 +73,7 @@ class LanguageModel:
         means = np.array([*sums, np.zeros(len(texts))]) / np.maximum(words.sizes, 1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, means.argmax(axis=0), len(self.languages))
-        shares = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
+        shares = np.exp(means.max(axis=0)) / (np.exp(means[:-1]).sum(axis=0) + UNSEEN_RARITY)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         scores = np.where(best < len(self.languages), shares, 0.0)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
@@ -100,13 +103,12 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, max_order: int = 5, max_entries: int = 4_000_000, unseen_odds: float = 0.1
+    docs: DataFrame, max_order: int = 5, max_entries: int = 4_000_000
 ) -> LanguageModel:
     """Learn from `text` and `lang` of all rows whose `lang` is not null; repeated rows count again.
 
     Each language keeps the words and n-grams above one relative frequency, which is set so that the
-    model cannot have more than `max_entries` entries. A feature that a language lacks is taken to
-    be `unseen_odds` times as frequent as that.
+    model cannot have more than `max_entries` entries.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
@@ -134,14 +136,17 @@ def fit_languages(
             "lang string, kind int, total bigint, language smallint",
         )
         rarest, frequency = max(totals.num_rows, 1) / max_entries, F.col("n") / F.col("total")
-        gain = F.log(frequency / (rarest * unseen_odds)).cast("float").alias("gain")
+        gain = F.log(frequency / rarest * UNSEEN_RARITY).cast("float").alias("gain")
         kept = counts.join(F.broadcast(numbered), ["lang", "kind"]).where(frequency >= rarest)
         entries = kept.select("feature", "language", gain).toArrow()
         return LanguageModel(languages, entries, max_order)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text has a language with a score above `min_score`."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
+    """The rows, unchanged, whose text has a language with a score above `min_score`.
+
+    The default keeps texts that mix two known languages, and rejects those in unknown letters.
+    """
     verdicts = model.predict(docs.select("text", F.struct("*").alias("row")))
     return verdicts.where(F.col("score") > min_score).select("row.*")
 

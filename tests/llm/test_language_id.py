@@ -40,7 +40,7 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
     def verdict(text: str) -> tuple:
         words = regex.findall(r"[\p{L}\p{M}]+", text.replace("İ", "i").lower())
         odds = {x: math.exp(sum(gain(word, x) for word in words) / len(words)) for x in LETTERS}
-        share = max(odds.values()) / (1 + sum(odds.values()))
+        share = max(odds.values()) / (10 + sum(odds.values()))
         return max(odds, key=odds.get), pytest.approx(share, 1e-5)
 
     return [verdict(text) if regex.search(r"\p{L}", text or "") else ("und", 0) for text in texts]
@@ -61,6 +61,7 @@ def test_scores_equal_brute_force(spark, model):
 def test_only_rejected_rows_go(spark, model):
     clean = [(None, prose("new", 60_000, LETTERS["bb"]))]
     clean += [(1, prose("new", 9, LETTERS["cc"]))] * 2
+    clean += [(5, f"{TRAINING[0][1]} {TRAINING[1][1]}")]
     docs = documents(spark, [*clean, (2, None), (3, "123"), (4, "жук и муха")])
     assert_rows(keep_identified(docs, model), tuples(documents(spark, clean)))
 
