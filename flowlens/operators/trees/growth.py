@@ -22,7 +22,7 @@ from flowlens.operators.arrays import sample_matrix
 from flowlens.operators.classes import per_class
 from flowlens.operators.trees.blocks import to_blocks
 from flowlens.operators.trees.model import TreeModel
-from flowlens.operators.trees.nodes import ROOT, NodeFormat
+from flowlens.operators.trees.nodes import ROOT, NodeFormat, Stop
 from flowlens.operators.trees.search import SplitSearch
 from flowlens.operators.trees.waves import Grower, Node, Wave
 from flowlens.runtime import checkpoint, concurrently, cores, local_frame
@@ -52,6 +52,7 @@ def fit_tree(
     label: str,
     max_depth: int | None = None,
     edges: Sequence[np.ndarray] | None = None,
+    min_errors: int = 1,
     limits: GrowthLimits = DEFAULT_LIMITS,
 ) -> TreeModel:
     """Grow one tree on integer or text labels, until its leaves are pure or `max_depth` deep.
@@ -59,8 +60,9 @@ def fit_tree(
     A node takes the midpoint threshold that leaves the least Gini impurity, even at no gain; ties
     go to the earlier feature, then to the lower threshold. With the `edges` of `bin_edges`, every
     node tries only those thresholds, which takes one pass for each level instead of two or more.
+    A node that gets fewer than `min_errors` of its rows wrong is not split.
     """
-    return fit_trees(train, features, label, [F.lit(True)], max_depth, edges, limits)
+    return fit_trees(train, features, label, [F.lit(True)], max_depth, edges, min_errors, limits)
 
 
 def fit_trees(
@@ -70,6 +72,7 @@ def fit_trees(
     trains: Sequence[Column],
     max_depth: int | None = None,
     edges: Sequence[np.ndarray] | None = None,
+    min_errors: int = 1,
     limits: GrowthLimits = DEFAULT_LIMITS,
 ) -> TreeModel:
     """Like `fit_tree`, for several trees: tree `i` learns from the rows where `trains[i]` holds."""
@@ -79,7 +82,7 @@ def fit_trees(
     per_core = sum(root.n_rows for root in roots) // cores(rows.sparkSession)
     task_rows = min(limits.task_rows, max(_MIN_TASK_ROWS, 2 * per_core))
     wave_limits = task_rows, limits.wave_levels, limits.wave_roots
-    nodes = Grower(node_format, search, depth, *wave_limits).grow(blocks, roots)
+    nodes = Grower(node_format, search, Stop(depth, min_errors), *wave_limits).grow(blocks, roots)
     max_nodes = sum(max(0, 2 * min(root.n_rows, 2**depth) - 1) for root in roots)
     return TreeModel(nodes, tuple(features), node_format.classes, max_nodes)
 
@@ -98,7 +101,7 @@ def root_splits(
     varies is listed with its own best split, and `place` ranks them from 1.
     """
     _, search, blocks, roots = _prepare(rows, features, label, trains, None, limits)
-    trees = [root.tree for root in roots if (root.n_rows if per_feature else root.is_mixed)]
+    trees = [root.tree for root in roots if (root.n_rows if per_feature else root.n_errors)]
     found = search.best_splits(blocks, Wave(roots).splits(), trees, per_feature)
     ranked = [
         (tree, features[s.axis], s.threshold, float(s.impurity / sum(s.sizes)), *s.sizes, place)

@@ -4,6 +4,7 @@ A node is named by its path: 'T' for the root, plus 'L' (value <= threshold) or
 down. An ancestor's name is therefore a prefix, and most tree walks become plain grouping.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,6 +43,16 @@ def with_children(nodes: DataFrame, wanted: Column) -> DataFrame:
     return splits
 
 
+class Stop(NamedTuple):
+    """A node stays a leaf at `max_depth`, or if it gets fewer than `min_errors` rows wrong."""
+
+    max_depth: float = math.inf
+    min_errors: int = 1
+
+    def allows(self, depth: np.ndarray | int, errors: np.ndarray | int) -> np.ndarray | bool:
+        return (depth < self.max_depth) & (errors >= max(self.min_errors, 1))
+
+
 class Band(NamedTuple):
     """The levels from depth `top` down to `stop`, for work on trees too large for one process.
 

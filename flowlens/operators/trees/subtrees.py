@@ -13,7 +13,7 @@ from flowlens.operators.arrays import ordered_pairs, run_starts
 from flowlens.operators.axis_splits import LEAF
 from flowlens.operators.trees.blocks import Chunk
 from flowlens.operators.trees.gini import exact_impurity, midpoint
-from flowlens.operators.trees.nodes import STEPS, Nodes
+from flowlens.operators.trees.nodes import STEPS, Nodes, Stop
 
 # Up to this total weight in a task, all sums of squared counts are exact in doubles.
 MAX_WEIGHT = 1 << 26
@@ -23,16 +23,16 @@ CLOSE_MEANS_EQUAL = 1000
 _CLOSE = 1 - 2e-15
 
 
-def grow_subtrees(chunk: Chunk, trees: np.ndarray, paths: np.ndarray, max_depth: float) -> Nodes:
+def grow_subtrees(chunk: Chunk, trees: np.ndarray, paths: np.ndarray, stop: Stop) -> Nodes:
     """All nodes at and below the roots `(trees[i], paths[i])`; each row is under one root."""
     held, node = np.unique(chunk.root, return_inverse=True)
     chunk = chunk._replace(y=chunk.y.astype(np.min_scalar_type(chunk.y.max())))
-    levels = _levels(chunk, node, trees[held], paths[held], max_depth)
+    levels = _levels(chunk, node, trees[held], paths[held], stop)
     return Nodes(*map(np.concatenate, zip(*levels, strict=True)))
 
 
 def _levels(
-    chunk: Chunk, node: np.ndarray, trees: np.ndarray, paths: np.ndarray, max_depth: float
+    chunk: Chunk, node: np.ndarray, trees: np.ndarray, paths: np.ndarray, stop: Stop
 ) -> Iterator[Nodes]:
     n_classes = int(chunk.y.max()) + 1
     depths = np.array([len(path) - 1 for path in paths])
@@ -41,7 +41,8 @@ def _levels(
         pairs, pair = np.unique(node[rows] * n_classes + chunk.y[rows], return_inverse=True)
         counts = np.bincount(pair, chunk.weight[rows]).astype(np.int64)
         classes_held = np.bincount(pairs // n_classes)
-        mixed = np.flatnonzero((classes_held > 1) & (depths < max_depth))
+        n_rows, most = (f.reduceat(counts, run_starts(classes_held)) for f in (np.add, np.maximum))
+        mixed = np.flatnonzero(stop.allows(depths, n_rows - most))
         axis, threshold = np.full(len(paths), LEAF), np.zeros(len(paths))
         if len(mixed):
             # Rows of finished nodes get the highest key, sort to the end and are cut off.

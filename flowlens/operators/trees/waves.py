@@ -23,7 +23,7 @@ from flowlens.operators.arrays import run_starts
 from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.columns import union_all
 from flowlens.operators.trees.blocks import BLOCK_SCHEMA, pack, unpack
-from flowlens.operators.trees.nodes import ROOT, STEPS, NodeFormat, Nodes
+from flowlens.operators.trees.nodes import ROOT, STEPS, NodeFormat, Nodes, Stop
 from flowlens.operators.trees.search import Contests, Split, SplitSearch
 from flowlens.operators.trees.subtrees import MAX_WEIGHT, grow_subtrees
 from flowlens.runtime import by_number, checkpoint, concurrently, cores, scratch_table, share
@@ -47,8 +47,8 @@ class Node(NamedTuple):
         return sum(self.counts)
 
     @property
-    def is_mixed(self) -> bool:
-        return max(self.counts, default=0) < self.n_rows
+    def n_errors(self) -> int:
+        return self.n_rows - max(self.counts, default=0)
 
 
 class Wave:
@@ -76,7 +76,7 @@ class Grower:
 
     node_format: NodeFormat
     search: SplitSearch
-    max_depth: float
+    stop: Stop
     task_rows: int
     wave_levels: int
     wave_roots: int
@@ -114,7 +114,7 @@ class Grower:
         return self.wave_levels + is_shared * doublings
 
     def _can_grow(self, node: Node) -> bool:
-        return node.is_mixed and len(node.path) - 1 < self.max_depth
+        return self.stop.allows(len(node.path) - 1, node.n_errors)
 
     def _fits_task(self, node: Node) -> bool:
         return node.path != ROOT and self._load(node) <= self.task_rows
@@ -141,7 +141,7 @@ class Grower:
         _, task[heaviest_first] = np.unique(filled, return_inverse=True)
 
         trees, paths = np.array([n.tree for n in nodes]), np.array([n.path for n in nodes], object)
-        finish = partial(_finish, share(spark, (trees, paths)), self.node_format, self.max_depth)
+        finish = partial(_finish, share(spark, (trees, paths)), self.node_format, self.stop)
         tasks = _deal(blocks, wave, small, task, np.ones_like(task)).groupBy("task")
         return checkpoint(tasks.applyInArrow(lambda held: finish(held), self.node_format.schema))
 
@@ -191,8 +191,6 @@ def _deal_blocks(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterato
                 yield block.append_column("task", pa.array([task], pa.int32()))
 
 
-def _finish(
-    roots: Broadcast, node_format: NodeFormat, max_depth: float, blocks: pa.Table
-) -> pa.Table:
+def _finish(roots: Broadcast, node_format: NodeFormat, stop: Stop, blocks: pa.Table) -> pa.Table:
     (chunk,) = unpack(blocks.to_batches(), limit=math.inf)
-    return node_format.table(grow_subtrees(chunk, *roots.value, max_depth))
+    return node_format.table(grow_subtrees(chunk, *roots.value, stop))

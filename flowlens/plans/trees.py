@@ -1,5 +1,6 @@
 """Decision trees on the archive: one that detects malware, and one that names the application."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from flowlens.runtime import concurrently, fresh_folder
 from flowlens.schema import FLOW_COLUMNS, MALWARE
 from flowlens.settings import (
     APP_TASK,
-    BINNED_DEPTH,
+    BINNED_ERROR_SHARE,
     DEPTH_LIMITS,
     EXPLAINING_DEPTH,
     HOLDOUT_SEEDS,
@@ -286,6 +287,7 @@ def _binned_predictions(
     rows = holdout_rows(spark, data_dir, task)
     train, output = part(rows, TRAIN), output or fresh_folder(spark, f"{task.name}-binned")
     edges = bin_edges(train, "flow_id", task.features, TREE_BINS)
-    model = fit_tree(train, task.features, task.label, BINNED_DEPTH, edges)
+    min_errors = math.ceil(BINNED_ERROR_SHARE * train.count())
+    model = fit_tree(train, task.features, task.label, edges=edges, min_errors=min_errors)
     model.save(f"{output}/tree")
     return model.predict(part(rows, TEST)).select("flow_id", task.label, "prediction")

@@ -35,9 +35,10 @@ EXPLAINING_DEPTH = {"malware": 2, "app": 3}
 PRUNING_ALPHAS = {milli: Fraction(milli, 1000) for milli in range(0, 200, 2)}
 # Pruning strength of the tree that watches live traffic.
 LIVE_ALPHA = PRUNING_ALPHAS[2]
-# Quantile bins and depth limit of the approximate trees.
-TREE_BINS = 256
-BINNED_DEPTH = 14
+# Quantile bins of the approximate trees. A node is split only if its errors are this share
+# of all train rows, so their size does not grow with the archive.
+TREE_BINS = 1024
+BINNED_ERROR_SHARE = 5e-5
 # The parts of the train rows that cross-validation leaves out in turn.
 FOLDS = 5
 

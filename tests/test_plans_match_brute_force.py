@@ -1,6 +1,7 @@
 """The reports that SQL cannot state equal brute-force versions, or keep their error bounds."""
 
 import math
+import os
 
 import pytest
 
@@ -64,6 +65,15 @@ def test_binned_tree_is_nearly_as_accurate(results, data_dir, plan, label):
     assert accuracy >= task.accuracies(task.tree)[1] - 0.02 - 1 / math.sqrt(len(rows))
 
 
+@pytest.mark.parametrize("label", ["malware", "app"])
+def test_binned_tree_keeps_its_bound_on_the_largest_sample(spark, label):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = tuples(getattr(trees, f"{label}_tree_binned")(spark, folder))
+    exact = getattr(trees, f"{label}_tree_scores")(spark, folder).where("split = 'test'").first()
+    accuracy = sum(actual == predicted for _, actual, predicted in rows) / len(rows)
+    assert accuracy >= exact.accuracy - 0.02
+
+
 @pytest.mark.parametrize("plan", [neighbors.knn_join_approx])
 def test_approximate_neighbors_are_real_and_nearly_all_nearest(results, data_dir, plan):
     train, test = slow.stratified(expected_for(data_dir).tcp, "flow_id")

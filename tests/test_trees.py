@@ -19,6 +19,7 @@ from flowlens.operators.trees.blocks import Chunk
 from flowlens.operators.trees.gini import exact_impurity, impurity_floor
 from flowlens.operators.trees.growth import GrowthLimits, fit_tree, fit_trees
 from flowlens.operators.trees.model import RoutingLimits, TreeModel
+from flowlens.operators.trees.nodes import Stop
 from flowlens.operators.trees.pruning import PruningLimits, prune
 from flowlens.runtime import local_frame
 from tests import brute_force as slow
@@ -72,7 +73,7 @@ def test_a_task_grows_the_tree_of_the_definition(values, close_means_equal):
     chunk = Chunk(np.array(x, float), y, np.arange(len(y)), np.zeros_like(y), weight.astype(float))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(subtrees, "CLOSE_MEANS_EQUAL", close_means_equal)
-        nodes = subtrees.grow_subtrees(chunk, np.array([0]), np.array(["T"], object), math.inf)
+        nodes = subtrees.grow_subtrees(chunk, np.array([0]), np.array(["T"], object), Stop())
     rules = zip(nodes.path, nodes.axis, nodes.threshold, strict=True)
     found = {path: (FEATURES[axis], t) if axis >= 0 else (None, None) for path, axis, t in rules}
     assert found == {p: (n.feature, n.threshold) for p, n in slow.grow(rows, FEATURES, "y").items()}
@@ -147,11 +148,13 @@ def test_a_binned_tree_follows_one_rule_at_every_size(
 
     cuts = dict(zip(FEATURES, edges, strict=True))
     binned = [row | {c: float(np.searchsorted(cuts[c], row[c])) for c in cuts} for row in rows]
+    full = slow.grow(binned, FEATURES, "y", max_depth=6)
+    nearly_pure = {p for p, n in full.items() if n.counts.total() - n.counts[n.prediction] < 4}
     expected = {
         path: replace(n, threshold=cuts[n.feature][int(n.threshold)]) if n.feature else n
-        for path, n in slow.grow(binned, FEATURES, "y", max_depth=6).items()
+        for path, n in slow.collapsed(full, nearly_pure).items()
     }
-    model = fit_tree(table, FEATURES, "y", 6, edges, limits)
+    model = fit_tree(table, FEATURES, "y", 6, edges, min_errors=4, limits=limits)
     assert_tree(model, expected)
     assert all(span.n_stored is None for spans in passes for span in spans)
     leaves = [(path, n.counts.total()) for path, n in expected.items() if not n.feature]
