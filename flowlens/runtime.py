@@ -78,6 +78,22 @@ def scratch_table(rows: DataFrame, partition_by: str) -> Iterator[str]:
         scratch.remove()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of everything that `rows` reads."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

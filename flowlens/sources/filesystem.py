@@ -60,6 +60,16 @@ def first_line(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     return head.partition(b"\n")[0]
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make a new file of one line."""
+    filesystem, located = _locate(spark, path)
+    stream = filesystem.create(located, False)
+    try:
+        stream.write(f"{line}\n".encode())
+    finally:
+        stream.close()
+
+
 def require_unused(spark: SparkSession, path: str) -> None:
     """Refuse an output folder that holds anything, before hours of work instead of after."""
     if exists(spark, path) and list_folder(spark, path):

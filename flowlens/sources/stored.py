@@ -5,6 +5,7 @@ and its name records that it was applied. Nothing is overwritten or removed. A t
 at a time and needs a file system with atomic renames, as streaming checkpoints do.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
@@ -14,9 +15,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowlens.runtime import collect_if_small, local_frame
-from flowlens.sources.filesystem import exists, list_folder, literal, make_folder, rename
+from flowlens.sources.filesystem import (
+    exists,
+    first_line,
+    list_folder,
+    literal,
+    make_folder,
+    rename,
+    write_line,
+)
 
 MAX_LISTED_BUCKETS = 100_000
+_MAX_INDEX_BYTES = 1 << 26
 
 
 class Batch(NamedTuple):
@@ -93,28 +103,32 @@ class AppendTable:
 class MergeTable:
     """A table cut into buckets, of which a batch rewrites only those that it touches.
 
-    `bucket` is an integer expression over the key columns, so a key never changes its bucket.
+    `bucket` is an integer expression over the key columns, so a key never changes its bucket. Each
+    batch says where every bucket now lies, so opening the table reads only the last one.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column):
         self._folder = BatchFolder(spark, path)
         self._schema = schema
         self.bucket = bucket
-        self._current: dict[int, str] = {}
-        for batch in self._folder.batches:
-            self._current.update(self._bucket_folders(batch))
+        self._current: dict[int, int] = {}
+        for batch in self._folder.batches[-1:]:
+            index = first_line(spark, f"{batch.folder}/buckets.json", _MAX_INDEX_BYTES)
+            self._current = dict(json.loads(index))
 
     def has(self, name: str) -> bool:
         return self._folder.find(name) is not None
 
     def buckets_of(self, name: str) -> set[int]:
         """The buckets that a committed batch rewrote."""
-        return set(self._bucket_folders(self._folder.find(name)))
+        return self._buckets_in(self._folder.find(name).folder)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of all buckets, or of the given ones."""
         wanted = self._current.keys() if buckets is None else self._current.keys() & buckets
-        return read_folders(self._folder.spark, [self._current[b] for b in wanted], self._schema)
+        batches = {batch.number: batch.folder for batch in self._folder.batches}
+        folders = [f"{batches[self._current[b]]}/rows/bucket={b}" for b in wanted]
+        return read_folders(self._folder.spark, folders, self._schema)
 
     def merge(
         self,
@@ -141,17 +155,20 @@ class MergeTable:
         with self._folder.commit(name) as staging:
             bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
             bucketed.write.partitionBy("bucket").parquet(f"{staging}/rows")
-        self._current.update(self._bucket_folders(self._folder.batches[-1]))
+            written = dict.fromkeys(self._buckets_in(staging), self._folder.next_number)
+            index = json.dumps(list((self._current | written).items()))
+            write_line(self._folder.spark, f"{staging}/buckets.json", index)
+        self._current |= written
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that newer batches replaced, which a retention job may clear."""
-        written = (self._bucket_folders(batch).values() for batch in self._folder.batches)
-        return sorted(set().union(*written) - set(self._current.values()))
-
-    def _bucket_folders(self, batch: Batch) -> dict[int, str]:
-        rows = f"{batch.folder}/rows"
-        return {
-            int(entry.name.removeprefix("bucket=")): f"{rows}/{entry.name}"
-            for entry in list_folder(self._folder.spark, rows)
-            if entry.name.startswith("bucket=")
-        }
+        return sorted(
+            f"{batch.folder}/rows/bucket={bucket}"
+            for batch in self._folder.batches
+            for bucket in self._buckets_in(batch.folder)
+            if self._current[bucket] != batch.number
+        )
+
+    def _buckets_in(self, folder: str) -> set[int]:
+        names = (entry.name for entry in list_folder(self._folder.spark, f"{folder}/rows"))
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}

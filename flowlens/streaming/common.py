@@ -1,7 +1,6 @@
 """What the streaming jobs have in common."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flowlens.runtime import checkpoint
+from flowlens.runtime import checkpoint, configured
 from flowlens.sources.text_files import file_stream
 
 # Reports may come again however late, so their ids are kept for good: on disk, not on the heap.
@@ -77,21 +76,6 @@ def start(
     settings = dict(_STATE_ON_DISK)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _configured(stream.sparkSession, settings):
+    # A query copies the session's settings as it starts, so the caller's can be put back.
+    with configured(stream.sparkSession, settings):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the caller's can be put back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -104,6 +104,28 @@ def test_approximate_flows_keep_both_bounds_on_any_cluster(spark, monkeypatch):
     assert sum(one[2] != other[2] for one, other in zip(exact, rough)) <= 0.03 * len(exact)
 
 
+def test_canberra_visits_grow_far_more_slowly_than_the_cells(spark, monkeypatch):
+    rows = scaled(stratified_rows(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", *FLOW_COLUMNS))
+    queries, n_probes = part(rows, "test").where("xxhash64(flow_id, 1) % 100 = 0"), []
+
+    def counted(probes, *others):
+        n_probes.append(probes.count())
+        return salting.salted_cogroup(probes, *others)
+
+    def cells_and_visits(train):
+        n_probes.clear()
+        options = {"metric": CANBERRA, "limits": IndexLimits(shard_rows=1000)}
+        with NeighborIndex(train, "flow_id", FLOW_COLUMNS, "malware", 51, **options) as index:
+            index.search(queries)
+            return index._shards.count(), sum(n_probes[1:])
+
+    monkeypatch.setattr("flowlens.operators.neighbors.index.salted_cogroup", counted)
+    monkeypatch.setattr("flowlens.operators.neighbors.index.cores", lambda _: 2)
+    few_cells, few = cells_and_visits(part(rows, "train").where("xxhash64(flow_id, 1) % 8 = 0"))
+    many_cells, many = cells_and_visits(part(rows, "train"))
+    assert many / few < (many_cells / few_cells) ** 0.6
+
+
 def test_shards_are_prepared_once_for_all_searches(spark, tmp_path, monkeypatch):
     def noted_cut(*arguments, cut_space=shard.cut_space):
         (tmp_path / uuid.uuid4().hex).touch()
