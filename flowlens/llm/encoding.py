@@ -1,30 +1,43 @@
 """Token ids from a `tokenizers` file, with each distinct word encoded once."""
 
 import json
+import re
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from flowlens.llm.words import Words, bounds_of, string_bytes
 
-# The most that a worker spends on remembering the ids of words, and what it counts for an entry.
-REMEMBERED_BYTES = 96 << 20
-_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 4_096
+# The most that a worker spends on remembering the ids of words.
+REMEMBERED_BYTES = 48 << 20
+
+_WORDS_PER_CALL = 1_024
+_SPECIAL_TOKEN = "<[A-Za-z0-9_|/]+>"
+# Words that begin with white space and do not end in it stay apart when they are strung together.
+_PLAIN_WORD = r"(?s)^[ \n].*[\p{L}!-~]$"
 
 
 class TextEncoder:
-    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
+    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
+
+    Byte-level BPE never merges across the end of a word, so its words are encoded apart and
+    remembered. Any other tokenizer gets whole texts.
+    """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_word = _keeps_words_apart(json.loads(self._definition))
-        self.max_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        self.max_id = max(vocabulary.values())
+        self._id_type = np.min_scalar_type(self.max_id)
+        self._token_bytes = np.zeros(self.max_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._remembered: list[pa.RecordBatch] = []
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -34,52 +47,77 @@ class TextEncoder:
         return tokenizer
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each text, as unsigned 32-bit integers."""
-        words = _cut(texts, self._by_word)
-        packed = self._packed_ids(words.vocabulary.to_numpy(zero_copy_only=False))
-        bounds = bounds_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
-        ids = np.frombuffer(b"".join(packed), np.uint32)
-        return words.substitute(pa.LargeListArray.from_arrays(bounds, ids))
-
-    def _packed_ids(self, spellings: np.ndarray) -> list[bytes]:
-        if self._remembered_bytes > REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        packed = list(map(self._remembered.get, spellings))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = spellings[places].tolist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings, strict=True):
-                packed[place] = self._remembered[word] = np.array(encoding.ids, np.uint32).tobytes()
-                self._remembered_bytes += _ENTRY_BYTES + len(word) + len(packed[place])
-        return packed
+        """The ids of each text."""
+        if not self._by_word:
+            return self._one_by_one(texts)
+        words = _cut(texts)
+        return words.substitute(self._ids_of(words.vocabulary))
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeListArray:
+        places, lists = [np.empty(0, np.int32)], []
+        if self._remembered:
+            known = pa.Table.from_batches(self._remembered)
+            slots = pc.index_in(known["word"], words)
+            places.append(slots.drop_null().to_numpy())
+            lists += known["ids"].filter(slots.is_valid()).chunks
+        missing = np.delete(np.arange(len(words)), np.concatenate(places))
+        is_plain = pc.match_substring_regex(words.take(missing), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        has_room = sum(batch.nbytes for batch in self._remembered) < REMEMBERED_BYTES
+        for chosen, encode in ((is_plain, self._in_a_row), (~is_plain, self._one_by_one)):
+            new = words.take(missing[chosen])
+            places.append(missing[chosen])
+            lists.append(encode(new))
+            if has_room and len(new):
+                self._remembered.append(pa.record_batch({"word": new, "ids": lists[-1]}))
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(places)))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.LargeListArray:
+        kind = pa.large_list(pa.from_numpy_dtype(self._id_type))
+        return pa.array(map(self._ids, texts.to_pylist()), kind)
+
+    def _in_a_row(self, words: pa.Array) -> pa.LargeListArray:
+        """Plain words are encoded many at a time, and their ids parted by their lengths."""
+        data, bounds = string_bytes(words)
+        rows = np.split(data, bounds[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])
+        ids = np.concatenate([np.array(self._ids(str(r, "utf-8")), self._id_type) for r in rows])
+        offsets = bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _ids(self, text: str) -> list[int]:
+        # A batch of one runs on the task's own thread, and skips the offsets that `encode` tracks.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether no token reaches from a word into the white space after it, as in byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether tokens spell out the bytes of the text, and none can span a cut that `_cut` makes."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    marks = "dropout", "continuing_subword_prefix", "end_of_word_suffix"
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, marks))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(
-            [token["content"]] == token["content"].split() and not token["rstrip"]
+            re.fullmatch(_SPECIAL_TOKEN, token["content"])
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _cut(texts: pa.Array, by_word: bool) -> Words:
-    """Whole texts, or their words, each with the white space before it."""
+def _cut(texts: pa.Array) -> Words:
+    """Cut where white space follows anything else, and where punctuation follows a letter."""
     data, bounds = string_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_word:
-        is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
-        # Characters that begin with these bytes may be white space themselves.
-        is_cut[2:-1] &= data[:-2] != 0xC2
-        is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    is_cut, before, after = np.zeros(len(data) + 1, bool), data[:-1], data[1:]
+    is_cut[1:-1] = ((after == 0x20) | (after == 0x0A)) & (before > 0x20)
+    # Characters that begin with these bytes may be white space themselves.
+    is_cut[2:-1] &= data[:-2] != 0xC2
+    is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before - ord("a") < 26)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
