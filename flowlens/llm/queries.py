@@ -1,11 +1,8 @@
 """The corpus operators with production settings, each over a whole table of a data folder."""
 
 import os
-import zlib
 from collections.abc import Sequence
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,19 +103,13 @@ def exported_tokens(
     docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write `docs` as token records; read back each one's place, length and checksum of ids."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<u4")
-        spans = pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in spans], pa.int64())
-
     folder = output or fresh_folder(docs.sparkSession, "tokens")
     write_token_records(docs, folder, tokenizer_file(BYTE_PAIRS, tokenizer_dir), END_ID)
-    return read_token_records(docs.sparkSession, folder).select(
+    return read_token_records(docs.sparkSession, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(checksums, "bigint")("token_ids").alias("ids_crc32"),
+        F.expr("length(token_ids) DIV 4 AS n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

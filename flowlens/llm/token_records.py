@@ -4,7 +4,7 @@ A folder holds `part-N.records` and `part-N.index`, laid out as in `record_forma
 table `manifest`, which is written last and says where each file stands in the whole.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 
@@ -57,9 +57,12 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
     ).write.parquet(f"{folder}/manifest")
 
 
-def read_token_records(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, folder: str, seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """Every record as `position`, `doc_id`, `start` (the ids before it) and `token_ids`.
 
+    The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers.
     With a `seed`, files are dealt to tasks in a random order, and each file's records are fetched
     in a random order through its index: a shuffled epoch that moves no data between executors.
     A wrong length or checksum raises `CorruptRecord`.
@@ -68,9 +71,10 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
     turn = F.xxhash64("name", F.lit(seed or 0))
     n_tasks = task_count(spark, manifest.count())
     files = manifest.repartition(n_tasks, turn).sortWithinPartitions(turn)
+    id_list = "binary" if packed else "array<int>"
     return files.mapInArrow(
-        partial(_read_files, to_uri(spark, folder), seed),
-        "position bigint, doc_id bigint, start bigint, token_ids array<int>",
+        partial(_read_files, to_uri(spark, folder), seed, packed),
+        f"position bigint, doc_id bigint, start bigint, token_ids {id_list}",
     )
 
 
@@ -106,7 +110,7 @@ def _write_file(
 
 
 def _read_files(
-    folder: str, seed: int | None, batches: Iterator[pa.RecordBatch]
+    folder: str, seed: int | None, packed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     codec = RecordCodec()
     for file in (file for batch in batches for file in batch.to_pylist()):
@@ -126,16 +130,21 @@ def _read_files(
                 sizes, starts = np.fromiter(map(len, ids), np.int64), index["tokens"][records]
                 if not np.array_equal(index["tokens"][records + 1] - starts, sizes):
                     raise CorruptRecord(f"{uri}.index disagrees with the records")
-                values = np.concatenate(ids, dtype=np.int32)
                 columns = {
                     "position": file["first_record"] + records,
                     "doc_id": pa.array(doc_ids, pa.int64()),
                     "start": file["first_token"] + starts,
-                    "token_ids": pa.ListArray.from_arrays(bounds_of(sizes), values),
+                    "token_ids": _id_column(ids, packed),
                 }
                 yield pa.record_batch(columns)
 
 
+def _id_column(sequences: Iterable[np.ndarray], packed: bool) -> pa.Array:
+    if packed:
+        return pa.array([ids.astype("<u4").tobytes() for ids in sequences], pa.binary())
+    return pa.array([ids.astype(np.int32) for ids in sequences], pa.list_(pa.int32()))
+
+
 def _frames(source: pa.NativeFile, offsets: np.ndarray, records: np.ndarray) -> Iterator[bytes]:
     """The frames of the numbered records; consecutive ones come from a single read."""
     for first, end in pairwise(run_bounds(records - np.arange(len(records)))):
