@@ -6,7 +6,9 @@ of a leaf one by one. Here counts decide which fields are variable, so the order
 not matter and a leaf may be of any size. Only built-in functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.frames import Keyed, Workspace, join_summary
@@ -15,6 +17,8 @@ from flowlens.runtime import broadcast_if_small, checkpoint
 WILDCARD = "<*>"
 # A token is variable if the constant tokens of its line are at least so many times as frequent.
 CONTRAST = 2
+# The distinct lines of a leaf meet in one task if they have no more characters than this.
+LEAF_CHARS = 500_000
 
 _TOKEN = r"\S+"
 
@@ -63,7 +67,9 @@ def _templated_lines(
         .select("key", "number", "leaf", "line", _digest(F.col("line")).alias("wording"))
     )
     wordings = lines.groupBy("leaf", "wording", "line").agg(F.count_distinct("key").alias("n"))
-    templates = _templates(workspace.store(wordings), depth, max_variable_share)
+    small, large = _supported_tokens(workspace.store(wordings))
+    template_of = partial(_templates, depth=depth, max_variable_share=max_variable_share)
+    templates = template_of(small).union(template_of(large))
     templated = join_summary(lines, templates, "wording")
     return workspace.store(templated.select("key", "number", "template"))
 
@@ -77,16 +83,34 @@ def _parsed_lines(docs: Keyed, depth: int) -> DataFrame:
     return lines.select("key", "number", "line", leaf)
 
 
-def _templates(wordings: DataFrame, depth: int, max_variable_share: float) -> DataFrame:
-    """A digest of the template of each distinct line, given the number `n` of its documents.
+def _supported_tokens(wordings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tokens of the distinct lines, of small leaves and of large ones, with their `support`.
+
+    That is how often the leaf's lines, each in `n` documents, have the token in the same place.
+    The tokens of a small leaf never leave its task; those of a large one spread over the cluster.
+    """
+
+    def tokens(lines: DataFrame) -> DataFrame:
+        split = lines.select("*", F.posexplode(_tokens("line")).alias("place", "token"))
+        return split.withColumn("token", _masked(F.col("token"))).drop("line")
+
+    cell, support = ["leaf", "place", "token"], F.sum("n")
+    is_large = (F.sum(F.length("line")) > LEAF_CHARS).alias("is_large")
+    leaves = wordings.groupBy("leaf").agg(is_large).where("is_large")
+    leaves = broadcast_if_small(checkpoint(leaves.select("leaf")))
+    small = tokens(wordings.join(leaves, "leaf", "left_anti").repartition("leaf"))
+    large = tokens(wordings.join(leaves, "leaf"))
+    return (
+        small.withColumn("support", support.over(Window.partitionBy(cell))),
+        join_summary(large, large.groupBy(cell).agg(support.alias("support")), *cell),
+    )
+
+
+def _templates(supported: DataFrame, depth: int, max_variable_share: float) -> DataFrame:
+    """A digest of the template of each distinct line.
 
-    A token's support is how often the lines of its leaf have it in the same place. Tokens are
-    compared with the least support that remains once the greatest allowed share is set aside.
+    Tokens are compared with the least support that remains once the allowed share is set aside.
     """
-    cell = ["leaf", "place", "token"]
-    tokens = wordings.select("*", F.posexplode(_tokens("line")).alias("place", "token"))
-    tokens = tokens.select("wording", "n", "leaf", "place", _masked(F.col("token")).alias("token"))
-    supported = join_summary(tokens, tokens.groupBy(cell).agg(F.sum("n").alias("support")), *cell)
     fields = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
     is_open = (F.col("place") >= depth) & (F.col("token") != WILDCARD)
     supports = F.sort_array(F.collect_list(F.when(is_open, F.col("support")))).alias("supports")
@@ -96,7 +120,7 @@ def _templates(wordings: DataFrame, depth: int, max_variable_share: float) -> Da
         "fields", lambda f: F.when(f.support * CONTRAST <= level, WILDCARD).otherwise(f.token)
     )
     template = F.when(F.col("has_words"), _digest(F.array_join(generalised, " ")))
-    lines = supported.groupBy("wording").agg(fields, supports, has_words)
+    lines = supported.groupBy("leaf", "wording").agg(fields, supports, has_words)
     return lines.select("wording", F.coalesce(template, "wording").alias("template"))
 
 

@@ -3,7 +3,9 @@
 import re
 from collections import defaultdict
 
-from flowlens.llm import queries
+import pytest
+
+from flowlens.llm import line_templates, queries
 from flowlens.llm.line_templates import drop_template_lines
 from tests.llm.made_up import ODD_TEXTS, documents, prose, sample_rows, words
 from tests.support import assert_rows
@@ -42,7 +44,9 @@ def cleaned(spark, rows: list[tuple]):
     return table.select("doc_id", "n_lines", "n_dropped", "text")
 
 
-def test_variable_fields_are_generalised(spark):
+@pytest.mark.parametrize("leaf_chars", [line_templates.LEAF_CHARS, 600])
+def test_variable_fields_are_generalised(spark, monkeypatch, leaf_chars):
+    monkeypatch.setattr(line_templates, "LEAF_CHARS", leaf_chars)
     names, towns = prose("names", 6).split(), prose("towns", 7).split()
     rows, expected = [], []
     for n in range(42):
