@@ -13,9 +13,12 @@ from pyspark.sql.types import DataType
 
 from flowlens.llm.words import chunks
 from flowlens.operators.ordering import with_positions
-from flowlens.runtime import MAX_PARTITIONS, broadcast_if_small, cores, shared_folder
+from flowlens.runtime import MAX_PARTITIONS, broadcast_if_small, configured, cores, shared_folder
 from flowlens.sources.filesystem import ScratchFolder, literal
 
+# Without this, the shuffle files behind a stored table stay until some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Keyed(NamedTuple):
     """A table whose rows are numbered in the order of their ids.
@@ -64,7 +67,8 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        with configured(self.spark, _RELEASE_SHUFFLES):
+            rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(literal(path))
 
 
