@@ -25,8 +25,11 @@ class Shard:
     of the document `source`, which are in this shard too. Places below count words of the whole.
     """
 
-    def __init__(self, stretches: pa.Table, width: int, stretch_windows: int):
-        stretches = stretches.sort_by([("key", "ascending"), ("first", "ascending")])
+    def __init__(self, arrived: pa.Table, width: int, stretch_windows: int):
+        arrived = arrived.sort_by([("key", "ascending"), ("first", "ascending")])
+        # A stretch that has come by several routes must not seem to repeat itself.
+        bounds = run_bounds(arrived["key"].to_numpy(), arrived["first"].to_numpy())
+        stretches = arrived.take(bounds[:-1])
         self._width = width
         self._keys, self._firsts = stretches["key"].to_numpy(), stretches["first"].to_numpy()
         # A line feed, which no word holds, keeps a match from running into the next stretch.
@@ -36,8 +39,8 @@ class Shard:
         is_end = characters[self._spaces[:-1] + 1] == ord("\n")
         self._bases = np.append(0, np.flatnonzero(is_end) + 1)
 
-        lists = stretches["runs"].combine_chunks()
-        rows, runs = lists.value_parent_indices().to_numpy(), lists.flatten()
+        lists = arrived["runs"].combine_chunks()
+        rows, runs = bounds.searchsorted(lists.value_parent_indices(), "right") - 1, lists.flatten()
         start, self._lengths, source, source_start = (field.to_numpy() for field in runs.flatten())
         names = zip(self._keys, self._firsts, strict=True)
         row_of = {stretch: row for row, stretch in enumerate(names)}

@@ -74,7 +74,9 @@ def test_null_and_repeated_ids_and_no_rows(spark):
 
 
 def test_the_copies_of_one_text_fill_many_shards(spark, tiny_shards):
-    keyed = Keyed.of(documents(spark, [(n, prose(0, 22)) for n in range(1_000)]), "doc_id", "text")
+    rows = [(n, prose(0, 22)) for n in range(1_000)]
+    assert_like_brute_force(spark, rows, 20)
+    keyed = Keyed.of(documents(spark, rows), "doc_id", "text")
     with Workspace(spark) as workspace:
         runs = workspace.store(repeated_passages._candidate_runs(keyed, 20, workspace))
         routes, _ = repeated_passages._routes(runs)
