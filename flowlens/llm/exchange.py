@@ -21,7 +21,7 @@ from flowlens.llm.words import run_bounds
 PARCELS = "bucket int, parcel binary"
 # The most parcels that one batch of records is cut into.
 FAN_OUT = 2_048
-BUCKETS_PER_TASK = 4
+BUCKETS_PER_TASK = 8
 
 
 class Exchange(NamedTuple):

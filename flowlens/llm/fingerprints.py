@@ -21,7 +21,7 @@ from flowlens.llm.words import bounds_of, chunks, run_bounds, scrambled
 from flowlens.runtime import share
 
 # The windows in one bucket, which a task sorts.
-BUCKET_WINDOWS = 1_000_000
+BUCKET_WINDOWS = 500_000
 # A window is hot if it is this frequent in some chunks, and in those chunks together.
 HOT_IN_CHUNK, HOT_IN_CORPUS = 4, 1_000
 MAX_HOT_WINDOWS = 2_000_000
@@ -50,7 +50,7 @@ class Recurrences(NamedTuple):
     """Windows whose token occurs `count` times, first at the least (`first_key`, `first_note`).
 
     A token is a hash cut down to its bucket and 32 more bits. Equal windows always share it, and
-    about one in 4,000 others shares it by chance. For a hot token, `count` may be too low and the
+    about one in 8,000 others shares it by chance. For a hot token, `count` may be too low and the
     first place too late, but the count is the same for all, and no window precedes its first place.
     """
 

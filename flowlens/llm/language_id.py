@@ -32,7 +32,7 @@ MAX_LANGUAGES = 1_000
 # How much rarer than the rarest known feature an unseen one is taken to be.
 UNSEEN_RARITY = 10
 # The most word counts that a task holds before it adds them up and sends them on.
-PENDING_COUNTS = 1_000_000
+PENDING_COUNTS = 400_000
 
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 _WHOLE_WORD = 0

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# The text that a task works on at a time. A longer document is a chunk of its own.
+# The text that a task works on at a time. A chunk ends with a whole document, however long.
 CHUNK_BYTES = 4 << 20
 
 # The constants of the SplitMix64 generator.
@@ -75,7 +75,7 @@ class Words(NamedTuple):
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch, each with about `CHUNK_BYTES` in its column `text`."""
     sizes = pc.binary_length(batch["text"]).to_numpy()
-    for first, end in pairwise(run_bounds(bounds_of(sizes)[1:] // CHUNK_BYTES)):
+    for first, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // CHUNK_BYTES)):
         yield batch.slice(first, end - first)
 
 
