@@ -13,13 +13,26 @@ from flowlens.llm.jaccard_join import similarity_classes
 from flowlens.llm.language_id import fit_languages, keep_identified
 from flowlens.llm.mixing import mix_sources
 from flowlens.llm.queries import cyclic_weights, exported_tokens, read_table
+from flowlens.llm.words import CHUNK_BYTES
 from flowlens.runtime import fresh_folder
 from flowlens.session import build_session
 from flowlens.sources.filesystem import require_unused
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python a chunk of text at a time, unless the session already says how much.
+
+    Workers live through all stages and keep the memory that their largest batch has taken.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is in one of the languages that the labelled ones teach."""
+    limit_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
