@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from flowlens.llm.marks import with_marks
 from flowlens.llm.words import chunks
 from flowlens.operators.ordering import with_positions
-from flowlens.runtime import MAX_PARTITIONS, broadcast_if_small, configured, cores, shared_folder
+from flowlens.runtime import MAX_PARTITIONS, configured, cores, shared_folder
 from flowlens.sources.filesystem import ScratchFolder, literal
 
 # Without this, the shuffle files behind a stored table stay until some later garbage collection.
@@ -46,11 +47,16 @@ class Keyed(NamedTuple):
 
     def texts(self, keys: DataFrame | None = None) -> DataFrame:
         """`key` and `text` of all rows, or of those in the stored table `keys`."""
-        rows = self.rows
-        if keys is not None:
-            rows = rows.join(broadcast_if_small(keys.select("key")), "key", "left_semi")
+        rows = self.rows if keys is None else self._marked(keys).where("mark = 1")
         return rows.select("key", whole_text("row.text").alias("text"))
 
+    def without(self, keys: DataFrame) -> DataFrame:
+        """The given rows, unchanged, but for those in the stored table `keys`."""
+        return self._marked(keys).where("mark = 0").select("row.*")
+
+    def _marked(self, keys: DataFrame) -> DataFrame:
+        return with_marks(self.rows, keys.select("key", F.lit(1).alias("mark")))
+
 
 class Workspace:
     """Tables in the shared folder, safe from executor loss, that go when the block ends."""

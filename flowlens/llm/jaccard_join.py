@@ -25,7 +25,7 @@ from flowlens.llm.fingerprints import Fingerprints, Recurrences
 from flowlens.llm.frames import Keyed, Workspace, join_summary, text_function
 from flowlens.llm.shingles import overlaps, packed_sets, shingle_sets
 from flowlens.llm.words import bounds_of, run_bounds, scrambled
-from flowlens.runtime import broadcast_if_small, checkpoint
+from flowlens.runtime import checkpoint
 
 _SHARED = np.dtype(
     [("key", "<i8"), ("token", "<u8"), ("bucket", "<u4"), ("size", "<i4"), ("count", "<i8")]
@@ -49,8 +49,7 @@ class SimilarityClasses(NamedTuple):
 
     def representatives(self) -> DataFrame:
         """The row with the smallest id of each class, unchanged."""
-        others = broadcast_if_small(self.labels.where("key != component").select("key"))
-        return self.docs.rows.join(others, "key", "left_anti").select("row.*")
+        return self.docs.without(self.labels.where("key != component"))
 
 
 def similarity_classes(docs: DataFrame, width: int = 5, min_percent: int = 80) -> SimilarityClasses:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.frames import Keyed, text_function
+from flowlens.llm.marks import with_marks
 from flowlens.llm.words import string_bytes
 from flowlens.operators.ordering import with_positions
-from flowlens.runtime import BROADCAST_ROWS, broadcast_if_small, checkpoint, collect_if_small
+from flowlens.runtime import BROADCAST_ROWS, checkpoint, collect_if_small
 
 MAX_ITERATIONS = 100
 # A source's expected words may miss its target by this share; rounding makes up for the rest.
@@ -32,6 +33,7 @@ class Mixture(NamedTuple):
 
     docs: Keyed
     decisions: DataFrame
+    max_copies: int
 
     def plan(self) -> DataFrame:
         """For each row `doc_id`, `source`, `size`, `source_size`, `target`, `rate` and `copies`."""
@@ -39,9 +41,9 @@ class Mixture(NamedTuple):
 
     def documents(self) -> DataFrame:
         """The given rows, unchanged, each as many times as it is taken."""
-        changed = broadcast_if_small(self.decisions.where("copies != 1").select("key", "copies"))
-        copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
-        return self.docs.rows.join(changed, "key", "left").select("row", copies).select("row.*")
+        taken = self.decisions.where("copies > 0").selectExpr("key", "copies AS mark")
+        marked = with_marks(self.docs.rows, taken, self.max_copies)
+        return marked.select("row", F.explode(F.array_repeat(F.lit(0), "mark"))).select("row.*")
 
 
 def mix_sources(
@@ -80,7 +82,7 @@ def mix_sources(
         .withColumn("copies", (F.floor("rate") + is_rounded_up.cast("int")).cast("int"))
         .select("key", "doc_id", "source", "size", "source_size", "target", "rate", "copies")
     )
-    return Mixture(keyed, checkpoint(decisions))
+    return Mixture(keyed, checkpoint(decisions), max_copies)
 
 
 def capped_shares(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:

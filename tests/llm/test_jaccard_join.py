@@ -61,6 +61,7 @@ def tiny_buckets(monkeypatch):
     monkeypatch.setattr(fingerprints, "HOT_IN_CORPUS", 60)
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
     monkeypatch.setattr("flowlens.runtime.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("flowlens.llm.marks.MAX_WORDS", 0)
 
 
 def test_classes_equal_brute_force(spark):

@@ -44,6 +44,7 @@ def tiny_shards(monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 25)
     monkeypatch.setattr(passage_automata, "AUTOMATON_CHARS", 60)
     monkeypatch.setattr("flowlens.runtime.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("flowlens.llm.marks.MAX_WORDS", 0)
 
 
 def test_planted_passages(spark):
