@@ -1,10 +1,10 @@
 """Finding benchmark items, verbatim or lightly edited, anywhere in a corpus.
 
 The items are indexed in blocks of bounded size, and each block is broadcast for one scan of the
-documents, which are never shuffled. `benchmark_index` holds the search itself.
+documents where they lie. `benchmark_index` holds the search itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.benchmark_index import MATCHES, BenchmarkIndex, Tolerance
 from flowlens.llm.frames import Keyed, text_function, whole_text
 from flowlens.operators.ordering import with_running_totals
-from flowlens.runtime import broadcast_if_small, checkpoint, share
+from flowlens.runtime import checkpoint, share
 
 # The item text in one block. Its index takes about 50 times as much memory.
 BLOCK_BYTES = 4 << 20
@@ -32,7 +32,7 @@ def find_leaks(
     """
     keyed = Keyed.of(docs, "doc_id", "text")
     matches = F.array_sort(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches")
-    leaks = _leaks(keyed, benchmark, tolerance).groupBy("key").agg(matches)
+    leaks = _leaks(keyed, _searches(benchmark, tolerance)).groupBy("key").agg(matches)
     listed = keyed.rows.select("key", "row.doc_id").join(leaks, "key", "left")
     return listed.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
@@ -40,21 +40,28 @@ def find_leaks(
 def without_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_leaks` finds no item."""
-    keyed = Keyed.of(docs, "doc_id", "text")
-    leaks = broadcast_if_small(checkpoint(_leaks(keyed, benchmark, tolerance).select("key")))
-    return keyed.rows.join(leaks, "key", "left_anti").select("row.*")
+    """The rows, unchanged, in which `find_leaks` finds no item.
+
+    The last block is a filter on the scan that returns the rows, so one block costs no other scan.
+    """
+    *earlier, last = _searches(benchmark, tolerance)
+    if earlier:
+        keyed = Keyed.of(docs, "doc_id", "text")
+        docs = keyed.without(checkpoint(_leaks(keyed, earlier).select("key")))
+    searched = docs.select(F.struct("*").alias("row"), last)
+    return searched.where(F.size("matches") == 0).select("row.*")
 
 
-def _leaks(docs: Keyed, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _leaks(docs: Keyed, searches: Iterable[Column]) -> DataFrame:
     """`key` and `matches` for each document and block that have any."""
-    if not (0 <= tolerance.max_edit_percent <= 30 and 0 < tolerance.recall < 1):
-        raise ValueError("max_edit_percent must be from 0 to 30, and recall between 0 and 1")
-    scans = (docs.texts().select("key", search) for search in _searches(benchmark, tolerance))
+    scans = (docs.texts().select("key", search) for search in searches)
     return reduce(DataFrame.union, scans).where(F.size("matches") > 0)
 
 
 def _searches(benchmark: DataFrame, tolerance: Tolerance) -> Iterator[Column]:
+    if not (0 <= tolerance.max_edit_percent <= 30 and 0 < tolerance.recall < 1):
+        raise ValueError("max_edit_percent must be from 0 to 30, and recall between 0 and 1")
+
     def search(block: DataFrame) -> Column:
         index = share(block.sparkSession, BenchmarkIndex(block.toArrow(), tolerance))
         return text_function(lambda texts: index.value.search(texts), MATCHES).alias("matches")

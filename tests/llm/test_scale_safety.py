@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm import fingerprints, queries, queries_sql, token_records, warc
+from flowlens.llm.decontamination import without_leaks
 from flowlens.llm.frames import Workspace, join_summary
 from flowlens.llm.language_id import fit_languages, keep_identified
 from flowlens.runtime import shared_folder
@@ -29,10 +30,11 @@ def test_a_hot_key_is_split_when_joined_with_its_aggregate(spark, capsys):
     assert "skew=true" in physical_plan(joined, capsys)
 
 
-def test_counting_and_filtering_by_language_are_one_scan(spark, sample_dir, capsys):
+def test_counting_and_filtering_by_language_or_leaks_are_one_scan(spark, sample_dir, capsys):
     docs = queries.read_table(spark, sample_dir, "documents")
     identified = keep_identified(docs, fit_languages(docs))
-    for rows in (identified, queries.token_counts(spark, sample_dir)):
+    clean = without_leaks(docs, queries.read_table(spark, sample_dir, "benchmark"))
+    for rows in (identified, clean, queries.token_counts(spark, sample_dir)):
         plan = physical_plan(rows, capsys)
         assert re.findall(r"\(\d+\) (\w*(?:Exchange|Python))", plan) == ["ArrowEvalPython"]
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
