@@ -39,37 +39,44 @@ class SimilarityClasses(NamedTuple):
     labels: DataFrame
 
     def classes(self) -> DataFrame:
-        """For each row `doc_id`, `n_shingles`, `component_id` and `component_size`."""
+        """For each row `doc_id`, `n_shingles`, `component_id`, `component_size`, any `n_links`."""
         named = self.labels.join(self.docs.rows.select("key", "row.doc_id"), "key")
         components = named.groupBy("component").agg(
             F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
         )
         joined = join_summary(named, components, "component")
-        return joined.select("doc_id", "n_shingles", "component_id", "component_size")
+        counted = {"n_links"} & set(joined.columns)
+        return joined.select("doc_id", "n_shingles", "component_id", "component_size", *counted)
 
     def representatives(self) -> DataFrame:
         """The row with the smallest id of each class, unchanged."""
         return self.docs.without(self.labels.where("key != component"))
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, min_percent: int = 80) -> SimilarityClasses:
+def similarity_classes(
+    docs: DataFrame, width: int = 5, min_percent: int = 80, count_links: bool = False
+) -> SimilarityClasses:
     """Link the rows whose sets of `width`-word shingles have a Jaccard index of `min_percent`.
 
     Words end at ASCII white space and A-Z is lower-cased. A shorter text is one shingle. A null
     or empty text has none and links with nothing. Rows with null or repeated ids are documents of
     their own, and a null id counts as the greatest.
+
+    With `count_links`, `n_links` counts the other rows that each one links with directly. Equal
+    sets count by their number, but every link within a crowd of near copies must then be verified.
     """
     keyed = Keyed.of(docs, "doc_id", "text")
     with Workspace(docs.sparkSession) as workspace:
         join = _GroupedJoin(keyed, width, min_percent, workspace)
-        spokes = join.verified(join.hub_pairs()).drop("jaccard")
-        components = connected_components(spokes, workspace)
-        bridges = workspace.store(join.verified(join.pairs_across(components)).drop("jaccard"))
-        if not bridges.isEmpty():
-            components = connected_components(components.union(bridges), workspace)
-        labels = join.copies.join(components.toDF("original", "component"), "original", "left")
-        component = F.coalesce("component", "original").alias("component")
-        return SimilarityClasses(keyed, checkpoint(labels.select("key", "n_shingles", component)))
+        if count_links:
+            links = workspace.store(join.all_links().drop("jaccard"))
+            copies = _with_link_counts(join.copies, links)
+            components = connected_components(links, workspace)
+        else:
+            copies, components = join.copies, _components_through_hubs(join, workspace)
+        labels = copies.join(components.toDF("original", "component"), "original", "left")
+        labels = labels.withColumn("component", F.coalesce("component", "original"))
+        return SimilarityClasses(keyed, checkpoint(labels.drop("original")))
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
@@ -81,9 +88,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Dat
     keyed = Keyed.of(docs, "doc_id", "text")
     with Workspace(docs.sparkSession) as workspace:
         join = _GroupedJoin(keyed, width, min_percent, workspace)
-        unlinked = join.members.selectExpr("key", "key AS component")
         equal = join.copies.where("key != original").select("key", "original", F.lit(1.0))
-        links = checkpoint(join.verified(join.pairs_across(unlinked)).union(equal))
+        links = checkpoint(join.all_links().union(equal))
     ids = keyed.rows.select("key", "row.doc_id")
     named = links.join(ids, "key").join(ids.toDF("other", "earlier_id"), "other")
     return named.select("doc_id", "earlier_id", "jaccard")
@@ -161,6 +167,10 @@ class _GroupedJoin:
         links = counts.where(f"100 * shared >= {self._percent} * (sizes - shared)")
         return links.selectExpr("key", "other", "shared / (sizes - shared) AS jaccard")
 
+    def all_links(self) -> DataFrame:
+        """Every link between different sets, as `verified` gives them."""
+        return self.verified(self.pairs_across(self.members.selectExpr("key", "key AS component")))
+
     def _group_pairs(self, members: DataFrame) -> DataFrame:
         """Only groups outside a shingle's largest component look for partners under it.
 
@@ -203,6 +213,24 @@ class _GroupedJoin:
         return overlap * (100 + self._percent) >= sizes * self._percent
 
 
+def _components_through_hubs(join: _GroupedJoin, workspace: Workspace) -> DataFrame:
+    spokes = join.verified(join.hub_pairs()).drop("jaccard")
+    components = connected_components(spokes, workspace)
+    bridges = workspace.store(join.verified(join.pairs_across(components)).drop("jaccard"))
+    if bridges.isEmpty():
+        return components
+    return connected_components(components.union(bridges), workspace)
+
+
+def _with_link_counts(copies: DataFrame, links: DataFrame) -> DataFrame:
+    """A row links with the other copies of its own set, and with all copies of each linked set."""
+    sizes = copies.groupBy("original").agg(F.count("*").alias("n"))
+    ends = links.selectExpr("stack(2, key, other, other, key) AS (linked, original)")
+    partners = join_summary(ends, sizes, "original").select("linked", "n")
+    counts = sizes.selectExpr("original", "n - 1 AS n").union(partners).groupBy("original")
+    return join_summary(copies, counts.agg(F.sum("n").alias("n_links")), "original")
+
+
 def _with_originals(documents: DataFrame) -> DataFrame:
     firsts = documents.groupBy("digest").agg(F.min("key").alias("first"))
     return join_summary(documents, firsts, "digest").selectExpr(

@@ -73,6 +73,14 @@ def test_classes_equal_brute_force(spark):
     assert_rows(found.representatives(), [row for row in tuples(docs) if row[0] in firsts])
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = families()
+    links = all_links({doc_id: shingles(text, 5) for doc_id, text in rows}, 80)
+    n_links = Counter(doc_id for *ends, _ in links for doc_id in ends)
+    found = similarity_classes(documents(spark, rows), count_links=True).classes()
+    assert_rows(found, [(*row, n_links[row[0]]) for row in expected_classes(rows)])
+
+
 def test_dense_overlaps_lose_no_link(spark, tiny_buckets):
     rng, vocabulary = random.Random(1), prose(1, 22).split()
     rows = [(n, " ".join(rng.sample(vocabulary, rng.randint(1, 14)))) for n in range(200)]
