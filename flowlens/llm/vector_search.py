@@ -27,6 +27,8 @@ RECOMPUTED_VALUES = 1_000_000
 TILE_QUERIES, TILE_CANDIDATES = 256, 8_192
 
 _MAX_CODE = 127
+# Below every cosine.
+_NO_SCORE = -2.0
 # Covers the rounding of the bounds themselves, which are kept in single precision.
 _ROUNDING = 1e-5
 _FOUND = pa.schema(
@@ -118,7 +120,7 @@ def _search(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
         rows = asked.slice(first, TILE_QUERIES)
         queries, heaps = _Block.of(rows), [[] for _ in range(rows.num_rows)]
         for tile in tiles:
-            to_beat = np.array([heap[0][0] if len(heap) == k else -2.0 for heap in heaps])
+            to_beat = np.array([heap[0][0] if len(heap) == k else _NO_SCORE for heap in heaps])
             pairs = _surviving_pairs(queries, tile, to_beat, k)
             for query, vec_id, score in _best_pairs(queries, tile, *pairs, k):
                 push = heapq.heappush if len(heaps[query]) < k else heapq.heappushpop
@@ -137,15 +139,23 @@ def _search(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
 def _surviving_pairs(
     queries: _Block, tile: _Block, to_beat: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the pairs whose upper bound reaches the query's `to_beat`.
+
+    All that depends on the query alone is folded into one limit for its row of the product.
+    """
     # BLAS has no integer product, but floats hold these sums of int8 products exactly.
     exact = np.float32 if queries.codes.shape[1] * _MAX_CODE**2 < 1 << 24 else np.float64
-    estimates = queries.codes.astype(exact) @ tile.codes.astype(exact).T
-    estimates *= np.outer(queries.scales, tile.scales)
-    estimates[queries.ids[:, None] == tile.ids] = -np.inf
-    slack = np.outer(1 + queries.errors, 1 + tile.errors) - 1
-    if len(tile.ids) >= k:
-        to_beat = np.maximum(to_beat, np.partition(estimates - slack, -k, axis=1)[:, -k])
-    return np.nonzero(estimates + slack >= to_beat[:, None])
+    products = queries.codes.astype(exact) @ tile.codes.astype(exact).T
+    products *= tile.scales
+    slack = (1 + queries.errors) * (1 + tile.errors.max()) - 1
+    if len(tile.ids) >= k and to_beat.min() == _NO_SCORE:
+        others = np.where(queries.ids[:, None] == tile.ids, -np.inf, products)
+        others.partition(-k, axis=1)
+        to_beat = np.maximum(to_beat, others[:, -k] * queries.scales - slack)
+    limits = ((to_beat - slack) / queries.scales).astype(exact)
+    rows, columns = np.divmod(np.flatnonzero(products >= limits[:, None]), len(tile.ids))
+    is_other = queries.ids[rows] != tile.ids[columns]
+    return rows[is_other], columns[is_other]
 
 
 def _best_pairs(
