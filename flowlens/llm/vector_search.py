@@ -113,9 +113,12 @@ def _each_of(n_blocks: int) -> Column:
 
 def _search(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """The best `k` of one block for each query, kept in a heap whose top is the worst of them."""
+    if not (asked.num_rows and block.num_rows):
+        return _FOUND.empty_table()
+    block = _without_beaten_copies(block, k)
     starts = range(0, block.num_rows, TILE_CANDIDATES)
     tiles = [_Block.of(block.slice(start, TILE_CANDIDATES)) for start in starts]
-    found = [_FOUND.empty_table()]
+    found = []
     for first in range(0, asked.num_rows, TILE_QUERIES):
         rows = asked.slice(first, TILE_QUERIES)
         queries, heaps = _Block.of(rows), [[] for _ in range(rows.num_rows)]
@@ -136,6 +139,21 @@ def _search(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _without_beaten_copies(block: pa.Table, k: int) -> pa.Table:
+    """Equal vectors tie, so no bound parts them, and yet only their smallest ids can be found.
+
+    Those are `k + 1` ids, since one may be the query's own, and `k` rows of each.
+    """
+    values = block["embedding"].combine_chunks().flatten().to_numpy()
+    _, vectors = np.unique(values.view(f"V{values.nbytes // block.num_rows}"), return_inverse=True)
+    ids = block["vec_id"].to_numpy()
+    order = np.lexsort((ids, vectors))
+    bounds = run_bounds(vectors[order], ids[order])
+    n_rows, n_ids = np.diff(bounds), np.diff(run_bounds(vectors[order[bounds[:-1]]]))
+    can_win = (places_in_runs(n_ids).repeat(n_rows) <= k) & (places_in_runs(n_rows) < k)
+    return block.take(np.sort(order[can_win]))
+
+
 def _surviving_pairs(
     queries: _Block, tile: _Block, to_beat: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:

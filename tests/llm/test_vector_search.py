@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowlens.llm import vector_search
@@ -62,3 +64,25 @@ def test_the_bounds_leave_few_pairs_to_recompute():
     queries, tile = map(vector_search._Block.of, (rows.slice(0, 50), rows))
     survivors, _ = vector_search._surviving_pairs(queries, tile, np.full(50, -2.0), 5)
     assert len(survivors) < 0.01 * 50 * len(points)
+
+
+def block(rows: list[tuple]) -> pa.Table:
+    ids, embeddings = zip(*rows, strict=True)
+    return pa.table({"key": range(len(rows)), "vec_id": ids, "embedding": embeddings})
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 9), st.sampled_from([[1.0, 0.0], [0.0, 2.0]])), min_size=1),
+    st.integers(1, 3),
+)
+def test_copies_and_repeated_ids_rank_as_in_a_full_comparison(rows, k):
+    found = vector_search._search(block(rows), block(rows), k).drop_columns("key").to_pylist()
+    expected = [(query_id, *rest) for query_id, _, *rest in brute_force(rows, rows, k)]
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)
+
+
+def test_a_crowd_of_copies_costs_no_more_than_a_few():
+    crowd = block([(n // 100, [1.0, 2.0]) for n in reversed(range(5_000))])
+    kept = vector_search._without_beaten_copies(crowd, 2)
+    assert kept["vec_id"].to_pylist() == [2, 2, 1, 1, 0, 0]
