@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -72,10 +72,22 @@ class Workspace:
         self._folder.remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        with configured(self.spark, _RELEASE_SHUFFLES):
-            rows.write.option("parquet.enable.dictionary", False).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(literal(path))
+        return _appended([rows], f"{self._folder.path}/{uuid.uuid4().hex}")
+
+
+def stored_in_turn(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """The union of one or more `parts`, in the shared folder until the application ends.
+
+    Each is written, and its shuffle files released, before the next one is asked for.
+    """
+    return _appended(parts, ScratchFolder(spark, shared_folder(spark)).path)
+
+
+def _appended(parts: Iterable[DataFrame], path: str) -> DataFrame:
+    for rows in parts:
+        with configured(rows.sparkSession, _RELEASE_SHUFFLES):
+            rows.write.option("parquet.enable.dictionary", False).parquet(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def whole_text(column: str = "text") -> Column:

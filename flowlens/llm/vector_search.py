@@ -3,6 +3,8 @@
 Both sides are hashed into blocks of bounded size, and a task compares one block of queries with
 one block of candidates. Products of int8 codes bound each cosine from both sides. Only pairs whose
 upper bound can still reach a query's best `k` are computed in double precision, so recall is 1.
+
+The blocks of queries take turns, so the shuffle files on disk never hold more than one of them.
 """
 
 import heapq
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.frames import Keyed, task_count
+from flowlens.llm.frames import Keyed, Workspace, stored_in_turn, task_count
 from flowlens.llm.words import run_bounds
 from flowlens.operators.arrays import places_in_runs
 from flowlens.runtime import cores
@@ -72,17 +74,21 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFr
     spark = queries.sparkSession
     queries = Keyed.of(_usable(queries), "vec_id", "embedding").rows.select("key", "row.*")
     candidates = _usable(candidates)
-    n_query_blocks = _block_count(queries)
-    n_blocks = max(_block_count(candidates), math.ceil(cores(spark) / n_query_blocks))
-    asking = queries.withColumn("query_block", _one_of(n_query_blocks, "key"))
+    n_turns, n_blocks = _block_count(queries), max(_block_count(candidates), cores(spark))
+    if n_turns == 1:
+        return _block_join(queries, candidates, n_blocks, k)
+    with Workspace(spark) as workspace:
+        queries, turn = workspace.store(queries), _one_of(n_turns, "key")
+        turns = (queries.where(turn == number) for number in range(n_turns))
+        return stored_in_turn(spark, (_block_join(some, candidates, n_blocks, k) for some in turns))
+
+
+def _block_join(queries: DataFrame, candidates: DataFrame, n_blocks: int, k: int) -> DataFrame:
+    """One block of queries against all blocks of candidates."""
     # Equal rows of different partitions part ways, so that copies cannot overfill a block.
     offered = candidates.withColumn("block", _one_of(n_blocks, "vec_id", F.spark_partition_id()))
-    sides = (
-        asking.withColumn("block", _each_of(n_blocks)),
-        offered.withColumn("query_block", _each_of(n_query_blocks)),
-    )
-    tile = ["query_block", "block", "length"]
-    n_tasks = task_count(spark, 2 * n_query_blocks * n_blocks)
+    sides, tile = (queries.withColumn("block", _each_of(n_blocks)), offered), ["block", "length"]
+    n_tasks = task_count(queries.sparkSession, 2 * n_blocks)
     left, right = (side.repartition(n_tasks, *tile).groupBy(tile) for side in sides)
     found = left.cogroup(right).applyInArrow(
         lambda asked, block: _search(asked, block, k),

@@ -48,6 +48,22 @@ def test_recall_is_one(spark, monkeypatch, block_values):
     assert_rows(found, brute_force(rows[::7], rows, 5))
 
 
+def test_blocks_of_queries_are_joined_one_at_a_time(spark, monkeypatch):
+    sizes, block_join = [], vector_search._block_join
+
+    def noted(queries, *rest):
+        sizes.append(queries.count())
+        return block_join(queries, *rest)
+
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 60)
+    monkeypatch.setattr(vector_search, "_block_join", noted)
+    points = np.random.default_rng(0).normal(size=(40, 3)).tolist()
+    rows = [(n // 2, point) for n, point in enumerate(points)]
+    found = nearest_vectors(vectors(spark, rows), vectors(spark, rows), 2)
+    assert_rows(found, brute_force(rows, rows, 2))
+    assert sum(sizes) == 40 and max(sizes) < 30
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e-100, 1e-100]), (2, [-1e100, 0.0]), *[(3, [3.0, 4.0])] * 2]
     usable += [(4, [1.0]), (5, [1.0, 2.0, 3.0]), (6, [3.0, 2.0, 1.0])]
