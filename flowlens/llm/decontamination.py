@@ -1,17 +1,17 @@
 """Finding benchmark items, verbatim or lightly edited, anywhere in a corpus.
 
 The items are indexed in blocks of bounded size, and each block is broadcast for one scan of the
-documents where they lie. `benchmark_index` holds the search itself.
+documents where they lie and then withdrawn. `benchmark_index` holds the search itself.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.benchmark_index import MATCHES, BenchmarkIndex, Tolerance
-from flowlens.llm.frames import Keyed, text_function, whole_text
+from flowlens.llm.frames import Keyed, stored_in_turn, text_function, whole_text
 from flowlens.operators.ordering import with_running_totals
 from flowlens.runtime import checkpoint, share
 
@@ -32,7 +32,7 @@ def find_leaks(
     """
     keyed = Keyed.of(docs, "doc_id", "text")
     matches = F.array_sort(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches")
-    leaks = _leaks(keyed, _searches(benchmark, tolerance)).groupBy("key").agg(matches)
+    leaks = _leaks(keyed, _blocks(benchmark), tolerance).groupBy("key").agg(matches)
     listed = keyed.rows.select("key", "row.doc_id").join(leaks, "key", "left")
     return listed.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
@@ -44,36 +44,43 @@ def without_leaks(
 
     The last block is a filter on the scan that returns the rows, so one block costs no other scan.
     """
-    *earlier, last = _searches(benchmark, tolerance)
+    *earlier, last = _blocks(benchmark)
     if earlier:
         keyed = Keyed.of(docs, "doc_id", "text")
-        docs = keyed.without(checkpoint(_leaks(keyed, earlier).select("key")))
-    searched = docs.select(F.struct("*").alias("row"), last)
+        docs = keyed.without(_leaks(keyed, earlier, tolerance))
+    searched = docs.select(F.struct("*").alias("row"), _matches(_shared_index(last, tolerance)))
     return searched.where(F.size("matches") == 0).select("row.*")
 
 
-def _leaks(docs: Keyed, searches: Iterable[Column]) -> DataFrame:
-    """`key` and `matches` for each document and block that have any."""
-    scans = (docs.texts().select("key", search) for search in searches)
-    return reduce(DataFrame.union, scans).where(F.size("matches") > 0)
+def _leaks(docs: Keyed, blocks: Iterable[DataFrame], tolerance: Tolerance) -> DataFrame:
+    """`key` and `matches` for each document and block that have any, with one index at a time."""
 
+    def scans() -> Iterator[DataFrame]:
+        for block in blocks:
+            index = _shared_index(block, tolerance)
+            yield docs.texts().select("key", _matches(index)).where(F.size("matches") > 0)
+            index.destroy()
 
-def _searches(benchmark: DataFrame, tolerance: Tolerance) -> Iterator[Column]:
+    return stored_in_turn(docs.rows.sparkSession, scans())
+
+
+def _shared_index(block: DataFrame, tolerance: Tolerance) -> Broadcast:
     if not (0 <= tolerance.max_edit_percent <= 30 and 0 < tolerance.recall < 1):
         raise ValueError("max_edit_percent must be from 0 to 30, and recall between 0 and 1")
+    return share(block.sparkSession, BenchmarkIndex(block.toArrow(), tolerance))
+
+
+def _matches(index: Broadcast) -> Column:
+    return text_function(lambda texts: index.value.search(texts), MATCHES).alias("matches")
 
-    def search(block: DataFrame) -> Column:
-        index = share(block.sparkSession, BenchmarkIndex(block.toArrow(), tolerance))
-        return text_function(lambda texts: index.value.search(texts), MATCHES).alias("matches")
 
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     items = benchmark.select(F.expr("bigint(item_id) AS item_id"), whole_text().alias("text"))
     items = items.withColumn("bytes", F.octet_length("text").cast("bigint") + 1)
     n_bytes = items.select(F.sum("bytes")).first()[0] or 0
     if n_bytes <= BLOCK_BYTES:
-        yield search(items)
-        return
+        return [items]
     # Items of similar size share a block, which then has few window lengths to try.
     items = with_running_totals(items, ["bytes", "item_id"], {"so_far": "bytes"})
     items = checkpoint(items.withColumn("block", F.expr(f"(so_far - 1) DIV {BLOCK_BYTES}")))
-    for block in range((n_bytes - 1) // BLOCK_BYTES + 1):
-        yield search(items.where(F.col("block") == block))
+    return [items.where(F.col("block") == n) for n in range((n_bytes - 1) // BLOCK_BYTES + 1)]

@@ -8,6 +8,7 @@ import pytest
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from flowlens.llm import decontamination, queries
 from flowlens.llm.benchmark_index import BenchmarkIndex, Tolerance
@@ -84,6 +85,25 @@ def test_odd_rows(spark, monkeypatch, block_bytes):
     assert_rows(without_leaks(docs, benchmark), tuples(documents(spark, clean)))
 
 
+def test_only_one_block_of_items_is_broadcast_at_a_time(spark, monkeypatch):
+    events = []
+
+    def noted(function):
+        def run(*arguments):
+            events.append(function.__name__)
+            return function(*arguments)
+
+        return run
+
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(decontamination, "share", noted(decontamination.share))
+    monkeypatch.setattr(Broadcast, "destroy", noted(Broadcast.destroy))
+    items = [(n, prose(n, 20)) for n in range(6)]
+    found = find_leaks(documents(spark, items, 1), local_frame(spark, items, ITEMS))
+    assert_rows(found.selectExpr("doc_id", "inline(matches)"), [(n, n, 0) for n in range(6)])
+    assert events == ["share", "destroy"] * 3
+
+
 def test_empty_tables(spark):
     no_items, items = (local_frame(spark, rows, ITEMS) for rows in ([], [(1, prose(0, 9))]))
     assert tuples(find_leaks(documents(spark, [(1, "a")]), no_items)) == [(1, [])]
