@@ -1,5 +1,8 @@
 """From raw documents to token files: identify, deduplicate, decontaminate, mix and tokenize.
 
+Every stage turns an empty table into an empty one. All but the last hand on the rows that they
+keep unchanged, with any further columns, whatever their names.
+
 Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
@@ -14,7 +17,7 @@ from flowlens.llm.language_id import fit_languages, keep_identified
 from flowlens.llm.mixing import mix_sources
 from flowlens.llm.queries import cyclic_weights, exported_tokens, read_table
 from flowlens.llm.words import CHUNK_BYTES
-from flowlens.runtime import fresh_folder
+from flowlens.runtime import configured, fresh_folder
 from flowlens.session import build_session
 from flowlens.sources.filesystem import require_unused
 
@@ -31,30 +34,46 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in one of the languages that the labelled ones teach."""
+    """Keep the documents whose text is in one of the languages that the labelled ones teach.
+
+    Null texts and those without letters go, and all do if none is labelled. A row with a null
+    `lang` teaches nothing but is judged like any other, and so is each repeated row.
+    """
     limit_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    A null id counts as the greatest, and one of repeated rows stays. Texts without words all stay.
+    """
     return similarity_classes(docs).representatives()
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the data folder's `benchmark` table."""
+    """Keep the documents that hold no item of the data folder's `benchmark` table.
+
+    Each row is judged by its whole text alone. Null and empty texts stay.
+    """
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources weigh 1, 2, 3 in turn; copies keep their id."""
+    """Drop and repeat documents until the sources weigh 1, 2, 3 in turn; copies keep their id.
+
+    Null is the last source. A text without words stays once, and repeated rows each count.
+    """
     return mix_sources(docs, cyclic_weights).documents()
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write token records to `folder` or below the shared one, and list what the files hold."""
+    """Write token records to `folder` or below the shared one, and list what the files hold.
+
+    Each row is a record, null ids last. A null or empty text is the end id alone.
+    """
     return exported_tokens(docs, folder)
 
 
@@ -76,9 +95,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     require_unused(spark, output)
     *preparations, (last_name, export) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in preparations:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
-    return write_table(export(spark, docs, sf_dir, f"{output}/tokens"), f"{output}/{last_name}")
+    with configured(spark, {BATCH_SETTING: spark.conf.get(BATCH_SETTING, str(CHUNK_BYTES))}):
+        for name, stage in preparations:
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        return write_table(export(spark, docs, sf_dir, f"{output}/tokens"), f"{output}/{last_name}")
 
 
 def main() -> None:
