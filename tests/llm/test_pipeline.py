@@ -44,5 +44,6 @@ def test_each_stage_does_its_part(spark, tmp_path, monkeypatch):
     assert read_token_records(spark, f"{folder}/out/tokens").count() == len(mixed)
 
 
-def test_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_the_session_as_it_was(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
