@@ -6,6 +6,7 @@ Identification", 2016). Words are lower-cased runs of letters and combining mark
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,6 @@ from flowlens.llm.words import (
     bounds_of,
     chunks,
     ranges,
-    run_bounds,
     scrambled,
     string_hashes,
     window_hashes,
@@ -39,18 +39,18 @@ _WHOLE_WORD = 0
 
 
 class LanguageModel:
-    """For each known word or n-gram, its gain in the languages that have it.
+    """For each language, the gains of the words and n-grams that it has.
 
     A gain is the log frequency less that of an unseen feature, so absent entries count 0.
     """
 
     def __init__(self, languages: list[str], entries: pa.Table, max_order: int):
-        entries = entries.sort_by("feature")
-        features = entries["feature"].to_numpy()
+        entries = entries.sort_by("language")
+        features, slots = np.unique(entries["feature"].to_numpy(), return_inverse=True)
         self.languages, self.max_order = languages, max_order
-        self._bounds = run_bounds(features)
-        self._features = pd.Index(features[self._bounds[:-1]])
-        self._language, self._gain = entries["language"].to_numpy(), entries["gain"].to_numpy()
+        self._features = pd.Index(features)
+        self._slots, self._gains = slots.astype(np.int32), entries["gain"].to_numpy()
+        self._bounds = entries["language"].to_numpy().searchsorted(range(len(languages) + 1))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and `score` from each whole `text` alone, without a shuffle.
@@ -78,28 +78,24 @@ class LanguageModel:
         scores = np.where(best < len(self.languages), shares, 0.0)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
-        """Languages by words. An unknown word gets the mean of its longest known n-grams."""
-        gains, known = self._mean_gains(string_hashes(words), np.arange(len(words)), len(words))
-        pending = np.flatnonzero(~known)
-        for order in range(self.max_order, 0, -1):
-            grams, owners = _character_grams(words.take(pending), order)
-            gains[:, pending], known = self._mean_gains(grams, owners, len(pending))
-            pending = pending[~known]
-        return gains
-
-    def _mean_gains(
-        self, features: np.ndarray, owners: np.ndarray, n_owners: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The mean gains of each owner's known features, and whether it has any."""
-        slots = self._features.get_indexer(features.view(np.int64))
-        owners, slots = owners[slots >= 0], slots[slots >= 0]
-        sizes = self._bounds[slots + 1] - self._bounds[slots]
-        entries = ranges(self._bounds[slots], sizes)
-        cells = self._language[entries].astype(np.int64) * n_owners + np.repeat(owners, sizes)
-        sums = np.bincount(cells, self._gain[entries], len(self.languages) * n_owners)
-        n_known = np.bincount(owners, minlength=n_owners)
-        return sums.reshape(len(self.languages), n_owners) / np.maximum(n_known, 1), n_known > 0
+    def _word_gains(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The mean gain of each word's features, one language at a time to keep memory flat."""
+        owners, slots = map(np.concatenate, zip(*self._known_features(words), strict=True))
+        n_known = np.maximum(np.bincount(owners, minlength=len(words)), 1)
+        gains = np.zeros(len(self._features), self._gains.dtype)
+        for first, end in pairwise(self._bounds):
+            gains[self._slots[first:end]] = self._gains[first:end]
+            yield np.bincount(owners, gains[slots], len(words)) / n_known
+            gains[self._slots[first:end]] = 0
+
+    def _known_features(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Words and slots of features: the word if it is known, else its longest known n-grams."""
+        pending = np.arange(len(words))
+        for kind in (_WHOLE_WORD, *range(self.max_order, 0, -1)):
+            features, owners = _features(words.take(pending), kind)
+            slots = self._features.get_indexer(features.view(np.int64))
+            yield pending[owners[slots >= 0]], slots[slots >= 0]
+            pending = np.delete(pending, owners[slots >= 0])
 
 
 def fit_languages(
@@ -173,13 +169,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _feature_counts(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counted words as hashed features: of kind 0 the word, of kind n its n-grams."""
+    """Counted words as counted features of every kind."""
     for chunk in (chunk for batch in batches for chunk in chunks(batch)):
         for kind in range(max_order + 1):
-            if kind == _WHOLE_WORD:
-                features, owners = string_hashes(chunk["text"]), np.arange(len(chunk))
-            else:
-                features, owners = _character_grams(chunk["text"], kind)
+            features, owners = _features(chunk["text"], kind)
             keys = {
                 "lang": chunk["lang"].take(owners),
                 "kind": np.full(len(owners), kind, np.int32),
@@ -190,12 +183,17 @@ def _feature_counts(max_order: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield from sums.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _character_grams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of all words, and the word of each. From 2 on, they see the spaces."""
-    edge = " " if order > 1 else ""
+def _features(words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features and the word of each: of kind 0 the word, of kind n its n-grams.
+
+    From 2 on, n-grams see the spaces around the word.
+    """
+    if kind == _WHOLE_WORD:
+        return string_hashes(words), np.arange(len(words))
+    edge = " " if kind > 1 else ""
     padded = "".join(f"{edge}{word}{edge}" for word in words.to_numpy(zero_copy_only=False))
     characters = scrambled(np.frombuffer(padded.encode("utf-32-le"), "<u4"))
     lengths = pc.utf8_length(words).to_numpy() + 2 * len(edge)
-    sizes = np.maximum(lengths - order + 1, 0)
+    sizes = np.maximum(lengths - kind + 1, 0)
     starts = ranges(bounds_of(lengths)[:-1], sizes)
-    return window_hashes(characters, order)[starts], np.repeat(np.arange(len(words)), sizes)
+    return window_hashes(characters, kind)[starts], np.repeat(np.arange(len(words)), sizes)

@@ -1,9 +1,11 @@
 """Held-out accuracy, the order of the backoff, and texts without a language."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
@@ -66,6 +68,19 @@ def test_only_rejected_rows_go(spark, model):
     assert_rows(keep_identified(docs, model), tuples(documents(spark, clean)))
 
 
+def test_many_languages_take_no_more_memory_than_a_few(spark, model):
+    many = fit_languages(documents(spark, [(n, prose(n, 20), f"x{n}") for n in range(300)]))
+    texts, peaks = pa.array([prose("long", 20_000), prose(7, 20)]), []
+    for fitted in (model, many):
+        fitted.classify(texts)
+        tracemalloc.start()
+        verdicts = fitted.classify(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert verdicts[1]["lang_pred"].as_py() == "x7"
+    assert peaks[1] < 2 * peaks[0]
+
+
 def test_nothing_to_learn_from(spark):
     untrained = fit_languages(documents(spark, []))
     assert_rows(untrained.predict(documents(spark, [(1, "abc")])).select("lang_pred"), [("und",)])
