@@ -19,8 +19,9 @@ from flowlens.llm.words import Words
 from flowlens.runtime import share
 
 CONTINUATION = "##"
-# The most spellings whose counts a worker remembers.
-REMEMBERED_WORDS = 500_000
+# The most spellings whose counts a worker remembers, and the longest of them. In a script without
+# spaces, a spelling can be a whole paragraph.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 40
 
 # Words as BERT cuts them: at white space, with each punctuation mark or ASCII symbol on its own.
 _MARKS = r"\p{P}!-/:-@\[-`{-~"
@@ -90,7 +91,8 @@ class PieceCounter:
     def _tally(self, spelling: str) -> tuple[int, int, int]:
         counts = [self.count(word) for word in _WORD.findall(spelling)]
         tally = len(counts), sum(count or 1 for count in counts), counts.count(None)
-        self._remembered[spelling] = tally
+        if len(spelling) <= REMEMBERED_CHARS:
+            self._remembered[spelling] = tally
         return tally
 
 

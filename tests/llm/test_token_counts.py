@@ -1,5 +1,6 @@
 """The automaton against greedy matching and against the `tokenizers` library."""
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -45,6 +46,13 @@ def test_one_failure_can_pop_several_pieces(tmp_path):
     assert counter.count("a" + "b" * 500_000) == 500_001
 
 
+def test_a_paragraph_without_spaces_is_counted_but_not_remembered():
+    counter = PieceCounter(["字", "##字"])
+    counts = counter.count_texts(pa.array(["字字 " + "字" * 1_000] * 2))
+    assert counts.field("n_tokens").to_pylist() == [1_002] * 2
+    assert list(counter._remembered) == ["字字"]
+
+
 def test_sample_equals_the_library(spark, sample_dir):
     expected = library_counts(sample_rows(sample_dir, "documents", "doc_id", "text"))
     assert_rows(queries.token_counts(spark, sample_dir), expected)
