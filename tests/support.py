@@ -1,7 +1,9 @@
 """Comparing tables, and running DuckDB SQL over a data folder."""
 
 import math
-from collections.abc import Iterable, Iterator
+import tracemalloc
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -69,6 +71,31 @@ def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
         yield
 
 
+def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The records that the jobs of `work` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold for `work` at any moment."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def _order(row: tuple) -> list[tuple]:
     return [(0, 0) if value is None else (1, value) if value == value else (2, 0) for value in row]
 
