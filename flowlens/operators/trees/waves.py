@@ -150,10 +150,11 @@ class Grower:
         return self.node_format.table(Nodes(tree, path, axis, threshold, *sparse))
 
     def _finish_in_tasks(self, blocks: DataFrame, wave: Wave, small: list[int]) -> DataFrame:
-        """Shuffle whole nodes to tasks, none of which gets more than twice `task_rows` rows."""
+        """Shuffle whole nodes to tasks, none of which gets more than `task_rows` rows."""
         spark, nodes = blocks.sparkSession, [wave.nodes[index] for index in small]
         loads = np.array([self._load(node) for node in nodes])
-        fill = min(self.task_rows, math.ceil(loads.sum() / (4 * cores(spark))))
+        # A node of at least `fill` rows is alone in its task; others add up to under twice that.
+        fill = min(math.ceil(self.task_rows / 2), math.ceil(loads.sum() / (4 * cores(spark))))
         heaviest_first, task = np.argsort(-loads, kind="stable"), np.empty_like(loads)
         filled = run_starts(loads[heaviest_first]) // fill
         _, task[heaviest_first] = np.unique(filled, return_inverse=True)
