@@ -47,8 +47,7 @@ def cut_space(x: np.ndarray, leaf_rows: int, metric: Metric) -> Cut:
             break
         places = np.repeat(start[full], size[full]) + places_in_runs(size[full])
         rows, owner = order[places], np.repeat(full, size[full])
-        held = x.take(rows, axis=1), straight.take(rows, axis=1)
-        axis[full], threshold[full] = _widest(*held, size[full], metric)
+        axis[full], threshold[full] = _widest(x, straight, rows, size[full], metric)
         right = x[axis[owner], rows] > threshold[owner]
         order[places] = rows[np.argsort(2 * owner + right, kind="stable")]
         n_left = size - np.bincount(owner[right], minlength=len(size))
@@ -59,12 +58,17 @@ def cut_space(x: np.ndarray, leaf_rows: int, metric: Metric) -> Cut:
     return Cut(AxisSplits.breadth_first(axis, threshold), order, start, size)
 
 
-def _widest(x, straight, sizes, metric) -> tuple[np.ndarray, np.ndarray]:
+def _widest(x, straight, rows, sizes, metric) -> tuple[np.ndarray, np.ndarray]:
+    """Features are measured one at a time, so that the points are never copied whole."""
     starts, box = run_starts(sizes), np.arange(len(sizes))
-    low, high = np.minimum.reduceat(x, starts, axis=1), np.maximum.reduceat(x, starts, axis=1)
+    low, high, mean, spread = np.empty((4, len(x), len(sizes)))
     with np.errstate(over="ignore", invalid="ignore"):
-        mean = np.add.reduceat(straight, starts, axis=1) / sizes
-        spread = np.add.reduceat(np.square(straight - mean.repeat(sizes, axis=1)), starts, axis=1)
+        for axis in range(len(x)):
+            values = x[axis].take(rows)
+            low[axis], high[axis] = (f.reduceat(values, starts) for f in (np.minimum, np.maximum))
+            values = values if straight is x else straight[axis].take(rows)
+            mean[axis] = np.add.reduceat(values, starts) / sizes
+            spread[axis] = np.add.reduceat(np.square(values - mean[axis].repeat(sizes)), starts)
         axis = np.where(low < high, spread, -1).argmax(axis=0)
         middle = metric.bend(mean[axis, box])
     low, high = low[axis, box], high[axis, box]

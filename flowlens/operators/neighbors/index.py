@@ -43,9 +43,10 @@ class IndexLimits:
     """Bounds on memory, which never change an exact result. `max_cells` bounds the sample from
     which cells are cut and the boxes that are broadcast."""
 
-    shard_rows: int = 500_000
+    shard_rows: int = 250_000
     max_cells: int = 1 << 17
     slice_rows: int = 250_000
+    slice_neighbors: int = 2_500_000
 
 
 DEFAULT_LIMITS = IndexLimits()
@@ -159,7 +160,9 @@ class NeighborIndex:
         task = ShardSearch(self._axes, self._search, self._map)
         kept = [*carried, "_query", *self._axes]
         itinerary = "_visits array<struct<shard: int, bound: double>>"
-        found = checkpoint(self._on_shards(located, task.at_home, kept, itinerary))
+        # At home every query finds k neighbours, which a task holds until its slice is answered.
+        slice_rows = min(self._limits.slice_rows, max(1, self._limits.slice_neighbors // self.k))
+        found = checkpoint(self._on_shards(located, task.at_home, slice_rows, kept, itinerary))
         if n_early := self._metric.early_visits:
             rest = f"filter(_visits, (v, n) -> n >= {n_early} AND v.bound <= {self._reach})"
             found = self._visited(found, task, f"slice(_visits, 1, {n_early})")
@@ -176,7 +179,7 @@ class NeighborIndex:
             f"explode({visits}.shard) AS _shard",
         )
         closer = (
-            self._on_shards(probes, task.on_visit, ["_query"])
+            self._on_shards(probes, task.on_visit, self._limits.slice_rows, ["_query"])
             .where("size(_found) > 0")
             .groupBy("_query")
             .agg(F.expr("flatten(collect_list(_found)) AS _closer"))
@@ -191,7 +194,12 @@ class NeighborIndex:
         return f"nvl(get(_found, {self.k - 1}).distance, double('inf'))"
 
     def _on_shards(
-        self, probes: DataFrame, search: Callable[..., pa.Table], kept: list[str], *added: str
+        self,
+        probes: DataFrame,
+        search: Callable[..., pa.Table],
+        slice_rows: int,
+        kept: list[str],
+        *added: str,
     ) -> DataFrame:
         """Run `search` where each probe's shard is cached; it returns `kept`, `_found`, `added`."""
         found = f"_found array<struct<distance: double, id: bigint, label: {self._label_type}>>"
@@ -203,7 +211,7 @@ class NeighborIndex:
             ["_shard"],
             partial(search, kept),
             StructType(fields).toNullable(),
-            self._limits.slice_rows,
+            slice_rows,
             self._by_shard,
         )
 

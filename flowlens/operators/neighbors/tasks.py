@@ -1,5 +1,6 @@
 """What tasks do with the training points of one shard: prepare them once, then answer queries."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +13,9 @@ from flowlens.operators.neighbors.boxes import Boxes, box_distances
 from flowlens.operators.neighbors.shard import NO_NEIGHBOR, Search, Shard
 
 # Queries are routed in parts, so that this many pairs suffice even if each reaches every box.
-_MAX_PAIRS = 1 << 22
+_MAX_PAIRS = 1 << 20
+# Queries are answered in parts that have room for this many neighbours.
+_NEIGHBORS_AT_ONCE = 1 << 17
 
 
 class Map(NamedTuple):
@@ -35,12 +38,12 @@ def prepared_schema(label_type: str) -> str:
 
 
 def prepare(search: Search, axes: list[str], n_boxes: int, points: pa.Table) -> pa.Table:
-    points = points.sort_by("_id")
-    x, ids = feature_matrix(points.select(axes).columns), points["_id"].to_numpy()
-    shard = Shard.build(search, ids, x) if np.isfinite(x).all() else None
+    order = points["_id"].to_numpy().argsort(kind="stable")
+    ids = points["_id"].to_numpy()[order]
+    shard = _built(search, ids, points.select(axes), order)
     columns = {
         "_shard": points["_shard"][:1],
-        "_labels": _lists(np.array([len(ids)]), points["_label"].combine_chunks()),
+        "_labels": _lists(np.array([len(ids)]), points["_label"].combine_chunks().take(order)),
         "_points": pa.array([shard and shard.to_bytes()], pa.binary()),
         "_first_id": ids[:1],
         "_outline": pa.array([shard and shard.outline(n_boxes).ravel()], pa.list_(pa.float64())),
@@ -48,6 +51,13 @@ def prepare(search: Search, axes: list[str], n_boxes: int, points: pa.Table) ->
     return pa.table(columns)
 
 
+def _built(search: Search, ids: np.ndarray, axes: pa.Table, order: np.ndarray) -> Shard | None:
+    x = np.empty((axes.num_columns, len(ids)))
+    for axis, column in enumerate(axes.columns):
+        x[axis] = feature_matrix([column])[0, order]
+    return Shard.build(search, ids, x) if np.isfinite(x).all() else None
+
+
 @dataclass(frozen=True)
 class ShardSearch:
     """Both searches return the columns `kept` of the queries, and `_found`: the best points, with
@@ -59,6 +69,19 @@ class ShardSearch:
 
     def at_home(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
         """Search the queries' own shard, and list the shards that each must still visit."""
+        answers = (self._at_home(kept, some, prepared) for some in self._parts(queries))
+        return pa.concat_tables(answers)
+
+    def on_visit(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
+        """Search another shard for points that beat what the queries have found so far."""
+        answers = (self._on_visit(kept, some, prepared) for some in self._parts(queries))
+        return pa.concat_tables(answers)
+
+    def _parts(self, queries: pa.Table) -> Iterator[pa.Table]:
+        size = max(1, _NEIGHBORS_AT_ONCE // self.search.k)
+        return (queries.slice(first, size) for first in range(0, queries.num_rows, size))
+
+    def _at_home(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
         x = feature_matrix(queries.select(self.axes).columns)
         best, ids = self._nearest(x, prepared)
         padded = np.append(ids, np.iinfo(np.int64).max)
@@ -70,8 +93,7 @@ class ShardSearch:
         added = {"_found": _found(best, ids, prepared), "_visits": visits}
         return pa.table({name: queries[name] for name in kept} | added)
 
-    def on_visit(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
-        """Search another shard for points that beat what the queries have found so far."""
+    def _on_visit(self, kept: list[str], queries: pa.Table, prepared: pa.Table) -> pa.Table:
         reach = queries["_reach"].to_numpy(), queries["_reach_id"].to_numpy()
         x = feature_matrix(queries.select(self.axes).columns)
         best, ids = self._nearest(x, prepared, reach)
@@ -83,7 +105,7 @@ class ShardSearch:
         """The best ranks of each query, and the ids that their places stand for."""
         if not prepared.num_rows:
             return np.full((x.shape[1], self.search.k), NO_NEIGHBOR), np.empty(0, np.int64)
-        shard = Shard.from_bytes(self.search, prepared["_points"][0].as_py())
+        shard = Shard.from_bytes(self.search, _first_value(prepared["_points"]))
         limit = reach and ordered_pairs(reach[0], np.searchsorted(shard.ids, reach[1], "right") - 1)
         return shard.nearest(x, limit), shard.ids
 
@@ -104,6 +126,15 @@ class ShardSearch:
         return _lists(n_visits, pa.StructArray.from_arrays(fields, ["shard", "bound"]))
 
 
+def _first_value(column: pa.ChunkedArray) -> pa.Buffer:
+    """The bytes of a binary column's first row, which indexing the column would copy."""
+    values = next(chunk for chunk in column.chunks if len(chunk))
+    _, offsets, data = values.buffers()
+    kind = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    start, end = np.frombuffer(offsets, kind, values.offset + 2)[-2:].tolist()
+    return data.slice(start, end - start)
+
+
 def _found(best: np.ndarray, ids: np.ndarray, prepared: pa.Table) -> pa.Array:
     present = best.imag < np.inf
     places = best.imag[present].astype(np.int64)
