@@ -50,7 +50,7 @@ def merge_daily_reports(reports: DataFrame, path: str) -> DataFrame:
     days = reports.groupBy(utc_day("received_at")).agg(checksum, F.collect_set(table.bucket))
     for day, content, buckets in sorted(days.collect()):
         batch = reports.where(on_utc_day("received_at", day))
-        table.merge(batch, f"{day}-{int(content):x}", latest_reports, buckets)
+        table.merge(batch, f"{day}-{int(content):x}", latest_reports, buckets, "conversation_id")
     current = table.read()
     return current.select("conversation_id", *current.drop("conversation_id").columns)
 

@@ -13,8 +13,9 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.runtime import collect_if_small, local_frame
+from flowlens.runtime import broadcast_if_small, collect_if_small, local_frame
 from flowlens.sources.filesystem import (
     exists,
     first_line,
@@ -136,24 +137,39 @@ class MergeTable:
         name: str,
         combine: Callable[[DataFrame], DataFrame],
         buckets: Collection[int] | None = None,
+        key: str | None = None,
     ) -> None:
         """Apply a named batch once; `combine` reduces stored and new rows to one row per key.
 
-        A caller who knows all `buckets` that the rows fall in saves a scan by passing them.
+        A caller who knows all `buckets` that the rows fall in saves a scan by passing them. If
+        the `key` column is named, stored rows whose key the batch lacks are kept without a shuffle.
         """
         if self.has(name):
             return
         if buckets is None:
             touched = collect_if_small(rows.select(self.bucket).distinct(), MAX_LISTED_BUCKETS)
             buckets = None if touched is None else touched.column(0).to_pylist()
-        self.replace(combine(self.read(buckets).unionByName(rows)), name)
+        stored = self.read(buckets)
+        if key is None:
+            self.replace(combine(stored.unionByName(rows)), name)
+            return
+        is_same = F.col(key).eqNullSafe(F.col("_key"))
+        updated = rows.select(F.col(key).alias("_key")).join(stored, is_same, "left_semi")
+        known = broadcast_if_small(updated)
+        merged = combine(stored.join(known, is_same, "left_semi").unionByName(rows))
+        self.replace(merged, name, kept=stored.join(known, is_same, "left_anti"))
+
+    def replace(self, rows: DataFrame, name: str, kept: DataFrame | None = None) -> None:
+        """Make `rows` the whole content of the buckets that they fall in, once for each name.
 
-    def replace(self, rows: DataFrame, name: str) -> None:
-        """Make `rows` the whole content of the buckets that they fall in, once for each name."""
+        Any stored rows to be `kept` are added to them; those already lie bucket by bucket.
+        """
         if self.has(name):
             return
         with self._folder.commit(name) as staging:
             bucketed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+            if kept is not None:
+                bucketed = bucketed.unionByName(kept.withColumn("bucket", self.bucket))
             bucketed.write.partitionBy("bucket").parquet(f"{staging}/rows")
             written = dict.fromkeys(self._buckets_in(staging), self._folder.next_number)
             index = json.dumps(list((self._current | written).items()))
