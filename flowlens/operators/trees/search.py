@@ -85,7 +85,8 @@ class SplitSearch:
     def look_into(self, blocks: DataFrame, upper: AxisSplits, spans: list[Span]) -> list[dict]:
         """One pass over `spans`, sorted by node: count cells where the rows lie, then assess."""
         *columns, _, _ = map(np.array, zip(*spans, strict=True))
-        plan = cells.Pass(upper, *columns, np.array(list(map(self._shift, spans))))
+        shifts = np.array(list(map(self._shift, spans)))
+        plan = cells.Pass(upper, *columns, shifts, max(map(len, self.edges)) + 1)
         shared = share(blocks.sparkSession, plan)
         findings = (
             blocks.mapInArrow(partial(cells.count, shared), cells.COUNTED_SCHEMA)
