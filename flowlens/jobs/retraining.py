@@ -22,7 +22,9 @@ def compare_retrained(archive: DataFrame, reviewed: DataFrame) -> DataFrame:
     trees = fit_trees(rows, MEASURES, "malware", list(trains.values()))
 
     tests = part(rows, TEST).withColumn("tree", F.explode(F.lit(list(range(len(trains))))))
-    scores = accuracy(trees.predict(tests, F.col("tree")), "malware", ["tree", "test_set"])
+    case = ["tree", "test_set"]
+    predicted = trees.predict(tests, F.col("tree"), columns=[*case, "malware", "prediction"])
+    scores = accuracy(predicted, "malware", case)
     cases = trees.nodes.where("depth = 0").select(
         "tree",
         F.lit(list(trains))[F.col("tree")].alias("model"),
@@ -30,7 +32,7 @@ def compare_retrained(archive: DataFrame, reviewed: DataFrame) -> DataFrame:
         F.col("n_rows").alias("n_train"),
     )
     return (
-        cases.join(scores, ["tree", "test_set"], "left")
+        cases.join(scores, case, "left")
         .fillna(0)
         .select("model", "test_set", "n_train", "n_test", "n_correct", "accuracy")
     )

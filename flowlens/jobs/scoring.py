@@ -44,9 +44,10 @@ def score_reports(reports: DataFrame, models: str, output: str) -> DataFrame:
     needed = "report_id", "conversation_id", "protocol = 'TCP' AS is_tcp", *FLOW_COLUMNS
     numeric = as_numbers_or_null(reports, ADDRESSES)
     scored = numeric.selectExpr(*needed).dropDuplicates(["report_id"])
-    for task in (MALWARE_TASK, APP_TASK):
+    for task, still_needed in ((MALWARE_TASK, APP_TASK.features), (APP_TASK, [MALWARE_TASK.name])):
         model = TreeModel.load(reports.sparkSession, f"{models}/{task.name}")
-        scored = model.predict(scored).withColumnRenamed("prediction", task.name).drop("leaf")
+        kept = ["report_id", "conversation_id", "is_tcp", *still_needed, "prediction"]
+        scored = model.predict(scored, columns=kept).withColumnRenamed("prediction", task.name)
     verdicts = scored.selectExpr(
         "report_id",
         "conversation_id",

@@ -33,7 +33,8 @@ def recall_when_left_out(
         listed = F.lit(list(names)).cast(f"array<{dict(rows.dtypes)[family]}>")
         own, has_full_tree = F.array_position(listed, F.col(family)) - 1, names[0] is None
         tree = F.explode(F.array(own, F.lit(0 if has_full_tree else -1)).cast("array<int>"))
-        predicted = model.predict(tested.withColumn("tree", tree).where("tree >= 0"), F.col("tree"))
+        pairs = tested.withColumn("tree", tree).where("tree >= 0")
+        predicted = model.predict(pairs, F.col("tree"), columns=[family, "tree", "prediction"])
         counts = predicted.groupBy(family, "tree", (F.col("tree") == own).alias("unseen")).agg(
             F.count("*").alias("n_test"), F.count_if(F.col("prediction") == positive).alias("found")
         )
