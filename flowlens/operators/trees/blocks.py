@@ -108,12 +108,18 @@ def pack(
     return _blocks(roots, weights, x, y, cells)
 
 
-def thinned(slab: Slab, weights: dict[int, np.ndarray]) -> Iterator[dict]:
-    """Blocks of the rows that still have one of these `weights`, by root. None are merged."""
+def thinned(slab: Slab, weights: dict[int, np.ndarray], home: np.ndarray) -> Iterator[dict]:
+    """Blocks of the rows that still have one of these `weights`, by root. None are merged.
+
+    Rows are sorted by their `home`, and a block names that of its first.
+    """
     by_root = np.array(list(weights.values()))
     rows = np.flatnonzero(by_root.any(axis=0))
+    rows = rows.take(home.take(rows).argsort(kind="stable"))
     arrays = by_root, slab.x, slab.y, slab.cells
-    return _blocks(list(weights), *(array.take(rows, axis=-1) for array in arrays))
+    blocks = _blocks(list(weights), *(array.take(rows, axis=-1) for array in arrays))
+    for block, first in zip(blocks, rows[::BLOCK_ROWS], strict=True):
+        yield block | {"home": home[first]}
 
 
 def unpack(batches: Iterable[pa.RecordBatch], limit: float = SLAB_ROWS) -> Iterator[Slab]:

@@ -6,14 +6,16 @@ so that later passes skip finished rows and each task counts for few nodes. Only
 waves under way are held in memory or broadcast.
 
 Trees that share their rows put regrouping off, as it copies a row for each tree. Meanwhile their
-blocks are *thinned* where they lie, whenever half of the remaining work has left the large nodes.
+blocks are *thinned* whenever half of the remaining work has left the large nodes, or
+those have multiplied. That also deals them evenly to the cores, with the rows of a node side by
+side: a task then sends the counts of a node about once, and not whenever its memory fills up.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,8 @@ from flowlens.runtime import by_number, checkpoint, concurrently, cores, scratch
 CONCURRENT_WAVES = 4
 # A wave ends when its large nodes hold less than this share of the rows that a pass scans.
 LIVE_SHARE = 0.5
+# Shared rows are put in order again when the large nodes have multiplied by this factor.
+NODE_GROWTH = 4
 
 _BATCH_BYTES = 4 << 20
 
@@ -92,7 +96,7 @@ class Grower:
         """The node table of the trees below `roots`, whose rows are in `blocks`."""
         spark, wave, contests = blocks.sparkSession, Wave(roots), Contests(self.search, blocks)
         n_levels, n_placed, small, large = self._levels(roots), 0, [], []
-        n_scanned = sum(root.n_stored for root in roots)
+        n_scanned, n_ordered = sum(root.n_stored for root in roots), len(roots)
         while True:
             new = range(n_placed, n_placed := len(wave.nodes))
             growing = [index for index in new if self._can_grow(wave.nodes[index])]
@@ -108,8 +112,10 @@ class Grower:
             if not contests.waiting:
                 break
             n_live = sum(wave.nodes[index].n_stored for index in unsplit)
-            if not is_ending and n_live < LIVE_SHARE * n_scanned:
-                contests.blocks, n_scanned = _thin(contests.blocks, wave, unsplit), n_live
+            is_mixed = _share_rows(roots) and len(unsplit) >= NODE_GROWTH * n_ordered
+            if not is_ending and (is_mixed or n_live < LIVE_SHARE * n_scanned):
+                contests.blocks = _thin(contests.blocks, wave, unsplit)
+                n_scanned, n_ordered = n_live, max(n_ordered, len(unsplit))
             for index, split in contests.advance(wave.splits()):
                 wave.split(index, split)
 
@@ -122,9 +128,8 @@ class Grower:
 
     def _levels(self, roots: Sequence[Node]) -> int:
         """Regrouping copies the rows that trees share, so their first wave is as wide as can be."""
-        is_shared = len(roots) > 1 and roots[0].path == ROOT
         doublings = max((self.wave_roots // len(roots)).bit_length() - 1, 0)
-        return self.wave_levels + is_shared * doublings
+        return self.wave_levels + _share_rows(roots) * doublings
 
     def _repays_regrouping(self, wave: Wave, roots: Sequence[Node], unsplit: set[int]) -> bool:
         """Whether passes scan mostly finished rows, or count for too many nodes.
@@ -195,22 +200,30 @@ class Grower:
         return union_all(trees)
 
 
+def _share_rows(roots: Sequence[Node]) -> bool:
+    return len(roots) > 1 and roots[0].path == ROOT
+
+
 def _thin(blocks: DataFrame, wave: Wave, nodes: set[int]) -> DataFrame:
-    """Store the rows of `nodes` under their present roots, without a shuffle."""
-    splits = wave.splits()
-    shared = share(blocks.sparkSession, (splits, splits.leading_to(np.array(list(nodes)))))
-    return checkpoint(blocks.mapInArrow(partial(_thin_blocks, shared), BLOCK_SCHEMA))
+    """Store the rows of `nodes` once, under their present roots, in one partition for each core."""
+    spark, splits = blocks.sparkSession, wave.splits()
+    shared = share(spark, (splits, splits.leading_to(np.array(list(nodes)))))
+    kept = blocks.mapInArrow(partial(_thin_blocks, shared), f"{BLOCK_SCHEMA}, home int, task int")
+    ordered = by_number(kept, "task", cores(spark)).sortWithinPartitions("home")
+    return checkpoint(ordered.drop("home", "task"))
 
 
 def _thin_blocks(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    splits, wanted = shared.value
+    """A row's `home` is its node in the last tree that still wants it."""
+    (splits, wanted), turns = shared.value, count(TaskContext.get().partitionId())
     for slab in unpack(blocks):
-        kept = {}
+        kept, home = {}, np.zeros(len(slab.y), np.int32)
         for root, of_root, weight in slab.roots():
             kept[root] = np.zeros_like(weight)
-            for _, rows in splits.members(slab.x, root, of_root, wanted):
-                kept[root][rows] = weight.take(rows)
-        yield from (pa.RecordBatch.from_pylist([block]) for block in thinned(slab, kept))
+            for node, rows in splits.members(slab.x, root, of_root, wanted):
+                kept[root][rows], home[rows] = weight.take(rows), node
+        for block in thinned(slab, kept, home):
+            yield pa.RecordBatch.from_pylist([block | {"task": np.int32(next(turns))}])
 
 
 def _deal(
