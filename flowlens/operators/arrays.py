@@ -1,5 +1,7 @@
 """Small NumPy helpers for the work that tasks do on Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -29,6 +31,17 @@ def sample_matrix(
     return feature_matrix(sample.selectExpr(*numbers).toArrow().columns)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, before or after a step that needs much of it.
+
+    Spark reuses its workers. Arrow's allocator and the one under NumPy both keep what they once
+    needed, so the peaks of different stages would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def ordered_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Pairs as complex numbers, which NumPy orders by real part and then by imaginary part."""
     pairs = np.empty(np.shape(first), np.complex128)

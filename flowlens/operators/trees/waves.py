@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.arrays import run_starts
+from flowlens.operators.arrays import release_memory, run_starts
 from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.columns import union_all
 from flowlens.operators.trees.blocks import BLOCK_SCHEMA, pack, thinned, unpack
@@ -176,6 +176,7 @@ class Grower:
 
         def finish(held: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _finish(roots, node_format, stop, held).to_batches()
+            release_memory()
 
         tasks = _deal(blocks, wave, small, task, np.ones_like(task)).groupBy("task")
         return checkpoint(tasks.applyInArrow(finish, node_format.schema))
@@ -268,4 +269,5 @@ def _finish(
 ) -> pa.Table:
     """The blocks stream in, so only their joined copy is held while the subtrees grow."""
     (slab,) = unpack(blocks, limit=math.inf)
+    release_memory()
     return node_format.table(grow_subtrees(slab.chunk(), *roots.value, stop))
