@@ -5,9 +5,8 @@ few train rows, and so few nodes. Subtrees are grouped into buckets, and a task
 bucket before the rows that reach it stream past. Both travel as *parcels* of Arrow columns.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import quoted
-from flowlens.operators.arrays import feature_matrix, run_starts
+from flowlens.operators.arrays import feature_matrix, release_memory, run_starts
 from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.trees.nodes import ROOT, STEPS
 from flowlens.operators.trees.routing import ROUTER_COLUMNS, Router
@@ -82,13 +81,16 @@ class Crown:
 
     def subtrees_of_nodes(self, trees: pa.Array, paths: pa.Array) -> np.ndarray:
         """Where each path leaves the crown, or where it ends if it stays inside."""
-        lengths = pc.binary_length(paths).to_numpy()
-        goes_right = np.frombuffer("".join(paths.to_pylist()).encode(), np.uint8) == ord(STEPS[1])
+        paths = paths.cast(pa.large_string())
+        _, offsets, text = paths.buffers()
+        starts = np.frombuffer(offsets, np.int64)[paths.offset :]
+        lengths, letters = pc.binary_length(paths).to_numpy(), np.frombuffer(text, np.uint8)
         at = pc.index_in(trees, self.trees).to_numpy().astype(np.int64)
-        starts, moving, letter = run_starts(lengths), np.arange(len(at)), 1
+        moving, letter = np.arange(len(at)), 1
         while len(moving):
             moving = moving[(self.splits.axis[at[moving]] != LEAF) & (lengths[moving] > letter)]
-            at[moving] = self.splits.left[at[moving]] + goes_right[starts[moving] + letter]
+            goes_right = letters[starts[moving] + letter] == ord(STEPS[1])
+            at[moving] = self.splits.left[at[moving]] + goes_right
             letter += 1
         return at
 
@@ -112,15 +114,26 @@ def by_subtrees(
         n_tasks[bucket] += int(n_sampled / (fraction * slice_rows))
 
     shared = share(rows.sparkSession, (crown, run_starts(n_tasks), n_tasks))
-    of_nodes = nodes.select(*ROUTER_COLUMNS).mapInArrow(partial(_of_nodes, shared), _PARCEL_SCHEMA)
-    of_rows = rows.mapInArrow(partial(_of_rows, shared), _PARCEL_SCHEMA)
+    of_nodes = nodes.select(*ROUTER_COLUMNS).mapInArrow(_lean(_of_nodes, shared), _PARCEL_SCHEMA)
+    of_rows = rows.mapInArrow(_lean(_of_rows, shared), _PARCEL_SCHEMA)
     return (
         by_number(of_nodes.union(of_rows), "task", int(n_tasks.sum()))
         .sortWithinPartitions("task", "has_rows")
-        .mapInArrow(partial(_route, crown.features, schema.names), schema.toNullable())
+        .mapInArrow(_lean(_route, crown.features, schema.names), schema.toNullable())
     )
 
 
+def _lean(step: Callable, *arguments: object) -> Callable:
+    """`step` as a task that neither inherits freed memory nor leaves any to the next."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from step(*arguments, batches)
+        release_memory()
+
+    return task
+
+
 def _of_nodes(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parcels for every task of a bucket, in which each subtree is a tree of its own."""
     crown, first_task, n_tasks = shared.value
