@@ -11,7 +11,7 @@ too large, and a shard with many queries is searched by several tasks.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.functions.sql import finite, quoted
-from flowlens.operators.arrays import feature_matrix, sample_matrix
+from flowlens.operators.arrays import feature_matrix, release_memory, sample_matrix
 from flowlens.operators.axis_splits import LEAF, AxisSplits
 from flowlens.operators.neighbors.boxes import Boxes, cut_space
 from flowlens.operators.neighbors.distances import EUCLIDEAN, Metric
@@ -117,9 +117,14 @@ class NeighborIndex:
         self._n_boxes = min(max(limits.max_cells // n_shards, 1), _MAX_BOXES_PER_SHARD)
         self._label_type = points.schema["_label"].dataType.simpleString()
         build = partial(prepare, self._search, self._axes, self._n_boxes)
+
+        def prepared(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from build(rows).to_batches()
+            release_memory()
+
         self._shards = (
             sharded.groupBy("_shard")
-            .applyInArrow(lambda rows: build(rows), prepared_schema(self._label_type))
+            .applyInArrow(prepared, prepared_schema(self._label_type))
             .transform(self._by_shard)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )

@@ -6,7 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.format import read_array_header_1_0, read_magic
+from numpy.lib.format import (
+    header_data_from_array_1_0,
+    read_array_header_1_0,
+    read_magic,
+    write_array_header_1_0,
+)
 from numpy.lib.stride_tricks import sliding_window_view
 
 from flowlens.operators.arrays import ordered_pairs, places_in_runs
@@ -61,12 +66,14 @@ class Shard:
         return cls(search, ids, x, cut, boxes)
 
     def to_bytes(self) -> bytes:
-        cut, boxes, buffer = self.cut, self.boxes, io.BytesIO()
+        """The arrays one after another in NumPy's file format, each copied once."""
+        cut, boxes, parts = self.cut, self.boxes, []
         arrays = [self.ids, self.x, cut.splits.axis, cut.splits.threshold]
         arrays += [cut.order, cut.start, cut.size, boxes.low, boxes.high, boxes.first_id]
-        for array in arrays:
-            np.save(buffer, np.ascontiguousarray(array))
-        return buffer.getvalue()
+        for array in map(np.ascontiguousarray, arrays):
+            write_array_header_1_0(header := io.BytesIO(), header_data_from_array_1_0(array))
+            parts += [header.getvalue(), array]
+        return b"".join(parts)
 
     @classmethod
     def from_bytes(cls, search: Search, data: bytes | pa.Buffer) -> "Shard":

@@ -1,6 +1,6 @@
 """What tasks do with the training points of one shard: prepare them once, then answer queries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from flowlens.operators.arrays import feature_matrix, ordered_pairs
+from flowlens.operators.arrays import feature_matrix, ordered_pairs, release_memory
 from flowlens.operators.neighbors.boxes import Boxes, box_distances
 from flowlens.operators.neighbors.shard import NO_NEIGHBOR, Search, Shard
 
@@ -37,25 +37,38 @@ def prepared_schema(label_type: str) -> str:
     )
 
 
-def prepare(search: Search, axes: list[str], n_boxes: int, points: pa.Table) -> pa.Table:
-    order = points["_id"].to_numpy().argsort(kind="stable")
-    ids = points["_id"].to_numpy()[order]
-    shard = _built(search, ids, points.select(axes), order)
+def prepare(
+    search: Search, axes: list[str], n_boxes: int, points: pa.Table | Iterator[pa.RecordBatch]
+) -> pa.Table:
+    """One shard's row. Points that stream in are never held in more than two forms at once."""
+    batches = points.to_batches() if isinstance(points, pa.Table) else points
+    rows, shard = _built(search, axes, batches)
+    release_memory()
     columns = {
-        "_shard": points["_shard"][:1],
-        "_labels": _lists(np.array([len(ids)]), points["_label"].combine_chunks().take(order)),
-        "_points": pa.array([shard and shard.to_bytes()], pa.binary()),
-        "_first_id": ids[:1],
+        "_shard": rows["_shard"][:1],
+        "_labels": _lists(np.array([len(rows)]), rows["_label"].combine_chunks()),
+        "_points": _one_value(shard.to_bytes()) if shard else pa.nulls(1, pa.binary()),
+        "_first_id": rows["_id"][:1],
         "_outline": pa.array([shard and shard.outline(n_boxes).ravel()], pa.list_(pa.float64())),
     }
     return pa.table(columns)
 
 
-def _built(search: Search, ids: np.ndarray, axes: pa.Table, order: np.ndarray) -> Shard | None:
-    x = np.empty((axes.num_columns, len(ids)))
-    for axis, column in enumerate(axes.columns):
-        x[axis] = feature_matrix([column])[0, order]
-    return Shard.build(search, ids, x) if np.isfinite(x).all() else None
+def _built(
+    search: Search, axes: list[str], batches: Iterable[pa.RecordBatch]
+) -> tuple[pa.Table, Shard | None]:
+    rows, x = _by_id(pa.Table.from_batches(batches), axes)
+    release_memory()
+    return rows, Shard.build(search, rows["_id"].to_numpy(), x) if np.isfinite(x).all() else None
+
+
+def _by_id(points: pa.Table, axes: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """Copies of the other columns and of the `axes`, by rising id."""
+    order = points["_id"].to_numpy().argsort(kind="stable")
+    x = np.empty((len(axes), len(order)))
+    for axis, name in enumerate(axes):
+        x[axis] = feature_matrix([points[name]])[0, order]
+    return points.drop_columns(axes).take(order), x
 
 
 @dataclass(frozen=True)
@@ -126,6 +139,12 @@ class ShardSearch:
         return _lists(n_visits, pa.StructArray.from_arrays(fields, ["shard", "bound"]))
 
 
+def _one_value(data: bytes) -> pa.Array:
+    """A binary column of one row, without a copy of its bytes."""
+    offsets = np.array([0, len(data)], np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, (offsets, data))])
+
+
 def _first_value(column: pa.ChunkedArray) -> pa.Buffer:
     """The bytes of a binary column's first row, which indexing the column would copy."""
     values = next(chunk for chunk in column.chunks if len(chunk))
