@@ -186,16 +186,17 @@ def _route(
 def _gathered(
     batches: Iterable[pa.RecordBatch], limit: int = _BYTES_AT_ONCE
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `limit` bytes."""
+    """The same rows in batches of about `limit` bytes, of which only the caller keeps hold."""
     held, n_bytes = [], 0
     for batch in batches:
         held.append(batch)
         n_bytes += batch.get_total_buffer_size()
         if n_bytes >= limit:
-            joined, held, n_bytes = pa.concat_batches(held), [], 0
-            yield joined
+            held, n_bytes = [pa.concat_batches(held)], 0
+            yield held.pop()
     if held:
-        yield pa.concat_batches(held)
+        held = [pa.concat_batches(held)]
+        yield held.pop()
 
 
 def _parcels(batch: pa.RecordBatch, bucket: np.ndarray) -> dict[int, bytes]:

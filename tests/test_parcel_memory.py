@@ -20,3 +20,11 @@ def test_no_copies_of_the_rows_outlive_their_parcels(monkeypatch):
     before, addressed = pa.total_allocated_bytes(), crown._of_rows(shared, iter([rows]))
     assert next(addressed)["task"].to_pylist() == [0, 1]
     assert pa.total_allocated_bytes() - before < x.nbytes / 10
+
+
+def test_gathered_rows_are_freed_as_soon_as_the_caller_drops_them():
+    batches = [pa.record_batch({"a": np.arange(10_000)})] * 8
+    before, gathered = pa.total_allocated_bytes(), crown._gathered(batches, 200_000)
+    for n_rows in (30_000, 30_000, 20_000):
+        n_gathered = next(gathered).num_rows
+        assert n_gathered == n_rows and pa.total_allocated_bytes() - before < 10_000
