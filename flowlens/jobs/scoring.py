@@ -10,7 +10,7 @@ from flowlens.operators.splits import HOLDOUT_SEED, TRAIN, holdout_split, part,
 from flowlens.operators.trees.growth import fit_tree
 from flowlens.operators.trees.model import TreeModel
 from flowlens.operators.trees.pruning import Alpha, prune
-from flowlens.runtime import concurrently
+from flowlens.runtime import concurrently, snapshot
 from flowlens.schema import ADDRESSES, FLOW_COLUMNS
 from flowlens.settings import APP_TASK, MALWARE_TASK, Task
 from flowlens.sources.filesystem import require_unused
@@ -46,6 +46,8 @@ def score_reports(reports: DataFrame, models: str, output: str) -> DataFrame:
     scored = numeric.selectExpr(*needed).dropDuplicates(["report_id"])
     for task, still_needed in ((MALWARE_TASK, APP_TASK.features), (APP_TASK, [MALWARE_TASK.name])):
         model = TreeModel.load(reports.sparkSession, f"{models}/{task.name}")
+        if model.rereads_rows():
+            scored = snapshot(scored)
         kept = ["report_id", "conversation_id", "is_tcp", *still_needed, "prediction"]
         scored = model.predict(scored, columns=kept).withColumnRenamed("prediction", task.name)
     verdicts = scored.selectExpr(

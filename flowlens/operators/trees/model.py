@@ -70,6 +70,10 @@ class TreeModel:
         nodes = self.nodes.where(F.col("tree") == number).withColumn("tree", F.lit(0))
         return TreeModel(nodes, self.features, self.classes, self.max_nodes)
 
+    def rereads_rows(self, limits: RoutingLimits = DEFAULT_LIMITS) -> bool:
+        """Whether `predict` may read its rows twice, so that costly ones are best stored first."""
+        return not self._has_at_most(limits.broadcast_nodes)
+
     def predict(
         self,
         rows: DataFrame,
