@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowlens.operators.arrays import release_memory
 from flowlens.runtime import (
     BROADCAST_ROWS,
     MAX_PARTITIONS,
@@ -37,7 +38,12 @@ def salted_cogroup(
     """
 
     def answered(asking: pa.Table, known: pa.Table) -> pa.Table:
-        return answer(asking, known) if asking.num_rows else to_arrow_schema(schema).empty_table()
+        if not asking.num_rows:
+            return to_arrow_schema(schema).empty_table()
+        release_memory()
+        answers = answer(asking, known)
+        release_memory()
+        return answers
 
     def cogrouped(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
         return left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(answered, schema)

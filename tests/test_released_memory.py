@@ -1,14 +1,22 @@
 """A reused worker does not hold on to what its earlier tasks have freed."""
 
 import os
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql.types import StructType
 
+from flowlens.operators.salting import salted_cogroup
 from flowlens.operators.trees import blocks, waves
 from flowlens.operators.trees.nodes import ROOT, NodeFormat, Stop
+from flowlens.runtime import configured
+
+# Tasks call the helpers below, and need not be able to import this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def resident_bytes():
@@ -28,3 +36,18 @@ def test_freed_memory_is_returned_before_subtrees_grow():
     nodes = waves._finish(roots, NodeFormat(("a",), (0, 1), pa.int32()), Stop(), batches)
     assert nodes.num_rows == 3
     assert resident_bytes() < before - (50 << 20)
+
+
+def test_freed_memory_is_returned_between_the_groups_of_a_search(spark):
+    pins = []
+
+    def answer(probes, _):
+        on_entry = resident_bytes()
+        pins.append(pinned_heap())
+        return pa.table({"turn": [len(pins)], "on_entry": [on_entry], "on_exit": [resident_bytes()]})
+
+    sides = [spark.range(2).coalesce(1) for _ in range(2)]
+    schema = StructType.fromDDL("turn bigint, on_entry bigint, on_exit bigint")
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        first, second = sorted(salted_cogroup(*sides, ["id"], answer, schema, 10).collect())
+    assert second.turn == 2 and second.on_entry < first.on_exit - (50 << 20)
