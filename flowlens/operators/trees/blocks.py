@@ -5,6 +5,9 @@ scan copies bytes instead of converting fields. It also gives each row a weight
 `roots`: 0 where the row is held out, and more than 1 where it stands for identical rows. So trees
 share their storage and scans, and a large group of copies shrinks before it is ever shuffled.
 Blocks that the split search scans also note the first cell of every value.
+
+A row is moved in every pass, and shuffled once for each tree. Most features are small whole
+numbers, so a block keeps each in the narrowest of a few `kinds` that holds its values exactly.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,13 +23,14 @@ from flowlens.functions.sql import quoted
 from flowlens.operators.arrays import feature_matrix
 from flowlens.operators.trees.nodes import NodeFormat
 
-BLOCK_SCHEMA = "roots array<bigint>, weights binary, x binary, y binary, cells binary"
+BLOCK_SCHEMA = "roots array<bigint>, weights binary, kinds string, x binary, y binary, cells binary"
 BLOCK_ROWS = 10_000
 SLAB_ROWS = 200_000
 # Weights slow the growth of subtrees, so copies are only merged where that saves this share.
 MERGE_SAVING = 0.1
 
 _CLASS = np.uint16
+_NARROW_KINDS = (np.uint16, np.float32)
 
 
 class Chunk(NamedTuple):
@@ -143,33 +147,60 @@ def _blocks(
     weights = weights.astype(np.min_scalar_type(int(weights.max(initial=0))))
     for start in range(0, len(y), BLOCK_ROWS):
         rows = slice(start, start + BLOCK_ROWS)
+        columns = _narrowed(x[:, rows])
         yield {
             "roots": list(roots),
             "weights": weights[:, rows].tobytes(),
-            "x": x[:, rows].tobytes(),
+            "kinds": "".join(column.dtype.char for column in columns),
+            "x": b"".join(column.tobytes() for column in columns),
             "y": y[rows].astype(_CLASS).tobytes(),
             "cells": cells[:, rows].tobytes(),
         }
 
 
+def _narrowed(x: np.ndarray) -> list[np.ndarray]:
+    """Each feature in the narrowest type that changes none of its values."""
+    columns = list(x)
+    with np.errstate(invalid="ignore", over="ignore", under="ignore"):
+        for kind in reversed(_NARROW_KINDS):
+            narrow = x.astype(kind)
+            for axis in np.flatnonzero((narrow == x).all(axis=1)):
+                columns[axis] = narrow[axis]
+    return columns
+
+
+def _columns(packed: pa.Buffer, kinds: str, n_rows: int) -> list[np.ndarray]:
+    columns, offset = [], 0
+    for kind in kinds:
+        columns.append(np.frombuffer(packed, kind, n_rows, offset))
+        offset += columns[-1].nbytes
+    return columns
+
+
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The roots, weights, features, classes and cells of each block."""
     for batch in batches:
+        listed = [batch[name].to_pylist() for name in ("roots", "kinds")]
         fields = [batch[name] for name in ("weights", "x", "y", "cells")]
-        for roots, *packed in zip(batch["roots"].to_pylist(), *fields, strict=True):
+        for roots, kinds, *packed in zip(*listed, *fields, strict=True):
             weights, x, y, cells = (field.as_buffer() for field in packed)
             y = np.frombuffer(y, _CLASS)
-            x = np.frombuffer(x, np.float64).reshape(-1, len(y))
+            x = _columns(x, kinds, len(y))
             weights = np.frombuffer(weights, f"u{weights.size // (len(roots) * len(y))}").copy()
-            cells = np.frombuffer(cells, f"u{max(1, cells.size // x.size)}")
+            cells = np.frombuffer(cells, f"u{max(1, cells.size // (len(x) * len(y)))}")
             yield roots, weights.reshape(-1, len(y)), x, y, cells.reshape(-1, len(y))
 
 
 def _joined(parts: list[tuple], weights: dict) -> Slab:
     """Empties `parts`, so that the batches behind them are freed while the slab is in use."""
-    arrays = [np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True)]
+    of_blocks, *others = zip(*parts, strict=True)
+    y, cells = (np.concatenate(arrays, axis=-1) for arrays in others)
+    of_features = list(zip(*of_blocks, strict=True))
+    x = np.empty((len(of_features), len(y)))
+    for values, pieces in zip(x, of_features, strict=True):
+        np.concatenate(pieces, out=values)
     parts.clear()
-    return Slab(*arrays, weights)
+    return Slab(x, y, cells, weights)
 
 
 def _with_copies_merged(
