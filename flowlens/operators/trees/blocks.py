@@ -36,7 +36,7 @@ _NARROW_KINDS = (np.uint16, np.float32)
 class Chunk(NamedTuple):
     """Features by rows `x` and classes `y`; `row[i]` counts `weight[i]` times under `root[i]`."""
 
-    x: np.ndarray
+    x: Sequence[np.ndarray]
     y: np.ndarray
     row: np.ndarray
     root: np.ndarray
@@ -44,13 +44,23 @@ class Chunk(NamedTuple):
 
 
 class Slab(NamedTuple):
-    """Blocks side by side. `weights` has, for each root, where its blocks start and their weights."""
+    """Blocks side by side. `weights` has, for each root, where its blocks start and their weights.
 
-    x: np.ndarray
+    Each feature of `x` stays as narrow as its blocks allow.
+    """
+
+    x: Sequence[np.ndarray]
     y: np.ndarray
     cells: np.ndarray
     weights: dict[int, list[tuple[int, np.ndarray]]]
 
+    def doubles(self, rows: np.ndarray) -> np.ndarray:
+        """Features by `rows`."""
+        x = np.empty((len(self.x), len(rows)))
+        for axis, values in enumerate(self.x):
+            x[axis] = values.take(rows)
+        return x
+
     def roots(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each root with its rows, and with an array that holds their weights at those rows."""
         for root, parts in self.weights.items():
@@ -120,10 +130,11 @@ def thinned(slab: Slab, weights: dict[int, np.ndarray], home: np.ndarray) -> Ite
     by_root = np.array(list(weights.values()))
     rows = np.flatnonzero(by_root.any(axis=0))
     rows = rows.take(home.take(rows).argsort(kind="stable"))
-    arrays = by_root, slab.x, slab.y, slab.cells
-    blocks = _blocks(list(weights), *(array.take(rows, axis=-1) for array in arrays))
-    for block, first in zip(blocks, rows[::BLOCK_ROWS], strict=True):
-        yield block | {"home": home[first]}
+    for start in range(0, len(rows), BLOCK_ROWS):
+        some = rows[start : start + BLOCK_ROWS]
+        of_roots, y, cells = (array.take(some, axis=-1) for array in (by_root, slab.y, slab.cells))
+        (block,) = _blocks(list(weights), of_roots, slab.doubles(some), y, cells)
+        yield block | {"home": home[some[0]]}
 
 
 def unpack(batches: Iterable[pa.RecordBatch], limit: float = SLAB_ROWS) -> Iterator[Slab]:
@@ -195,10 +206,7 @@ def _joined(parts: list[tuple], weights: dict) -> Slab:
     """Empties `parts`, so that the batches behind them are freed while the slab is in use."""
     of_blocks, *others = zip(*parts, strict=True)
     y, cells = (np.concatenate(arrays, axis=-1) for arrays in others)
-    of_features = list(zip(*of_blocks, strict=True))
-    x = np.empty((len(of_features), len(y)))
-    for values, pieces in zip(x, of_features, strict=True):
-        np.concatenate(pieces, out=values)
+    x = [np.concatenate(pieces) for pieces in zip(*of_blocks, strict=True)]
     parts.clear()
     return Slab(x, y, cells, weights)
 

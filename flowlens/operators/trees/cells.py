@@ -163,7 +163,7 @@ class _Histogram:
         self._n_stored = self._n_stored.astype(counter, copy=False)
         for start in range(0, len(rows), _ROWS_AT_ONCE):
             some = rows[start : start + _ROWS_AT_ONCE]
-            cell, values = slab.cells.take(some, axis=1) + self._first, slab.x.take(some, axis=1)
+            cell, values = slab.cells.take(some, axis=1) + self._first, slab.doubles(some)
             np.minimum.at(self._low, cell.ravel(), values.ravel())
             np.maximum.at(self._high, cell.ravel(), values.ravel())
             cell += slab.y.take(some).astype(np.int64) * len(self._low)
@@ -206,12 +206,13 @@ class _Counter:
             self._histograms[node].add(slab, rows, weight)
             self.n_bytes += self._histograms[node].n_bytes
         for axis, (first, *others) in self._narrow[node].items():
-            values = slab.x[axis].take(rows)
+            values = slab.x[axis].take(rows).astype(np.float64, copy=False)
             is_hit = self._is_inside(first, values)
             for span in others:
                 is_hit |= self._is_inside(span, values)
-            if len(hit := rows.compress(is_hit)):
-                held = slab.x[axis].take(hit), slab.y.take(hit), weight.take(hit)
+            if len(places := np.flatnonzero(is_hit)):
+                hit = rows.take(places)
+                held = values.take(places), slab.y.take(hit), weight.take(hit)
                 self._hits[node, axis].append(held)
                 self.n_bytes += _HIT_OVERHEAD + sum(array.nbytes for array in held)
 

@@ -7,7 +7,7 @@ bucket before the rows that reach it stream past. Both travel as *parcels* of Ar
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -143,24 +143,24 @@ def _of_nodes(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
         nodes = pa.record_batch({name: nodes[name] for name in ROUTER_COLUMNS} | rooted)
         below = crown.splits.axis[subtree] == LEAF
         parcels = _parcels(nodes.filter(below), crown.bucket[subtree[below]])
-        for copy in range(n_tasks[list(parcels)].max(initial=0)):
-            sent = {first_task[b] + copy: p for b, p in parcels.items() if copy < n_tasks[b]}
-            yield _addressed(sent, has_rows=False)
+        sent = ((first_task[b] + copy, p) for b, p in parcels for copy in range(n_tasks[b]))
+        yield from _addressed(sent, has_rows=False)
 
 
 def _of_rows(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parcels for the tasks of a bucket in turn; `_subtree` is null where there is no outcome."""
     crown, first_task, n_tasks = shared.value
 
-    def addressed(turn: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    def addressed(turn: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         features = rows.select(crown.features).columns
         subtree, has_outcome = crown.subtrees_of_rows(rows["_tree"], feature_matrix(features))
         rows = rows.append_column("_subtree", pa.array(subtree, mask=~has_outcome))
         parcels = _parcels(rows, crown.bucket[subtree])
-        sent = {first_task[b] + turn % n_tasks[b]: parcel for b, parcel in parcels.items()}
+        sent = ((first_task[b] + turn % n_tasks[b], parcel) for b, parcel in parcels)
         return _addressed(sent, has_rows=True)
 
-    return map(addressed, count(TaskContext.get().partitionId()), _gathered(batches))
+    turns = count(TaskContext.get().partitionId())
+    return chain.from_iterable(map(addressed, turns, _gathered(batches)))
 
 
 def _route(
@@ -199,17 +199,28 @@ def _gathered(
         yield held.pop()
 
 
-def _parcels(batch: pa.RecordBatch, bucket: np.ndarray) -> dict[int, bytes]:
+def _parcels(batch: pa.RecordBatch, bucket: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = bucket.astype(np.min_scalar_type(bucket.max(initial=0))).argsort(kind="stable")
-    sizes, parcels = np.bincount(bucket), {}
+    sizes = np.bincount(bucket)
     for number, start in zip(np.flatnonzero(sizes), run_starts(sizes[sizes > 0]), strict=True):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write_batch(batch.take(order[start : start + sizes[number]]))
-        parcels[number] = sink.getvalue().to_pybytes()
-    return parcels
+        yield number, _packed(batch.take(order[start : start + sizes[number]]))
 
 
-def _addressed(parcels: dict[int, bytes], has_rows: bool) -> pa.RecordBatch:
-    columns = pa.array(list(parcels), pa.int32()), [has_rows] * len(parcels), list(parcels.values())
-    return pa.record_batch(list(columns), ["task", "has_rows", "parcel"])
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _addressed(parcels: Iterable[tuple[int, bytes]], has_rows: bool) -> Iterator[pa.RecordBatch]:
+    """Parcels leave a few at a time, so that those of all gathered rows are never held at once."""
+    held, n_bytes = [], 0
+    for task, parcel in parcels:
+        if n_bytes >= _BYTES_AT_ONCE // 8:
+            yield pa.RecordBatch.from_pylist(held)
+            held, n_bytes = [], 0
+        held.append({"task": np.int32(task), "has_rows": has_rows, "parcel": parcel})
+        n_bytes += len(parcel)
+    if held:
+        yield pa.RecordBatch.from_pylist(held)

@@ -77,12 +77,21 @@ def _levels(
         goes_on = inner.take(node)
         side[rows[~goes_on]] = _FINISHED
         rows, node = rows[goes_on], node[goes_on]
-        side[rows] = right = chunk.x[axis.take(node), rows] > threshold.take(node)
+        side[rows] = right = _values(chunk, axis.take(node), rows) > threshold.take(node)
         node = (np.cumsum(inner) - 1).take(node) + right * inner.sum()
         trees, depths = np.tile(trees[inner], 2), np.tile(depths[inner], 2) + 1
         paths = np.concatenate([paths[inner] + step for step in STEPS])
 
 
+def _values(chunk: Chunk, axis: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The feature `axis[i]` of each `rows[i]`, as a double."""
+    values, axis = np.empty(len(rows)), axis.astype(np.min_scalar_type(len(chunk.x)))
+    for number, of_feature in enumerate(chunk.x):
+        asking = np.flatnonzero(axis == number)
+        values[asking] = of_feature.take(rows.take(asking))
+    return values
+
+
 def _totals(keys: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys and the weight of each; small keys need no sort."""
     if keys.max() > 4 * len(keys):
@@ -94,11 +103,12 @@ def _totals(keys: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _sorted_entries(chunk: Chunk, node: np.ndarray) -> np.ndarray:
     # Equal values are listed by class, which makes them few runs.
-    entries, by_class = np.empty(chunk.x.shape, np.int64), chunk.y.argsort(kind="stable")
+    entries = np.empty((len(chunk.x), len(node)), np.int64)
+    by_class = chunk.y.argsort(kind="stable")
     node = node.take(by_class).astype(np.min_scalar_type(node.max()))
     unranked = (chunk.y.take(by_class).astype(np.int64) << _CLASS_SHIFT) | by_class
     for axis, unsorted in enumerate(chunk.x):
-        order = _rising_order(values := unsorted.take(by_class))
+        order = _rising_order(values := unsorted.take(by_class).astype(np.float64, copy=False))
         rising, ranked = values.take(order), unranked.take(order)
         ranked[1:] |= np.cumsum(rising[:-1] < rising[1:]) << _RANK_SHIFT
         entries[axis] = ranked.take(node.take(order).argsort(kind="stable"))
@@ -159,7 +169,7 @@ def _best_splits(
 
     axis, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
     chosen, place = close.axis[winner], close.place[winner]
-    around = (chunk.x[chosen, entries[chosen, at] & _ROW_BITS] for at in (place, place + 1))
+    around = (_values(chunk, chosen, entries[chosen, at] & _ROW_BITS) for at in (place, place + 1))
     axis[splittable], threshold[splittable] = chosen, midpoint(*around)
     return axis, threshold
 

@@ -251,7 +251,7 @@ def _deal_blocks(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterato
     for slab in unpack(blocks):
         for start, of_root, weight in slab.roots():
             for node, rows in splits.members(slab.x, start, of_root, wanted):
-                root, x, y = int(new_root[node]), slab.x.take(rows, axis=1), slab.y.take(rows)
+                root, x, y = int(new_root[node]), slab.doubles(rows), slab.y.take(rows)
                 for block in pack([root], weight[None, rows], x, y, edges):
                     turn[root] += 1
                     task = np.int32(first_task[root] + turn[root] % n_tasks[root])
