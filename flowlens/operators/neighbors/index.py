@@ -34,6 +34,9 @@ from flowlens.runtime import by_number, checkpoint, concurrently, cores, share
 
 _SAMPLE_ROWS_PER_CELL = 16
 _MIN_SAMPLE_ROWS = 2048
+# With few sampled rows for each, the fullest of many cells has about twice the intended size.
+_EVEN_ROWS_PER_CELL = 256
+_MAX_EVEN_ROWS = 1 << 19
 _MAX_BOXES_PER_SHARD = 64
 _MIN_APPROXIMATE_CELLS = 8
 
@@ -104,7 +107,8 @@ class NeighborIndex:
         n_shards = max(at_least, math.ceil(n_train / limits.shard_rows))
         n_cells = min(n_shards, limits.max_cells)
         self._shards_per_cell = math.ceil(n_shards / n_cells)
-        self._cells, is_crowded = _cut_cells(train, id_column, features, n_train, n_cells, metric)
+        sample = sample_matrix(train, features, _sample_rows(n_cells, epsilon), n_train, id_column)
+        self._cells, is_crowded = _cut_cells(sample, n_cells, metric)
         self._shared_cells = share(spark, self._cells)
 
         named = f"bigint({quoted(id_column)}) AS _id", f"{quoted(label)} AS _label"
@@ -261,17 +265,14 @@ class NeighborIndex:
         return share(self._shards.sparkSession, Map(boxes, self._shards_per_cell, outlines))
 
 
-def _cut_cells(
-    train: DataFrame,
-    id_column: str,
-    features: Sequence[str],
-    n_train: int,
-    n_cells: int,
-    metric: Metric,
-) -> tuple[AxisSplits, bool]:
+def _sample_rows(n_cells: int, epsilon: float) -> int:
+    """Approximate results follow from the cells, so only exact searches draw more to even them."""
+    least = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells)
+    return least if epsilon else max(least, min(_EVEN_ROWS_PER_CELL * n_cells, _MAX_EVEN_ROWS))
+
+
+def _cut_cells(sample: np.ndarray, n_cells: int, metric: Metric) -> tuple[AxisSplits, bool]:
     """Cells from a sample, and whether copies of one point would overfill a cell."""
-    wanted = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CELL * n_cells)
-    sample = sample_matrix(train, features, wanted, n_train, id_column)
     cell_size = math.ceil(sample.shape[1] / n_cells)
     # Sorted, so that not even the rounding of a mean depends on the order of the rows.
     cut = cut_space(sample[:, np.lexsort(sample)], cell_size, metric)
