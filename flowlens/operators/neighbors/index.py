@@ -102,7 +102,6 @@ class NeighborIndex:
         self.features, self.k, self._metric, self._limits = tuple(features), k, metric, limits
         self._axes = [f"_x{axis}" for axis in range(len(features))]
         spark, n_train = train.sparkSession, train.count()
-        self._partitions = max(cores(spark), math.ceil(n_train / limits.shard_rows))
         at_least = _MIN_APPROXIMATE_CELLS if epsilon else 2 * cores(spark)
         n_shards = max(at_least, math.ceil(n_train / limits.shard_rows))
         n_cells = min(n_shards, limits.max_cells)
@@ -110,6 +109,9 @@ class NeighborIndex:
         sample = sample_matrix(train, features, _sample_rows(n_cells, epsilon), n_train, id_column)
         self._cells, is_crowded = _cut_cells(sample, n_cells, metric)
         self._shared_cells = share(spark, self._cells)
+        # A task still holds one shard's answers as it starts the next, so only small ones share it.
+        n_cut = int(np.count_nonzero(self._cells.axis == LEAF)) * self._shards_per_cell
+        self._partitions = n_cut if n_train > cores(spark) * limits.shard_rows else cores(spark)
 
         named = f"bigint({quoted(id_column)}) AS _id", f"{quoted(label)} AS _label"
         points = train.selectExpr(*named, *self._coordinates())

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from flowlens.operators.neighbors.index import IndexLimits, NeighborIndex
+from flowlens.runtime import cores
 
 
 def index_of(spark, n_rows, shard_rows):
@@ -16,3 +17,9 @@ def test_the_fullest_of_many_shards_stays_near_the_limit(spark):
     with index_of(spark, 128_000, 1000) as index:
         sizes = [n for (n,) in index._shards.selectExpr("size(_labels)").collect()]
     assert sum(sizes) == 128_000 and max(sizes) < 1200
+
+
+def test_full_shards_never_share_a_task(spark):
+    with index_of(spark, 300 * cores(spark), 100) as index:
+        tasks = index._shards.selectExpr("spark_partition_id()").collect()
+    assert len(set(tasks)) == len(tasks) >= 3 * cores(spark)
