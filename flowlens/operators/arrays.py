@@ -2,7 +2,8 @@
 
 import ctypes
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,15 @@ def feature_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([c.to_numpy(zero_copy_only=False) for c in columns], dtype=np.float64) + 0.0
 
 
+def binary_values(column: pa.Array) -> Iterator[pa.Buffer]:
+    """The bytes of each row where they lie; indexing the column would copy them."""
+    _, offsets, data = column.buffers()
+    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    if len(column):
+        bounds = np.frombuffer(offsets, kind, column.offset + len(column) + 1)[column.offset :]
+        yield from (data.slice(start, end - start) for start, end in pairwise(bounds.tolist()))
+
+
 def sample_matrix(
     rows: DataFrame, features: Sequence[str], wanted: int, n_rows: int, id_column: str | None = None
 ) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.sql import quoted
-from flowlens.operators.arrays import feature_matrix
+from flowlens.operators.arrays import binary_values, feature_matrix
 from flowlens.operators.trees.nodes import NodeFormat
 
 BLOCK_SCHEMA = "roots array<bigint>, weights binary, kinds string, x binary, y binary, cells binary"
@@ -192,9 +192,8 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The roots, weights, features, classes and cells of each block."""
     for batch in batches:
         listed = [batch[name].to_pylist() for name in ("roots", "kinds")]
-        fields = [batch[name] for name in ("weights", "x", "y", "cells")]
-        for roots, kinds, *packed in zip(*listed, *fields, strict=True):
-            weights, x, y, cells = (field.as_buffer() for field in packed)
+        fields = [binary_values(batch[name]) for name in ("weights", "x", "y", "cells")]
+        for roots, kinds, weights, x, y, cells in zip(*listed, *fields, strict=True):
             y = np.frombuffer(y, _CLASS)
             x = _columns(x, kinds, len(y))
             weights = np.frombuffer(weights, f"u{weights.size // (len(roots) * len(y))}").copy()
