@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.jobs.loading import load_flow_table, write_table
 from flowlens.operators.metrics import ratio
-from flowlens.operators.ordering import with_positions
+from flowlens.operators.ordering import with_hash_positions
 from flowlens.operators.splits import (
     HOLDOUT_SEED,
     TEST,
@@ -76,6 +76,6 @@ def _with_folds(table: DataFrame) -> DataFrame:
     """Deal the train rows to the folds in shuffled order; the test rows form one more."""
     rows = holdout_split(table, "row_id")
     train = part(rows, TRAIN).withColumn("_key", shuffle_key("row_id", HOLDOUT_SEED))
-    dealt = with_positions(train, ["_key"], "_place")
+    dealt = with_hash_positions(train, "_key", "_place")
     folded = dealt.selectExpr(*rows.columns, f"int(_place % {FOLDS}) AS fold")
     return snapshot(spread(folded.union(part(rows, TEST).select("*", F.lit(FOLDS))), "row_id"))

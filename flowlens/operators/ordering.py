@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.runtime import BROADCAST_ROWS, checkpoint, collect_if_small, local_frame
@@ -13,6 +13,8 @@ from flowlens.runtime import BROADCAST_ROWS, checkpoint, collect_if_small, local
 TOP_K_POSITIONS = 10_000
 # The most lines of one file that a task numbers.
 RUN_LINES = 1_000_000
+# Hash keys that agree in this many leading digits are numbered by one task.
+RUN_DIGITS = 4
 
 
 def with_positions(rows: DataFrame, order: Sequence[str], name: str = "row_id") -> DataFrame:
@@ -28,12 +30,18 @@ def with_line_positions(lines: DataFrame, name: str = "row_id") -> DataFrame:
 
     Runs of line numbers are then ranges of bounded size, so nothing needs sampling or storing.
     """
-    run = ["source_file", "_run"]
-    in_runs = lines.withColumn("_run", F.expr(f"row_no DIV {RUN_LINES}"))
-    starts = _sums_before(in_runs.groupBy(run).agg(F.count("*").alias("_n")), run, ["_n"])
-    in_run = Window.partitionBy(run).orderBy("row_no")
-    placed = in_runs.withColumn("_place", F.row_number().over(in_run)).join(starts, run)
-    return placed.select(*lines.columns, F.expr("_n + _place - 1").alias(name))
+    run = F.expr(f"row_no DIV {RUN_LINES}")
+    return _placed_in_runs(lines, ["source_file"], run, "row_no", name)
+
+
+def with_hash_positions(rows: DataFrame, key: str, name: str = "row_id") -> DataFrame:
+    """`with_positions` by a `key` that is a hash in hexadecimal digits.
+
+    Its leading digits cut the rows into even ranges, so nothing needs sampling or storing.
+    """
+    # For a run that could be null, Spark would add a filter that computes the hash once more.
+    run = F.coalesce(F.conv(F.substring(key, 1, RUN_DIGITS), 16, 10).cast("int"), F.lit(-1))
+    return _placed_in_runs(rows, [], run, key, name)
 
 
 def with_running_totals(
@@ -94,6 +102,17 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
 
+def _placed_in_runs(
+    rows: DataFrame, groups: Sequence[str], run: Column, order: str, name: str
+) -> DataFrame:
+    """Positions by `groups` and then `order`, where `run` numbers rising ranges of `order`."""
+    in_runs, keys = rows.withColumn("_run", run), [*groups, "_run"]
+    starts = _sums_before(in_runs.groupBy(keys).agg(F.count("*").alias("_n")), keys, ["_n"])
+    in_run = Window.partitionBy(keys).orderBy(order)
+    placed = in_runs.withColumn("_in_run", F.row_number().over(in_run)).join(starts, keys)
+    return placed.select(*rows.columns, F.expr("_n + _in_run - 1").alias(name))
+
+
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut `rows` into sorted ranges; stored, as Spark samples the range bounds anew each run."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
